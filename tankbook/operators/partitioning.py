@@ -1,0 +1,39 @@
+"""Keep work spread over the cluster when a few keys hold much of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks to use every core, and no fewer than a shuffle would have."""
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition for work that costs far more than its rows weigh, which Spark would bunch up."""
+    return rows.repartition(task_count(rows), *keys)
+
+
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Repartition a scan only if it is too small to occupy the cluster. Large ones stay in place."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def salt(rows: DataFrame, unique_column: str) -> Column:
+    """A number that splits the rows of a hot key over all tasks, the same on every retry."""
+    return F.pmod(F.xxhash64(unique_column), task_count(rows))
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many rows, possibly skewed, to a table with one row per key.
+
+    Spark broadcasts the table if its size is under the session's threshold. Otherwise it splits the
+    hot keys of ``rows``, but only if both sides come straight from a shuffle. Rebalancing keeps an
+    aggregated table from reusing its own partitioning, which would rule that out.
+    """
+    return rows.join(table.hint("rebalance"), list(on), how)

@@ -1,0 +1,85 @@
+"""Pull the attributes of a CFDI 3.3 or 4.0 invoice out of its bytes, as text.
+
+This is the only step of ingest that runs in Python. Spark's ``from_xml`` can't tell an element of
+the invoice from a look-alike in another namespace, and it ignores the declared encoding.
+"""
+
+import sys
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
+
+from tankbook.schemas import FLAG, TEXT, columns
+
+# Ship this module's functions with the tasks, so that executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# How the namespace of each format version, and that of the tax stamp, ends.
+NAMESPACE_V4 = "/cfdi/4"
+NAMESPACE_V3 = "/cfdi/3"
+NAMESPACE_STAMP = "/TimbreFiscalDigital"
+
+_PARTY = columns(Rfc=TEXT, Nombre=TEXT)
+_LINE = columns(Descripcion=TEXT, Cantidad=TEXT, ValorUnitario=TEXT, Importe=TEXT)
+_DOCUMENT = columns(
+    readable=FLAG,
+    root=columns(Version=TEXT, Fecha=TEXT),
+    stamp=columns(UUID=TEXT),
+    issuer=_PARTY,
+    receiver=_PARTY,
+    lines=ArrayType(_LINE),
+)
+_ARROW_DOCUMENT = to_arrow_type(_DOCUMENT)
+
+Element = ElementTree.Element
+
+
+def invoice_attributes(content: Column) -> Column:
+    """A struct of the attributes that matter. Whatever is absent is null.
+
+    ``readable`` is false unless the bytes are well-formed XML. External entities are never fetched.
+    """
+    # Marked as nondeterministic so that Spark doesn't parse a file again for each filter on it.
+    return F.arrow_udf(_read_batch, _DOCUMENT).asNondeterministic()(content)
+
+
+def _read_batch(contents: pa.Array) -> pa.Array:
+    return pa.array([_read(content.as_py()) for content in contents], _ARROW_DOCUMENT)
+
+
+def _read(content: bytes | None) -> dict:
+    try:
+        root = ElementTree.fromstring(content or b"")
+    except (ElementTree.ParseError, LookupError, ValueError):
+        return {"readable": False}
+    namespace = NAMESPACE_V4 if root.get("Version") == "4.0" else NAMESPACE_V3
+    complement = _first(root, namespace, "Complemento")
+    line_list = _first(root, namespace, "Conceptos")
+    lines = [line.attrib for line in _children(line_list, namespace, "Concepto")]
+    return {
+        "readable": True,
+        "root": root.attrib,
+        "stamp": _attributes(_first(complement, NAMESPACE_STAMP, "TimbreFiscalDigital")),
+        "issuer": _attributes(_first(root, namespace, "Emisor")),
+        "receiver": _attributes(_first(root, namespace, "Receptor")),
+        "lines": None if line_list is None else lines,
+    }
+
+
+def _children(parent: Element | None, namespace: str, name: str) -> Iterator[Element]:
+    ending = f"{namespace}}}{name}"
+    return (child for child in (() if parent is None else parent) if child.tag.endswith(ending))
+
+
+def _first(parent: Element | None, namespace: str, name: str) -> Element | None:
+    return next(_children(parent, namespace, name), None)
+
+
+def _attributes(element: Element | None) -> dict[str, str] | None:
+    return None if element is None else element.attrib
