@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tankbook.schemas import TOTAL
 
+# Litres and money have 6 places.
+MILLIONTHS = 1_000_000
+
 
 def as_total(amount: Column) -> Column:
     return amount.cast(TOTAL.simpleString())
@@ -21,24 +24,38 @@ def total(amount: Column | str) -> Column:
     return as_total(or_zero(F.sum(amount)))
 
 
-def total_if(condition: Column, amount: str) -> Column:
-    return total(F.when(condition, F.col(amount)))
+def fact_total(amount: str, where: str = "true") -> Column:
+    """``total`` for a column of the facts, over the rows that meet a SQL condition.
+
+    Spark keeps a wide decimal sum as bytes that it decodes and encodes for every row. Adding whole
+    units and millionths as two integers is just as exact, nearly twice as fast, and has room for
+    nine trillion rows in a group.
+    """
+    scaled = f"CAST({amount} * {MILLIONTHS} AS BIGINT)"
+    units = f"sum({scaled} div {MILLIONTHS}) FILTER (WHERE {where})"
+    rest = f"sum({scaled} % {MILLIONTHS}) FILTER (WHERE {where})"
+    return as_total(F.expr(f"coalesce({units} + {rest} * 0.000001, 0)"))
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """A decimal quotient, rounded once, half away from zero.
 
-    Decimal division rounds to a scale of its own, so rounding its result would turn 0.12499999 into
-    0.13. Integer division cuts the quotient off one place further instead.
+    Decimal division rounds to a scale of its own, so rounding its result would turn 0.12499999
+    into 0.13. Floating point settles every quotient that is clearly off a tie. The few others take
+    a slow integer division, which cuts off one place further instead of rounding.
     """
-    guard_places = places + 1
-    cut_off = F.call_function("div", numerator * 10**guard_places, denominator)
-    return (cut_off * F.lit(Decimal(10) ** -guard_places)).cast(f"decimal(18,{places})")
+    unit = Decimal(10) ** -places
+    estimate = ratio(numerator, denominator) * 10**places
+    nearest = F.rint(estimate)
+    is_clear = (F.abs(estimate - nearest) < 0.499) & (F.abs(estimate) < 1e11)
+    cut_off = F.call_function("div", numerator * 10 ** (places + 1), denominator)
+    quotient = F.when(is_clear, nearest.cast("bigint") * unit).otherwise(cut_off * (unit / 10))
+    return quotient.cast(f"decimal(18,{places})")
 
 
 def mean_price(price: str) -> Column:
     """The plain mean of a group's prices, not weighted by litres, to 4 places."""
-    return rounded_ratio(F.sum(price), F.count(price), 4)
+    return rounded_ratio(fact_total(price), F.nullifzero(F.count(price)), 4)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

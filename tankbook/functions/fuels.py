@@ -1,8 +1,7 @@
 """Recognise the fuel in the free text of an invoice line."""
 
+import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,15 +16,15 @@ FUEL_KEYWORDS: FuelKeywords = {
 }
 
 
-def fuel_named_in(description: Column, keywords: FuelKeywords = FUEL_KEYWORDS) -> Column:
+def fuel_named_in(upper_case_text: Column, keywords: FuelKeywords = FUEL_KEYWORDS) -> Column:
     """The fuel's name, or null.
 
-    A keyword matches anywhere in the text, whatever its case but not its accents, so
-    "Diesel ticket 18700" is Regular and "Diésel" is nothing.
+    A keyword matches anywhere in the text, and accents matter, so "DIESEL TICKET 18700" is Regular
+    and "DIÉSEL" is nothing.
     """
-    text = F.upper(description)
     matches = [
-        F.when(reduce(or_, [text.contains(word.upper()) for word in words]), fuel)
+        F.when(upper_case_text.rlike("|".join(re.escape(word.upper()) for word in words)), fuel)
         for fuel, words in keywords.items()
+        if words
     ]
     return F.coalesce(*matches)

@@ -1,13 +1,13 @@
 """Decide which invoice files are processed, which are duplicates and which have failed."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankbook import labels
 from tankbook.functions.amounts import percent
+from tankbook.operators.frames import stack
 from tankbook.operators.invoices import folder_listings
 from tankbook.operators.partitioning import salt
 
@@ -33,7 +33,7 @@ def stored_uuids(registry: DataFrame, sales: DataFrame, purchases: DataFrame) ->
         for place, table in enumerate([registry, sales, purchases])
     ]
     first_place = F.lit(_PLACES)[F.min("place")].alias("seen_in")
-    return reduce(DataFrame.union, sightings).groupBy("uuid").agg(first_place)
+    return stack(*sightings).groupBy("uuid").agg(first_place)
 
 
 def judge(invoices: DataFrame, stored: DataFrame, order: Sequence[str] = FOLDER_ORDER) -> DataFrame:
@@ -53,11 +53,14 @@ def judge(invoices: DataFrame, stored: DataFrame, order: Sequence[str] = FOLDER_
     place = F.struct(*order)
     claim = F.when(F.isnull("reason"), F.struct(place.alias("place"), "digest"))
     known = stored.join(identified.select("uuid").distinct(), "uuid", "left_semi")
-    verdicts = (
+    all_slices = Window.partitionBy("uuid")
+    contested = (
         identified.groupBy("uuid", "slice")
-        .agg(F.min(claim).alias("winner"))
-        .withColumn("winner", F.min("winner").over(Window.partitionBy("uuid")))
+        .agg(F.min(claim).alias("winner"), F.count("*").alias("copies"))
+        .withColumn("winner", F.min("winner").over(all_slices))
+        .withColumn("copies", F.sum("copies").over(all_slices))
         .join(known, "uuid", "left")
+        .where("copies > 1 OR seen_in IS NOT NULL")
     )
 
     was_stored = F.isnotnull("seen_in")
@@ -75,7 +78,8 @@ def judge(invoices: DataFrame, stored: DataFrame, order: Sequence[str] = FOLDER_
         "lines": F.when(outcome == labels.PROCESSED, F.col("lines")),
         "content": F.when(outcome == labels.FAILED, F.col("content")),
     }
-    return sliced.join(verdicts, ["uuid", "slice"], "left").withColumns(judged).drop("slice", "winner")
+    joined = sliced.join(contested, ["uuid", "slice"], "left")
+    return joined.withColumns(judged).drop("slice", "winner")
 
 
 def with_outcome(judged: DataFrame, outcome: str) -> DataFrame:

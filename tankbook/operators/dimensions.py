@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankbook.functions.amounts import total
+from tankbook.functions.amounts import fact_total, total
 from tankbook.functions.calendar import day_literal, iso_weekday, week_start
 from tankbook.functions.invoice_fields import is_identified
 from tankbook.operators.forecast import HORIZON_DAYS
@@ -50,8 +50,8 @@ def _parties(facts: DataFrame, role: str, time: str, money: str, counted: dict[s
         F.max(time).alias("last_used"),
         F.min("business_date").alias("first_date"),
         F.max("business_date").alias("last_date"),
-        F.sum("litres").alias("litres"),
-        F.sum("total").alias(money),
+        fact_total("litres").alias("litres"),
+        fact_total("total").alias(money),
     )
     totals = spellings.groupBy(tax_id).agg(
         F.max(F.when(F.isnotnull(name), F.struct("last_used", name)))[name].alias(name),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankbook import labels, schemas
-from tankbook.functions.amounts import or_zero, total
+from tankbook.functions.amounts import fact_total, or_zero
 from tankbook.functions.calendar import shift_of, time_of_day
 from tankbook.operators.admission import with_outcome
 from tankbook.operators.invoices import lines_of
@@ -63,7 +63,9 @@ def invoice_totals(journal: DataFrame, sales: DataFrame, purchases: DataFrame) -
     """Each processed invoice with its file, and the count and sums of the facts stored for it."""
     lines = sales.select("uuid", "litres", "total").union(purchases.select("uuid", "litres", "total"))
     sums = lines.groupBy("uuid").agg(
-        F.count("*").alias("fact_count"), total("litres").alias("litres"), total("total").alias("amount")
+        F.count("*").alias("fact_count"),
+        fact_total("litres").alias("litres"),
+        fact_total("total").alias("amount"),
     )
     header = ["uuid", "file_path", "kind", "station_id", "issued_at"]
     invoices = with_outcome(journal, labels.PROCESSED).select(*header)

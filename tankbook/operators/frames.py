@@ -1,0 +1,18 @@
+"""Small ways to put DataFrames together."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, matched by column name. A column that a frame lacks is null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def constant_rows(spark: SparkSession, *rows: Mapping[str, object]) -> DataFrame:
+    """A handful of rows as literals. Unlike ``createDataFrame``, this starts no Python workers."""
+    structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankbook import labels
+from tankbook.functions.amounts import or_zero
 from tankbook.functions.fuels import FUEL_KEYWORDS, FuelKeywords, fuel_named_in
 from tankbook.functions.invoice_fields import parse_issue_time, parse_number
 from tankbook.operators.partitioning import look_up
@@ -58,6 +59,7 @@ def decode(files: DataFrame) -> DataFrame:
         F.col("xml.issuer.Nombre").alias("issuer_name"),
         F.col("xml.receiver.Rfc").alias("receiver_tax_id"),
         F.col("xml.receiver.Nombre").alias("receiver_name"),
+        F.array_size("xml.lines").cast("bigint").alias("line_count"),
         F.transform("xml.lines", _typed_line).alias("lines"),
     )
     # A bad number fails the invoice even on a line that sells no fuel.
@@ -83,7 +85,7 @@ def classify_descriptions(
     return (
         lines.groupBy("description")
         .agg(F.count("*").alias("line_count"))
-        .withColumn("product", fuel_named_in(F.col("description"), keywords))
+        .withColumn("product", fuel_named_in(F.upper("description"), keywords))
         .withColumn("product_id", _fuel_ids(products, keywords)[F.col("product")])
     )
 
@@ -97,23 +99,19 @@ def screen_lines(
     """
     fuel_ids = _fuel_ids(products, keywords)
 
-    def with_fuel(line: Column) -> Column:
-        return line.withField("fuel", fuel_named_in(line["description"], keywords))
-
-    def with_verdict(line: Column) -> Column:
-        product_id = fuel_ids[line["fuel"]]
+    def with_verdict(line: Column, fuel: Column) -> Column:
         rejection = (
-            F.when(line["fuel"].isNull(), "unclassified")
+            F.when(fuel.isNull(), "unclassified")
             .when(line["quantity"] <= 0, "quantity")
-            .when(product_id.isNull(), "unknown_product")
+            .when(fuel_ids[fuel].isNull(), "unknown_product")
         )
-        judged = line.withField("product_id", product_id).withField("rejection", rejection)
-        return judged.dropFields("fuel")
+        return line.withField("product_id", fuel_ids[fuel]).withField("rejection", rejection)
 
-    accepted = F.filter("lines", lambda line: line["rejection"].isNull())
-    return invoices.withColumn(
-        "lines", F.transform(F.transform("lines", with_fuel), with_verdict)
-    ).withColumn("fact_count", F.coalesce(F.array_size(accepted), F.lit(0)).cast("bigint"))
+    texts = F.transform("lines.description", lambda text: F.upper(text))
+    fuels = F.transform(texts, lambda text: fuel_named_in(text, keywords))
+    screened = invoices.withColumn("lines", F.zip_with("lines", fuels, with_verdict))
+    accepted = F.filter("lines.rejection", lambda rejection: rejection.isNull())
+    return screened.withColumn("fact_count", or_zero(F.array_size(accepted)).cast("bigint"))
 
 
 def _typed_line(line: Column, index: Column) -> Column:

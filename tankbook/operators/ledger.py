@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankbook import labels
-from tankbook.functions.amounts import as_total, or_zero, total
+from tankbook.functions.amounts import as_total, fact_total, or_zero, total
 from tankbook.functions.calendar import day_literal, month_start
-from tankbook.functions.stock import grading
+from tankbook.functions.stock import fill_pct, grading
 from tankbook.operators.rollups import net_litres
 from tankbook.period import Period
 from tankbook.schemas import PAIR, PAIR_DAY
@@ -97,11 +97,33 @@ def final_stock(openings: DataFrame, changes: DataFrame, how: str = "left") -> D
     )
 
 
-def with_station_status(stock: DataFrame) -> DataFrame:
-    """Add each station's traffic light: the worst status among its fuels."""
+def latest_rows(balances: DataFrame) -> DataFrame:
+    """Each pair's newest row of a ledger or of the tank readings."""
+    newest = [
+        F.max_by(name, "business_date").alias(name) for name in balances.columns if name not in PAIR
+    ]
+    return balances.groupBy(*PAIR).agg(*newest)
+
+
+def traffic_lights(last_rows: DataFrame) -> DataFrame:
+    """Each pair's named last row, with the worst status among its station's fuels."""
     scale = F.lit(_BEST_TO_WORST)
     worst = F.max(F.array_position(scale, F.col("status"))).over(Window.partitionBy("station_id"))
-    return stock.withColumn("station_status", F.element_at(scale, worst.cast("int")))
+    station_status = F.element_at(scale, worst.cast("int")).alias("station_status")
+    figures = ["business_date", "closing", "fill_pct", "status"]
+    return last_rows.select(*PAIR, "station", "product", *figures, station_status)
+
+
+def reading_ages(pairs: DataFrame, snapshots: DataFrame, activity: Period) -> DataFrame:
+    """Each pair's newest tank reading, if any, and its age on the last day with facts."""
+    today = F.lit(None) if activity.is_empty else day_literal(activity.end)
+    return pairs.join(latest_rows(snapshots), PAIR, "left").select(
+        *PAIR,
+        F.col("business_date").alias("snapshot_date"),
+        "closing",
+        fill_pct(F.col("closing"), F.col("capacity")).alias("fill_pct"),
+        F.datediff(today, "business_date").alias("age_days"),
+    )
 
 
 def monthly_openings(pairs: DataFrame, snapshots: DataFrame, period: Period) -> DataFrame:
@@ -171,7 +193,11 @@ def reconcile_readings(snapshots: DataFrame, movements: DataFrame) -> DataFrame:
     days = (
         movements.unionByName(snapshots, allowMissingColumns=True)
         .groupBy(*PAIR_DAY)
-        .agg(*[total(name).alias(name) for name in ("bought", "sold")], F.max("closing").alias("closing"))
+        .agg(
+            fact_total("bought").alias("bought"),
+            fact_total("sold").alias("sold"),
+            F.max("closing").alias("closing"),
+        )
     )
     in_order = Window.partitionBy(*PAIR).orderBy("business_date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

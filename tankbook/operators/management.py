@@ -1,12 +1,12 @@
 """The summaries that management reads."""
 
 from datetime import date, timedelta
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankbook.functions.amounts import mean_price, or_zero, percent, total
+from tankbook.operators.frames import stack
 from tankbook.period import Period
 from tankbook.schemas import PAIR
 
@@ -88,5 +88,5 @@ def headline(
         anomalies.agg(F.count("*").alias("anomaly_count")),
         open_alerts.agg(F.count("*").alias("open_alert_count")),
     ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    stacked = stack(*parts)
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])

@@ -1,9 +1,9 @@
 """Selling prices set against purchase costs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tankbook.functions.amounts import mean_price, percent, ratio, total
+from tankbook.functions.amounts import fact_total, mean_price, percent, ratio
 from tankbook.functions.calendar import week_start
 from tankbook.operators.asof import join_latest
 from tankbook.operators.partitioning import look_up
@@ -20,11 +20,11 @@ def margin_per_fuel(sales: DataFrame, purchases: DataFrame) -> DataFrame:
         movements(sales, purchases)
         .groupBy("product_id")
         .agg(
-            F.sum("sold").alias("litres_sold"),
-            F.sum("earned").alias("revenue"),
-            ratio(F.sum("spent"), F.sum("bought")).alias("unit_cost"),
+            fact_total("sold").alias("litres_sold"),
+            fact_total("earned").alias("revenue"),
+            ratio(fact_total("spent"), fact_total("bought")).alias("unit_cost"),
         )
-        .where(litres_sold.isNotNull())
+        .where(litres_sold > 0)
         .withColumn("margin", revenue - litres_sold * F.col("unit_cost"))
         .withColumns(
             {"margin_pct": percent(margin, revenue), "margin_per_litre": ratio(margin, litres_sold)}
@@ -37,7 +37,7 @@ def weekly_spread(sales: DataFrame, purchases: DataFrame) -> DataFrame:
 
     def by_week(facts: DataFrame, price: str, mean: str, litres: str) -> DataFrame:
         weeks = facts.groupBy(*PAIR, week_start().alias("week_start"))
-        return weeks.agg(mean_price(price).alias(mean), total("litres").alias(litres))
+        return weeks.agg(mean_price(price).alias(mean), fact_total("litres").alias(litres))
 
     spread = (F.col("avg_price") - F.col("avg_cost")).cast(PRICE).alias("spread")
     return (
@@ -54,7 +54,7 @@ def possibly_below_cost(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     so the sales are usually filtered where they are read, without a shuffle.
     """
 
-    def month_number(time: str):
+    def month_number(time: str) -> Column:
         return (F.year(time) * 12 + F.month(time)).alias("month")
 
     in_order = Window.partitionBy(*PAIR).orderBy("month")

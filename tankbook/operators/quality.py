@@ -7,6 +7,7 @@ from tankbook import labels
 from tankbook.functions.amounts import or_zero, total
 from tankbook.functions.invoice_fields import is_identified
 from tankbook.operators.facts import LINE_KEY
+from tankbook.operators.frames import stack
 from tankbook.operators.rollups import movements, net_litres
 from tankbook.schemas import PAIR
 
@@ -72,33 +73,39 @@ def fault_counts(
 def registry_mismatches(registry: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """The invoices on which the registry and the facts disagree, with the ``issue``.
 
-    All of an invoice's facts match its registry row if their least and greatest station and kind do.
+    The registry and the facts meet in one aggregation. There, an invoice's distinct lines are bits
+    of an integer, and only the rare line numbers that don't fit take a shuffle of their own.
     """
-    extremes = {
-        "low_station": (F.min, "station_id"),
-        "high_station": (F.max, "station_id"),
-        "all_sales": (F.min, "is_sale"),
-        "any_sale": (F.max, "is_sale"),
-    }
-    stored = _both_kinds(sales, purchases).groupBy("uuid").agg(
-        F.count("*").alias("stored_rows"),
-        (F.count("*") - F.count_distinct("is_sale", "line_no")).alias("repeated_rows"),
-        *[extreme(column).alias(name) for name, (extreme, column) in extremes.items()],
-    )
-    registered = registry.selectExpr("uuid", "kind", "station_id", "line_count AS registered_lines")
-    station, kind = F.col("station_id"), F.col("kind")
-    other_station = (F.col("low_station") != station) | (F.col("high_station") != station)
-    other_kind = (_kind(F.col("all_sales")) != kind) | (_kind(F.col("any_sale")) != kind)
+    facts = _both_kinds(sales, purchases)
+    fits, is_sale = F.col("line_no").between(0, 63), F.col("is_sale")
+    bit = F.when(fits, F.expr("shiftleft(1L, line_no)")).otherwise(0)
+    far_lines = facts.where(~fits).select("uuid", "is_sale", "line_no").distinct()
+    kind_code = F.array_position(F.lit([labels.PURCHASE, labels.SALE]), F.col("kind")) - 1
+    entries = [
+        facts.select("uuid", "station_id", is_sale.cast("int").alias("kind"), bit.alias("bit")),
+        registry.select("uuid", "station_id", kind_code.alias("kind"), "line_count"),
+        far_lines.select("uuid", F.lit(1).alias("far_line")),
+    ]
+
+    stored_rows, registered_lines = F.count("bit"), F.max("line_count")
+    masks = [F.bit_or(F.when(F.col("kind") == kind, F.col("bit"))) for kind in (0, 1)]
+    distinct_lines = sum(or_zero(F.bit_count(mask)) for mask in masks) + F.count("far_line")
+    is_misfiled = (F.min("station_id") < F.max("station_id")) | (F.min("kind") < F.max("kind"))
     issue = (
-        F.when(F.isnull("registered_lines"), "unregistered")
-        .when(F.col("stored_rows") < F.col("registered_lines"), "lines_missing")
-        .when(F.col("stored_rows") > F.col("registered_lines"), "lines_extra")
-        .when(other_station | other_kind, "misfiled")
+        F.when(registered_lines.isNull(), "unregistered")
+        .when(stored_rows < registered_lines, "lines_missing")
+        .when(stored_rows > registered_lines, "lines_extra")
+        .when(is_misfiled, "misfiled")
     )
     return (
-        registered.join(stored, "uuid", "full")
-        .fillna(0, ["stored_rows", "repeated_rows"])
-        .select("uuid", issue.alias("issue"), "registered_lines", "stored_rows", "repeated_rows")
+        stack(*entries)
+        .groupBy("uuid")
+        .agg(
+            issue.alias("issue"),
+            registered_lines.alias("registered_lines"),
+            stored_rows.alias("stored_rows"),
+            (stored_rows - distinct_lines).alias("repeated_rows"),
+        )
         .where(F.isnotnull("issue"))
     )
 
@@ -123,6 +130,23 @@ def control_totals(registry: DataFrame, sales: DataFrame, purchases: DataFrame)
     )
 
 
+def pair_activity(pairs: DataFrame, daily_movements: DataFrame) -> DataFrame:
+    """When each pair first and last traded, for the active ``pairs`` and for any other with facts.
+
+    It shows active pairs whose invoices stopped coming, and facts that the ledger leaves out.
+    """
+    day = F.col("business_date")
+    traded = daily_movements.groupBy(*PAIR).agg(
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+        F.max(F.when(F.col("sold") > 0, day)).alias("last_sale"),
+        F.max(F.when(F.col("bought") > 0, day)).alias("last_purchase"),
+        F.count("*").alias("movement_days"),
+    )
+    active = pairs.select(*PAIR, F.lit(True).alias("is_active"))
+    return active.join(traded, PAIR, "full").fillna({"is_active": False, "movement_days": 0})
+
+
 def late_arrivals(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per pair and load, the late facts: from which day to recompute, and what stock gains."""
     refresh_from = F.min("business_date")
@@ -150,4 +174,4 @@ def _both_kinds(sales: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def _kind(is_sale: Column) -> Column:
-    return F.when(is_sale, labels.SALE).when(~is_sale, labels.PURCHASE)
+    return F.when(is_sale, labels.SALE).otherwise(labels.PURCHASE)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankbook import labels
-from tankbook.functions.amounts import as_total, rounded_ratio, total, total_if
+from tankbook.functions.amounts import as_total, fact_total, rounded_ratio
 from tankbook.functions.calendar import week_start
 from tankbook.period import Period
 from tankbook.schemas import PAIR, PAIR_DAY
@@ -25,7 +25,7 @@ def activity_period(sales: DataFrame, purchases: DataFrame) -> Period:
 def litres_by_shift() -> list[Column]:
     """Aggregates that split litres by shift. A night shift is cut at midnight with its day."""
     return [
-        total_if(F.col("shift") == shift, "litres").alias(name)
+        fact_total("litres", where=f"shift = '{shift}'").alias(name)
         for shift, name in SHIFT_COLUMNS.items()
     ]
 
@@ -49,7 +49,7 @@ def weekly_purchases(purchases: DataFrame) -> DataFrame:
 
 def daily_litres(sales: DataFrame) -> DataFrame:
     """Each pair's sales series. Days without sales are absent, not zero."""
-    return sales.groupBy(*PAIR_DAY).agg(total("litres").alias("litres"))
+    return sales.groupBy(*PAIR_DAY).agg(fact_total("litres").alias("litres"))
 
 
 def movements(sales: DataFrame, purchases: DataFrame, *keep: str) -> DataFrame:
@@ -60,8 +60,9 @@ def movements(sales: DataFrame, purchases: DataFrame, *keep: str) -> DataFrame:
 
 
 def sum_by_day(moved: DataFrame, *also: str) -> DataFrame:
-    """Add up ``bought``, ``sold`` and any further measures per pair and day."""
-    return moved.groupBy(*PAIR_DAY).agg(*[total(name).alias(name) for name in ("bought", "sold", *also)])
+    """Add up the ``bought``, ``sold`` and any further measures of movements, per pair and day."""
+    sums = [fact_total(name).alias(name) for name in ("bought", "sold", *also)]
+    return moved.groupBy(*PAIR_DAY).agg(*sums)
 
 
 def daily_movements(sales: DataFrame, purchases: DataFrame, *also: str) -> DataFrame:
@@ -71,7 +72,7 @@ def daily_movements(sales: DataFrame, purchases: DataFrame, *also: str) -> DataF
 
 def net_litres() -> Column:
     """A group's litres bought minus its litres sold."""
-    return as_total(total("bought") - total("sold"))
+    return as_total(fact_total("bought") - fact_total("sold"))
 
 
 def mean_of_prices(price_sum: Column, line_count: Column) -> Column:
@@ -81,8 +82,8 @@ def mean_of_prices(price_sum: Column, line_count: Column) -> Column:
 
 def _measures(money: str, price: str) -> list[Column]:
     return [
-        total("litres").alias("litres"),
-        total("total").alias(money),
-        total(price).alias("price_sum"),
+        fact_total("litres").alias("litres"),
+        fact_total("total").alias(money),
+        fact_total(price).alias("price_sum"),
         F.count("*").alias("line_count"),
     ]

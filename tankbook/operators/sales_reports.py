@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tankbook.functions.amounts import mean_price, or_zero, percent, total
+from tankbook.functions.amounts import as_total, fact_total, mean_price, or_zero, percent, total
 from tankbook.functions.calendar import iso_weekday, month_start
 from tankbook.operators.partitioning import look_up
-from tankbook.operators.rollups import litres_by_shift, movements, net_litres
+from tankbook.operators.rollups import litres_by_shift, movements
 from tankbook.period import Period
 from tankbook.schemas import PAIR
 
@@ -16,22 +16,20 @@ from tankbook.schemas import PAIR
 _BANDS_PER_E_FOLD = 1_000
 
 
-def _volumes():
-    return [total("litres").alias("litres"), total("total").alias("amount")]
-
-
-def _counts():
-    return [F.count("*").alias("line_count"), F.count_distinct("uuid").alias("invoice_count")]
+def volumes() -> list[Column]:
+    """The ``litres`` and ``amount`` of a group of sales."""
+    return [fact_total("litres").alias("litres"), fact_total("total").alias("amount")]
 
 
 def one_day(sales: DataFrame, day: date) -> DataFrame:
     """Each pair's sales on ``day``."""
-    return sales.where(Period(day, day).contains()).groupBy(*PAIR).agg(*_volumes(), *_counts())
+    counts = [F.count("*").alias("line_count"), F.count_distinct("uuid").alias("invoice_count")]
+    return sales.where(Period(day, day).contains()).groupBy(*PAIR).agg(*volumes(), *counts)
 
 
 def by_weekday_and_shift(sales: DataFrame) -> DataFrame:
     weekdays = sales.groupBy(iso_weekday().alias("weekday"))
-    return weekdays.agg(*litres_by_shift(), total("litres").alias("litres"))
+    return weekdays.agg(*litres_by_shift(), fact_total("litres").alias("litres"))
 
 
 def fuel_shares(sales: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def fuel_shares(sales: DataFrame) -> DataFrame:
         f"{measure}_share_pct": percent(F.col(measure), F.sum(measure).over(all_fuels))
         for measure in ("litres", "amount")
     }
-    fuels = sales.groupBy("product_id").agg(*_volumes(), mean_price("unit_price").alias("avg_price"))
+    fuels = sales.groupBy("product_id").agg(*volumes(), mean_price("unit_price").alias("avg_price"))
     return fuels.withColumns(shares)
 
 
@@ -57,31 +55,31 @@ def trend(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     return (
         movements(sales, purchases)
         .groupBy("product_id", "business_date")
-        .agg(*[F.sum(measure).alias(measure) for measure in names])
+        .agg(*[fact_total(measure).alias(measure) for measure in names])
         .select("*", F.explode(periods).alias("grain", "period_start"))
         .groupBy("grain", "period_start", "product_id")
         .agg(
             *[total(measure).alias(name) for measure, name in names.items()],
-            net_litres().alias("net_litres"),
+            as_total(total("bought") - total("sold")).alias("net_litres"),
         )
     )
 
 
-def drilldown(sales: DataFrame) -> DataFrame:
-    """Totals for every choice of station, fuel and month, where null stands for all."""
-    dated = sales.withColumn("month_start", month_start())
-    return dated.cube(*PAIR, "month_start").agg(*_volumes(), *_counts())
+def station_months(sales: DataFrame) -> DataFrame:
+    """Each station's ``litres`` and ``revenue`` per month."""
+    months = sales.groupBy("station_id", month_start().alias("month_start"))
+    return months.agg(*volumes()).withColumnRenamed("amount", "revenue")
+
 
+def league_table(months: DataFrame) -> DataFrame:
+    """Add each station's share of the chain, its rank, and its growth over the month before.
 
-def monthly_league(sales: DataFrame) -> DataFrame:
-    """Each station's month: volume, share of the chain, rank, and growth over the month before."""
+    ``months`` is read twice, so it should come from a written table.
+    """
     litres = F.col("litres")
     in_order = Window.partitionBy("station_id").orderBy("month_start")
     follows = F.lag("month_start").over(in_order) == F.add_months("month_start", -1)
     previous = F.when(follows, F.lag(litres).over(in_order))
-    months = sales.groupBy("station_id", month_start().alias("month_start")).agg(
-        total("litres").alias("litres"), total("total").alias("revenue")
-    )
     return _ranked_by_litres(months).withColumn("growth_pct", percent(litres - previous, previous))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankbook import labels
-from tankbook.functions.amounts import ratio
+from tankbook.functions.amounts import fact_total, ratio
 from tankbook.functions.invoice_fields import is_identified
 
 SEGMENTS = 5
@@ -24,7 +24,7 @@ def customer_profiles(sales: DataFrame) -> DataFrame:
         .groupBy("customer_tax_id")
         .agg(
             invoices.alias("invoice_count"),
-            ratio(F.sum("litres"), invoices).alias("litres_per_invoice"),
+            ratio(fact_total("litres"), invoices).alias("litres_per_invoice"),
             ratio(F.count_if(F.col("shift") == labels.NIGHT), F.count("*")).alias("night_share"),
             F.max("business_date").alias("last_seen"),
         )

@@ -1,4 +1,5 @@
 """The batch jobs. Each reads the books, applies operators and stores the result in a warehouse.
 
-All of them can be run again at any time: a repeat stores no fact twice and changes no figure.
+A job that takes ``Books`` adds the facts that were loaded into the warehouse by itself.
+All jobs can be run again at any time: a repeat stores no fact twice and changes no figure.
 """

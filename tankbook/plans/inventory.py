@@ -1,12 +1,12 @@
 """Compute the stock ledger from the books, store it, and restate it when late invoices arrive."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from tankbook.operators import alerts, catalogue, ledger, rollups
-from tankbook.period import ALL_TIME, Period
+from tankbook.period import ALL_TIME, Period, add_days
 from tankbook.plans.runs import logged_run
 from tankbook.sources.books import Books
 from tankbook.sources.tables import KeyedTable, Written
@@ -64,31 +64,33 @@ def refresh_ledger(
     """Recompute the stored ledger and return the days that were covered.
 
     Missing bounds come from the facts. With a start, each pair opens from its last stored balance,
-    or else from a tank reading. The end moves out to the last stored day, since a changed balance
-    changes all later ones. For the same reason a sparse run also restates quiet days already stored.
+    or else from a tank reading. Every balance depends on all earlier ones, so the period is widened
+    to leave no gap after the stored days and no stored day after it. For the same reason a sparse
+    run also restates the quiet days that are already stored.
     """
     table = warehouse.inventory
     with logged_run(warehouse, "inventory", heartbeat=True) as run:
-        days, stored = _bounded(period, books), table.span()
-        if not days.is_empty:
-            days = Period(days.start, max(days.end, stored.end))
-        earlier = [table.read(Period(end=days.start))] if period.start else []
-        rows = _ledger(books, days, *earlier, books.snapshots)
+        days, stored = _bounded(period, warehouse.with_facts(books)), table.span()
+        balances = [books.snapshots]
+        if not (days.is_empty or stored.is_empty):
+            days = Period(min(days.start, add_days(stored.end, 1)), max(days.end, stored.end))
+            if period.start:
+                first_readings = books.snapshots.where(~Period(start=stored.start).contains())
+                balances = [table.read(Period(end=days.start)), first_readings]
+        rows = _ledger(warehouse.with_facts(books, days), days, *balances)
         if movement_days_only:
             rows = ledger.movement_days(rows, also=table.read(days))
         run.wrote(table.upsert(rows, days))
     return days
 
 
-def backfill_ledger(warehouse: Warehouse, books: Books, arrived: Books) -> Period:
-    """Restate the stored days from the earliest one that newly ``arrived`` facts fall on.
+def backfill_ledger(warehouse: Warehouse, books: Books, loaded_since: datetime) -> Period:
+    """Restate the stored days, from the earliest one that facts loaded since then fall on.
 
-    ``books`` holds all facts, the new ones included, so a repeat arrives at the same balances.
+    They are recomputed from all facts rather than corrected, so a repeat changes no balance.
     """
-    stored = warehouse.inventory.span()
-    is_late = stored.contains()
-    affected = rollups.activity_period(arrived.sales.where(is_late), arrived.purchases.where(is_late))
-    return refresh_ledger(warehouse, books, affected)
+    late = warehouse.with_facts(books, warehouse.inventory.span()).loaded_since(loaded_since)
+    return refresh_ledger(warehouse, books, rollups.activity_period(late.sales, late.purchases))
 
 
 def recalculate_balances(warehouse: Warehouse, books: Books, period: Period) -> Written:
@@ -99,10 +101,10 @@ def recalculate_balances(warehouse: Warehouse, books: Books, period: Period) ->
     table = warehouse.balances
     with logged_run(warehouse, "balances") as run:
         table.upsert(books.snapshots, tag="tank-readings")
-        days = _bounded(period, books)
+        days = _bounded(period, warehouse.with_facts(books))
         if days.is_empty:
             return Written()
-        rows = _ledger(books, days, table.read(Period(end=days.start)))
+        rows = _ledger(warehouse.with_facts(books, days), days, table.read(Period(end=days.start)))
         return run.wrote(table.upsert(rows, days))
 
 
@@ -134,4 +136,5 @@ def _bounded(period: Period, books: Books) -> Period:
 def _ledger(books: Books, period: Period, *balances: DataFrame) -> DataFrame:
     pairs = catalogue.active_pairs(books.stations, books.products)
     openings = ledger.opening_stock(pairs, period.start, *balances)
-    return ledger.daily_ledger(openings, rollups.daily_movements(books.sales, books.purchases), period)
+    moved = rollups.daily_movements(books.sales, books.purchases)
+    return ledger.daily_ledger(openings, moved, period)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tankbook.operators import anomalies, catalogue, forecast, rollups
 from tankbook.plans.runs import logged_run
-from tankbook.schemas import PAIR
+from tankbook.schemas import PAIR, PAIR_DAY
 from tankbook.sources.books import Books
 from tankbook.sources.scratch import materialize
 from tankbook.sources.tables import Written
@@ -17,6 +17,12 @@ def active_series(books: Books) -> DataFrame:
     return catalogue.only_active(rollups.daily_litres(books.sales), books.stations, books.products)
 
 
+def stored_series(warehouse: Warehouse, books: Books) -> DataFrame:
+    """The same from the stored daily sales, which spares a scan of the facts."""
+    days = warehouse.daily_sales.read().select(*PAIR_DAY, "litres")
+    return catalogue.only_active(days, books.stations, books.products)
+
+
 def refresh_anomalies(warehouse: Warehouse, series: DataFrame) -> Written:
     """Detect over the whole history and store the result.
 

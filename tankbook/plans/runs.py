@@ -9,10 +9,10 @@ from datetime import datetime, timezone
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from tankbook import labels
+from tankbook.operators.frames import constant_rows
 from tankbook.sources.tables import AppendTable, Written
 from tankbook.sources.warehouse import Warehouse
 
@@ -61,15 +61,6 @@ def logged_run(warehouse: Warehouse, process: str, heartbeat: bool = False) -> I
         _record(warehouse, run, started_at, heartbeat and not run.aborted)
 
 
-def latest_heartbeats(warehouse: Warehouse) -> DataFrame:
-    """When each process last ran to its end."""
-    return (
-        warehouse.heartbeats.read()
-        .groupBy("process")
-        .agg(F.max("last_run_at").alias("last_run_at"), F.max_by("status", "last_run_at").alias("status"))
-    )
-
-
 def describe(error: BaseException) -> str:
     """An error in one line, without the stack trace that Spark puts in its messages."""
     first_line = str(error).strip().partition("\n")[0]
@@ -81,7 +72,7 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
 
     All of them run to their end before the first error is raised.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 
@@ -112,8 +103,7 @@ def _record(warehouse: Warehouse, run: Run, started_at: datetime, heartbeat: boo
 
 
 def _append_row(table: AppendTable, **values: object) -> None:
-    one_row = table.spark.range(1, numPartitions=1)
-    table.append(one_row.withColumns({name: F.lit(value) for name, value in values.items()}))
+    table.append(constant_rows(table.spark, values))
 
 
 def _now() -> datetime:

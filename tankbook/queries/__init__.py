@@ -1,4 +1,6 @@
-"""Every job and report as one call on a folder of tables: ``query(spark, data_dir)``.
+"""Every job and report as one call on a folder of tables: ``query(spark, data)``.
+
+``data`` is the folder, or ``Books`` whose tables come from elsewhere.
 
 A query that stores tables does so in a temporary warehouse and answers from what it stored. To keep
 the tables, run the same job from ``tankbook.plans`` or the command line on a warehouse of your own.

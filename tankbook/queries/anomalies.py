@@ -3,68 +3,69 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tankbook.operators import anomalies, catalogue, rollups
 from tankbook.operators.masked_anomalies import peel_anomalies
 from tankbook.plans.models import active_series, refresh_anomalies
 from tankbook.queries.defaults import QUARTER_CLOSE
 from tankbook.schemas import PAIR_DAY
-from tankbook.sources.books import Books
+from tankbook.sources.books import Books, Data, open_books
 from tankbook.sources.warehouse import Warehouse
 
 
-def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_anomalies(spark: SparkSession, data: Data) -> DataFrame:
     """Store and return the days of unusual volume, where z-score and quartile fences agree."""
     warehouse = Warehouse.temporary(spark)
-    refresh_anomalies(warehouse, active_series(Books(spark, data_dir)))
+    refresh_anomalies(warehouse, active_series(open_books(spark, data)))
     return warehouse.anomalies.read()
 
 
 def anomaly_table_refresh(
-    spark: SparkSession, data_dir: str, built_at: datetime = QUARTER_CLOSE
+    spark: SparkSession, data: Data, built_at: datetime = QUARTER_CLOSE
 ) -> DataFrame:
     """What detecting again does to anomalies stored at an earlier time, removals included."""
-    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books, warehouse = open_books(spark, data), Warehouse.temporary(spark)
     refresh_anomalies(warehouse, active_series(books.loaded_before(built_at)))
     before = warehouse.anomalies.read()
     refresh_anomalies(warehouse, active_series(books))
     return anomalies.changes(before, warehouse.anomalies.read())
 
 
-def volume_anomalies_iterated(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_anomalies_iterated(spark: SparkSession, data: Data) -> DataFrame:
     """Volume anomalies, detected again and again without the days already flagged."""
-    return peel_anomalies(active_series(Books(spark, data_dir)))
+    return peel_anomalies(active_series(open_books(spark, data)))
 
 
-def series_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_baselines(spark: SparkSession, data: Data) -> DataFrame:
     """Each active pair's statistics and fences, and whether it has history enough for the models."""
-    return anomalies.describe_series(*_series_and_pairs(Books(spark, data_dir)))
+    return anomalies.describe_series(*_series_and_pairs(open_books(spark, data)))
 
 
-def anomaly_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_zscore(spark: SparkSession, data: Data) -> DataFrame:
+    """Every scored day's z-score and fence test, to study near misses and tune the thresholds."""
+    return anomalies.z_scores(active_series(open_books(spark, data)))
+
+
+def anomaly_severity_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Each active pair's anomalies by severity, or why it was skipped."""
-    return anomalies.severity_counts(*_series_and_pairs(Books(spark, data_dir)))
+    return anomalies.severity_counts(*_series_and_pairs(open_books(spark, data)))
 
 
-def anomaly_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_overlay(spark: SparkSession, data: Data) -> DataFrame:
     """The whole history of daily litres with its anomalies marked."""
-    return anomalies.overlay(*_series_and_pairs(Books(spark, data_dir)))
+    return anomalies.overlay(*_series_and_pairs(open_books(spark, data)))
 
 
-def anomaly_calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_calendar_profile(spark: SparkSession, data: Data) -> DataFrame:
     """On which days of the month anomalies cluster, such as the eve of paydays."""
-    return anomalies.day_of_month_profile(active_series(Books(spark, data_dir)))
+    return anomalies.day_of_month_profile(active_series(open_books(spark, data)))
 
 
-def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_anomalies(spark: SparkSession, data: Data) -> DataFrame:
     """The days on which a known pair's mean price lay far from its usual one, farthest first."""
-    books = Books(spark, data_dir)
-    days = anomalies.unusual_prices(rollups.daily_sales(books.sales))
-    days = catalogue.with_station_name(days, books.stations, "inner")
-    days = catalogue.with_product_name(days, books.products, "inner")
-    shown = days.select(*PAIR_DAY, "station", "product", "avg_price", "expected_price", "z_score")
-    return shown.orderBy(F.desc("z_score"), *PAIR_DAY)
+    books = open_books(spark, data)
+    days = rollups.daily_sales(books.sales)
+    return anomalies.unusual_prices(days, books.stations, books.products)
 
 
 def _series_and_pairs(books: Books) -> tuple[DataFrame, DataFrame]:

@@ -69,6 +69,12 @@ SELECT station_id, product_id, coalesce(b.day_count, 0) AS day_count, first_date
 FROM {ACTIVE_PAIRS} LEFT JOIN {baselines_of(series_of())} b USING (station_id, product_id)
 """
 
+SCORED_DAYS = f"""
+SELECT station_id, product_id, business_date, litres, z AS z_score, distance >= 2 AS is_far,
+       litres NOT BETWEEN lower_fence AND upper_fence AS is_outside, flagged AS is_anomaly
+FROM {scored_days_of(series_of())}
+"""
+
 SEVERITY_COUNTS = f"""
 SELECT station_id, product_id, day_count,
        CASE WHEN day_count < 30 THEN 'short' WHEN for_anomalies THEN 'scored' ELSE 'flat' END AS status,

@@ -3,32 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tankbook.operators import segments, sketches
-from tankbook.sources.books import Books
+from tankbook.sources.books import Data, open_books
 from tankbook.sources.scratch import materialize
 
 
-def approx_line_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_line_fences(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated quartile fences for the litres of one line, and the lines outside, per pair."""
-    sales = Books(spark, data_dir).sales
+    sales = open_books(spark, data).sales
     return sketches.count_outliers(sales, materialize(sketches.line_fences(sales), "fences"))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated spread of selling prices per fuel and month."""
-    return sketches.monthly_price_quantiles(Books(spark, data_dir).sales)
+    return sketches.monthly_price_quantiles(open_books(spark, data).sales)
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated number of customers of each station, per month and since it opened."""
-    return sketches.monthly_customers(Books(spark, data_dir).sales)
+    return sketches.monthly_customers(open_books(spark, data).sales)
 
 
-def approx_frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_customers(spark: SparkSession, data: Data) -> DataFrame:
     """The customers with at least 0.5% of a fuel's sale lines."""
-    return sketches.frequent_customers(Books(spark, data_dir).sales)
+    return sketches.frequent_customers(open_books(spark, data).sales)
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data: Data) -> DataFrame:
     """Customers in five segments by how often, how much, how recently and at what hours they buy."""
-    profiles = segments.customer_profiles(Books(spark, data_dir).sales)
+    profiles = segments.customer_profiles(open_books(spark, data).sales)
     return segments.assign_segments(materialize(profiles, "profiles"))

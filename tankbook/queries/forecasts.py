@@ -10,60 +10,60 @@ from tankbook.plans.inventory import Stock
 from tankbook.plans.models import active_series, refresh_backtest, refresh_forecasts
 from tankbook.queries.defaults import PREVIOUS_FORECAST
 from tankbook.schemas import PAIR_DAY
-from tankbook.sources.books import Books
+from tankbook.sources.books import Books, Data, open_books
 from tankbook.sources.warehouse import Warehouse
 
 
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """Store and return 30 days of litres per pair, with an 80% interval and the fit to history."""
     warehouse = Warehouse.temporary(spark)
-    refresh_forecasts(warehouse, active_series(Books(spark, data_dir)))
+    refresh_forecasts(warehouse, active_series(open_books(spark, data)))
     return warehouse.forecasts.read()
 
 
-def forecast_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_status(spark: SparkSession, data: Data) -> DataFrame:
     """Run the forecast, and report whether it fitted, skipped or failed each active pair."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     fits = refresh_forecasts(Warehouse.temporary(spark), active_series(books))
     return forecast.fit_summary(fits, catalogue.active_pairs(books.stations, books.products))
 
 
 def forecast_table_refresh(
-    spark: SparkSession, data_dir: str, built_at: datetime = PREVIOUS_FORECAST
+    spark: SparkSession, data: Data, built_at: datetime = PREVIOUS_FORECAST
 ) -> DataFrame:
     """The forecasts stored at an earlier time, after refitting on the sales since."""
-    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books, warehouse = open_books(spark, data), Warehouse.temporary(spark)
     refresh_forecasts(warehouse, active_series(books.loaded_before(built_at)))
     refresh_forecasts(warehouse, active_series(books))
     return warehouse.forecasts.read_audited().select(*PAIR_DAY, "kind", "action", *ESTIMATES)
 
 
-def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def actual_vs_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """Actual litres beside the historical fit and the forecast band."""
-    compared = forecast.with_residuals(_forecasts(Books(spark, data_dir)))
+    compared = forecast.with_residuals(_forecasts(open_books(spark, data)))
     return compared.select(*PAIR_DAY, "kind", "actual", *ESTIMATES, "residual", "in_band")
 
 
-def demand_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_components(spark: SparkSession, data: Data) -> DataFrame:
     """Each pair's demand as a trend in litres and weekly, monthly and yearly fractions of it."""
-    return _forecasts(Books(spark, data_dir)).select(*PAIR_DAY, "kind", *COMPONENTS)
+    return _forecasts(open_books(spark, data)).select(*PAIR_DAY, "kind", *COMPONENTS)
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data: Data) -> DataFrame:
     """Each series' last 30 days, predicted without them, beside repeating the same weekday."""
     warehouse = Warehouse.temporary(spark)
-    refresh_backtest(warehouse, active_series(Books(spark, data_dir)))
+    refresh_backtest(warehouse, active_series(open_books(spark, data)))
     return warehouse.backtests.read()
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, data: Data) -> DataFrame:
     """Per series, the held-out error of the model and of the naive guess, and the band's coverage."""
-    return forecast.accuracy(forecast.backtest(active_series(Books(spark, data_dir))))
+    return forecast.accuracy(forecast.backtest(active_series(open_books(spark, data))))
 
 
-def forecast_purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_purchase_plan(spark: SparkSession, data: Data) -> DataFrame:
     """When each fuel runs out by the forecast, and how much to order."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     stock = Stock(books)
     return forecast.purchase_plan(_forecasts(books), stock.on_last_day(), stock.last_day)
 

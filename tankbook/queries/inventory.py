@@ -10,29 +10,29 @@ from tankbook.period import Period
 from tankbook.plans.inventory import Stock, backfill_ledger, recalculate_balances, refresh_ledger
 from tankbook.queries.defaults import CLOSED_QUARTER, QUARTER_CLOSE
 from tankbook.schemas import BALANCES, PAIR, PAIR_DAY
-from tankbook.sources.books import Books
+from tankbook.sources.books import Data, open_books
 from tankbook.sources.warehouse import Warehouse
 
 
-def inventory_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_ledger(spark: SparkSession, data: Data) -> DataFrame:
     """Store and return how much of each fuel each station held at the end of every day."""
     warehouse = Warehouse.temporary(spark)
-    refresh_ledger(warehouse, Books(spark, data_dir))
+    refresh_ledger(warehouse, open_books(spark, data))
     return warehouse.inventory.read()
 
 
-def inventory_ledger_movement_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_ledger_movement_days(spark: SparkSession, data: Data) -> DataFrame:
     """Store and return a sparse ledger, with only the days on which fuel was bought or sold."""
     warehouse = Warehouse.temporary(spark)
-    refresh_ledger(warehouse, Books(spark, data_dir), movement_days_only=True)
+    refresh_ledger(warehouse, open_books(spark, data), movement_days_only=True)
     return warehouse.inventory.read()
 
 
 def inventory_range_upsert(
-    spark: SparkSession, data_dir: str, period: Period = CLOSED_QUARTER
+    spark: SparkSession, data: Data, period: Period = CLOSED_QUARTER
 ) -> DataFrame:
     """The tank readings after overwriting ``period`` with book balances, beside the old values."""
-    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books, warehouse = open_books(spark, data), Warehouse.temporary(spark)
     recalculate_balances(warehouse, books, period)
     before = books.snapshots.to(BALANCES).withColumnRenamed("closing", "old_closing")
     return (
@@ -43,61 +43,66 @@ def inventory_range_upsert(
 
 
 def inventory_late_backfill(
-    spark: SparkSession, data_dir: str, built_at: datetime = QUARTER_CLOSE
+    spark: SparkSession, data: Data, built_at: datetime = QUARTER_CLOSE
 ) -> DataFrame:
     """Restate a ledger built at an earlier time for the invoices since, and list what changed."""
-    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books, warehouse = open_books(spark, data), Warehouse.temporary(spark)
     warehouse.inventory.upsert(Stock(books.loaded_before(built_at)).by_day())
     before = warehouse.inventory.read()
-    restated = backfill_ledger(warehouse, books, arrived=books.loaded_since(built_at))
-    return ledger.restatements(before.where(restated.contains()), warehouse.inventory.read(restated))
+    restated = backfill_ledger(warehouse, books, loaded_since=built_at)
+    after = warehouse.inventory.read(restated)
+    return ledger.restatements(before.where(restated.contains()), after)
 
 
-def opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def opening_balances(spark: SparkSession, data: Data) -> DataFrame:
     """The tank reading that a stock calculation starting in each month would open from."""
-    stock = Stock(Books(spark, data_dir))
+    stock = Stock(open_books(spark, data))
     return ledger.monthly_openings(stock.pairs, stock.books.snapshots, stock.period)
 
 
-def current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """Each station's latest stock per fuel, with a traffic light for the whole station."""
-    stock = Stock(Books(spark, data_dir))
-    last_day = day_literal(stock.last_day).alias("business_date")
-    return ledger.with_station_status(stock.on_last_day()).select(
-        *PAIR, "station", "product", last_day, "closing", "fill_pct", "status", "station_status"
-    )
+    stock = Stock(open_books(spark, data))
+    last_rows = stock.on_last_day().withColumn("business_date", day_literal(stock.last_day))
+    return ledger.traffic_lights(last_rows)
+
+
+def latest_snapshot(spark: SparkSession, data: Data) -> DataFrame:
+    """Each active pair's newest tank reading and its age, to show which tanks are due for one."""
+    stock = Stock(open_books(spark, data))
+    return ledger.reading_ages(stock.pairs, stock.books.snapshots, stock.period)
 
 
-def low_stock_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_stock_episodes(spark: SparkSession, data: Data) -> DataFrame:
     """Runs of low or negative stock, each with its start, end and depth."""
-    stock = Stock(Books(spark, data_dir))
+    stock = Stock(open_books(spark, data))
     return ledger.shortages(stock.by_day(), stock.last_day)
 
 
-def stock_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_average_cost(spark: SparkSession, data: Data) -> DataFrame:
     """Each day's stock and sales, valued at the moving average purchase cost."""
-    return valuation.average_cost(Stock(Books(spark, data_dir)).by_day("spent"))
+    return valuation.average_cost(Stock(open_books(spark, data)).by_day("spent"))
 
 
-def stock_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_count_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Each tank reading against what the invoices imply, to reveal leaks and missing invoices."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     return ledger.reconcile_readings(books.snapshots, rollups.movements(books.sales, books.purchases))
 
 
-def inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """Store and return a graded alert for every day on which a pair's stock is low or negative."""
     table = Warehouse.temporary(spark).alerts
-    table.replace(Stock(Books(spark, data_dir)).alerts())
+    table.replace(Stock(open_books(spark, data)).alerts())
     return table.read()
 
 
-def pending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """The stock alerts that nobody has attended to yet."""
-    return Stock(Books(spark, data_dir)).pending_alerts()
+    return Stock(open_books(spark, data)).pending_alerts()
 
 
-def alert_response_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_response_compliance(spark: SparkSession, data: Data) -> DataFrame:
     """Per station and level, whether alerts were attended within their response time."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     return alerts.response_compliance(Stock(books).alerts(), books.followups)

@@ -112,6 +112,15 @@ FROM {FULL_LEDGER} WHERE business_date = last_day
 WINDOW site AS (PARTITION BY station_id)
 """
 
+LATEST_READINGS = f"""
+SELECT station_id, product_id, business_date AS snapshot_date, closing,
+       CASE WHEN capacity > 0 THEN {rounded("closing::DECIMAL(28,6) * 100", "capacity", 2)} END
+           AS fill_pct,
+       ((SELECT max(business_date) FROM {movements_of()}) - business_date)::INTEGER AS age_days
+FROM {ACTIVE_PAIRS} LEFT JOIN stock_snapshots USING (station_id, product_id)
+QUALIFY row_number() OVER (PARTITION BY station_id, product_id ORDER BY business_date DESC) = 1
+"""
+
 SHORTAGES = f"""
 WITH days AS (
     SELECT *, count(*) FILTER (status = 'Normal') OVER (

@@ -6,21 +6,21 @@ from pyspark.sql import functions as F
 from tankbook import labels
 from tankbook.operators import admission, facts, invoices, quality
 from tankbook.plans import ingest
-from tankbook.sources.books import Books
+from tankbook.sources.books import Books, Data, open_books
 from tankbook.sources.warehouse import Warehouse
 
 
-def inbox_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def inbox_scan(spark: SparkSession, data: Data) -> DataFrame:
     """The invoice files waiting in the listed folders, with their kind and station."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     return invoices.waiting_files(books.files, books.folders).select(
         "file_path", "entry_id", "station_id", "kind", "file_name", "byte_count"
     )
 
 
-def invoice_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_decode(spark: SparkSession, data: Data) -> DataFrame:
     """The header of every waiting file: identifier, issue time, issuer and receiver."""
-    return _decoded(Books(spark, data_dir)).select(
+    return _decoded(open_books(spark, data)).select(
         "file_path",
         "readable",
         "version",
@@ -30,35 +30,35 @@ def invoice_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         "issuer_name",
         "receiver_tax_id",
         "receiver_name",
-        F.array_size("lines").cast("bigint").alias("line_count"),
+        "line_count",
     )
 
 
-def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_lines(spark: SparkSession, data: Data) -> DataFrame:
     """Every line of every waiting file, with typed numbers. An invalid number is null."""
-    return invoices.lines_of(_decoded(Books(spark, data_dir))).select(
+    return invoices.lines_of(_decoded(open_books(spark, data))).select(
         "file_path", "line_no", "uuid", "description", "quantity", "unit_price", "amount"
     )
 
 
-def classify_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_product(spark: SparkSession, data: Data) -> DataFrame:
     """Each line description in the inbox with its fuel, showing which stay unrecognised."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     classified = invoices.classify_descriptions(invoices.lines_of(_decoded(books)), books.products)
     return classified.select("description", "product", "product_id", "line_count")
 
 
-def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_invoices(spark: SparkSession, data: Data) -> DataFrame:
     """The files that a load would refuse as duplicates, and where each invoice was seen first."""
-    judged = ingest.judge_inbox(Books(spark, data_dir))
+    judged = ingest.judge_inbox(open_books(spark, data))
     return admission.with_outcome(judged, labels.DUPLICATE).select(
         "file_path", "uuid", "kind", "station_id", "seen_in", "first_path", "same_bytes"
     )
 
 
-def rejected_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_invoice_lines(spark: SparkSession, data: Data) -> DataFrame:
     """The lines of valid, new invoices that become no fact, so that lost fuel can be found."""
-    return facts.rejected_lines(_screened(Books(spark, data_dir))).select(
+    return facts.rejected_lines(_screened(open_books(spark, data))).select(
         "file_path",
         "line_no",
         "uuid",
@@ -71,44 +71,44 @@ def rejected_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Processed, duplicate and failed files per listed folder."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     return admission.counts_per_folder(_screened(books), books.folders)
 
 
-def invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_ingest(spark: SparkSession, data: Data) -> DataFrame:
     """Load the inbox, and report each file's outcome and number of facts."""
-    load = ingest.load_invoices(Warehouse.temporary(spark), Books(spark, data_dir))
+    load = ingest.load_invoices(Warehouse.temporary(spark), open_books(spark, data))
     return load.select("file_path", "kind", "station_id", "uuid", "outcome", "fact_count")
 
 
-def sales_invoice_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_invoice_load(spark: SparkSession, data: Data) -> DataFrame:
     """Load the inbox, and return the sales that it added."""
-    return _after_load(Books(spark, data_dir)).sales.read().drop("loaded_at")
+    return _after_load(open_books(spark, data)).sales.read().drop("loaded_at")
 
 
-def purchase_invoice_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_invoice_load(spark: SparkSession, data: Data) -> DataFrame:
     """Load the inbox, and return the purchases that it added."""
-    return _after_load(Books(spark, data_dir)).purchases.read().drop("loaded_at")
+    return _after_load(open_books(spark, data)).purchases.read().drop("loaded_at")
 
 
-def invoice_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_quarantine(spark: SparkSession, data: Data) -> DataFrame:
     """Load the inbox, and return the files that it set aside for repair, with the reason."""
-    quarantined = _after_load(Books(spark, data_dir)).quarantine.read()
+    quarantined = _after_load(open_books(spark, data)).quarantine.read()
     return quarantined.select("file_path", "kind", "station_id", "uuid", "reason", "byte_count")
 
 
-def invoice_registry_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_registry_update(spark: SparkSession, data: Data) -> DataFrame:
     """Load the inbox, and return the whole registry with the new invoices marked."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     added = _after_load(books).registry.read().withColumn("is_new", F.lit(True))
     return books.registry.withColumn("is_new", F.lit(False)).unionByName(added).drop("loaded_at")
 
 
-def invoice_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_ingest_restart(spark: SparkSession, data: Data) -> DataFrame:
     """A recovery drill: abandon a load once its sales are stored, run again, and total the facts."""
-    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books, warehouse = open_books(spark, data), Warehouse.temporary(spark)
     load_id = ingest.begin_load(warehouse, books)
     warehouse.sales.append(facts.sales_facts(warehouse.load_journal.read(tag=load_id)), load_id)
 

@@ -2,23 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tankbook.operators import quality
-from tankbook.sources.books import Books
+from tankbook.operators import catalogue, quality, rollups
+from tankbook.sources.books import Data, open_books
 
 
-def fact_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_quality_report(spark: SparkSession, data: Data) -> DataFrame:
     """Technical, business and integrity faults per station, against the 5% error target."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     return quality.fault_counts(books.sales, books.purchases, books.stations, books.products)
 
 
-def registry_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_fact_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Invoices on which the registry and the facts disagree, as after an interrupted load."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     return quality.registry_mismatches(books.registry, books.sales, books.purchases)
 
 
-def late_invoice_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_bounds(spark: SparkSession, data: Data) -> DataFrame:
+    """Each pair's first and last trading days, showing silent active pairs and busy retired ones."""
+    books = open_books(spark, data)
+    pairs = catalogue.active_pairs(books.stations, books.products)
+    return quality.pair_activity(pairs, rollups.daily_movements(books.sales, books.purchases))
+
+
+def late_invoice_impact(spark: SparkSession, data: Data) -> DataFrame:
     """For each load with late invoices, the day from which a pair must be recomputed."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     return quality.late_arrivals(books.sales, books.purchases)

@@ -1,5 +1,6 @@
 """The audits in plain SQL."""
 
+from tankbook.queries.inventory_sql import ACTIVE_PAIRS
 from tankbook.queries.rollups_sql import movements_of, total
 
 _FACTS = """(
@@ -44,6 +45,15 @@ SELECT uuid,
 FROM invoices WHERE issue IS NOT NULL
 """
 
+PAIR_ACTIVITY = f"""
+SELECT station_id, product_id, count(product) > 0 AS is_active,
+       min(business_date) AS first_date, max(business_date) AS last_date,
+       max(business_date) FILTER (sold > 0) AS last_sale,
+       max(business_date) FILTER (bought > 0) AS last_purchase,
+       count(DISTINCT business_date) AS movement_days
+FROM {ACTIVE_PAIRS} FULL JOIN {movements_of()} USING (station_id, product_id) GROUP BY 1, 2
+"""
+
 LATE_ARRIVALS = f"""
 SELECT station_id, product_id, loaded_at::DATE AS load_date, min(business_date) AS refresh_from,
        max(loaded_at::DATE - business_date)::INTEGER AS max_delay_days,

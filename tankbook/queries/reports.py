@@ -8,6 +8,7 @@ from tankbook.operators import (
     anomalies,
     catalogue,
     dimensions,
+    drilldown,
     management,
     margins,
     rollups,
@@ -18,14 +19,14 @@ from tankbook.plans.models import active_series
 from tankbook.plans.rollups import refresh_customers, refresh_suppliers
 from tankbook.queries.defaults import CALENDAR_END, REPORT_DAY
 from tankbook.schemas import PAIR
-from tankbook.sources.books import Books
+from tankbook.sources.books import Data, open_books
 from tankbook.sources.scratch import materialize
 from tankbook.sources.warehouse import Warehouse
 
 
-def executive_summary(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+def executive_summary(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
     """One management line per active pair: 30 days of trade, current stock and the recent price."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     stock = Stock(books)
     recent = management.looking_back(as_of).contains()
     return management.pair_summary(
@@ -37,9 +38,9 @@ def executive_summary(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     )
 
 
-def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_kpis(spark: SparkSession, data: Data) -> DataFrame:
     """The chain's revenue, litres, margin, invoices, anomalies and open alerts."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     return management.headline(
         books.sales,
         margins.margin_per_fuel(books.sales, books.purchases),
@@ -48,83 +49,85 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_today(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+def sales_today(spark: SparkSession, data: Data, day: date = REPORT_DAY) -> DataFrame:
     """One day's sales per station and fuel."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     pairs = catalogue.with_station_name(sales_reports.one_day(books.sales, day), books.stations)
     return catalogue.with_product_name(pairs, books.products).select(
         *PAIR, "station", "product", "litres", "amount", "line_count", "invoice_count"
     )
 
 
-def sales_purchases_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_purchases_trend(spark: SparkSession, data: Data) -> DataFrame:
     """Purchases against sales per fuel, by day and by month."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     return sales_reports.trend(books.sales, books.purchases)
 
 
-def shift_weekday_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_weekday_matrix(spark: SparkSession, data: Data) -> DataFrame:
     """Litres sold by weekday and shift, for the heat map."""
-    return sales_reports.by_weekday_and_shift(Books(spark, data_dir).sales)
+    return sales_reports.by_weekday_and_shift(open_books(spark, data).sales)
 
 
-def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_mix(spark: SparkSession, data: Data) -> DataFrame:
     """Each fuel's share of litres and revenue, and its mean price."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     fuels = catalogue.with_product_name(sales_reports.fuel_shares(books.sales), books.products)
     shares = ["litres_share_pct", "amount_share_pct"]
     return fuels.select("product_id", "product", "litres", "amount", *shares, "avg_price")
 
 
-def station_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_benchmark(spark: SparkSession, data: Data) -> DataFrame:
     """Stations month by month: volume, share of the chain, rank and growth."""
-    books = Books(spark, data_dir)
-    months = catalogue.with_station_name(sales_reports.monthly_league(books.sales), books.stations)
+    books = open_books(spark, data)
+    months = materialize(sales_reports.station_months(books.sales), "months")
+    league = catalogue.with_station_name(sales_reports.league_table(months), books.stations)
     figures = ["litres", "revenue", "share_pct", "litres_rank", "growth_pct"]
-    return months.select("station_id", "month_start", "station", *figures)
+    return league.select("station_id", "month_start", "station", *figures)
 
 
-def sales_drilldown_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_drilldown_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Sales figures for every choice of station, fuel and month, subtotals included."""
-    return sales_reports.drilldown(Books(spark, data_dir).sales)
+    sales = open_books(spark, data).sales
+    return drilldown.totals(sales, materialize(drilldown.invoice_footprints(sales), "footprints"))
 
 
-def gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def gross_margin(spark: SparkSession, data: Data) -> DataFrame:
     """Each fuel's revenue less the cost of the litres sold."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     fuels = margins.margin_per_fuel(books.sales, books.purchases)
     named = catalogue.with_product_name(fuels, books.products)
     return named.select("product_id", "product", *fuels.columns[1:])
 
 
-def buy_sell_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def buy_sell_price_spread(spark: SparkSession, data: Data) -> DataFrame:
     """Purchase price against selling price per station, fuel and week."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     return margins.weekly_spread(books.sales, books.purchases)
 
 
-def sales_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_below_cost(spark: SparkSession, data: Data) -> DataFrame:
     """Sales priced below their pair's latest purchase cost, which point to billing errors."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     suspects = materialize(margins.possibly_below_cost(books.sales, books.purchases), "suspects")
     return margins.below_cost(suspects, books.purchases)
 
 
-def supplier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_dimension(spark: SparkSession, data: Data) -> DataFrame:
     """Store and return the supplier catalogue, built from the purchases."""
     warehouse = Warehouse.temporary(spark)
-    refresh_suppliers(warehouse, Books(spark, data_dir).purchases)
+    refresh_suppliers(warehouse, open_books(spark, data).purchases)
     return warehouse.suppliers.read()
 
 
-def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_dimension(spark: SparkSession, data: Data) -> DataFrame:
     """Store and return the customer catalogue, built from the sales."""
     warehouse = Warehouse.temporary(spark)
-    refresh_customers(warehouse, Books(spark, data_dir).sales)
+    refresh_customers(warehouse, open_books(spark, data).sales)
     return warehouse.customers.read()
 
 
-def calendar_dimension(spark: SparkSession, data_dir: str, until: date = CALENDAR_END) -> DataFrame:
+def calendar_dimension(spark: SparkSession, data: Data, until: date = CALENDAR_END) -> DataFrame:
     """The date table for reports, reaching past the forecast horizon."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     return dimensions.calendar(spark, rollups.activity_period(books.sales, books.purchases), until)

@@ -12,33 +12,33 @@ from tankbook.plans.ingest import append_delivery
 from tankbook.plans.rollups import refresh_daily_sales, refresh_weekly_purchases
 from tankbook.queries.defaults import QUARTER_CLOSE, REDELIVERED_SINCE, ROLLUP_REFRESH
 from tankbook.schemas import PAIR_DAY
-from tankbook.sources.books import Books
+from tankbook.sources.books import Data, open_books
 from tankbook.sources.tables import KeyedTable
 from tankbook.sources.warehouse import Warehouse
 
 
-def daily_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Store and return sales per station, fuel and day, split by shift."""
     warehouse = Warehouse.temporary(spark)
-    refresh_daily_sales(warehouse, Books(spark, data_dir).sales)
+    refresh_daily_sales(warehouse, open_books(spark, data).sales)
     return warehouse.daily_sales.read().drop("price_sum")
 
 
-def weekly_purchases_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_purchases_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Store and return purchases per station, fuel and week."""
     warehouse = Warehouse.temporary(spark)
-    refresh_weekly_purchases(warehouse, Books(spark, data_dir).purchases)
+    refresh_weekly_purchases(warehouse, open_books(spark, data).purchases)
     return warehouse.weekly_purchases.read().drop("price_sum")
 
 
 def daily_sales_range_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     built_at: datetime = QUARTER_CLOSE,
     period: Period = ROLLUP_REFRESH,
 ) -> DataFrame:
     """The daily sales built at an earlier time, after refreshing only ``period``."""
-    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books, warehouse = open_books(spark, data), Warehouse.temporary(spark)
     refresh_daily_sales(warehouse, books.loaded_before(built_at).sales)
     refresh_daily_sales(warehouse, books.sales, period)
     return _with_actions(warehouse.daily_sales)
@@ -46,32 +46,32 @@ def daily_sales_range_refresh(
 
 def weekly_purchases_range_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     built_at: datetime = QUARTER_CLOSE,
     period: Period = ROLLUP_REFRESH,
 ) -> DataFrame:
     """The weekly purchases built at an earlier time, after refreshing the weeks of ``period``."""
-    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books, warehouse = open_books(spark, data), Warehouse.temporary(spark)
     refresh_weekly_purchases(warehouse, books.loaded_before(built_at).purchases)
     refresh_weekly_purchases(warehouse, books.purchases, period)
     return _with_actions(warehouse.weekly_purchases)
 
 
-def daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_movements(spark: SparkSession, data: Data) -> DataFrame:
     """Litres bought and sold per station, fuel and day, straight from the facts."""
-    books = Books(spark, data_dir)
+    books = open_books(spark, data)
     days = rollups.daily_movements(books.sales, books.purchases)
     return days.withColumn("net", as_total(F.col("bought") - F.col("sold")))
 
 
 def sales_fact_append(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     first_until: datetime = QUARTER_CLOSE,
     second_since: datetime = REDELIVERED_SINCE,
 ) -> DataFrame:
     """Store the sales in two overlapping deliveries, keeping each invoice line exactly once."""
-    books, table = Books(spark, data_dir), Warehouse.temporary(spark).sales
+    books, table = open_books(spark, data), Warehouse.temporary(spark).sales
     append_delivery(table, books.loaded_before(first_until).sales)
     append_delivery(table, books.loaded_since(second_since).sales)
     return table.read().select("uuid", "line_no", *PAIR_DAY, "litres", "total", "loaded_at")

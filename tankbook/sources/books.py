@@ -6,7 +6,7 @@ import copy
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,10 +49,18 @@ class Books:
 
     def loaded_before(self, moment: datetime) -> Books:
         """The books with the facts as they stood just before ``moment``."""
-        earlier = F.col("loaded_at") < wall_clock_literal(moment)
-        return self.replace(sales=self.sales.where(earlier), purchases=self.purchases.where(earlier))
+        return self.facts_where(F.col("loaded_at") < wall_clock_literal(moment))
 
     def loaded_since(self, moment: datetime) -> Books:
         """The books with only the facts stored from ``moment`` on."""
-        later = F.col("loaded_at") >= wall_clock_literal(moment)
-        return self.replace(sales=self.sales.where(later), purchases=self.purchases.where(later))
+        return self.facts_where(F.col("loaded_at") >= wall_clock_literal(moment))
+
+    def facts_where(self, test: Column) -> Books:
+        return self.replace(sales=self.sales.where(test), purchases=self.purchases.where(test))
+
+
+Data = str | Books
+
+
+def open_books(spark: SparkSession, data: Data) -> Books:
+    return data if isinstance(data, Books) else Books(spark, data)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager, suppress
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -59,36 +59,36 @@ class Database:
             result.next()
             return result.getLong(1)
 
-    def upsert(self, rows: DataFrame, table: str, key: Sequence[str]) -> Written:
+    def upsert(
+        self, rows: DataFrame, table: str, key: Sequence[str], withdraw_others: bool = False
+    ) -> Written:
         """Insert new keys and overwrite stored ones, creating the table if needed.
 
         Executors load a staging table in parallel, and one transaction then moves it in, so readers
         see all of the change or none. Rows that a retried task staged twice are merged there.
         """
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        definition, key_list = _definition(rows.schema), _quoted(key)
-        with closing(self._connect()) as connection:
+        definition, names, keys = _definition(rows.schema), _quoted(rows.columns), _quoted(key)
+        same_key = " AND ".join(f's."{name}" = {table}."{name}"' for name in key)
+        is_staged = f"EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
+        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+
+        with closing(self._connect()) as connection, ExitStack() as cleanup:
             execute = connection.createStatement().executeUpdate
             is_new = not _exists(connection, table)
-            if is_new:
-                execute(f"CREATE TABLE {table} ({definition}, PRIMARY KEY ({key_list}))")
             execute(f"CREATE TABLE {staging} ({definition})")
-            try:
-                writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
-                writer.jdbc(self.url, staging, mode="append", properties=dict(self.properties))
-                with _transaction(connection):
-                    updated = 0
-                    if not is_new:
-                        same_key = " AND ".join(f's."{name}" = {table}."{name}"' for name in key)
-                        staged = f"SELECT 1 FROM {staging} s WHERE {same_key}"
-                        execute(f"CREATE INDEX {staging}_key ON {staging} ({key_list})")
-                        updated = execute(f"DELETE FROM {table} WHERE EXISTS ({staged})")
-                    names = _quoted(rows.columns)
-                    written = execute(
-                        f"INSERT INTO {table} ({names}) SELECT DISTINCT {names} FROM {staging}"
-                    )
-            finally:
-                execute(f"DROP TABLE {staging}")
+            cleanup.callback(execute, f"DROP TABLE {staging}")
+            writer.jdbc(self.url, staging, mode="append", properties=dict(self.properties))
+            if is_new:
+                execute(f"CREATE TABLE {table} ({definition}, PRIMARY KEY ({keys}))")
+            else:
+                execute(f"CREATE INDEX {staging}_key ON {staging} ({keys})")
+            with _transaction(connection):
+                updated = 0 if is_new else execute(f"DELETE FROM {table} WHERE {is_staged}")
+                if withdraw_others:
+                    execute(f"DELETE FROM {table}")
+                staged = f"SELECT DISTINCT {names} FROM {staging}"
+                written = execute(f"INSERT INTO {table} ({names}) {staged}")
         return Written(inserted=written - updated, updated=updated)
 
     def _connect(self):

@@ -131,13 +131,13 @@ class _Table:
         partitions = []
         if self.date_column:
             partitions = [_MONTH]
-            rows = rows.withColumn(_MONTH, month_start(self.date_column))
+            # Rebalancing gives a small month one file, and splits a large one over many tasks.
+            rows = rows.withColumn(_MONTH, month_start(self.date_column)).hint("rebalance", _MONTH)
             # A month that loses all its rows still needs a folder, to hide the older one.
             for month in replaced_months:
                 (folder / f"{_MONTH}={month}").create()
-        # Rebalancing merges small months into few files and splits large ones over many tasks.
         observed = Observation()
-        writer = rows.hint("rebalance", *partitions).observe(observed, *counts).write
+        writer = rows.observe(observed, *counts).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partitions).mode("append").parquet(folder.path)
         return Written(**observed.get)

@@ -19,12 +19,13 @@ from tankbook.streaming.rollups import accumulate
 def follow_anomalies(
     warehouse: Warehouse, books: Books, sales: DataFrame, first_day: date, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``live_anomalies`` from ``first_day`` on, against the books' sales before that day.
+    """Maintain ``live_anomalies`` from ``first_day`` on, against the stored sales before it.
 
     A day is judged on its litres so far, so its flag is withdrawn if later rows make it ordinary.
     """
     is_watched = Period(start=first_day).contains()
-    baselines = materialize(anomalies.baselines(active_series(books).where(~is_watched)), "baselines")
+    history = active_series(warehouse.with_facts(books)).where(~is_watched)
+    baselines = materialize(anomalies.baselines(history), "baselines")
 
     def store(batch: DataFrame, tag: str) -> None:
         period = accumulate(warehouse.live_daily_litres, rollups.daily_litres(batch), tag)

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tankbook.functions.amounts import total
 from tankbook.operators import catalogue, ledger, rollups
 from tankbook.period import Period, add_days
 from tankbook.plans.inventory import store_alerts
@@ -32,11 +33,10 @@ def follow_stock(
 
     def store(changes: DataFrame, tag: str, how: str = "inner") -> None:
         levels = ledger.final_stock(openings, changes, how).withColumnRenamed("closing", "stock")
-        warehouse.live_stock.upsert(levels)
+        warehouse.live_stock.upsert(levels, tag=tag)
 
     totals = ledger.net_change(rollups.movements(sales, purchases))
-    if not warehouse.live_stock.tags():
-        store(warehouse.spark.createDataFrame([], totals.schema).limit(0), "opening", how="left")
+    store(warehouse.spark.createDataFrame([], totals.schema).limit(0), "opening", how="left")
     return start(warehouse, "stock", totals, store, every)
 
 
@@ -79,6 +79,10 @@ def _restate(
         eve = first_day - timedelta(days=1)
         balances = table.read(Period(eve, eve))
     days = Period(first_day, max(touched.end, stored.end))
-    moved = rollups.sum_by_day(arrived.unionByName(table.read(days).select(*arrived.columns)))
+    moved = (
+        arrived.unionByName(table.read(days).select(*arrived.columns).where("bought + sold > 0"))
+        .groupBy(*PAIR_DAY)
+        .agg(total("bought").alias("bought"), total("sold").alias("sold"))
+    )
     openings = ledger.opening_stock(pairs, first_day, balances)
     table.upsert(ledger.daily_ledger(openings, moved, days), days, tag)
