@@ -102,8 +102,6 @@ def recalculate_balances(warehouse: Warehouse, books: Books, period: Period) ->
     with logged_run(warehouse, "balances") as run:
         table.upsert(books.snapshots, tag="tank-readings")
         days = _bounded(period, warehouse.with_facts(books))
-        if days.is_empty:
-            return Written()
         rows = _ledger(warehouse.with_facts(books, days), days, table.read(Period(end=days.start)))
         return run.wrote(table.upsert(rows, days))
 
