@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -12,6 +13,11 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty, and so removes from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def constant_rows(spark: SparkSession, *rows: Mapping[str, object]) -> DataFrame:
     """A handful of rows as literals. Unlike ``createDataFrame``, this starts no Python workers."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]

@@ -1 +1 @@
-"""Business rules as column expressions. All of them are built from Spark's own functions."""
+"""Business rules as column expressions. All but the XML reader stay inside the JVM."""

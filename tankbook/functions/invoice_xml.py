@@ -4,27 +4,28 @@ This is the only step of ingest that runs in Python. Spark's ``from_xml`` can't
 the invoice from a look-alike in another namespace, and it ignores the declared encoding.
 """
 
-import sys
+import re
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from tankbook.schemas import FLAG, TEXT, columns
+from tankbook.shipping import ship_with_tasks
 
-# Ship this module's functions with the tasks, so that executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # How the namespace of each format version, and that of the tax stamp, ends.
 NAMESPACE_V4 = "/cfdi/4"
 NAMESPACE_V3 = "/cfdi/3"
 NAMESPACE_STAMP = "/TimbreFiscalDigital"
 
+_DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*encoding\s*=\s*["']([\w.-]+)""")
+
 _PARTY = columns(Rfc=TEXT, Nombre=TEXT)
 _LINE = columns(Descripcion=TEXT, Cantidad=TEXT, ValorUnitario=TEXT, Importe=TEXT)
 _DOCUMENT = columns(
@@ -55,7 +56,7 @@ def _read_batch(contents: pa.Array) -> pa.Array:
 
 def _read(content: bytes | None) -> dict:
     try:
-        root = ElementTree.fromstring(content or b"")
+        root = _parse(content or b"")
     except (ElementTree.ParseError, LookupError, ValueError):
         return {"readable": False}
     namespace = NAMESPACE_V4 if root.get("Version") == "4.0" else NAMESPACE_V3
@@ -72,6 +73,17 @@ def _read(content: bytes | None) -> dict:
     }
 
 
+def _parse(content: bytes) -> Element:
+    try:
+        return ElementTree.fromstring(content)
+    except ValueError:
+        # Of the multi-byte encodings, the parser itself only knows UTF-8 and UTF-16.
+        declared = _DECLARED_ENCODING.match(content)
+        if not declared:
+            raise
+        return ElementTree.fromstring(content.decode(declared[1].decode()))
+
+
 def _children(parent: Element | None, namespace: str, name: str) -> Iterator[Element]:
     ending = f"{namespace}}}{name}"
     return (child for child in (() if parent is None else parent) if child.tag.endswith(ending))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankbook import labels
+from tankbook.frames import stack
 from tankbook.functions.amounts import percent
-from tankbook.operators.frames import stack
 from tankbook.operators.invoices import folder_listings
-from tankbook.operators.partitioning import salt
+from tankbook.partitioning import salt
 
 # Which of several valid copies of an invoice comes first.
 FOLDER_ORDER = ("entry_id", "file_path")

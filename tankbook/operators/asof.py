@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tankbook.operators.partitioning import look_up
+from tankbook.partitioning import look_up
 
 
 def join_latest(

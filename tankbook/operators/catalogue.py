@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankbook.operators.partitioning import task_count
+from tankbook.partitioning import task_count
+from tankbook.schemas import PAIR
 
 # The most fuels that are written into a query as a constant list.
 MAX_LISTED_FUELS = 1_000
@@ -27,12 +28,8 @@ def active_pairs(stations: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def only_active(rows: DataFrame, stations: DataFrame, products: DataFrame) -> DataFrame:
-    """The rows whose station and fuel are both active."""
-    return (
-        rows.join(stations.where("active"), "station_id", "left_semi")
-        .join(products.where("active"), "product_id", "left_semi")
-        .select(*rows.columns)
-    )
+    """The rows of active pairs. If this has to shuffle, it leaves them partitioned by pair."""
+    return rows.join(active_pairs(stations, products), PAIR, "left_semi")
 
 
 def with_station_name(rows: DataFrame, stations: DataFrame, how: str = "left") -> DataFrame:

@@ -2,14 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankbook.functions.amounts import fact_total, total
 from tankbook.functions.calendar import day_literal, iso_weekday, week_start
 from tankbook.functions.invoice_fields import is_identified
 from tankbook.operators.forecast import HORIZON_DAYS
-from tankbook.period import Period, add_days
 
 # Invoices from which a customer counts as frequent.
 FREQUENT_FROM = 12
@@ -27,13 +26,13 @@ def customers(sales: DataFrame, frequent_from: int = FREQUENT_FROM) -> DataFrame
     return parties.withColumn("is_frequent", F.col("invoice_count") >= frequent_from)
 
 
-def calendar(spark: SparkSession, activity: Period, at_least_until: date) -> DataFrame:
+def calendar(facts: DataFrame, at_least_until: date) -> DataFrame:
     """Every day from the first fact until past the forecast horizon; none without facts."""
-    last = max(at_least_until, add_days(activity.end, HORIZON_DAYS))
-    day_count = 0 if activity.is_empty else (last - activity.start).days + 1
-    day = F.date_add(day_literal(activity.start), F.col("id").cast("int"))
-    return spark.range(day_count).select(
-        day.alias("calendar_date"),
+    last = F.greatest(F.date_add(F.max("business_date"), HORIZON_DAYS), day_literal(at_least_until))
+    days = facts.agg(F.sequence(F.min("business_date"), last).alias("days"))
+    day = F.col("calendar_date")
+    return days.select(F.explode("days").alias("calendar_date")).select(
+        day,
         F.year(day).alias("calendar_year"),
         F.month(day).alias("calendar_month"),
         week_start(day).alias("week_start"),

@@ -8,11 +8,11 @@ Only the other, scattered invoices need the cube.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tankbook.frames import stack
 from tankbook.functions.amounts import total
 from tankbook.functions.calendar import month_start
-from tankbook.operators.frames import stack
-from tankbook.operators.partitioning import look_up
 from tankbook.operators.sales_reports import volumes
+from tankbook.partitioning import look_up
 from tankbook.schemas import PAIR
 
 _CELL = [*PAIR, "month_start"]

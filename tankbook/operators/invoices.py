@@ -7,8 +7,8 @@ from tankbook import labels
 from tankbook.functions.amounts import or_zero
 from tankbook.functions.fuels import FUEL_KEYWORDS, FuelKeywords, fuel_named_in
 from tankbook.functions.invoice_fields import parse_issue_time, parse_number
-from tankbook.operators.partitioning import look_up
-from tankbook.sources.invoice_xml import invoice_attributes
+from tankbook.functions.invoice_xml import invoice_attributes
+from tankbook.partitioning import look_up
 
 INVOICE_ENDING = ".xml"
 

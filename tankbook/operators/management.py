@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tankbook.frames import stack
 from tankbook.functions.amounts import mean_price, or_zero, percent, total
-from tankbook.operators.frames import stack
 from tankbook.period import Period
 from tankbook.schemas import PAIR
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tankbook.functions.amounts import fact_total, mean_price, percent, ratio
 from tankbook.functions.calendar import week_start
 from tankbook.operators.asof import join_latest
-from tankbook.operators.partitioning import look_up
 from tankbook.operators.rollups import movements
+from tankbook.partitioning import look_up
 from tankbook.schemas import PAIR, PAIR_WEEK, PRICE
 
 _SALE_DETAILS = ["uuid", "line_no", *PAIR, "issued_at", "litres", "unit_price"]

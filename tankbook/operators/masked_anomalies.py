@@ -1,11 +1,9 @@
 """Find the unusual days that extreme ones hide, by detecting again without those already flagged."""
 
-import sys
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +16,9 @@ from tankbook.functions.outliers import (
     severity,
 )
 from tankbook.schemas import PAIR, PAIR_DAY, REAL, SMALL, columns
+from tankbook.shipping import ship_with_tasks
 
-# Ship this module's functions with the tasks, so that executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def peel_anomalies(series: DataFrame) -> DataFrame:

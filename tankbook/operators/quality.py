@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankbook import labels
+from tankbook.frames import stack
 from tankbook.functions.amounts import or_zero, total
 from tankbook.functions.invoice_fields import is_identified
 from tankbook.operators.facts import LINE_KEY
-from tankbook.operators.frames import stack
 from tankbook.operators.rollups import movements, net_litres
 from tankbook.schemas import PAIR
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tankbook.functions.amounts import as_total, fact_total, mean_price, or_zero, percent, total
 from tankbook.functions.calendar import iso_weekday, month_start
-from tankbook.operators.partitioning import look_up
 from tankbook.operators.rollups import litres_by_shift, movements
 from tankbook.period import Period
 from tankbook.schemas import PAIR
@@ -103,7 +102,7 @@ def _ranked_by_litres(months: DataFrame) -> DataFrame:
         )
     )
     rank = F.col("ahead") + F.rank().over(Window.partitionBy(*band).orderBy(litres.desc()))
-    return look_up(banded, bands, band).select(
+    return banded.join(bands, band).select(
         *months.columns,
         percent(litres, F.col("chain_litres")).alias("share_pct"),
         rank.cast("int").alias("litres_rank"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tankbook.functions.calendar import month_start
 from tankbook.functions.invoice_fields import is_identified
 from tankbook.functions.outliers import fences
-from tankbook.operators.partitioning import look_up
+from tankbook.partitioning import look_up
 from tankbook.schemas import PAIR
 
 # A quantile's rank is off by at most one part in this many rows.

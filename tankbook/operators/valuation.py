@@ -1,17 +1,14 @@
 """Value stock and sales at the moving average purchase cost."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankbook.schemas import PAIR, PAIR_DAY, REAL, columns
+from tankbook.shipping import ship_with_tasks
 
-# Ship this module's functions with the tasks, so that executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def average_cost(ledger: DataFrame) -> DataFrame:

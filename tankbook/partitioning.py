@@ -33,7 +33,8 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     """Join many rows, possibly skewed, to a table with one row per key.
 
     Spark broadcasts the table if its size is under the session's threshold. Otherwise it splits the
-    hot keys of ``rows``, but only if both sides come straight from a shuffle. Rebalancing keeps an
-    aggregated table from reusing its own partitioning, which would rule that out.
+    hot keys of ``rows``, unless a step before or after the join shares its partitioning. Joining on
+    the keys' hash as well gives the join a partitioning of its own.
     """
-    return rows.join(table.hint("rebalance"), list(on), how)
+    left, right = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, table))
+    return left.join(right, ["key_hash", *on], how).drop("key_hash")

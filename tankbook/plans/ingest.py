@@ -5,8 +5,11 @@ then filled from that entry, and the registry last. A load that stops anywhere i
 entry without registry rows, and the next run finishes it before it judges anything new.
 """
 
+from __future__ import annotations
+
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,45 +18,53 @@ from tankbook import labels
 from tankbook.functions.fuels import FUEL_KEYWORDS, FuelKeywords
 from tankbook.operators import admission, facts, invoices
 from tankbook.operators.admission import FOLDER_ORDER
-from tankbook.operators.partitioning import spread_evenly, use_all_cores
+from tankbook.partitioning import spread_evenly, use_all_cores
 from tankbook.plans.runs import logged_run, side_by_side
-from tankbook.sources import inbox
 from tankbook.sources.books import Books
 from tankbook.sources.folders import Folder
+from tankbook.sources.inbox import archive, list_files, read_files
 from tankbook.sources.scratch import materialize, short_lived_folder
 from tankbook.sources.tables import AppendTable, Written
 from tankbook.sources.warehouse import Warehouse
 
 
-def inbox_files(books: Books) -> DataFrame:
-    """The waiting files, spread out for decoding."""
-    return invoices.waiting_files(use_all_cores(books.files, "file_path"), books.folders)
+@dataclass(frozen=True)
+class Inbox:
+    """The files on offer, which copy of an invoice comes first, and how fuels are recognised."""
 
+    files: DataFrame
+    order: Sequence[str] = FOLDER_ORDER
+    keywords: FuelKeywords = field(default_factory=lambda: FUEL_KEYWORDS)
 
-def judge_inbox(
-    books: Books, order: Sequence[str] = FOLDER_ORDER, scratch: Folder | None = None
-) -> DataFrame:
-    """What a load would make of each waiting file. Every file is parsed once, and nothing is stored."""
-    decoded = admission.fingerprint(invoices.decode(inbox_files(books)))
-    stored = admission.stored_uuids(books.registry, books.sales, books.purchases)
-    return admission.judge(materialize(decoded, "invoices", scratch), stored, order)
+    @classmethod
+    def of(cls, books: Books) -> Inbox:
+        return cls(use_all_cores(books.files, "file_path"))
+
+    def decoded(self, books: Books) -> DataFrame:
+        return invoices.decode(invoices.waiting_files(self.files, books.folders))
+
+    def judged(self, books: Books, scratch: Folder | None = None) -> DataFrame:
+        """Each waiting file with its outcome. Every file is parsed once, and nothing is stored."""
+        parsed = materialize(admission.fingerprint(self.decoded(books)), "invoices", scratch)
+        stored = admission.stored_uuids(books.registry, books.sales, books.purchases)
+        return admission.judge(parsed, stored, self.order)
+
+    def screened(self, books: Books, scratch: Folder | None = None) -> DataFrame:
+        """The same, with the lines of processed files accepted or rejected."""
+        return invoices.screen_lines(self.judged(books, scratch), books.products, self.keywords)
 
 
 def load_invoices(
-    warehouse: Warehouse,
-    books: Books,
-    order: Sequence[str] = FOLDER_ORDER,
-    keywords: FuelKeywords = FUEL_KEYWORDS,
-    load_id: str | None = None,
+    warehouse: Warehouse, books: Books, inbox: Inbox | None = None, load_id: str | None = None
 ) -> DataFrame:
-    """Load the waiting files and return the load's journal, one row per file.
+    """Load the books' files, or another inbox, and return the load's journal, one row per file.
 
     Repeating a ``load_id`` stores nothing further.
     """
     with logged_run(warehouse, "ingest") as run:
         for interrupted in unfinished_loads(warehouse):
             run.wrote(finish_load(warehouse, interrupted))
-        load_id = begin_load(warehouse, books, order, keywords, load_id)
+        load_id = begin_load(warehouse, books, inbox, load_id)
         run.wrote(finish_load(warehouse, load_id))
 
         load = warehouse.load_journal.read(tag=load_id)
@@ -63,19 +74,17 @@ def load_invoices(
 
 
 def begin_load(
-    warehouse: Warehouse,
-    books: Books,
-    order: Sequence[str] = FOLDER_ORDER,
-    keywords: FuelKeywords = FUEL_KEYWORDS,
-    load_id: str | None = None,
+    warehouse: Warehouse, books: Books, inbox: Inbox | None = None, load_id: str | None = None
 ) -> str:
-    """Judge the waiting files against everything stored, journal the result and return its id."""
+    """Judge the waiting files against everything stored, journal the result and return its id.
+
+    Earlier loads must be finished. Their registry rows then stand for their facts, which aren't read.
+    """
     load_id = load_id or uuid.uuid4().hex
     if not warehouse.load_journal.has(load_id):
         with short_lived_folder(warehouse.spark, "load") as scratch:
-            judged = judge_inbox(warehouse.with_loads(books), order, scratch)
-            screened = invoices.screen_lines(judged, books.products, keywords)
-            warehouse.load_journal.append(screened.withColumn("loaded_at", F.localtimestamp()), load_id)
+            load = (inbox or Inbox.of(books)).screened(warehouse.with_registry(books), scratch)
+            warehouse.load_journal.append(load.withColumn("loaded_at", F.localtimestamp()), load_id)
     return load_id
 
 
@@ -104,12 +113,12 @@ def sweep_folders(warehouse: Warehouse, books: Books, root: str) -> DataFrame:
     Returns each file's ``folder``, ``outcome``, ``fact_count`` and ``final_path``. Files only move
     once the load is stored. If the sweep stops before that, the next one archives them as duplicates.
     """
-    paths = invoices.named_like_invoices(inbox.list_files(root, books.folders))
-    load = load_invoices(warehouse, books.replace(files=inbox.read_files(root, paths)))
+    paths = invoices.named_like_invoices(list_files(root, books.folders))
+    load = load_invoices(warehouse, books, Inbox(read_files(root, paths)))
 
     handled = F.when(F.col("outcome") != labels.FAILED, F.col("file_path"))
     files = spread_evenly(load.select("file_path", "folder", "outcome", "fact_count"), "file_path")
-    moved = files.withColumn("final_path", F.coalesce(inbox.archive(root, handled), "file_path"))
+    moved = files.withColumn("final_path", F.coalesce(archive(root, handled), "file_path"))
     sweep_id = uuid.uuid4().hex
     warehouse.swept_files.append(moved, sweep_id)
     swept = warehouse.swept_files.read(tag=sweep_id)

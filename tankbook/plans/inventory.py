@@ -100,7 +100,8 @@ def recalculate_balances(warehouse: Warehouse, books: Books, period: Period) ->
     """
     table = warehouse.balances
     with logged_run(warehouse, "balances") as run:
-        table.upsert(books.snapshots, tag="tank-readings")
+        if table.is_new():
+            table.upsert(books.snapshots)
         days = _bounded(period, warehouse.with_facts(books))
         rows = _ledger(warehouse.with_facts(books, days), days, table.read(Period(end=days.start)))
         return run.wrote(table.upsert(rows, days))

@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tankbook import labels
-from tankbook.operators.frames import constant_rows
+from tankbook.frames import constant_rows
 from tankbook.sources.tables import AppendTable, Written
 from tankbook.sources.warehouse import Warehouse
 

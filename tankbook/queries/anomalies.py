@@ -8,7 +8,6 @@ from tankbook.operators import anomalies, catalogue, rollups
 from tankbook.operators.masked_anomalies import peel_anomalies
 from tankbook.plans.models import active_series, refresh_anomalies
 from tankbook.queries.defaults import QUARTER_CLOSE
-from tankbook.schemas import PAIR_DAY
 from tankbook.sources.books import Books, Data, open_books
 from tankbook.sources.warehouse import Warehouse
 

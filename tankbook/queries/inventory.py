@@ -9,7 +9,7 @@ from tankbook.operators import alerts, ledger, rollups, valuation
 from tankbook.period import Period
 from tankbook.plans.inventory import Stock, backfill_ledger, recalculate_balances, refresh_ledger
 from tankbook.queries.defaults import CLOSED_QUARTER, QUARTER_CLOSE
-from tankbook.schemas import BALANCES, PAIR, PAIR_DAY
+from tankbook.schemas import BALANCES, PAIR_DAY
 from tankbook.sources.books import Data, open_books
 from tankbook.sources.warehouse import Warehouse
 

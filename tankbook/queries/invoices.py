@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tankbook import labels
 from tankbook.operators import admission, facts, invoices, quality
 from tankbook.plans import ingest
+from tankbook.plans.ingest import Inbox
 from tankbook.sources.books import Books, Data, open_books
 from tankbook.sources.warehouse import Warehouse
 
@@ -50,8 +51,8 @@ def classify_product(spark: SparkSession, data: Data) -> DataFrame:
 
 def duplicate_invoices(spark: SparkSession, data: Data) -> DataFrame:
     """The files that a load would refuse as duplicates, and where each invoice was seen first."""
-    judged = ingest.judge_inbox(open_books(spark, data))
-    return admission.with_outcome(judged, labels.DUPLICATE).select(
+    books = open_books(spark, data)
+    return admission.with_outcome(Inbox.of(books).judged(books), labels.DUPLICATE).select(
         "file_path", "uuid", "kind", "station_id", "seen_in", "first_path", "same_bytes"
     )
 
@@ -119,11 +120,11 @@ def invoice_ingest_restart(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _decoded(books: Books) -> DataFrame:
-    return invoices.decode(ingest.inbox_files(books))
+    return Inbox.of(books).decoded(books)
 
 
 def _screened(books: Books) -> DataFrame:
-    return invoices.screen_lines(ingest.judge_inbox(books), books.products)
+    return Inbox.of(books).screened(books)
 
 
 def _after_load(books: Books) -> Warehouse:

@@ -130,4 +130,4 @@ def customer_dimension(spark: SparkSession, data: Data) -> DataFrame:
 def calendar_dimension(spark: SparkSession, data: Data, until: date = CALENDAR_END) -> DataFrame:
     """The date table for reports, reaching past the forecast horizon."""
     books = open_books(spark, data)
-    return dimensions.calendar(spark, rollups.activity_period(books.sales, books.purchases), until)
+    return dimensions.calendar(rollups.movements(books.sales, books.purchases), until)

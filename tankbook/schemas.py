@@ -154,6 +154,9 @@ LIVE_STOCK = columns(_PAIR, stock=TOTAL, last_movement=DAY, fill_pct=PERCENT, st
 ANOMALIES = columns(
     _PAIR_DAY, litres=REAL, mean=REAL, stddev=REAL, z_score=REAL, direction=TEXT, severity=TEXT
 )
+BASELINES = columns(
+    _PAIR, day_count=COUNT, litres_sum=TOTAL, stddev=REAL, varies=FLAG, quartiles=T.ArrayType(REAL)
+)
 LIVE_ANOMALIES = columns(DAILY_LITRES, z_score=REAL, direction=TEXT, severity=TEXT)
 FORECASTS = columns(_PAIR_DAY, kind=TEXT, predicted=REAL, lower=REAL, upper=REAL)
 BACKTESTS = columns(

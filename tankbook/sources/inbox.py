@@ -6,21 +6,19 @@ mounted path or any URI that ``pyarrow.fs`` knows, and all other paths are relat
 """
 
 import posixpath
-import sys
 import uuid
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tankbook.operators.partitioning import spread_evenly
+from tankbook.partitioning import spread_evenly
+from tankbook.shipping import ship_with_tasks
 
-# Ship this module's functions with the tasks, so that executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Subfolder of each inbox folder for handled files, and its subfolder for those they displace.
 ARCHIVE = "procesados"

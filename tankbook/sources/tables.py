@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tankbook import labels, schemas
+from tankbook.frames import no_rows
 from tankbook.functions.calendar import month_start
 from tankbook.period import ALL_TIME, NO_DAYS, Period
 from tankbook.sources.folders import Folder
@@ -60,6 +61,7 @@ class _Revision:
 
     number: int
     tag: str
+    path: str
     parts: dict[date | None, str]
 
     def parts_in(self, period: Period) -> dict[date | None, str]:
@@ -85,6 +87,10 @@ class _Table:
         """The tags of the finished writes, oldest first."""
         return [revision.tag for revision in self._revisions()]
 
+    def is_new(self) -> bool:
+        """Whether no write has finished yet."""
+        return not self._revisions()
+
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has finished."""
         return tag is not None and bool(self._revisions(tag))
@@ -100,7 +106,7 @@ class _Table:
                     if name.startswith(f"{_MONTH}=")
                 }
                 parts = months if self.date_column else {None: folder.path}
-                revisions.append(_Revision(number, tag, parts))
+                revisions.append(_Revision(number, tag, folder.path, parts))
         return sorted(revisions, key=lambda revision: revision.number)
 
     def _attempts(self) -> list[tuple[int, str, Folder]]:
@@ -113,7 +119,7 @@ class _Table:
     def _scan(self, paths: Iterable[str], schema: StructType) -> DataFrame:
         paths = list(paths)
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _within(self, period: Period) -> Column:
@@ -221,7 +227,11 @@ class KeyedTable(_Table):
         """Folders that new readers no longer use, for the storage's retention policy to expire."""
         revisions = self._revisions()
         current = set(_current_parts(revisions, ALL_TIME).values())
-        return [path for one in revisions for path in one.parts.values() if path not in current]
+        folders = []
+        for revision in revisions[:-1]:
+            unused = [path for path in revision.parts.values() if path not in current]
+            folders += [revision.path] if len(unused) == len(revision.parts) else unused
+        return folders
 
     def _merge(
         self, rows: DataFrame, period: Period, tag: str | None, how: str, on_match: OnMatch | None

@@ -54,6 +54,7 @@ class Warehouse:
         self.live_alerts = daily("live_alerts", schemas.ALERTS)
         self.live_daily_litres = daily("live_daily_litres", schemas.DAILY_LITRES)
         self.live_anomalies = daily("live_anomalies", schemas.LIVE_ANOMALIES)
+        self.live_baselines = KeyedTable(folder / "live_baselines", schemas.BASELINES, PAIR)
         self.live_stock = KeyedTable(folder / "live_stock", schemas.LIVE_STOCK, PAIR)
 
         self.run_log = AppendTable(folder / "run_log", schemas.RUN_LOG)
@@ -81,7 +82,9 @@ class Warehouse:
             purchases=books.purchases.where(within).unionByName(self.purchases.read(period)),
         )
 
+    def with_registry(self, books: Books) -> Books:
+        """The books with this warehouse's copy of the registry."""
+        return books.replace(registry=books.registry.unionByName(self.registry.read()))
+
     def with_loads(self, books: Books) -> Books:
-        """The books with this warehouse's copy of the facts and of the registry."""
-        registry = books.registry.unionByName(self.registry.read())
-        return self.with_facts(books).replace(registry=registry)
+        return self.with_registry(self.with_facts(books))

@@ -10,7 +10,6 @@ from tankbook.period import Period
 from tankbook.plans.models import active_series
 from tankbook.schemas import PAIR_DAY
 from tankbook.sources.books import Books
-from tankbook.sources.scratch import materialize
 from tankbook.sources.warehouse import Warehouse
 from tankbook.streaming.batches import start
 from tankbook.streaming.rollups import accumulate
@@ -21,11 +20,14 @@ def follow_anomalies(
 ) -> StreamingQuery:
     """Maintain ``live_anomalies`` from ``first_day`` on, against the stored sales before it.
 
+    The baseline is stored at the first start, so a restart neither scans the history nor moves it.
     A day is judged on its litres so far, so its flag is withdrawn if later rows make it ordinary.
     """
     is_watched = Period(start=first_day).contains()
-    history = active_series(warehouse.with_facts(books)).where(~is_watched)
-    baselines = materialize(anomalies.baselines(history), "baselines")
+    if warehouse.live_baselines.is_new():
+        history = active_series(warehouse.with_facts(books).facts_where(~is_watched))
+        warehouse.live_baselines.upsert(anomalies.baselines(history))
+    baselines = warehouse.live_baselines.read()
 
     def store(batch: DataFrame, tag: str) -> None:
         period = accumulate(warehouse.live_daily_litres, rollups.daily_litres(batch), tag)

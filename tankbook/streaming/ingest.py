@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tankbook.operators.admission import ARRIVAL_ORDER
-from tankbook.plans.ingest import load_invoices
+from tankbook.partitioning import use_all_cores
+from tankbook.plans.ingest import Inbox, load_invoices
 from tankbook.sources.books import Books
 from tankbook.sources.warehouse import Warehouse
 from tankbook.streaming.batches import start
@@ -19,6 +20,7 @@ def follow_invoices(
     """
 
     def store(batch: DataFrame, tag: str) -> None:
-        load_invoices(warehouse, books.replace(files=batch), ARRIVAL_ORDER, load_id=tag)
+        inbox = Inbox(use_all_cores(batch, "file_path"), ARRIVAL_ORDER)
+        load_invoices(warehouse, books, inbox, load_id=tag)
 
     return start(warehouse, "invoices", files, store, every)

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tankbook.frames import no_rows
 from tankbook.functions.amounts import total
 from tankbook.operators import catalogue, ledger, rollups
 from tankbook.period import Period, add_days
@@ -31,12 +32,13 @@ def follow_stock(
     pairs = catalogue.active_pairs(books.stations, books.products)
     openings = ledger.opening_stock(pairs, opening_day, books.snapshots)
 
-    def store(changes: DataFrame, tag: str, how: str = "inner") -> None:
+    def store(changes: DataFrame, tag: str | None = None, how: str = "inner") -> None:
         levels = ledger.final_stock(openings, changes, how).withColumnRenamed("closing", "stock")
         warehouse.live_stock.upsert(levels, tag=tag)
 
     totals = ledger.net_change(rollups.movements(sales, purchases))
-    store(warehouse.spark.createDataFrame([], totals.schema).limit(0), "opening", how="left")
+    if warehouse.live_stock.is_new():
+        store(no_rows(warehouse.spark, totals.schema), how="left")
     return start(warehouse, "stock", totals, store, every)
 
 

@@ -13,7 +13,8 @@ from tests.builders import write_books
 def spark(tmp_path_factory):
     session = build_session(
         "tankbook-tests",
-        master="local[*]",
+        # Each task gets a second attempt, as on a cluster.
+        master="local[*, 2]",
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

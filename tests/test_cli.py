@@ -45,7 +45,8 @@ def test_batch_commands_build_on_each_other(spark, tankbook, warehouse, tmp_path
     tankbook("view", "run_history")
     assert "nightly" in capsys.readouterr().out
     tankbook("superseded")
-    replaced = {Path(path).parts[-3] for path in capsys.readouterr().out.splitlines()}
+    listed = capsys.readouterr().out.splitlines()
+    replaced = {Path(path).relative_to(warehouse.root.path).parts[0] for path in listed}
     assert replaced == {"inventory", "alerts", "daily_sales"}
 
 

@@ -12,6 +12,7 @@ from tankbook.functions.amounts import fact_total, rounded_ratio
 from tankbook.functions.calendar import shift_of, time_of_day
 from tankbook.functions.fuels import fuel_named_in
 from tankbook.functions.invoice_fields import parse_issue_time, parse_number
+from tankbook.functions.invoice_xml import invoice_attributes
 from tankbook.period import ALL_TIME, NO_DAYS, Period
 from tests import plain_load
 from tests.builders import day, dec
@@ -66,6 +67,23 @@ def test_issue_times(spark):
     assert apply(spark, parse_issue_time, expected) == expected
 
 
+def test_invoices_are_read_in_their_declared_encoding_without_following_entities(spark, tmp_path):
+    def document(encoding, version):
+        return f'<?xml version="1.0" encoding="{encoding}"?><x Version="{version}"/>'.encode(encoding)
+
+    # The last three documents are made up for the test: one is corrupted and two are hostile.
+    (tmp_path / "private").write_text("<fine/>")
+    nested = "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 10}">' for n in range(12))
+    expected = {
+        document("windows-1252", "€"): "€",
+        document("Shift_JIS", "軽油"): "軽油",
+        document("Shift_JIS", "") + b"\x81": None,
+        f'<!DOCTYPE x [<!ENTITY e SYSTEM "{tmp_path}/private">]><x Version="1">&e;</x>'.encode(): None,
+        f'<!DOCTYPE x [<!ENTITY e0 "ha">{nested}]><x Version="&e12;"/>'.encode(): None,
+    }
+    assert apply(spark, lambda xml: invoice_attributes(xml)["root"]["Version"], expected) == expected
+
+
 def test_the_order_of_the_rules_decides_the_fuel(spark):
     expected = {
         " magna ": "Regular",

@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tankbook.plans import ingest
 from tankbook.sources.books import Books
+from tankbook.sources.inbox import archive
 from tests.builders import file, folder, invoice, line, read_rows, sale
 from tests.comparing import assert_same_rows, values
 from tests.faults import stopped_at
@@ -109,6 +111,13 @@ def test_no_file_moves_before_its_invoice_is_stored(warehouse, books_of, tmp_pat
     assert [path for path in contents(root) if "procesados" not in path] == ["in/sales/broken.xml"]
 
 
+def test_archiving_can_be_repeated_by_a_retried_task(spark, tmp_path):
+    root = lay_out(tmp_path, INBOX[:1])
+    moved = spark.range(1).select(archive(root, F.lit("in/sales/a.xml")).alias("path"))
+    assert values(moved, "path") == values(moved, "path") == list(contents(root))
+    assert list(contents(root)) == ["in/sales/procesados/a.xml"]
+
+
 def test_a_sweep_stays_inside_its_root(warehouse, books_of, tmp_path):
     lay_out(tmp_path, [file("outside/a.xml", invoice("A")), file("inbox/note.txt", "")])
     books = books_of(folders=[folder(1, "../outside"), folder(2, str(tmp_path / "outside"))])

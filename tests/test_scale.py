@@ -6,16 +6,20 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from tankbook.operators import admission, catalogue, invoices
+from tankbook.operators import admission, catalogue, drilldown, invoices, sketches
 from tankbook.queries import inventory, reports
 from tankbook.queries import invoices as invoice_queries
 from tankbook.sources.books import Books
+from tankbook.sources.scratch import materialize
 from tests.builders import file, invoice
 from tests.comparing import assert_same_rows, rows_of, values
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
 }
 
 
@@ -73,15 +77,27 @@ def test_a_full_folder_is_split_when_the_folder_list_is_too_large_to_broadcast(
     files = spark.range(40_000, numPartitions=8).selectExpr(
         "concat('in/sales/', id, '.xml') AS file_path", "binary(sha1(string(id))) AS content"
     )
-    tiny = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with configured(spark, NOTHING_IS_SMALL | tiny):
+    with configured(spark, NOTHING_IS_SMALL):
         plan = executed_plan(invoices.waiting_files(files, books_of().folders))
     assert "skew=true" in final_part(plan)
 
 
+def test_joins_back_to_the_sales_split_a_hot_pair_and_a_hot_invoice(spark, executed_plan):
+    sales = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id)) AS uuid",
+        "if(id % 3 = 1, 0, id % 500) AS station_id",
+        "1 + id % 3 AS product_id",
+        "date_add(DATE '2025-01-01', int(id % 99)) AS business_date",
+        "CAST(abs(hash(id)) / 1000 AS DECIMAL(18,6)) AS litres",
+        "litres AS total",
+    )
+    fences = materialize(sketches.line_fences(sales), "fences")
+    footprints = materialize(drilldown.invoice_footprints(sales), "footprints")
+    with configured(spark, NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": "40"}):
+        for result in (sketches.count_outliers(sales, fences), drilldown.totals(sales, footprints)):
+            assert "skew=true" in final_part(executed_plan(result))
+
+
 def test_the_copies_of_one_invoice_are_judged_in_many_tasks(spark, books_of):
     books = books_of(files=[file(f"in/sales/{n:04}.xml", invoice("A")) for n in range(2000)])
     with configured(spark, NOTHING_IS_SMALL):

@@ -5,7 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark import TaskContext
 
 from tankbook.period import NO_DAYS, Period
 from tankbook.sources.scratch import materialize, scratch_folder, short_lived_folder
@@ -82,6 +82,25 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(table):
     assert table.months_written("february") == FEBRUARY
 
 
+def test_retried_tasks_store_and_count_each_row_once(spark, warehouse):
+    def fail_midway_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    beats = spark.range(50_000, numPartitions=2).selectExpr("string(id) AS process")
+    flaky = beats.mapInArrow(fail_midway_at_first, beats.schema)
+    assert warehouse.heartbeats.append(flaky) == Written(inserted=50_000)
+    assert warehouse.heartbeats.read().count() == 50_000
+
+
+def test_a_wholly_replaced_write_is_superseded_as_one_folder(table):
+    (first,) = table.folder.names()
+    table.upsert(balances(table, {"02-02": 30}))
+    assert table.superseded_folders() == [(table.folder / first).path]
+    assert not any(first in path for path in table.read().inputFiles())
+
+
 def test_appends_add_up_unless_they_repeat_a_tag(warehouse, books_of):
     sales = books_of(sales=[sale("2025-01-31", 1), sale("2025-02-01", 2)]).sales
     assert warehouse.sales.read().isEmpty()
