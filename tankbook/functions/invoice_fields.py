@@ -1,4 +1,4 @@
-"""Turn the text of invoice attributes into typed values. Invalid text gives null, never an error."""
+"""Turn the text of invoice attributes into typed values. Invalid text gives null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

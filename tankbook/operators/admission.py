@@ -21,9 +21,8 @@ _PLACES = ["registry", "sales", "purchases"]
 
 def fingerprint(invoices: DataFrame) -> DataFrame:
     """Trade each valid invoice's bytes for their ``digest``, so that they are never shuffled."""
-    return invoices.withColumns(
-        {"digest": F.sha2("content", 256), "content": F.when(F.isnotnull("reason"), F.col("content"))}
-    )
+    kept_for_repair = F.when(F.isnotnull("reason"), F.col("content"))
+    return invoices.withColumns({"digest": F.sha2("content", 256), "content": kept_for_repair})
 
 
 def stored_uuids(registry: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -44,8 +43,8 @@ def judge(invoices: DataFrame, stored: DataFrame, order: Sequence[str] = FOLDER_
     Only processed files keep their ``lines``, and only failed ones their ``content``.
 
     ``invoices`` is fingerprinted and is read three times, so it should come from a written table.
-    That also tells Spark its size: the uuids of a small load are broadcast and filter the history as
-    it is scanned, and only a large load makes the history's distinct uuids cross the network.
+    That also tells Spark its size: the uuids of a small load are broadcast and filter the history
+    as it is scanned, and only a large load makes the history's distinct uuids cross the network.
     """
     # The copies of one invoice are split into slices, and only each slice's best meets the others.
     sliced = invoices.withColumn("slice", salt(invoices, "file_path"))

@@ -46,9 +46,10 @@ def unattended(alerts: DataFrame, followups: DataFrame, today: date) -> DataFram
 
 
 def response_compliance(alerts: DataFrame, followups: DataFrame) -> DataFrame:
-    """Per station and level, how many alerts were attended, how many in time, and the mean delay."""
+    """Per station and level, the alerts attended, those attended in time, and the mean delay."""
     next_midnight = F.date_add("business_date", 1).cast("timestamp_ntz")
-    elapsed = seconds_between(next_midnight, F.col("attended_at")) - NIGHTLY_RUN_HOUR * _HOUR_SECONDS
+    raised_at = next_midnight + F.make_dt_interval(hours=F.lit(NIGHTLY_RUN_HOUR))
+    elapsed = seconds_between(raised_at, F.col("attended_at"))
     delay = F.col("delay_seconds")
     return (
         with_response(alerts, followups)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tankbook.frames import stack
 from tankbook.partitioning import look_up
 
 
@@ -23,24 +24,22 @@ def join_latest(
     told = events.select(
         *on, F.col(event_time).alias("instant"), F.struct(event_time, *details).alias("event")
     )
-    instants = (
-        asked.unionByName(told, allowMissingColumns=True)
-        .groupBy(*on, F.to_date("instant").alias("day"), "instant")
-        .agg(F.max("event").alias("event"))
-    )
+    timeline = stack(asked, told).withColumn("day", F.to_date("instant"))
 
     # An event begins with its time, so the greatest so far is also the latest.
     earlier_days = Window.partitionBy(*on).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     same_day = Window.partitionBy(*on, "day").orderBy("instant")
     carried = (
-        instants.groupBy(*on, "day")
+        timeline.groupBy(*on, "day")
         .agg(F.max("event").alias("event"))
         .select(*on, "day", F.max("event").over(earlier_days).alias("carried"))
     )
     answers = (
-        instants.withColumn("event", F.max("event").over(same_day))
+        timeline.groupBy(*on, "day", "instant")
+        .agg(F.max("event").alias("event"))
+        .withColumn("event", F.max("event").over(same_day))
         .join(carried, [*on, "day"])
-        .select(*on, F.col("instant").alias(row_time), F.coalesce("event", "carried").alias("event"))
+        .selectExpr(*on, f"instant AS {row_time}", "coalesce(event, carried) AS event")
         .where(F.isnotnull("event"))
     )
     return look_up(rows, answers, [*on, row_time]).select(*rows.columns, "event.*")

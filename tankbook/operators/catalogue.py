@@ -20,7 +20,7 @@ def active_pairs(stations: DataFrame, products: DataFrame) -> DataFrame:
         catalogue = F.map_from_arrays(ids.cast("array<bigint>"), names)
         return sites.select("*", F.explode(catalogue).alias("product_id", "product"))
 
-    # Any other catalogue stays distributed: it is cut into shards, and each station visits them all.
+    # Any other catalogue stays distributed, in shards that each station visits.
     shards = task_count(fuels)
     visits = sites.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     sharded = fuels.withColumn("shard", F.pmod(F.hash("product_id"), shards))

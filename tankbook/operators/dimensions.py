@@ -40,7 +40,9 @@ def calendar(facts: DataFrame, at_least_until: date) -> DataFrame:
     )
 
 
-def _parties(facts: DataFrame, role: str, time: str, money: str, counted: dict[str, str]) -> DataFrame:
+def _parties(
+    facts: DataFrame, role: str, time: str, money: str, counted: dict[str, str]
+) -> DataFrame:
     """Totals and distinct counts are taken apart, so only ids are shuffled once per invoice."""
     tax_id, name = f"{role}_tax_id", f"{role}_name"
     known = facts.where(is_identified(tax_id))

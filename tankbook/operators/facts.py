@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankbook import labels, schemas
+from tankbook.frames import stack
 from tankbook.functions.amounts import fact_total, or_zero
 from tankbook.functions.calendar import shift_of, time_of_day
 from tankbook.operators.admission import with_outcome
@@ -18,10 +19,11 @@ _PREFERENCE = ["loaded_at", "station_id", "product_id", "business_date", "litres
 def sales_facts(load: DataFrame) -> DataFrame:
     """The accepted lines of sales invoices, with the receiver as the customer."""
     issued_at = F.col("issued_at")
+    names = {"receiver_tax_id": "customer_tax_id", "receiver_name": "customer_name"}
     return (
         _accepted_lines(load, labels.SALE)
         .withColumns({"time_of_day": time_of_day(issued_at), "shift": shift_of(issued_at)})
-        .withColumnsRenamed({"receiver_tax_id": "customer_tax_id", "receiver_name": "customer_name"})
+        .withColumnsRenamed(names)
         .select(*schemas.SALES.names)
     )
 
@@ -54,14 +56,14 @@ def registry_rows(load: DataFrame) -> DataFrame:
 
 
 def quarantine_rows(load: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """The failed files, except those that are already set aside under that path with those bytes."""
+    """The failed files, except those already set aside under that path with those bytes."""
     failed = with_outcome(load, labels.FAILED).select(*schemas.QUARANTINE.names)
     return failed.join(quarantined, ["file_path", "digest"], "left_anti")
 
 
 def invoice_totals(journal: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each processed invoice with its file, and the count and sums of the facts stored for it."""
-    lines = sales.select("uuid", "litres", "total").union(purchases.select("uuid", "litres", "total"))
+    lines = stack(sales, purchases)
     sums = lines.groupBy("uuid").agg(
         F.count("*").alias("fact_count"),
         fact_total("litres").alias("litres"),
@@ -69,7 +71,8 @@ def invoice_totals(journal: DataFrame, sales: DataFrame, purchases: DataFrame) -
     )
     header = ["uuid", "file_path", "kind", "station_id", "issued_at"]
     invoices = with_outcome(journal, labels.PROCESSED).select(*header)
-    return invoices.join(sums, "uuid", "left").withColumns({name: or_zero(name) for name in sums.columns[1:]})
+    zero_if_none = {name: or_zero(name) for name in ("fact_count", "litres", "amount")}
+    return invoices.join(sums, "uuid", "left").withColumns(zero_if_none)
 
 
 def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def named_like_invoices(files: DataFrame) -> DataFrame:
 
 
 def waiting_files(files: DataFrame, folders: DataFrame) -> DataFrame:
-    """The invoice files directly inside a listed folder, which gives them their kind and station."""
+    """The invoice files directly inside a listed folder, which gives their kind and station."""
     name = F.substring_index("file_path", "/", -1)
     located = named_like_invoices(files).withColumns(
         {

@@ -89,7 +89,7 @@ def net_change(movements: DataFrame) -> DataFrame:
 
 
 def final_stock(openings: DataFrame, changes: DataFrame, how: str = "left") -> DataFrame:
-    """The ledger's last row per pair, from its net change alone, without walking through the days."""
+    """The ledger's last row per pair, from its net change rather than day by day."""
     return (
         openings.join(changes, PAIR, how)
         .withColumn("closing", as_total(F.col("opening") + or_zero("net")))

@@ -1,4 +1,4 @@
-"""Find the unusual days that extreme ones hide, by detecting again without those already flagged."""
+"""Find the unusual days that extreme ones hide, by detecting again without the flagged ones."""
 
 from itertools import count
 
@@ -24,7 +24,7 @@ ship_with_tasks(__name__)
 def peel_anomalies(series: DataFrame) -> DataFrame:
     """Each flagged day, with the ``round_no`` that flagged it and its score at that point.
 
-    A series stops when a pass flags nothing or leaves it too short or constant. Each series iterates
+    A series stops when a pass flags nothing or leaves it too short or constant. Each iterates
     inside a task, so there is one shuffle however many passes the slowest one needs.
     """
     days = series.select(*PAIR_DAY, "litres", in_millionths(F.col("litres")).alias("value"))

@@ -27,7 +27,7 @@ def fault_counts(
     """Per kind and station, how many facts have each fault and how many have any.
 
     Repeats are counted as all rows less the lines stored only once. Such a line has one station and
-    one set of faults, so nothing is joined back to the facts and copies collapse before the shuffle.
+    one set of faults, so nothing is joined back to the facts, and copies merge before the shuffle.
     """
     faults = {
         "no_party": ~is_identified("party"),
@@ -112,11 +112,9 @@ def registry_mismatches(registry: DataFrame, sales: DataFrame, purchases: DataFr
 
 def control_totals(registry: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per kind and station, what is stored and how many of its invoices the registry lacks."""
-    invoices = (
-        _both_kinds(sales, purchases)
-        .groupBy("is_sale", "station_id", "uuid")
-        .agg(F.count("*").alias("lines"), F.sum("litres").alias("litres"), F.sum("total").alias("total"))
-    )
+    per_invoice = _both_kinds(sales, purchases).groupBy("is_sale", "station_id", "uuid")
+    sums = [F.sum(name).alias(name) for name in ("litres", "total")]
+    invoices = per_invoice.agg(F.count("*").alias("lines"), *sums)
     return (
         invoices.join(registry.selectExpr("uuid", "true AS registered"), "uuid", "left")
         .groupBy(_kind(F.col("is_sale")).alias("kind"), "station_id")

@@ -31,7 +31,7 @@ def litres_by_shift() -> list[Column]:
 
 
 def daily_sales(sales: DataFrame) -> DataFrame:
-    """One row per pair and day with sales. ``price_sum`` lets later rows update the mean exactly."""
+    """One row per pair and day with sales. ``price_sum`` lets later rows update the mean."""
     days = sales.groupBy(*PAIR_DAY).agg(*_measures("amount", "unit_price"), *litres_by_shift())
     return days.withColumn("avg_price", mean_of_prices(F.col("price_sum"), F.col("line_count")))
 
@@ -53,7 +53,7 @@ def daily_litres(sales: DataFrame) -> DataFrame:
 
 
 def movements(sales: DataFrame, purchases: DataFrame, *keep: str) -> DataFrame:
-    """Both facts as one table: ``sold`` and ``earned`` for a sale, else ``bought`` and ``spent``."""
+    """Both facts in one table: a row has ``sold`` and ``earned``, or ``bought`` and ``spent``."""
     outgoing = sales.selectExpr(*PAIR_DAY, *keep, "litres AS sold", "total AS earned")
     incoming = purchases.selectExpr(*PAIR_DAY, *keep, "litres AS bought", "total AS spent")
     return outgoing.unionByName(incoming, allowMissingColumns=True)

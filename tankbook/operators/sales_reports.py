@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tankbook.functions.amounts import as_total, fact_total, mean_price, or_zero, percent, total
 from tankbook.functions.calendar import iso_weekday, month_start
+from tankbook.operators.catalogue import with_product_name, with_station_name
 from tankbook.operators.rollups import litres_by_shift, movements
 from tankbook.period import Period
 from tankbook.schemas import PAIR
@@ -20,10 +21,13 @@ def volumes() -> list[Column]:
     return [fact_total("litres").alias("litres"), fact_total("total").alias("amount")]
 
 
-def one_day(sales: DataFrame, day: date) -> DataFrame:
-    """Each pair's sales on ``day``."""
+def one_day(sales: DataFrame, stations: DataFrame, products: DataFrame, day: date) -> DataFrame:
+    """Each pair's sales on ``day``, with its names where they are known."""
     counts = [F.count("*").alias("line_count"), F.count_distinct("uuid").alias("invoice_count")]
-    return sales.where(Period(day, day).contains()).groupBy(*PAIR).agg(*volumes(), *counts)
+    pairs = sales.where(Period(day, day).contains()).groupBy(*PAIR).agg(*volumes(), *counts)
+    return with_product_name(with_station_name(pairs, stations), products).select(
+        *PAIR, "station", "product", "litres", "amount", "line_count", "invoice_count"
+    )
 
 
 def by_weekday_and_shift(sales: DataFrame) -> DataFrame:

@@ -11,63 +11,88 @@ from tankbook.functions.invoice_fields import is_identified
 
 SEGMENTS = 5
 
-_CUSTOMERS_PER_TASK = 250_000
 _SEED = 1
+_MIN_TASKS = 8
+_CUSTOMERS_PER_TASK = 250_000
+
+# A point whose squared distance from a centre is no more than this is that centre, up to rounding.
+_SAME_POINT = 1e-24
+
+Centre = list[float]
 
 
 def customer_profiles(sales: DataFrame) -> DataFrame:
     """One row of habits per identified customer. Idle days run up to the chain's last sale."""
     last_day = sales.agg(F.max("business_date")).scalar()
-    invoices = F.count_distinct("uuid")
-    return (
-        sales.where(is_identified("customer_tax_id"))
-        .groupBy("customer_tax_id")
-        .agg(
-            invoices.alias("invoice_count"),
-            ratio(fact_total("litres"), invoices).alias("litres_per_invoice"),
-            ratio(F.count_if(F.col("shift") == labels.NIGHT), F.count("*")).alias("night_share"),
-            F.max("business_date").alias("last_seen"),
-        )
-        .withColumn("idle_days", F.datediff(last_day, "last_seen"))
-        .drop("last_seen")
+    known = sales.where(is_identified("customer_tax_id")).groupBy("customer_tax_id")
+    totals = known.agg(
+        fact_total("litres").alias("litres"),
+        ratio(F.count_if(F.col("shift") == labels.NIGHT), F.count("*")).alias("night_share"),
+        F.max("business_date").alias("last_seen"),
+    )
+    invoices = known.agg(F.count_distinct("uuid").alias("invoice_count"))
+    return totals.join(invoices, "customer_tax_id").select(
+        "customer_tax_id",
+        "invoice_count",
+        ratio(F.col("litres"), F.col("invoice_count")).alias("litres_per_invoice"),
+        "night_share",
+        F.datediff(last_day, "last_seen").alias("idle_days"),
     )
 
 
 def assign_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add each customer's k-means ``segment``, numbered from the rarest buyers to the most frequent.
+    """Add each customer's k-means ``segment``, numbered from rare buyers to frequent ones.
 
-    ``profiles`` is read three times, so it should come from a written table.
+    ``profiles`` is read several times, so it should come from a written table.
     """
+    customer_count, point = _standardised_habits(profiles)
+    if not point:
+        return profiles.withColumn("segment", F.lit(0))
+
+    # The seeded start depends on how rows are laid out, so the layout depends on the data alone.
+    tasks = _MIN_TASKS + customer_count // _CUSTOMERS_PER_TASK
+    points = (
+        profiles.repartition(tasks, "customer_tax_id")
+        .sortWithinPartitions("customer_tax_id")
+        .select(array_to_vector(F.array(*point)).alias("features"))
+    )
+    model = KMeans(k=segments, seed=_SEED, maxIter=100, tol=0.01).fit(points)
+    sized = zip(model.clusterCenters(), model.summary.clusterSizes)
+    centres = [centre.tolist() for centre, size in sized if size]
+
+    # A segment that was left empty starts anew from the customer who fits the others worst.
+    while len(centres) < segments:
+        misfit = F.struct(F.array_min(_distances(point, centres)), F.array(*point))
+        distance, farthest = profiles.agg(F.max(misfit)).first()[0]
+        if distance <= _SAME_POINT:
+            break
+        centres.append(farthest)
+
+    distances = _distances(point, sorted(centres))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return profiles.withColumn("segment", nearest.cast("int"))
+
+
+def _standardised_habits(profiles: DataFrame) -> tuple[int, list[Column]]:
+    """The number of customers, and each habit that varies, scaled to mean 0 and deviation 1."""
     habits = [
         F.log("invoice_count"),
         F.log1p("litres_per_invoice"),
         F.col("night_share"),
         F.log1p("idle_days"),
     ]
-    customer_count, *scales = profiles.agg(
-        F.count("*"),
-        *[F.struct(F.avg(habit), F.stddev_pop(habit), F.min(habit) < F.max(habit)) for habit in habits],
-    ).first()
-    point = [
-        (habit - mean) / deviation if varies else F.lit(0.0)
+    moments = [
+        F.struct(F.avg(habit), F.stddev_pop(habit), F.min(habit) < F.max(habit)) for habit in habits
+    ]
+    customer_count, *scales = profiles.agg(F.count("*"), *moments).first()
+    return customer_count, [
+        (habit - mean) / deviation
         for habit, (mean, deviation, varies) in zip(habits, scales)
+        if varies
     ]
-    if not any(varies for _, _, varies in scales):
-        return profiles.withColumn("segment", F.lit(0))
-
-    # The seeded start depends on how rows are laid out, so the layout depends on the data alone.
-    points = (
-        profiles.repartition(1 + customer_count // _CUSTOMERS_PER_TASK, "customer_tax_id")
-        .sortWithinPartitions("customer_tax_id")
-        .select(array_to_vector(F.array(*point)).alias("features"))
-    )
-    model = KMeans(k=segments, seed=_SEED, initSteps=segments, maxIter=100, tol=0.01).fit(points)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    return profiles.withColumn("segment", _nearest(point, centres))
 
 
-def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
-    distances = F.array(
-        *[sum((value - at) ** 2 for value, at in zip(point, centre)) for centre in centres]
-    )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _distances(point: list[Column], centres: list[Centre]) -> Column:
+    """The squared distance to each centre."""
+    squares = [[(value - at) ** 2 for value, at in zip(point, centre)] for centre in centres]
+    return F.array(*map(sum, squares))

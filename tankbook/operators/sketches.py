@@ -101,7 +101,9 @@ def frequent_customers(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
         .groupBy("product_id")
         .agg(top.alias("top"), F.count("*").alias("product_lines"))
         .select(
-            "product_id", F.inline("top").alias("customer_tax_id", "estimated_lines"), "product_lines"
+            "product_id",
+            F.inline("top").alias("customer_tax_id", "estimated_lines"),
+            "product_lines",
         )
         .where(F.col("estimated_lines") / F.col("product_lines") >= min_share)
     )

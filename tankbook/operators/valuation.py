@@ -12,11 +12,11 @@ ship_with_tasks(__name__)
 
 
 def average_cost(ledger: DataFrame) -> DataFrame:
-    """Cost the days of a ledger that carries the money ``spent``, from each pair's first purchase on.
+    """Cost a ledger that carries the money ``spent``, from each pair's first purchase on.
 
-    Each delivery is blended with the stock held that morning, which counts as 0 if the books have it
-    negative. A day's cost thus depends on the one before, which no window can express, so each
-    pair's days are walked in a task, on the partitioning that the ledger already has.
+    Each delivery is blended with the stock held that morning, or with none if that is negative. A
+    day's cost thus depends on the one before, which no window can express, so each pair's days are
+    walked in a task, on the partitioning that the ledger already has.
     """
     zero = F.lit(0)
     days = ledger.select(

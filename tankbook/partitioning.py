@@ -19,7 +19,7 @@ def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Repartition a scan only if it is too small to occupy the cluster. Large ones stay in place."""
+    """Repartition a scan that is too small to occupy the cluster. Large ones stay in place."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 

@@ -1,15 +1,14 @@
-"""Ranges of business days."""
+"""Selections of business days, for filtering rows and for skipping stored months."""
 
 from __future__ import annotations
 
-from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tankbook.functions.calendar import day_literal
+from tankbook.functions.calendar import day_literal, month_start
 
 
 @dataclass(frozen=True)
@@ -38,9 +37,9 @@ class Period:
             inside &= F.col(column) <= day_literal(self.end)
         return inside
 
-    def touches_month(self, month_start: date) -> bool:
+    def touches_month(self, start: date) -> bool:
         first_month = (self.start or date.min).replace(day=1)
-        return not self.is_empty and first_month <= month_start <= (self.end or date.max)
+        return not self.is_empty and first_month <= start <= (self.end or date.max)
 
     def whole_weeks(self) -> Period:
         """Widened to the Monday on or before the start and the Sunday on or after the end."""
@@ -50,12 +49,32 @@ class Period:
         sunday = self.end and add_days(self.end, 6 - self.end.weekday())
         return Period(monday, sunday)
 
-    def whole_months(self) -> Period:
-        if self.is_empty:
-            return self
-        first = self.start and self.start.replace(day=1)
-        last = self.end and self.end.replace(day=monthrange(self.end.year, self.end.month)[1])
-        return Period(first, last)
+
+@dataclass(frozen=True)
+class Months:
+    """Whole calendar months that needn't follow one another, each given by its first day."""
+
+    starts: frozenset[date]
+
+    @classmethod
+    def touched_by(cls, rows: DataFrame, column: str = "business_date") -> Months:
+        """The months in which ``rows`` has a day. Runs a job."""
+        (starts,) = rows.agg(F.collect_set(month_start(column))).first()
+        return cls(frozenset(starts))
+
+    @property
+    def is_empty(self) -> bool:
+        return not self.starts
+
+    def contains(self, column: str = "business_date") -> Column:
+        listed = ", ".join(f"DATE '{start}'" for start in sorted(self.starts))
+        return F.expr(f"trunc({column}, 'month') IN ({listed})") if listed else F.lit(False)
+
+    def touches_month(self, start: date) -> bool:
+        return start in self.starts
+
+
+Days = Period | Months
 
 
 def add_days(day: date, days: int) -> date:

@@ -78,7 +78,7 @@ def begin_load(
 ) -> str:
     """Judge the waiting files against everything stored, journal the result and return its id.
 
-    Earlier loads must be finished. Their registry rows then stand for their facts, which aren't read.
+    Earlier loads must be finished, so that their registry rows can stand for their facts.
     """
     load_id = load_id or uuid.uuid4().hex
     if not warehouse.load_journal.has(load_id):
@@ -111,7 +111,7 @@ def sweep_folders(warehouse: Warehouse, books: Books, root: str) -> DataFrame:
     """Load the files in the listed folders under ``root``, then archive all but the failed ones.
 
     Returns each file's ``folder``, ``outcome``, ``fact_count`` and ``final_path``. Files only move
-    once the load is stored. If the sweep stops before that, the next one archives them as duplicates.
+    once the load is stored. If the sweep stops in between, the next archives them as duplicates.
     """
     paths = invoices.named_like_invoices(list_files(root, books.folders))
     load = load_invoices(warehouse, books, Inbox(read_files(root, paths)))

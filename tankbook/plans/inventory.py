@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tankbook.operators import alerts, catalogue, ledger, rollups
-from tankbook.period import ALL_TIME, Period, add_days
+from tankbook.period import ALL_TIME, Days, Period, add_days
 from tankbook.plans.runs import logged_run
 from tankbook.sources.books import Books
 from tankbook.sources.tables import KeyedTable, Written
@@ -108,9 +108,9 @@ def recalculate_balances(warehouse: Warehouse, books: Books, period: Period) ->
 
 
 def store_alerts(
-    table: KeyedTable, stored_ledger: KeyedTable, stations: DataFrame, period: Period = ALL_TIME
+    table: KeyedTable, stored_ledger: KeyedTable, stations: DataFrame, period: Days = ALL_TIME
 ) -> Written:
-    """Make the alerts of ``period`` those of the stored ledger: raise, regrade and withdraw them."""
+    """Raise, regrade and withdraw the alerts of ``period``, to match the stored ledger."""
     days = catalogue.with_capacity(stored_ledger.read(period), stations)
     return table.replace(alerts.raise_alerts(days), period)
 

@@ -35,8 +35,8 @@ def refresh_anomalies(warehouse: Warehouse, series: DataFrame) -> Written:
 def refresh_forecasts(warehouse: Warehouse, series: DataFrame) -> DataFrame:
     """Refit every series, upsert its rows, and return the fits.
 
-    Predictions turn into history as their days get sales. A series that breaks is counted in the run
-    log and keeps its stored rows.
+    Predictions turn into history as their days get sales. A series that breaks is counted in the
+    run log and keeps its stored rows.
     """
     with logged_run(warehouse, "forecasts") as run:
         fits = materialize(forecast.fit_demand(series), "fits")

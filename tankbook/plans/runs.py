@@ -49,7 +49,7 @@ class Run:
 
 @contextmanager
 def logged_run(warehouse: Warehouse, process: str, heartbeat: bool = False) -> Iterator[Run]:
-    """Append a run-log row when the block ends, however it ends. A finished one can leave a beat."""
+    """Append a run-log row however the block ends, and a ``heartbeat`` unless it fails."""
     run, started_at = Run(process), _now()
     try:
         yield run
@@ -94,9 +94,8 @@ def _record(warehouse: Warehouse, run: Run, started_at: datetime, heartbeat: boo
             message=message,
         )
         if heartbeat:
-            _append_row(
-                warehouse.heartbeats, process=run.process, last_run_at=finished_at, status=labels.ALIVE
-            )
+            beat = {"process": run.process, "last_run_at": finished_at, "status": labels.ALIVE}
+            _append_row(warehouse.heartbeats, **beat)
     except Exception:
         # Bookkeeping must neither fail a job that worked nor hide the error of one that didn't.
         logger.exception("Could not record the run of %s", run.process)

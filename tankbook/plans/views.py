@@ -1,11 +1,12 @@
-"""What the dashboard asks many times a day, answered from the stored tables instead of the facts."""
+"""What the dashboard asks many times a day, answered from the stored tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankbook.operators import alerts, anomalies, catalogue, ledger, management
+from tankbook.operators import alerts, anomalies, catalogue, ledger, management, sales_reports
+from tankbook.period import Period
 from tankbook.schemas import PAIR
 from tankbook.sources.books import Books
 from tankbook.sources.warehouse import Warehouse
@@ -33,6 +34,11 @@ class Views:
         last_rows = ledger.latest_rows(self._warehouse.inventory.read())
         return ledger.traffic_lights(self._pairs().join(last_rows, PAIR))
 
+    def sales_today(self) -> DataFrame:
+        """The only view of the facts, since it counts invoices. It reads one day of them."""
+        books = self._warehouse.with_facts(self._books, Period(self._today, self._today))
+        return sales_reports.one_day(books.sales, books.stations, books.products, self._today)
+
     def pending_alerts(self) -> DataFrame:
         return alerts.unattended(self._warehouse.alerts.read(), self._books.followups, self._today)
 

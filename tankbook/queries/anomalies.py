@@ -36,7 +36,7 @@ def volume_anomalies_iterated(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def series_baselines(spark: SparkSession, data: Data) -> DataFrame:
-    """Each active pair's statistics and fences, and whether it has history enough for the models."""
+    """Each active pair's statistics and fences, and whether the models can use its history."""
     return anomalies.describe_series(*_series_and_pairs(open_books(spark, data)))
 
 

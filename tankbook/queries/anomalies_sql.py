@@ -38,11 +38,15 @@ def scored_days_of(series: str, history: str | None = None) -> str:
     )"""
 
 
+def _shown(statistic: str, places: int) -> str:
+    return f"round({statistic}::DECIMAL(32,9), {places})::DOUBLE"
+
+
 def _volume_anomalies_of(sales: str) -> str:
     return f"""
     SELECT station_id, product_id, business_date, round(litres, 2)::DOUBLE AS litres,
-           {rounded("litres_sum", "day_count", 2)}::DOUBLE AS mean, round(stddev, 2) AS stddev,
-           round(z, 4) AS z_score, direction, severity
+           {rounded("litres_sum", "day_count", 2)}::DOUBLE AS mean,
+           {_shown("stddev", 2)} AS stddev, {_shown("z", 4)} AS z_score, direction, severity
     FROM {scored_days_of(series_of(sales))} WHERE flagged
     """
 
@@ -77,7 +81,8 @@ FROM {scored_days_of(series_of())}
 
 SEVERITY_COUNTS = f"""
 SELECT station_id, product_id, day_count,
-       CASE WHEN day_count < 30 THEN 'short' WHEN for_anomalies THEN 'scored' ELSE 'flat' END AS status,
+       CASE WHEN day_count < 30 THEN 'short' WHEN for_anomalies THEN 'scored' ELSE 'flat' END
+           AS status,
        count(*) FILTER (severity = 'moderada') AS moderate_count,
        count(*) FILTER (severity = 'alta') AS high_count,
        count(*) FILTER (severity = 'extrema') AS extreme_count, count(severity) AS anomaly_count
@@ -94,7 +99,8 @@ FROM ({DAILY_SALES}) d LEFT JOIN ({VOLUME_ANOMALIES}) USING (station_id, product
 DAY_OF_MONTH_PROFILE = f"""
 SELECT product_id, day(business_date)::INTEGER AS day_of_month, count(*) AS scored_days,
        count(*) FILTER (flagged AND z > 0) AS peak_count,
-       count(*) FILTER (flagged AND z < 0) AS slump_count, 100 * peak_count / scored_days AS peak_pct
+       count(*) FILTER (flagged AND z < 0) AS slump_count,
+       100 * peak_count / scored_days AS peak_pct
 FROM {scored_days_of(series_of())} GROUP BY 1, 2
 """
 
@@ -108,7 +114,8 @@ WITH days AS ({DAILY_SALES}), usual AS (
     FROM days JOIN usual USING (station_id, product_id)
 )
 SELECT station_id, product_id, business_date, station, product, avg_price,
-       {rounded("price_sum", "day_count", 4)} AS expected_price, round(distance, 2) AS z_score
+       {rounded("price_sum", "day_count", 4)} AS expected_price,
+       {_shown("distance", 2)} AS z_score
 FROM scored JOIN stations USING (station_id) JOIN fuel_products USING (product_id)
 WHERE round(distance, 9) > 2
 ORDER BY z_score DESC, station_id, product_id, business_date

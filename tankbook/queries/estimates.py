@@ -29,6 +29,6 @@ def approx_frequent_customers(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data: Data) -> DataFrame:
-    """Customers in five segments by how often, how much, how recently and at what hours they buy."""
+    """Customers in five segments by how often, how much, how recently and when they buy."""
     profiles = segments.customer_profiles(open_books(spark, data).sales)
     return segments.assign_segments(materialize(profiles, "profiles"))

@@ -57,7 +57,7 @@ def forecast_backtest(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def forecast_accuracy(spark: SparkSession, data: Data) -> DataFrame:
-    """Per series, the held-out error of the model and of the naive guess, and the band's coverage."""
+    """Per series, the held-out errors of model and naive guess, and the band's coverage."""
     return forecast.accuracy(forecast.backtest(active_series(open_books(spark, data))))
 
 

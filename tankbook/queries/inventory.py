@@ -87,7 +87,8 @@ def stock_average_cost(spark: SparkSession, data: Data) -> DataFrame:
 def stock_count_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Each tank reading against what the invoices imply, to reveal leaks and missing invoices."""
     books = open_books(spark, data)
-    return ledger.reconcile_readings(books.snapshots, rollups.movements(books.sales, books.purchases))
+    moved = rollups.movements(books.sales, books.purchases)
+    return ledger.reconcile_readings(books.snapshots, moved)
 
 
 def inventory_alerts(spark: SparkSession, data: Data) -> DataFrame:

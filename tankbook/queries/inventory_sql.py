@@ -32,8 +32,8 @@ def ledger_of(movements: str, bounds: str | None = None) -> str:
         {bounds or f"SELECT min(business_date), max(business_date) FROM {movements}"}
     ), days AS (
         SELECT p.*, {reading_before("(SELECT first_day FROM bounds)", "p")} AS first_opening,
-               unnest((SELECT generate_series(first_day, last_day, INTERVAL 1 DAY) FROM bounds))::DATE
-                   AS business_date
+               unnest((SELECT generate_series(first_day, last_day, INTERVAL 1 DAY)
+                       FROM bounds))::DATE AS business_date
         FROM {ACTIVE_PAIRS} p
     ), moved AS (
         SELECT days.*, {total("bought")} AS bought, {total("sold")} AS sold
@@ -55,19 +55,23 @@ def ledger_as_of(moment: object) -> str:
 
 
 FULL_LEDGER = ledger_of(movements_of())
-LEDGER_COLUMNS = "station_id, product_id, business_date, opening, bought, sold, closing, fill_pct, status"
+LEDGER_COLUMNS = (
+    "station_id, product_id, business_date, opening, bought, sold, closing, fill_pct, status"
+)
 
 LEDGER = f"SELECT {LEDGER_COLUMNS} FROM {FULL_LEDGER}"
 
 SPARSE_LEDGER = f"{LEDGER} WHERE bought + sold > 0"
 
+_QUARTER_BOUNDS = f"SELECT DATE '{CLOSED_QUARTER.start}', DATE '{CLOSED_QUARTER.end}'"
+
 RECALCULATED_BALANCES = f"""
 SELECT station_id, product_id, business_date,
        coalesce(new.closing, old.closing)::DECIMAL(28,6) AS closing,
        old.closing::DECIMAL(28,6) AS old_closing,
        CASE WHEN old.closing IS NULL THEN 'insertado'
             WHEN new.closing IS NOT NULL THEN 'actualizado' END AS action
-FROM {ledger_of(movements_of(), f"SELECT DATE '{CLOSED_QUARTER.start}', DATE '{CLOSED_QUARTER.end}'")} new
+FROM {ledger_of(movements_of(), _QUARTER_BOUNDS)} new
 FULL JOIN stock_snapshots old USING (station_id, product_id, business_date)
 """
 
@@ -78,8 +82,8 @@ WITH late AS (
 ), corrected AS (
     SELECT station_id, product_id, business_date, capacity,
            closing AS old_closing, status AS old_status,
-           (sum(net) OVER (PARTITION BY station_id, product_id ORDER BY business_date))::DECIMAL(28,6)
-               AS correction
+           (sum(net) OVER (PARTITION BY station_id, product_id
+                           ORDER BY business_date))::DECIMAL(28,6) AS correction
     FROM {ledger_as_of(QUARTER_CLOSE)} LEFT JOIN late USING (station_id, product_id, business_date)
 ), graded AS (
     SELECT *, (old_closing + correction)::DECIMAL(28,6) AS closing, {GRADING} FROM corrected
@@ -137,7 +141,8 @@ FROM days WHERE status <> 'Normal' GROUP BY station_id, product_id, normal_days_
 
 RECONCILED_READINGS = f"""
 WITH readings AS (
-    SELECT *, lag(business_date) OVER pair AS previous_date, lag(closing) OVER pair AS previous_closing
+    SELECT *, lag(business_date) OVER pair AS previous_date,
+           lag(closing) OVER pair AS previous_closing
     FROM stock_snapshots WINDOW pair AS (PARTITION BY station_id, product_id ORDER BY business_date)
 ), moved AS (
     SELECT r.*, {total("bought")} AS bought, {total("sold")} AS sold
@@ -154,7 +159,8 @@ FROM moved
 
 ALERTS = f"""
 WITH graded AS (
-    SELECT *, closing::DECIMAL(32,6) * 100 AS level, if(capacity > 0, capacity::DECIMAL(28,6), NULL) AS room,
+    SELECT *, closing::DECIMAL(32,6) * 100 AS level,
+           if(capacity > 0, capacity::DECIMAL(28,6), NULL) AS room,
            CASE WHEN closing < 0 THEN 'Error'
                 WHEN level < room * 10 THEN 'Crítico'
                 WHEN level < room * 15 THEN 'Advertencia'
@@ -162,15 +168,16 @@ WITH graded AS (
     FROM {FULL_LEDGER}
 )
 SELECT station_id, product_id, business_date, closing, fill_pct, severity,
-       CASE severity WHEN 'Error' THEN 0 WHEN 'Crítico' THEN 4 WHEN 'Advertencia' THEN 24 ELSE 48 END
-           AS response_hours
+       CASE severity WHEN 'Error' THEN 0 WHEN 'Crítico' THEN 4
+                     WHEN 'Advertencia' THEN 24 ELSE 48 END AS response_hours
 FROM graded WHERE severity IS NOT NULL
 """
 
 _FOLLOWED_UP = f"""(
     SELECT a.*, min(f.attended_at) AS attended_at, count(f.station_id) > 0 AS has_note
     FROM ({ALERTS}) a LEFT JOIN alert_followups f
-      ON (f.station_id, f.product_id, f.business_date) = (a.station_id, a.product_id, a.business_date)
+      ON f.station_id = a.station_id AND f.product_id = a.product_id
+     AND f.business_date = a.business_date
     GROUP BY ALL
 )"""
 

@@ -19,7 +19,7 @@ def registry_fact_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def activity_bounds(spark: SparkSession, data: Data) -> DataFrame:
-    """Each pair's first and last trading days, showing silent active pairs and busy retired ones."""
+    """Each pair's first and last trading days, to show silent active and busy retired pairs."""
     books = open_books(spark, data)
     pairs = catalogue.active_pairs(books.stations, books.products)
     return quality.pair_activity(pairs, rollups.daily_movements(books.sales, books.purchases))

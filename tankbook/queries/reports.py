@@ -18,7 +18,6 @@ from tankbook.plans.inventory import Stock
 from tankbook.plans.models import active_series
 from tankbook.plans.rollups import refresh_customers, refresh_suppliers
 from tankbook.queries.defaults import CALENDAR_END, REPORT_DAY
-from tankbook.schemas import PAIR
 from tankbook.sources.books import Data, open_books
 from tankbook.sources.scratch import materialize
 from tankbook.sources.warehouse import Warehouse
@@ -52,10 +51,7 @@ def headline_kpis(spark: SparkSession, data: Data) -> DataFrame:
 def sales_today(spark: SparkSession, data: Data, day: date = REPORT_DAY) -> DataFrame:
     """One day's sales per station and fuel."""
     books = open_books(spark, data)
-    pairs = catalogue.with_station_name(sales_reports.one_day(books.sales, day), books.stations)
-    return catalogue.with_product_name(pairs, books.products).select(
-        *PAIR, "station", "product", "litres", "amount", "line_count", "invoice_count"
-    )
+    return sales_reports.one_day(books.sales, books.stations, books.products, day)
 
 
 def sales_purchases_trend(spark: SparkSession, data: Data) -> DataFrame:

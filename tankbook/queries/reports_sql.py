@@ -16,7 +16,8 @@ _MONTH = "date_trunc('month', business_date)::DATE"
 
 EXECUTIVE_SUMMARY = f"""
 WITH days AS ({DAILY_SALES}), sold AS (
-    SELECT station_id, product_id, sum(litres) AS litres, sum(amount) AS amount, sum(line_count) AS lines
+    SELECT station_id, product_id, sum(litres) AS litres, sum(amount) AS amount,
+           sum(line_count) AS lines
     FROM days WHERE business_date >= DATE '{REPORT_DAY}' - 30 GROUP BY 1, 2
 ), priced AS (
     SELECT station_id, product_id, {rounded("sum(avg_price)", "count(*)", 4)} AS price
@@ -48,7 +49,8 @@ WITH sold AS (
     SELECT product_id, sum(total)::DOUBLE / sum(litres)::DOUBLE AS unit_cost
     FROM fuel_purchases GROUP BY 1
 )
-SELECT product_id, product, litres_sold, revenue, unit_cost, revenue - litres_sold * unit_cost AS margin,
+SELECT product_id, product, litres_sold, revenue, unit_cost,
+       revenue - litres_sold * unit_cost AS margin,
        100 * margin / nullif(revenue, 0) AS margin_pct, margin / litres_sold AS margin_per_litre
 FROM sold LEFT JOIN costs USING (product_id) LEFT JOIN fuel_products USING (product_id)
 """
@@ -64,7 +66,8 @@ FROM fuel_sales
 """
 
 ONE_DAYS_SALES = f"""
-SELECT station_id, product_id, station, product, {total("litres")} AS litres, {total("total")} AS amount,
+SELECT station_id, product_id, station, product,
+       {total("litres")} AS litres, {total("total")} AS amount,
        count(*) AS line_count, count(DISTINCT uuid) AS invoice_count
 FROM fuel_sales LEFT JOIN stations USING (station_id) LEFT JOIN fuel_products USING (product_id)
 WHERE business_date = DATE '{REPORT_DAY}' GROUP BY 1, 2, 3, 4
@@ -89,14 +92,16 @@ FROM fuel_sales GROUP BY 1
 FUEL_SHARES = f"""
 SELECT product_id, product, {total("litres")} AS litres, {total("total")} AS amount,
        100 * sum(s.litres)::DOUBLE / (SELECT sum(litres) FROM fuel_sales) AS litres_share_pct,
-       100 * sum(total)::DOUBLE / (SELECT nullif(sum(total), 0) FROM fuel_sales) AS amount_share_pct,
+       100 * sum(total)::DOUBLE / (SELECT nullif(sum(total), 0) FROM fuel_sales)
+           AS amount_share_pct,
        {rounded("sum(unit_price)", "count(*)", 4)} AS avg_price
 FROM fuel_sales s LEFT JOIN fuel_products USING (product_id) GROUP BY 1, 2
 """
 
 STATION_LEAGUE = f"""
 WITH months AS (
-    SELECT station_id, {_MONTH} AS month_start, {total("litres")} AS litres, {total("total")} AS revenue
+    SELECT station_id, {_MONTH} AS month_start,
+           {total("litres")} AS litres, {total("total")} AS revenue
     FROM fuel_sales GROUP BY 1, 2
 )
 SELECT m.station_id, m.month_start, station, m.litres, m.revenue,
@@ -104,7 +109,8 @@ SELECT m.station_id, m.month_start, station, m.litres, m.revenue,
        (rank() OVER (PARTITION BY m.month_start ORDER BY m.litres DESC))::INTEGER AS litres_rank,
        100 * (m.litres - p.litres)::DOUBLE / p.litres AS growth_pct
 FROM months m LEFT JOIN stations USING (station_id)
-LEFT JOIN months p ON p.station_id = m.station_id AND p.month_start = m.month_start - INTERVAL 1 MONTH
+LEFT JOIN months p
+  ON p.station_id = m.station_id AND p.month_start = m.month_start - INTERVAL 1 MONTH
 """
 
 DRILLDOWN_TOTALS = f"""
@@ -117,7 +123,8 @@ GROUP BY CUBE (station_id, product_id, month_start) HAVING count(*) > 0
 WEEKLY_PRICE_SPREAD = f"""
 WITH sold AS (
     SELECT station_id, product_id, date_trunc('week', business_date)::DATE AS week_start,
-           {rounded("sum(unit_price)", "count(*)", 4)} AS avg_price, {total("litres")} AS litres_sold
+           {rounded("sum(unit_price)", "count(*)", 4)} AS avg_price,
+           {total("litres")} AS litres_sold
     FROM fuel_sales GROUP BY 1, 2, 3
 )
 SELECT station_id, product_id, week_start, avg_price, avg_cost,
@@ -130,7 +137,8 @@ WITH costs AS (
     SELECT station_id, product_id, received_at, max(unit_cost) AS unit_cost
     FROM fuel_purchases GROUP BY ALL
 )
-SELECT uuid, line_no, s.station_id, s.product_id, issued_at, litres, unit_price, received_at, unit_cost,
+SELECT uuid, line_no, s.station_id, s.product_id, issued_at, litres, unit_price,
+       received_at, unit_cost,
        round((unit_cost::DECIMAL(20,6) - unit_price) * litres, 2)::DECIMAL(18,2) AS loss
 FROM fuel_sales s ASOF JOIN costs c
   ON s.station_id = c.station_id AND s.product_id = c.product_id AND issued_at >= received_at
@@ -152,8 +160,8 @@ SELECT customer_tax_id,
        first(customer_name ORDER BY issued_at DESC, customer_name DESC)
            FILTER (customer_name IS NOT NULL) AS customer_name,
        min(business_date) AS first_date, max(business_date) AS last_date,
-       count(DISTINCT uuid) AS invoice_count, {total("litres")} AS litres, {total("total")} AS amount,
-       invoice_count >= 12 AS is_frequent
+       count(DISTINCT uuid) AS invoice_count, {total("litres")} AS litres,
+       {total("total")} AS amount, invoice_count >= 12 AS is_frequent
 FROM fuel_sales WHERE customer_tax_id <> '' GROUP BY 1
 """
 
@@ -166,6 +174,7 @@ WITH days AS (
 )
 SELECT calendar_date, year(calendar_date)::INTEGER AS calendar_year,
        month(calendar_date)::INTEGER AS calendar_month,
-       date_trunc('week', calendar_date)::DATE AS week_start, isodow(calendar_date)::INTEGER AS weekday
+       date_trunc('week', calendar_date)::DATE AS week_start,
+       isodow(calendar_date)::INTEGER AS weekday
 FROM days
 """

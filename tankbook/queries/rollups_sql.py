@@ -5,7 +5,7 @@ from tankbook.queries.defaults import QUARTER_CLOSE, ROLLUP_REFRESH
 
 def rounded(numerator: str, denominator: str, places: int) -> str:
     """A quotient with a positive divisor, rounded half away from zero in integer arithmetic."""
-    top, bottom = (f"(({term})::DECIMAL(28,6) * 1000000)::HUGEINT" for term in (numerator, denominator))
+    top, bottom = map("(({})::DECIMAL(28,6) * 1000000)::HUGEINT".format, (numerator, denominator))
     units = f"sign({top}) * ((2 * abs({top}) * {10**places} + {bottom}) // (2 * {bottom}))"
     return f"(({units})::DECIMAL(28,0) * {10**-places:.{places}f})::DECIMAL(18,{places})"
 

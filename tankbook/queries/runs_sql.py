@@ -13,11 +13,12 @@ from tankbook.queries.rollups_sql import (
 
 
 def _second_write(name: str, first: str, second: str, day: str, litres: str) -> str:
+    key = f"station_id, product_id, {day}"
     return f"""(
     WITH old AS ({first}), new AS ({second})
     SELECT '{name}' AS table_name,
-           (SELECT count(*) FROM new ANTI JOIN old USING (station_id, product_id, {day})) AS inserted,
-           (SELECT count(*) FROM new SEMI JOIN old USING (station_id, product_id, {day})) AS updated,
+           (SELECT count(*) FROM new ANTI JOIN old USING ({key})) AS inserted,
+           (SELECT count(*) FROM new SEMI JOIN old USING ({key})) AS updated,
            (SELECT count(*) FROM (FROM old EXCEPT FROM new)) AS changed,
            count(*) AS row_count, {total(litres)} AS litres
     FROM new

@@ -163,7 +163,12 @@ BACKTESTS = columns(
     _PAIR_DAY, cutoff_date=DAY, actual=TOTAL, naive=TOTAL, predicted=REAL, lower=REAL, upper=REAL
 )
 FORECAST_ACCURACY = columns(
-    _PAIR, cutoff_date=DAY, day_count=COUNT, mean_error=REAL, naive_mean_error=REAL, coverage_pct=REAL
+    _PAIR,
+    cutoff_date=DAY,
+    day_count=COUNT,
+    mean_error=REAL,
+    naive_mean_error=REAL,
+    coverage_pct=REAL,
 )
 SUPPLIERS = columns(
     supplier_tax_id=TEXT,

@@ -44,7 +44,7 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
         url = f"jdbc:derby:{home}/dashboard"
         try:
-            yield cls(spark, url, {"create": "true"}, connections=1)
+            yield cls(spark, url, {"create": "true"})
         finally:
             # Derby reports a clean shutdown by raising an exception.
             with suppress(Py4JJavaError):

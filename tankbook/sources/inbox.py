@@ -5,9 +5,11 @@ Spark's ``binaryFile`` source won't do for a sweep. It hides empty files and nam
 mounted path or any URI that ``pyarrow.fs`` knows, and all other paths are relative to it.
 """
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -28,12 +30,11 @@ _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
 
 
-def open_root(root: str) -> fs.FileSystem:
+def open_root(root: str) -> fs.SubTreeFileSystem:
     """A file system whose paths are relative to ``root``."""
-    scheme = urlsplit(root).scheme
-    if scheme in ("", "file"):
-        local = posixpath.abspath(root.removeprefix("file:"))
-        return fs.SubTreeFileSystem(local, fs.LocalFileSystem())
+    if urlsplit(root).scheme in ("", "file"):
+        mounted = posixpath.abspath(root.removeprefix("file:"))
+        return fs.SubTreeFileSystem(mounted, fs.LocalFileSystem())
     filesystem, path = fs.FileSystem.from_uri(root)
     return fs.SubTreeFileSystem(path, filesystem)
 
@@ -43,14 +44,14 @@ def list_files(root: str, folders: DataFrame) -> DataFrame:
 
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem = open_root(root)
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                if filesystem.get_file_info(folder).type != fs.FileType.Directory:
-                    continue
-                entries = filesystem.get_file_info(fs.FileSelector(folder))
-                paths = [f"{folder}/{entry.base_name}" for entry in entries if entry.is_file]
-                names = pa.table({"file_path": pa.array(paths, pa.string())})
-                yield from names.to_batches(_NAMES_PER_BATCH)
+        paths = (
+            f"{folder}/{name}"
+            for batch in batches
+            for folder in batch["folder"].to_pylist()
+            for name in _file_names(filesystem, folder)
+        )
+        while some := list(islice(paths, _NAMES_PER_BATCH)):
+            yield pa.record_batch({"file_path": some})
 
     inside_root = ~F.col("folder").rlike(r"\A/|(\A|/)\.\.(/|\z)")
     listed = spread_evenly(folders.select("folder").where(inside_root), "folder").distinct()
@@ -80,14 +81,31 @@ def archive(root: str, file_path: Column) -> Column:
 
     def move_batch(paths: pa.Array) -> pa.Array:
         filesystem = open_root(root)
-        return pa.array([path and _move(filesystem, path) for path in paths.to_pylist()], pa.string())
+        targets = [path and _move(filesystem, path) for path in paths.to_pylist()]
+        return pa.array(targets, pa.string())
 
     return F.arrow_udf(move_batch, "string").asNondeterministic()(file_path)
 
 
+def _file_names(filesystem: fs.SubTreeFileSystem, folder: str) -> Iterator[str]:
+    if filesystem.get_file_info(folder).type != fs.FileType.Directory:
+        return
+    if isinstance(filesystem.base_fs, fs.LocalFileSystem):
+        # A mounted folder can be walked without holding all its names at once.
+        with os.scandir(f"{filesystem.base_path}{folder}") as entries:
+            yield from (entry.name for entry in entries if entry.is_file())
+    else:
+        entries = filesystem.get_file_info(fs.FileSelector(folder))
+        yield from (entry.base_name for entry in entries if entry.is_file)
+
+
 def _read(filesystem: fs.FileSystem, path: str) -> bytes:
-    with filesystem.open_input_file(path) as file:
-        return file.read()
+    """A file that is gone or locked away counts as empty, so it fails without stopping the rest."""
+    try:
+        with filesystem.open_input_file(path) as file:
+            return file.read()
+    except (FileNotFoundError, PermissionError):
+        return b""
 
 
 def _move(filesystem: fs.FileSystem, path: str) -> str:

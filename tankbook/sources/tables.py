@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tankbook import labels, schemas
 from tankbook.frames import no_rows
 from tankbook.functions.calendar import month_start
-from tankbook.period import ALL_TIME, NO_DAYS, Period
+from tankbook.period import ALL_TIME, NO_DAYS, Days, Months, Period
 from tankbook.sources.folders import Folder
 
 _FINISHED = "_SUCCESS"
@@ -64,7 +64,7 @@ class _Revision:
     path: str
     parts: dict[date | None, str]
 
-    def parts_in(self, period: Period) -> dict[date | None, str]:
+    def parts_in(self, period: Days) -> dict[date | None, str]:
         return {
             month: path
             for month, path in self.parts.items()
@@ -122,7 +122,7 @@ class _Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _within(self, period: Period) -> Column:
+    def _within(self, period: Days) -> Column:
         return period.contains(self.date_column) if self.date_column else F.lit(True)
 
     def _write(
@@ -152,7 +152,7 @@ class _Table:
 class AppendTable(_Table):
     """A table that only grows: its rows are those of all finished writes."""
 
-    def read(self, period: Period = ALL_TIME, tag: str | None = None) -> DataFrame:
+    def read(self, period: Days = ALL_TIME, tag: str | None = None) -> DataFrame:
         """The rows of ``period``; with ``tag``, only those of that write."""
         paths = [path for one in self._revisions(tag) for path in one.parts_in(period).values()]
         return self._scan(paths, self.schema).where(self._within(period))
@@ -178,10 +178,10 @@ class KeyedTable(_Table):
         self.values = [name for name in schema.names if name not in key]
         self._stored_schema = schemas.columns(schema, _AUDIT)
 
-    def read(self, period: Period = ALL_TIME) -> DataFrame:
+    def read(self, period: Days = ALL_TIME) -> DataFrame:
         return self.read_audited(period).select(*self.schema.names)
 
-    def read_audited(self, period: Period = ALL_TIME) -> DataFrame:
+    def read_audited(self, period: Days = ALL_TIME) -> DataFrame:
         """The rows with their ``computed_at``, and with what the latest write did to them.
 
         ``action`` and ``changed`` are null for the rows that it left alone.
@@ -195,20 +195,19 @@ class KeyedTable(_Table):
     def span(self) -> Period:
         """From the first to the last stored day. Only the outermost months are read."""
         parts = _current_parts(self._revisions(), ALL_TIME)
-        filled = [parts[month] for month in sorted(parts) if Folder(self.spark, parts[month]).names()]
+        filled = [path for _, path in sorted(parts.items()) if Folder(self.spark, path).names()]
         if not filled:
             return NO_DAYS
         return Period.spanning(self._scan({filled[0], filled[-1]}, self.schema), self.date_column)
 
-    def months_written(self, tag: str) -> Period:
-        """From the first to the last day of the months that a write stored anew."""
-        months = [month for revision in self._revisions(tag) for month in revision.parts]
-        return Period(min(months), max(months)).whole_months() if months else NO_DAYS
+    def months_written(self, tag: str) -> Months:
+        """The months that a write stored anew."""
+        return Months(frozenset(month for one in self._revisions(tag) for month in one.parts))
 
     def upsert(
         self,
         rows: DataFrame,
-        period: Period = ALL_TIME,
+        period: Days = ALL_TIME,
         tag: str | None = None,
         on_match: OnMatch | None = None,
     ) -> Written:
@@ -219,7 +218,7 @@ class KeyedTable(_Table):
         """
         return self._merge(rows, period, tag, "full", on_match)
 
-    def replace(self, rows: DataFrame, period: Period = ALL_TIME, tag: str | None = None) -> Written:
+    def replace(self, rows: DataFrame, period: Days = ALL_TIME, tag: str | None = None) -> Written:
         """Like ``upsert``, but stored keys of ``period`` that ``rows`` lacks leave the table."""
         return self._merge(rows, period, tag, "left", None)
 
@@ -234,7 +233,7 @@ class KeyedTable(_Table):
         return folders
 
     def _merge(
-        self, rows: DataFrame, period: Period, tag: str | None, how: str, on_match: OnMatch | None
+        self, rows: DataFrame, period: Days, tag: str | None, how: str, on_match: OnMatch | None
     ) -> Written:
         if self.has(tag):
             return Written()
@@ -280,7 +279,7 @@ class KeyedTable(_Table):
         ).select(*self.key, "values.*", "audit.*")
 
 
-def _current_parts(revisions: list[_Revision], period: Period) -> dict[date | None, str]:
+def _current_parts(revisions: list[_Revision], period: Days) -> dict[date | None, str]:
     return {month: path for one in revisions for month, path in one.parts_in(period).items()}
 
 

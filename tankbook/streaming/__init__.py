@@ -1,5 +1,5 @@
 """The streaming jobs. Each takes streaming DataFrames and returns its running query.
 
-None uses a watermark: an invoice counts however late it comes. Each write is tagged with its batch,
-so a batch that Spark replays after a stop isn't counted twice.
+None uses a watermark: an invoice counts however late it comes. A write that adds to a table is
+tagged with its batch, so one that Spark replays after a stop isn't counted twice.
 """

@@ -30,10 +30,11 @@ def follow_anomalies(
     baselines = warehouse.live_baselines.read()
 
     def store(batch: DataFrame, tag: str) -> None:
-        period = accumulate(warehouse.live_daily_litres, rollups.daily_litres(batch), tag)
-        if not period.is_empty:
-            scored = anomalies.score(warehouse.live_daily_litres.read(period), baselines)
-            warehouse.live_anomalies.replace(scored.where("is_anomaly"), period, tag)
+        accumulate(warehouse.live_daily_litres, rollups.daily_litres(batch), tag)
+        months = warehouse.live_daily_litres.months_written(tag)
+        if not months.is_empty:
+            scored = anomalies.score(warehouse.live_daily_litres.read(months), baselines)
+            warehouse.live_anomalies.replace(scored.where("is_anomaly"), months, tag)
 
     needed = sales.where(is_watched).select(*PAIR_DAY, "litres")
     return start(warehouse, "anomalies", needed, store, every)

@@ -42,7 +42,7 @@ def start(
     store: Callable[[DataFrame, str], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call ``store(batch, tag)`` for each batch, resuming where the last query of this name stopped.
+    """Call ``store(batch, tag)`` for each batch, resuming the last query of this name.
 
     ``every`` is an interval such as ``"5 minutes"``. Without it, the query stops once it has caught
     up. Its progress is kept inside the warehouse, because the tags only hold for both together.

@@ -14,7 +14,7 @@ from tankbook.streaming.batches import start
 def follow_invoices(
     warehouse: Warehouse, books: Books, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Make each batch of ``files`` one load. Of an invoice's valid copies, the first to arrive wins.
+    """Make each batch of ``files`` one load. The first valid copy of an invoice to arrive wins.
 
     The registry, not streaming state, remembers the uuids, so a copy is refused years later too.
     """

@@ -1,22 +1,23 @@
 """Keep the rollups current by adding each batch to the stored sums.
 
 The stored table is the only state, so nothing grows in the executors' memory as history does, and a
-batch only reads and rewrites the months between its earliest and its latest row.
+batch only reads and rewrites the months that it has rows for.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tankbook import schemas
 from tankbook.operators import rollups
-from tankbook.period import Period
-from tankbook.schemas import PAIR_DAY
+from tankbook.period import Months
+from tankbook.schemas import COUNT, PAIR_DAY, TOTAL
 from tankbook.sources.tables import KeyedTable
 from tankbook.sources.warehouse import Warehouse
 from tankbook.streaming.batches import cached, start
 
 
-def follow_sales(warehouse: Warehouse, sales: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_sales(
+    warehouse: Warehouse, sales: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Maintain ``live_daily_sales``, correcting old days when late invoices come in."""
 
     def store(batch: DataFrame, tag: str) -> None:
@@ -39,12 +40,12 @@ def follow_purchases(
     return start(warehouse, "weekly-purchases", needed, store, every)
 
 
-def accumulate(table: KeyedTable, sums: DataFrame, tag: str, mean: str | None = None) -> Period:
-    """Add a batch's totals and counts to the stored ones, and return the days that it spans.
+def accumulate(table: KeyedTable, sums: DataFrame, tag: str, mean: str | None = None) -> None:
+    """Add a batch's totals and counts to the stored ones, unless that was done before a stop.
 
     The ``mean`` price is derived again from the new sums, so it is never a mean of means.
     """
-    additive = [name for name in table.values if table.schema[name].dataType in (schemas.TOTAL, schemas.COUNT)]
+    additive = [name for name in table.values if table.schema[name].dataType in (TOTAL, COUNT)]
 
     def add(stored: Column, new: Column) -> dict[str, Column]:
         added = {name: stored[name] + new[name] for name in additive}
@@ -53,7 +54,6 @@ def accumulate(table: KeyedTable, sums: DataFrame, tag: str, mean: str | None =
         return added
 
     with cached(sums):
-        period = Period.spanning(sums, table.date_column)
-        if not period.is_empty:
-            table.upsert(sums, period, tag, on_match=add)
-    return period
+        months = Months.touched_by(sums, table.date_column)
+        if not months.is_empty:
+            table.upsert(sums, months, tag, on_match=add)

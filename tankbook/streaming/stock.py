@@ -25,20 +25,27 @@ def follow_stock(
     opening_day: date,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Maintain ``live_stock``: each active pair's last reading before ``opening_day``, plus all facts.
+    """Maintain ``live_stock``: each pair's last reading before ``opening_day``, plus all facts.
 
-    Spark keeps one running total per pair as streaming state, and each batch stores those it changed.
+    Spark keeps one running total per pair as state, and each batch stores those that it changed.
     """
     pairs = catalogue.active_pairs(books.stations, books.products)
     openings = ledger.opening_stock(pairs, opening_day, books.snapshots)
 
-    def store(changes: DataFrame, tag: str | None = None, how: str = "inner") -> None:
+    def store_levels(changes: DataFrame, how: str) -> None:
         levels = ledger.final_stock(openings, changes, how).withColumnRenamed("closing", "stock")
-        warehouse.live_stock.upsert(levels, tag=tag)
+        warehouse.live_stock.upsert(levels)
+
+    def store(changes: DataFrame, tag: str) -> None:
+        # Spark only saves the state of a batch that is computed in full, so even a replayed one
+        # must be. Storing it again is harmless, as it holds totals rather than increments.
+        with cached(changes):
+            if changes.count():
+                store_levels(changes, "inner")
 
     totals = ledger.net_change(rollups.movements(sales, purchases))
     if warehouse.live_stock.is_new():
-        store(no_rows(warehouse.spark, totals.schema), how="left")
+        store_levels(no_rows(warehouse.spark, totals.schema), "left")
     return start(warehouse, "stock", totals, store, every)
 
 
@@ -49,9 +56,9 @@ def follow_alerts(
     purchases: DataFrame,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Maintain ``live_inventory`` and ``live_alerts``, as the batch jobs would over the facts so far.
+    """Maintain ``live_inventory`` and ``live_alerts`` over the facts that have arrived so far.
 
-    A late invoice changes every later balance, so alerts are regraded and withdrawn as well as raised.
+    A late invoice changes every later balance, so alerts are also regraded and withdrawn.
     """
     pairs = catalogue.active_pairs(books.stations, books.products)
     table = warehouse.live_inventory
@@ -69,7 +76,7 @@ def follow_alerts(
 def _restate(
     table: KeyedTable, pairs: DataFrame, snapshots: DataFrame, arrived: DataFrame, tag: str
 ) -> None:
-    """Add movements to the stored ledger, from the earliest day they touch. No old fact is reread."""
+    """Add movements to the stored ledger from their earliest day on, rereading no old fact."""
     touched = Period.spanning(arrived)
     if touched.is_empty:
         return

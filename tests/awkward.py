@@ -30,12 +30,14 @@ NAMES = [None, "", "Ávila", "Zamora", "zamora", "～", "🚚 Fletes"]
 FIRST_DAY = datetime(2024, 10, 20)
 
 
-def tables():
-    rng = random.Random(7)
-    sales, purchases = _facts(rng, sale, "customer", 2500, 90), _facts(rng, purchase, "supplier", 400, 560)
+def tables(seed=7):
+    rng = random.Random(seed)
+    sales = _facts(rng, sale, "customer", 2500, 90)
+    purchases = _facts(rng, purchase, "supplier", 400, 560)
     sales += series([50] * 70, "2025-01-05", station_id=7)
     sales += series([10, 20] * 10, "2025-05-01", station_id=7, product_id=2)
-    sales += [sale("2025-03-09 02:30:00", 5), sale("2025-06-27", 3, total=0, station_id=7, product_id=5)]
+    sales += [sale("2025-03-09 02:30:00", 5)]
+    sales += [sale("2025-06-27", 3, total=0, station_id=7, product_id=5)]
     sales += [sale(row["received_at"], 7, 1, **_pair(row)) for row in purchases[:20]]
     sales += [sale("2024-10-02", 9, loaded_at="2025-07-01 02:00:00")]
     purchases += [purchase(row["received_at"], 5, 23, **_pair(row)) for row in purchases[:10]]
@@ -83,7 +85,8 @@ def _any_pair(rng):
 
 
 def _any_time(rng):
-    return FIRST_DAY + timedelta(seconds=rng.randrange(254 * 86400), microseconds=rng.choice([0, 0, 17]))
+    seconds, microseconds = rng.randrange(254 * 86400), rng.choice([0, 0, 17])
+    return FIRST_DAY + timedelta(seconds=seconds, microseconds=microseconds)
 
 
 def _facts(rng, build, role, count, most_litres):
@@ -102,28 +105,34 @@ def _facts(rng, build, role, count, most_litres):
         price = rng.choice([0, -3, 200, *[rng.uniform(18, 23)] * 40])
         total = rng.choice([0, -150.005, *[None] * 20])
         rows.append(build(moment, litres, price, total, moment + delay, **fields))
-    repeats = [row | {"loaded_at": row["loaded_at"] + timedelta(days=n % 2)} for n, row in enumerate(rows[50:90])]
+    repeats = [
+        row | {"loaded_at": row["loaded_at"] + timedelta(days=number % 2)}
+        for number, row in enumerate(rows[50:90])
+    ]
     return rows + repeats
 
 
 def _registry(rng, sales, purchases):
     unregistered = {sales[0]["uuid"], purchases[0]["uuid"]}
     stored = Counter(row["uuid"] for row in sales + purchases)
-    filed = {row["uuid"]: ("venta" if "shift" in row else "compra", row["station_id"]) for row in sales + purchases}
+    filed = {
+        row["uuid"]: (kind, row["station_id"])
+        for kind, facts in (("venta", sales), ("compra", purchases))
+        for row in facts
+    }
     rows = [registered("only-registered"), registered("no-fuel", 0)]
     for uuid, (kind, station_id) in filed.items():
         if uuid not in unregistered:
             line_count = stored[uuid] + rng.choice([-1, 1, *[0] * 30])
-            rows.append(registered(uuid, line_count, rng.choice(["compra", *[kind] * 30]), station_id))
+            filed_as = rng.choice(["compra", *[kind] * 30])
+            rows.append(registered(uuid, line_count, filed_as, station_id))
     return rows
 
 
 def _snapshots(rng):
     days = ["2024-09-01", "2024-10-01", "2024-10-02", "2024-10-10", "2025-01-01", "2025-03-31"]
-    rows = [
-        snapshot(rng.choice([*days, *[_any_time(rng)] * 6]), rng.uniform(-100, 1500), **_any_pair(rng))
-        for _ in range(200)
-    ]
+    taken_on = [rng.choice([*days, *[_any_time(rng)] * 6]) for _ in range(200)]
+    rows = [snapshot(on, rng.uniform(-100, 1500), **_any_pair(rng)) for on in taken_on]
     rows.append(snapshot("2023-02-28", 400))
     return list({(*_pair(row).values(), row["business_date"]): row for row in rows}.values())
 
@@ -192,8 +201,9 @@ def _files(rng, sold_uuid, bought_uuid):
         "other case": invoice("ONLY-REGISTERED"),
     }
     rows = [file(f"in/sales/{name}.xml", content) for name, content in contents.items()]
-    strays = ["top.xml", "in/sales/a.XML", "in/sales/a.xml.tmp", "in/sales/sub/a.xml", "in/Sales/a.xml"]
-    rows += [file(path, invoice(path)) for path in [*strays, "in/sales/procesados/latin.xml"]]
+    strays = ["a.XML", "a.xml.tmp", "sub/a.xml", "procesados/latin.xml"]
+    stray_paths = ["top.xml", "in/Sales/a.xml", *[f"in/sales/{name}" for name in strays]]
+    rows += [file(path, invoice(path)) for path in stray_paths]
 
     folders = ["in/sales", "in/z [norte]/ventas 100%", "in/purchases", "in/other"]
     for number in range(120):
@@ -201,5 +211,6 @@ def _files(rng, sold_uuid, bought_uuid):
         issued = rng.choice(["2025-02-30", None, "2025-07-03 14:00:00", "2025-01-09T22:00:00Z"])
         content = invoice(uuid, line(rng.choice(["Magna", "Premium"])), issued=issued)
         arrived = datetime(2025, 7, 1) + timedelta(days=rng.randrange(9))
-        rows.append(file(f"{rng.choice(folders)}/{rng.choice('aZñ～🚚')}{number}.xml", content, arrived))
+        path = f"{rng.choice(folders)}/{rng.choice('aZñ～🚚')}{number}.xml"
+        rows.append(file(path, content, arrived))
     return rows

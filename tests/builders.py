@@ -79,7 +79,8 @@ def registered(uuid, line_count=1, kind="venta", station_id=1):
 
 
 def shift_at(moment):
-    return (["Nocturno"] * 6 + ["Matutino"] * 8 + ["Vespertino"] * 8 + ["Nocturno"] * 2)[moment.hour]
+    hours = ["Nocturno"] * 6 + ["Matutino"] * 8 + ["Vespertino"] * 8 + ["Nocturno"] * 2
+    return hours[moment.hour]
 
 
 def _fact(moment, litres, price, total, loaded_at):
@@ -127,8 +128,8 @@ def _attributes(**values):
 
 
 def line(description="Magna", quantity="10", price="20", amount="200"):
-    fields = _attributes(Descripcion=description, Cantidad=quantity, ValorUnitario=price, Importe=amount)
-    return f"<c:Concepto{fields}/>"
+    numbers = _attributes(Cantidad=quantity, ValorUnitario=price, Importe=amount)
+    return f"<c:Concepto{_attributes(Descripcion=description)}{numbers}/>"
 
 
 def invoice(uuid, *lines, issued="2025-07-01T08:00:00", version="4.0", namespace=None, first=""):

@@ -19,15 +19,17 @@ def values(frame, *columns):
 
 
 def assert_same_rows(actual, expected):
-    """Doubles may differ in their last digits. Expected rows may have more columns than are asked."""
+    """Doubles may differ in their last digits, and expected rows may have further columns."""
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected)
-    if actual:
-        has_doubles = {name: any(isinstance(row[name], float) for row in actual) for name in actual[0]}
-        columns = sorted(has_doubles, key=has_doubles.get)
-        left, right = (sorted(([r[c] for c in columns] for r in rows), key=_order) for rows in (actual, expected))
-        for found, wanted in zip(left, right):
-            assert all(map(_equal, found, wanted)), f"{columns}\n{found}\n{wanted}"
+    doubles = {name for row in actual for name, value in row.items() if isinstance(value, float)}
+    columns = sorted(actual[0] if actual else [], key=doubles.__contains__)
+
+    def in_order(rows):
+        return sorted(([row[name] for name in columns] for row in rows), key=_order)
+
+    for found, wanted in zip(in_order(actual), in_order(expected)):
+        assert all(map(_equal, found, wanted)), f"{columns}\n{found}\n{wanted}"
 
 
 def run_sql(statement, data_dir):

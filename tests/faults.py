@@ -24,5 +24,6 @@ def stopped_after(table, method):
         write(*arguments, **options)
         raise OSError("power cut")
 
-    with mock.patch.object(table, method, write_and_stop), pytest.raises(Exception, match="power cut"):
+    interrupted = mock.patch.object(table, method, write_and_stop)
+    with interrupted, pytest.raises(Exception, match="power cut"):
         yield

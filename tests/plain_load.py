@@ -36,8 +36,8 @@ def issue_time(text):
 
 
 def fuel(description):
-    patterns = {"Regular": "MAGNA|REGULAR|87", "Premium": "PREMIUM|92|93", "Diesel": "DIESEL|GASOIL"}
-    return next((name for name, words in patterns.items() if re.search(words, description.upper())), None)
+    words = {"Regular": "MAGNA|REGULAR|87", "Premium": "PREMIUM|92|93", "Diesel": "DIESEL|GASOIL"}
+    return next((name for name in words if re.search(words[name], description.upper())), None)
 
 
 def _find(node, ending, name):
@@ -60,8 +60,9 @@ def decode(content):
     except (ExpatError, LookupError):
         root, readable = None, False
     space = "/cfdi/4" if _get(root, "Version") == "4.0" else "/cfdi/3"
-    stamp = _first(_first(root, space, "Complemento"), "/TimbreFiscalDigital", "TimbreFiscalDigital")
-    issuer, receiver, listed = (_first(root, space, name) for name in ("Emisor", "Receptor", "Conceptos"))
+    parts = ("Emisor", "Receptor", "Conceptos", "Complemento")
+    issuer, receiver, listed, complement = (_first(root, space, name) for name in parts)
+    stamp = _first(complement, "/TimbreFiscalDigital", "TimbreFiscalDigital")
     lines = [
         {
             "line_no": line_no,
@@ -94,7 +95,8 @@ class PlainLoad:
         for row in sorted(read_rows(data_dir, "folders"), key=lambda row: row["entry_id"]):
             kind = "venta" if row["kind"] == "venta" else "compra"
             self.listings.setdefault(row["folder"], row | {"kind": kind})
-        self.product_ids = {row["product"]: row["product_id"] for row in read_rows(data_dir, "products")}
+        products = read_rows(data_dir, "products")
+        self.product_ids = {row["product"]: row["product_id"] for row in products}
         self.seen = {
             row["uuid"]: table
             for table in ("purchases", "sales", "registry")
@@ -122,7 +124,8 @@ class PlainLoad:
         file["seen_in"] = self.seen.get(file["uuid"])
         file["first_path"] = winner and winner["file_path"]
         file["same_bytes"] = winner and winner["content"] == file["content"]
-        file["outcome"] = "duplicado" if file["seen_in"] else "error" if file["reason"] else "procesado"
+        outcome_if_new = "error" if file["reason"] else "procesado"
+        file["outcome"] = "duplicado" if file["seen_in"] else outcome_if_new
         if file["outcome"] == "procesado":
             self.seen[file["uuid"]], self._winners[file["uuid"]] = "batch", file
         lines = [self._judge_line(file | line) for line in file["lines"]]

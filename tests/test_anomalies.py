@@ -2,12 +2,13 @@
 
 import statistics
 from collections import defaultdict
+from datetime import timedelta
 from fractions import Fraction
 from itertools import count
 
 from tankbook.plans.models import active_series, refresh_anomalies
 from tankbook.queries import anomalies, anomalies_sql
-from tests.builders import sale, series, station
+from tests.builders import day, dec, sale, series, station
 from tests.comparing import assert_same_rows, rows_of, run_sql, values
 
 # Daily litres, and the (z-score, direction, severity) of the days that stand out.
@@ -43,18 +44,19 @@ def test_volume_rules_at_their_boundaries(spark, books_of):
 
 def test_prices_must_be_strictly_beyond_two_deviations(spark, books_of):
     cases = [[20] * 5 + [26], [20] * 4 + [26], [22.7] * 7 + [22.6, 22.8], [20], [20.1] * 9]
-    cases.append([20] * 9 + [10])
+    # The last one's score is exactly 7.875.
+    cases += [[20] * 9 + [10], [22.7] * 63 + [29.1]]
     books = books_of(
         stations=[station(number, active=False) for number in range(len(cases))],
         sales=[
-            sale(f"2025-01-{offset:02}", 1, price, station_id=number)
+            sale(day("2025-01-01") + timedelta(offset), 1, price, station_id=number)
             for number, prices in enumerate(cases)
-            for offset, price in enumerate(prices, 1)
+            for offset, price in enumerate(prices)
         ],
     )
     found = rows_of(anomalies.price_anomalies(spark, books))
     in_order = [(row["station_id"], row["expected_price"], row["z_score"]) for row in found]
-    assert in_order == [(5, 19, 2.85), (0, 21, 2.04)]
+    assert in_order == [(6, dec("22.8"), 7.88), (5, 19, 2.85), (0, 21, 2.04)]
 
 
 def test_a_refresh_removes_even_the_last_anomaly(warehouse, books_of):

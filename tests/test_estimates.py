@@ -87,8 +87,8 @@ def test_distinct_customers_of_a_crowd_ignore_repeats_and_order(crowd):
 
 
 def test_frequent_customers_are_exact_while_few(spark, data_dir, sales):
-    known = sales.dropna(subset="customer")
-    counts = known.groupby(["product_id", "customer_tax_id"]).size().reset_index(name="estimated_lines")
+    known = sales.dropna(subset="customer").groupby(["product_id", "customer_tax_id"])
+    counts = known.size().reset_index(name="estimated_lines")
     counts["product_lines"] = counts.groupby("product_id").estimated_lines.transform("sum")
     expected = counts.query("estimated_lines * 200 >= product_lines").to_dict("records")
     assert_same_rows(estimates.approx_frequent_customers(spark, data_dir), expected)

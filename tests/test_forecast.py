@@ -113,7 +113,8 @@ def test_forecast_has_the_observed_days_and_the_next_thirty(predictions, history
 def test_actuals_stand_beside_the_same_forecast(spark, data_dir, predictions, history):
     rows = table(forecasts.actual_vs_forecast(spark, data_dir))
     pd.testing.assert_frame_equal(rows[predictions.columns], predictions, check_exact=True)
-    assert rows.query("kind == 'prediccion'")[["actual", "residual", "in_band"]].isna().all(axis=None)
+    future = rows.query("kind == 'prediccion'")
+    assert future[["actual", "residual", "in_band"]].isna().all(axis=None)
     past = rows.query("kind == 'historico'").merge(history, on=PAIR_DAY, how="left")
     actual = past.litres.astype(float)
     assert (past.actual == past.litres).all()
@@ -167,7 +168,20 @@ def test_backtest_holds_out_each_series_last_days(spark, data_dir, history):
             expected.append(row | {"cutoff_date": cutoff, "actual": row["litres"], "naive": naive})
     result = forecasts.forecast_backtest(spark, data_dir)
     assert_same_rows(result.drop(*forecast.ESTIMATES), expected)
-    assert_ordered(table(result))
+    rows = table(result).astype({"actual": float, "naive": float})
+    assert_ordered(rows)
+
+    scores = [
+        {
+            **dict(zip([*PAIR, "cutoff_date"], key)),
+            "day_count": len(days),
+            "mean_error": (days.actual - days.predicted).abs().mean(),
+            "naive_mean_error": (days.actual - days.naive).abs().mean(),
+            "coverage_pct": 100 * days.actual.between(days.lower, days.upper).mean(),
+        }
+        for key, days in rows.groupby([*PAIR, "cutoff_date"])
+    ]
+    assert_same_rows(forecasts.forecast_accuracy(spark, data_dir), scores)
 
 
 def test_held_out_litres_change_no_prediction(spark, books_of):

@@ -69,19 +69,22 @@ def test_issue_times(spark):
 
 def test_invoices_are_read_in_their_declared_encoding_without_following_entities(spark, tmp_path):
     def document(encoding, version):
-        return f'<?xml version="1.0" encoding="{encoding}"?><x Version="{version}"/>'.encode(encoding)
+        text = f'<?xml version="1.0" encoding="{encoding}"?><x Version="{version}"/>'
+        return text.encode(encoding)
 
     # The last three documents are made up for the test: one is corrupted and two are hostile.
     (tmp_path / "private").write_text("<fine/>")
+    external = f'<!ENTITY e SYSTEM "{tmp_path}/private">'
     nested = "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 10}">' for n in range(12))
     expected = {
         document("windows-1252", "€"): "€",
         document("Shift_JIS", "軽油"): "軽油",
         document("Shift_JIS", "") + b"\x81": None,
-        f'<!DOCTYPE x [<!ENTITY e SYSTEM "{tmp_path}/private">]><x Version="1">&e;</x>'.encode(): None,
+        f'<!DOCTYPE x [{external}]><x Version="1">&e;</x>'.encode(): None,
         f'<!DOCTYPE x [<!ENTITY e0 "ha">{nested}]><x Version="&e12;"/>'.encode(): None,
     }
-    assert apply(spark, lambda xml: invoice_attributes(xml)["root"]["Version"], expected) == expected
+    versions = apply(spark, lambda xml: invoice_attributes(xml)["root"]["Version"], expected)
+    assert versions == expected
 
 
 def test_the_order_of_the_rules_decides_the_fuel(spark):
@@ -133,7 +136,8 @@ def test_quotients_are_rounded_once_and_away_from_zero(spark, drawn):
     on_or_near_ties = [("1.005", 1), ("-1.005", 1), (1, 8), ("124999999.999999", 10**9)]
     pairs = drawn + [(dec(top), dec(bottom)) for top, bottom in on_or_near_ties]
     rows = spark.createDataFrame(pairs, "top decimal(28,6), bottom decimal(18,6)")
-    for top, bottom, quotient in rows.select("*", rounded_ratio(rows.top, rows.bottom, 2)).collect():
+    quotients = rows.select("*", rounded_ratio(rows.top, rows.bottom, 2))
+    for top, bottom, quotient in quotients.collect():
         hundredths = int(abs(Fraction(top) / Fraction(bottom)) * 100 + Fraction(1, 2))
         assert quotient == (Decimal(hundredths) / 100).copy_sign(top)
 
@@ -145,10 +149,9 @@ def test_fact_totals_are_exact_beyond_64_bits(spark):
     assert tuple(rows.agg(*sums).first()) == (sum(amounts[:-1]), dec("-7.900001"), 0)
 
 
-def test_periods_widen_to_whole_weeks_and_months():
+def test_periods_widen_to_whole_weeks():
     period = Period(day("2025-01-01"), day("2025-02-04"))
     assert period.whole_weeks() == Period(day("2024-12-30"), day("2025-02-09"))
-    assert period.whole_months() == Period(day("2025-01-01"), day("2025-02-28"))
     assert ALL_TIME.whole_weeks() == ALL_TIME
     assert NO_DAYS.whole_weeks().is_empty
     assert Period(day("2025-01-02"), day("2025-01-01")).whole_weeks().is_empty

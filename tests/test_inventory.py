@@ -16,7 +16,11 @@ from tests.builders import day, purchase, sale, snapshot, station
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql, values
 
 WEEK = {
-    "purchases": [purchase("2025-01-01", 1000), purchase("2025-01-07", 200), purchase("2025-01-08", 50)],
+    "purchases": [
+        purchase("2025-01-01", 1000),
+        purchase("2025-01-07", 200),
+        purchase("2025-01-08", 50),
+    ],
     "sales": [
         sale("2025-01-01", 300),
         sale("2025-01-03", 600),
@@ -59,7 +63,8 @@ def test_a_rerun_changes_no_balance_and_raises_no_alert_twice(warehouse, books_o
 
 def test_a_late_purchase_withdraws_later_alerts(warehouse, books_of):
     inventory.refresh_inventory(warehouse, books_of(**WEEK))
-    books = books_of(sales=WEEK["sales"], purchases=[*WEEK["purchases"], purchase("2025-01-04", 210)])
+    late = purchase("2025-01-04", 210)
+    books = books_of(sales=WEEK["sales"], purchases=[*WEEK["purchases"], late])
     inventory.refresh_inventory(warehouse, books, Period(day("2025-01-04"), day("2025-01-04")))
     assert column(warehouse.alerts.read(), "closing") == [100, 160]
 
@@ -74,7 +79,8 @@ def test_refreshing_ranges_with_a_gap_equals_a_rebuild(spark, warehouse, awkward
 
 
 def test_a_sparse_run_leaves_no_stored_quiet_day_stale(warehouse, books_of):
-    inventory.refresh_ledger(warehouse, books_of(sales=[sale("2025-01-01", 1), sale("2025-01-03", 1)]))
+    earlier = books_of(sales=[sale("2025-01-01", 1), sale("2025-01-03", 1)])
+    inventory.refresh_ledger(warehouse, earlier)
     later = books_of(sales=[sale("2025-01-01", 5), sale("2025-01-03", 1), sale("2025-01-09", 1)])
     inventory.refresh_ledger(warehouse, later, movement_days_only=True)
     assert column(warehouse.inventory.read(), "closing") == [-5, -5, -6, -7]
@@ -112,7 +118,8 @@ def test_average_cost_matches_a_walk_through_the_days(spark, data_dir):
         SELECT * FROM ({inventory_sql.LEDGER}) LEFT JOIN (
             SELECT station_id, product_id, business_date, sum(total) AS spent
             FROM fuel_purchases GROUP BY ALL
-        ) USING (station_id, product_id, business_date) ORDER BY station_id, product_id, business_date
+        ) USING (station_id, product_id, business_date)
+        ORDER BY station_id, product_id, business_date
     """
     ledger, expected = run_sql(statement, data_dir).to_pylist(), []
     for _, days in groupby(ledger, key=lambda row: (row["station_id"], row["product_id"])):
@@ -122,7 +129,11 @@ def test_average_cost_matches_a_walk_through_the_days(spark, data_dir):
                 held = 0 if cost is None else max(row["opening"], 0)
                 cost = (held * (cost or 0) + row["spent"]) / (held + row["bought"])
             if cost is not None:
-                worth = {"cost_of_sales": row["sold"] * cost, "stock_value": max(row["closing"], 0) * cost}
-                expected.append(row | worth | {"unit_cost": cost})
+                worth = {
+                    "unit_cost": cost,
+                    "cost_of_sales": row["sold"] * cost,
+                    "stock_value": max(row["closing"], 0) * cost,
+                }
+                expected.append(row | worth)
     assert expected
     assert_same_rows(queries.stock_average_cost(spark, data_dir), expected)

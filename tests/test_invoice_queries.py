@@ -12,7 +12,12 @@ from tests.plain_load import plain_load
 
 def descriptions(load, data_dir):
     counts = Counter(line["description"] for line in load.lines)
-    return {line["description"]: line | {"line_count": counts[line["description"]]} for line in load.lines}.values()
+    examples = {line["description"]: line for line in load.lines}
+    return [examples[text] | {"line_count": count} for text, count in counts.items()]
+
+
+def rejected_lines(load, data_dir):
+    return [line for line in load.lines if line["reason"]]
 
 
 def whole_registry(load, data_dir):
@@ -45,7 +50,7 @@ EXPECTED = {
     invoices.invoice_lines: lambda load, _: load.lines,
     invoices.classify_product: descriptions,
     invoices.duplicate_invoices: lambda load, _: load.with_outcome("duplicado"),
-    invoices.rejected_invoice_lines: lambda load, _: [line for line in load.lines if line["reason"]],
+    invoices.rejected_invoice_lines: rejected_lines,
     invoices.ingest_counts: lambda load, _: load.folder_counts(),
     invoices.invoice_ingest: lambda load, _: load.files,
     invoices.sales_invoice_load: lambda load, _: load.facts("venta"),
@@ -67,16 +72,19 @@ def test_query_matches_a_plain_load(spark, data_dir, query):
 
 @every_query
 def test_query_copes_with_an_empty_inbox(spark, factless_dir, query):
-    assert_same_rows(query(spark, factless_dir), EXPECTED[query](plain_load(factless_dir), factless_dir))
+    expected = EXPECTED[query](plain_load(factless_dir), factless_dir)
+    assert_same_rows(query(spark, factless_dir), expected)
 
 
 def test_awkward_inbox_reaches_every_verdict(awkward_dir):
     load = plain_load(awkward_dir)
     reasons = {"unreadable", "no_uuid", "bad_date", "no_lines", "bad_number"}
     assert {file["reason"] for file in load.with_outcome("error")} == reasons
-    assert {file["seen_in"] for file in load.files} == {None, "registry", "sales", "purchases", "batch"}
+    places = {None, "registry", "sales", "purchases", "batch"}
+    assert {file["seen_in"] for file in load.files} == places
     assert {file["same_bytes"] for file in load.files} == {None, True, False}
-    assert {line["reason"] for line in load.lines} == {None, "unclassified", "quantity", "unknown_product"}
+    rejections = {None, "unclassified", "quantity", "unknown_product"}
+    assert {line["reason"] for line in load.lines} == rejections
 
 
 def test_whole_run_equals_the_ledger_of_the_enlarged_facts(spark, data_dir, tmp_path):

@@ -90,6 +90,7 @@ def test_an_incremental_night_equals_a_rebuild_and_feeds_the_views(spark, wareho
         (warehouse.inventory.read(), inventory_sql.LEDGER),
         (views.executive_summary(), reports_sql.EXECUTIVE_SUMMARY),
         (views.current_inventory(), inventory_sql.CURRENT_STOCK),
+        (views.sales_today(), reports_sql.ONE_DAYS_SALES),
         (views.price_anomalies(), anomalies_sql.PRICE_ANOMALIES),
         (on_last_day.pending_alerts(), inventory_sql.PENDING_ALERTS),
     ]:

@@ -57,7 +57,12 @@ def test_one_days_sales_read_only_that_day_and_its_columns(spark, sample_dir, ex
 
 @pytest.mark.parametrize(
     "query",
-    [inventory.pending_alerts, reports.headline_kpis, reports.sales_below_cost, reports.station_benchmark],
+    [
+        inventory.pending_alerts,
+        reports.headline_kpis,
+        reports.sales_below_cost,
+        reports.station_benchmark,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_plans_stay_in_the_jvm_and_never_pair_all_rows(spark, sample_dir, executed_plan, query):

@@ -1,6 +1,6 @@
 """Streams arrive at the batch results, through late rows, restarts and replayed batches."""
 
-from pathlib import Path
+from operator import itemgetter
 
 import pytest
 
@@ -61,7 +61,9 @@ def purchases(spark, tmp_path):
     ],
     ids=["sales", "purchases"],
 )
-def test_rollups_count_each_row_once(request, warehouse, awkward_dir, facts, follow, stored, statement):
+def test_rollups_count_each_row_once(
+    request, warehouse, awkward_dir, facts, follow, stored, statement
+):
     landing, table = request.getfixturevalue(facts), getattr(warehouse, stored)
     rows = read_rows(awkward_dir, facts)
     landing.deliver(rows[0::3])
@@ -78,7 +80,8 @@ def test_rollups_count_each_row_once(request, warehouse, awkward_dir, facts, fol
 
 def test_live_stock_follows_both_streams(warehouse, books_of, sales, purchases):
     readings = [snapshot("2024-12-31", 50), snapshot("2025-01-01", 999)]
-    books = books_of(stations=[station(1), station(2), station(3, active=False)], snapshots=readings)
+    stations = [station(1), station(2), station(3, active=False)]
+    books = books_of(stations=stations, snapshots=readings)
 
     def catch_up():
         streams = sales.stream, purchases.stream
@@ -95,6 +98,15 @@ def test_live_stock_follows_both_streams(warehouse, books_of, sales, purchases):
     assert catch_up() == [(1, 470, day("2025-02-01"), "Normal"), idle]
 
 
+def test_live_stock_keeps_counting_while_no_pair_is_active(warehouse, books_of, sales, purchases):
+    for active in (False, True):
+        books, streams = books_of(stations=[station(1, active=active)]), (sales, purchases)
+        sales.deliver([sale("2025-02-01", 40)])
+        query = follow_stock(warehouse, books, *[s.stream for s in streams], day("2025-01-01"))
+        query.awaitTermination()
+    assert values(warehouse.live_stock.read(), "stock") == [-80]
+
+
 def test_alerts_match_the_facts_so_far(spark, warehouse, awkward_dir, sales, purchases, tmp_path):
     books = Books(spark, awkward_dir)
     tables = {table: read_rows(awkward_dir, table) for table in TABLES}
@@ -142,7 +154,7 @@ def test_a_flag_follows_the_days_litres(warehouse, books_of, sales):
 def test_the_first_valid_copy_to_arrive_wins(spark, warehouse, awkward_dir, tmp_path):
     books, expected = Books(spark, awkward_dir), plain_load(awkward_dir, "modified_at")
     landing = Landing(spark, tmp_path / "files", schemas.INVOICE_FILES)
-    files = sorted(read_rows(awkward_dir, "files"), key=lambda f: (f["modified_at"], f["file_path"]))
+    files = sorted(read_rows(awkward_dir, "files"), key=itemgetter("modified_at", "file_path"))
     for start in range(0, len(files), 60):
         landing.deliver(files[start : start + 60])
         if start:
@@ -160,7 +172,7 @@ def test_the_first_valid_copy_to_arrive_wins(spark, warehouse, awkward_dir, tmp_
 
 def test_real_files_are_read_once(spark, warehouse, books_of, tmp_path):
     books, root = books_of(), tmp_path / "buzón 1"
-    Path(root / "in/sales").mkdir(parents=True)
+    (root / "in/sales").mkdir(parents=True)
     for name in ("año 100% (1).xml", "copy.xml"):
         (root / "in/sales" / name).write_text(invoice("A"), encoding="utf-8")
         follow_invoices(warehouse, books, landed_files(spark, str(root))).awaitTermination()

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
-from tankbook.period import NO_DAYS, Period
+from tankbook.period import NO_DAYS, Months, Period
 from tankbook.sources.scratch import materialize, scratch_folder, short_lived_folder
 from tankbook.sources.tables import Written
 from tests.builders import day, dec, sale
@@ -54,6 +54,15 @@ def test_a_period_limits_what_is_rewritten_and_read(table):
     assert all("month=2025-02-01" in path for path in table.read(FEBRUARY).inputFiles())
 
 
+def test_months_between_those_with_rows_arent_rewritten(table):
+    rows = balances(table, {"01-31": 10, "03-02": 50})
+    table.upsert(rows, Months.touched_by(rows))
+
+    replaced = [Path(path).name for path in table.superseded_folders()]
+    assert replaced == ["month=2025-01-01", "month=2025-03-01"]
+    assert values(table.read(), "closing") == [2, 3, 4, 10, 50]
+
+
 def test_replace_can_empty_a_month_or_the_table(table):
     table.replace(balances(table, {}), Period(start=day("2025-02-02")))
     assert by_day(table.read()) == {"01-31": 1, "02-01": 2}
@@ -79,7 +88,7 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(table):
     assert table.replace(balances(table, {"02-05": 5}), FEBRUARY, tag="february").rows == 1
     assert table.replace(balances(table, {"02-06": 6}), FEBRUARY, tag="february").rows == 0
     assert by_day(table.read(FEBRUARY)) == {"02-05": 5}
-    assert table.months_written("february") == FEBRUARY
+    assert table.months_written("february").starts == {FEBRUARY.start}
 
 
 def test_retried_tasks_store_and_count_each_row_once(spark, warehouse):
