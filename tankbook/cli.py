@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tankbook import schemas
+from tankbook.operators.forecast import HORIZON_DAYS
 from tankbook.period import Period
 from tankbook.plans import ingest, inventory, models, rollups
 from tankbook.plans.nightly import run_nightly
@@ -45,6 +46,8 @@ _OPTIONS = {
     "--skip-ingest": {**_SWITCH, "help": "only refresh from the stored facts"},
     "--movement-days-only": {**_SWITCH, "help": "leave days without facts out of the ledger"},
     "--continue-on-error": {**_SWITCH, "help": "go on after a stage has failed"},
+    "--horizon-days": {"type": int, "default": HORIZON_DAYS, "help": "days to predict"},
+    "--future-only": {**_SWITCH, "help": "don't store the fit to history"},
     "--inbox-root": {"help": "sweep real folders under this path instead of the table of files"},
     "--files": {"required": True, "help": "folder under which invoice files land"},
     "--sales": {"required": True, "help": "folder in which sales land as Parquet files"},
@@ -149,10 +152,11 @@ def anomalies(warehouse: Warehouse, books: Books, options: Options) -> None:
     models.refresh_anomalies(warehouse, models.stored_series(warehouse, books))
 
 
-@_command()
+@_command("--horizon-days", "--future-only")
 def forecast(warehouse: Warehouse, books: Books, options: Options) -> None:
     """Forecast demand from the stored daily sales."""
-    models.refresh_forecasts(warehouse, models.stored_series(warehouse, books))
+    series = models.stored_series(warehouse, books)
+    models.refresh_forecasts(warehouse, series, options.horizon_days, options.future_only)
 
 
 @_command()

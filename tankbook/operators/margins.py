@@ -47,28 +47,27 @@ def weekly_spread(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def possibly_below_cost(sales: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The sales priced under the highest cost in force at any time of their month.
-
-    No other sale can be below cost, and few are left. The ceilings have one row per pair and month,
-    so the sales are usually filtered where they are read, without a shuffle.
-    """
-
-    def month_number(time: str) -> Column:
-        return (F.year(time) * 12 + F.month(time)).alias("month")
-
-    in_order = Window.partitionBy(*PAIR).orderBy("month")
+def cost_ceilings(purchases: DataFrame) -> DataFrame:
+    """Per pair and month, a cost that none in force at any time of that month exceeds."""
     # A month's deliveries stay in force into the next month that has any.
-    ceilings = (
-        purchases.groupBy(*PAIR, month_number("received_at"))
+    next_month = F.lead("month").over(Window.partitionBy(*PAIR).orderBy("month"))
+    return (
+        purchases.groupBy(*PAIR, _month_number("received_at"))
         .agg(F.max("unit_cost").alias("ceiling"))
-        .withColumn("until", F.coalesce(F.lead("month").over(in_order), "month"))
+        .withColumn("until", F.coalesce(next_month, "month"))
         .withColumn("month", F.explode(F.sequence("month", "until")))
         .groupBy(*PAIR, "month")
         .agg(F.max("ceiling").alias("ceiling"))
     )
-    # Months after a pair's last delivery have no ceiling, so all their sales stay in.
-    dated = sales.select(*_SALE_DETAILS, month_number("issued_at"))
+
+
+def possibly_below_cost(sales: DataFrame, ceilings: DataFrame) -> DataFrame:
+    """The sales priced under their month's ceiling, or in a month that has none.
+
+    No other sale can be below cost, and few are left. If ``ceilings`` comes from a written table,
+    Spark knows its size and can filter the sales where they are read, without a shuffle.
+    """
+    dated = sales.select(*_SALE_DETAILS, _month_number("issued_at"))
     return (
         look_up(dated, ceilings, [*PAIR, "month"], "left")
         .where("ceiling IS NULL OR unit_price < ceiling")
@@ -85,3 +84,7 @@ def below_cost(sales: DataFrame, purchases: DataFrame) -> DataFrame:
         .where("unit_price < unit_cost")
         .withColumn("loss", loss.cast("decimal(18,2)"))
     )
+
+
+def _month_number(time: str) -> Column:
+    return (F.year(time) * 12 + F.month(time)).alias("month")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tankbook import labels
 from tankbook.operators import anomalies, catalogue, forecast, rollups
 from tankbook.plans.runs import logged_run
 from tankbook.schemas import PAIR, PAIR_DAY
@@ -19,6 +20,8 @@ def active_series(books: Books) -> DataFrame:
 
 def stored_series(warehouse: Warehouse, books: Books) -> DataFrame:
     """The same from the stored daily sales, which spares a scan of the facts."""
+    if warehouse.daily_sales.is_new():
+        raise RuntimeError("The daily sales aren't stored yet. Refresh the rollups first.")
     days = warehouse.daily_sales.read().select(*PAIR_DAY, "litres")
     return catalogue.only_active(days, books.stations, books.products)
 
@@ -32,15 +35,23 @@ def refresh_anomalies(warehouse: Warehouse, series: DataFrame) -> Written:
         return run.wrote(warehouse.anomalies.replace(anomalies.unusual_volumes(series)))
 
 
-def refresh_forecasts(warehouse: Warehouse, series: DataFrame) -> DataFrame:
+def refresh_forecasts(
+    warehouse: Warehouse,
+    series: DataFrame,
+    horizon_days: int = forecast.HORIZON_DAYS,
+    future_only: bool = False,
+) -> DataFrame:
     """Refit every series, upsert its rows, and return the fits.
 
     Predictions turn into history as their days get sales. A series that breaks is counted in the
     run log and keeps its stored rows.
     """
     with logged_run(warehouse, "forecasts") as run:
-        fits = materialize(forecast.fit_demand(series), "fits")
-        run.wrote(warehouse.forecasts.upsert(forecast.estimates(fits)))
+        fits = materialize(forecast.fit_demand(series, horizon_days), "fits")
+        rows = forecast.estimates(fits)
+        if future_only:
+            rows = rows.where(F.col("kind") == labels.PREDICTION)
+        run.wrote(warehouse.forecasts.upsert(rows))
         broken = fits.where(F.col("status") == forecast.BROKEN).select(*PAIR).distinct().count()
         run.met_errors(f"{broken} series failed", broken)
     return fits

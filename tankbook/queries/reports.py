@@ -105,7 +105,8 @@ def buy_sell_price_spread(spark: SparkSession, data: Data) -> DataFrame:
 def sales_below_cost(spark: SparkSession, data: Data) -> DataFrame:
     """Sales priced below their pair's latest purchase cost, which point to billing errors."""
     books = open_books(spark, data)
-    suspects = materialize(margins.possibly_below_cost(books.sales, books.purchases), "suspects")
+    ceilings = materialize(margins.cost_ceilings(books.purchases), "ceilings")
+    suspects = materialize(margins.possibly_below_cost(books.sales, ceilings), "suspects")
     return margins.below_cost(suspects, books.purchases)
 
 

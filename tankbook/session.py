@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Daily rows compress so well that the default of 1 MB leaves most cores idle on small inputs.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # One nightly run or stream batch compiles more than the 100 classes that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -237,27 +237,42 @@ class KeyedTable(_Table):
     ) -> Written:
         if self.has(tag):
             return Written()
-        number = self._next_number()
+        number, within = self._next_number(), self._within(period)
+
+        def audit(action: Column, changed: Column) -> Column:
+            # A row outside the period would start a month that hides the stored one.
+            stray = F.raise_error(f"A row for {self.name} lies outside the period being written.")
+            return F.struct(
+                F.current_timestamp().alias("computed_at"),
+                F.when(within, number).otherwise(stray).alias("revision"),
+                action.alias("action"),
+                changed.alias("changed"),
+            )
+
+        rows = rows.to(self.schema)
         parts = _current_parts(self._revisions(), period)
-        within = self._within(period)
-        stray = F.raise_error(f"A row for {self.name} lies outside the period being written.")
-        rows = rows.to(self.schema).where(F.when(within, True).otherwise(stray))
         if parts:
             stored = self._scan(parts.values(), self._stored_schema)
-            merged = self._join(rows, stored.where(within), number, how, on_match)
+            merged = self._join(rows, stored.where(within), how, on_match, audit)
             merged = merged.unionByName(stored.where(~within))
         else:
-            merged = rows.select("*", *_audit(number, F.lit(labels.INSERTED), F.lit(False)))
+            first_audit = audit(F.lit(labels.INSERTED), F.lit(False))
+            merged = rows.withColumn("audit", first_audit).select(*rows.columns, "audit.*")
 
-        action = F.when(F.col("revision") == number, F.col("action"))
+        own_action = F.when(F.col("revision") == number, F.col("action"))
         counts = [
-            F.count_if(action == labels.INSERTED).alias("inserted"),
-            F.count_if(action == labels.UPDATED).alias("updated"),
+            F.count_if(own_action == labels.INSERTED).alias("inserted"),
+            F.count_if(own_action == labels.UPDATED).alias("updated"),
         ]
         return self._write(merged, number, tag, counts, replaced_months=parts)
 
     def _join(
-        self, rows: DataFrame, stored: DataFrame, number: int, how: str, on_match: OnMatch | None
+        self,
+        rows: DataFrame,
+        stored: DataFrame,
+        how: str,
+        on_match: OnMatch | None,
+        audit: Callable[[Column, Column], Column],
     ) -> DataFrame:
         values = F.struct(*self.values)
         both = rows.select(*self.key, values.alias("new")).join(
@@ -271,22 +286,13 @@ class KeyedTable(_Table):
         for name, value in (on_match(old, new) if on_match else {}).items():
             updated = updated.withField(name, value.cast(self.schema[name].dataType))
         action = F.when(inserted, labels.INSERTED).otherwise(labels.UPDATED)
-        audit = F.struct(*_audit(number, action, ~inserted & ~updated.eqNullSafe(old)))
+        changed = ~inserted & ~updated.eqNullSafe(old)
         return both.select(
             *self.key,
             F.when(untouched, old).when(inserted, new).otherwise(updated).alias("values"),
-            F.when(untouched, F.col("audit")).otherwise(audit).alias("audit"),
+            F.when(untouched, F.col("audit")).otherwise(audit(action, changed)).alias("audit"),
         ).select(*self.key, "values.*", "audit.*")
 
 
 def _current_parts(revisions: list[_Revision], period: Days) -> dict[date | None, str]:
     return {month: path for one in revisions for month, path in one.parts_in(period).items()}
-
-
-def _audit(number: int, action: Column, changed: Column) -> list[Column]:
-    return [
-        F.current_timestamp().alias("computed_at"),
-        F.lit(number).alias("revision"),
-        action.alias("action"),
-        changed.alias("changed"),
-    ]

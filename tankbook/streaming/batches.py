@@ -1,6 +1,7 @@
 """Read landing folders as streams, and hand their batches to a job."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,16 +46,23 @@ def start(
     """Call ``store(batch, tag)`` for each batch, resuming the last query of this name.
 
     ``every`` is an interval such as ``"5 minutes"``. Without it, the query stops once it has caught
-    up. Its progress is kept inside the warehouse, because the tags only hold for both together.
+    up. A replayed batch has the same tag as before. The query's progress is kept in the warehouse.
     """
+    query_id: Future[str] = Future()
+
+    def store_tagged(batch: DataFrame, batch_id: int) -> None:
+        store(batch, f"{query_id.result()}-{batch_id}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (warehouse.root / "streams" / name).path)
-        .foreachBatch(lambda batch, batch_id: store(batch, f"{name}-{batch_id}"))
+        .foreachBatch(store_tagged)
         .trigger(**trigger)
         .start()
     )
+    query_id.set_result(query.id)
+    return query
 
 
 @contextmanager

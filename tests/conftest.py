@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         master="local[*, 2]",
         settings={
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, to show that no result depends on the zone.

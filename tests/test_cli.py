@@ -36,6 +36,8 @@ def test_batch_commands_build_on_each_other(spark, tankbook, warehouse, tmp_path
         tankbook(command)
     assert values(warehouse.anomalies.read(), "litres") == [10, 400]
     assert warehouse.forecasts.span().end == day("2025-07-31")
+    tankbook("forecast", "--horizon-days", 45, "--future-only")
+    assert warehouse.forecasts.read_audited().where("action IS NOT NULL").count() == 45
     assert values(warehouse.forecast_accuracy.read(), "day_count") == [29]
     assert values(warehouse.customers.read(), "invoice_count") == [1, 91]
 
@@ -47,7 +49,12 @@ def test_batch_commands_build_on_each_other(spark, tankbook, warehouse, tmp_path
     tankbook("superseded")
     listed = capsys.readouterr().out.splitlines()
     replaced = {Path(path).relative_to(warehouse.root.path).parts[0] for path in listed}
-    assert replaced == {"inventory", "alerts", "daily_sales"}
+    assert replaced == {"inventory", "alerts", "daily_sales", "forecasts"}
+
+
+def test_the_models_ask_for_the_rollups_first(tankbook):
+    with pytest.raises(RuntimeError, match="Refresh the rollups first"):
+        tankbook("anomalies")
 
 
 def test_stream_commands_catch_up_and_stop(tankbook, warehouse, tmp_path):

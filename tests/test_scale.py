@@ -1,14 +1,28 @@
 """Plans that hold up on large, skewed tables."""
 
 import re
+import subprocess
+import sys
 from contextlib import contextmanager
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tankbook.operators import admission, catalogue, drilldown, invoices, sketches
+from tankbook.functions import invoice_xml
+from tankbook.operators import (
+    admission,
+    catalogue,
+    drilldown,
+    forecast,
+    invoices,
+    masked_anomalies,
+    sketches,
+    valuation,
+)
 from tankbook.queries import inventory, reports
 from tankbook.queries import invoices as invoice_queries
+from tankbook.sources import inbox
 from tankbook.sources.books import Books
 from tankbook.sources.scratch import materialize
 from tests.builders import file, invoice
@@ -115,6 +129,20 @@ def test_the_copies_of_one_invoice_are_judged_in_many_tasks(spark, books_of):
     assert values(rows, "first_path") == [None] + ["in/sales/0000.xml"] * 1999
 
 
+def test_task_code_loads_where_the_package_isnt_installed(tmp_path):
+    functions = [
+        invoice_xml._read_batch,
+        inbox._file_names,
+        inbox._move,
+        forecast._fit_series,
+        masked_anomalies._peel,
+        valuation._with_unit_cost,
+    ]
+    load = "import pickle, sys; sys.modules['tankbook'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(functions)
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_a_catalogue_too_long_to_list_gives_the_same_pairs(spark, awkward_dir, monkeypatch):
     books = Books(spark, awkward_dir)
     listed = catalogue.active_pairs(books.stations, books.products)
