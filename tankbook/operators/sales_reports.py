@@ -35,14 +35,16 @@ def by_weekday_and_shift(sales: DataFrame) -> DataFrame:
     return weekdays.agg(*litres_by_shift(), fact_total("litres").alias("litres"))
 
 
-def fuel_shares(sales: DataFrame) -> DataFrame:
-    """Each fuel's share of litres and revenue. The window sees one row per fuel."""
-    all_fuels = Window.partitionBy()
-    shares = {
-        f"{measure}_share_pct": percent(F.col(measure), F.sum(measure).over(all_fuels))
-        for measure in ("litres", "amount")
-    }
-    fuels = sales.groupBy("product_id").agg(*volumes(), mean_price("unit_price").alias("avg_price"))
+def fuel_totals(sales: DataFrame) -> DataFrame:
+    """Each fuel's litres, amount and mean price."""
+    return sales.groupBy("product_id").agg(*volumes(), mean_price("unit_price").alias("avg_price"))
+
+
+def with_shares(fuels: DataFrame) -> DataFrame:
+    """Add each fuel's share of litres and amount. ``fuels`` should come from a written table."""
+    measures = ["litres", "amount"]
+    chain = fuels.agg(F.struct(*[F.sum(name).alias(name) for name in measures])).scalar()
+    shares = {f"{name}_share_pct": percent(F.col(name), chain[name]) for name in measures}
     return fuels.withColumns(shares)
 
 

@@ -18,6 +18,12 @@ def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def spread_by_count(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """The same for rows that are cheap to count, such as paths: tasks of a bounded size."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, 1 + rows.count() // rows_per_task), key)
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Repartition a scan that is too small to occupy the cluster. Large ones stay in place."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

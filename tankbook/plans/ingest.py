@@ -18,7 +18,7 @@ from tankbook import labels
 from tankbook.functions.fuels import FUEL_KEYWORDS, FuelKeywords
 from tankbook.operators import admission, facts, invoices
 from tankbook.operators.admission import FOLDER_ORDER
-from tankbook.partitioning import spread_evenly, use_all_cores
+from tankbook.partitioning import use_all_cores
 from tankbook.plans.runs import logged_run, side_by_side
 from tankbook.sources.books import Books
 from tankbook.sources.folders import Folder
@@ -113,14 +113,13 @@ def sweep_folders(warehouse: Warehouse, books: Books, root: str) -> DataFrame:
     Returns each file's ``folder``, ``outcome``, ``fact_count`` and ``final_path``. Files only move
     once the load is stored. If the sweep stops in between, the next archives them as duplicates.
     """
-    paths = invoices.named_like_invoices(list_files(root, books.folders))
-    load = load_invoices(warehouse, books, Inbox(read_files(root, paths)))
+    with short_lived_folder(warehouse.spark, "sweep") as scratch:
+        listing = invoices.named_like_invoices(list_files(root, books.folders))
+        files = read_files(root, materialize(listing, "paths", scratch))
+        load = load_invoices(warehouse, books, Inbox(files))
 
-    handled = F.when(F.col("outcome") != labels.FAILED, F.col("file_path"))
-    files = spread_evenly(load.select("file_path", "folder", "outcome", "fact_count"), "file_path")
-    moved = files.withColumn("final_path", F.coalesce(archive(root, handled), "file_path"))
     sweep_id = uuid.uuid4().hex
-    warehouse.swept_files.append(moved, sweep_id)
+    warehouse.swept_files.append(archive(root, load, F.col("outcome") != labels.FAILED), sweep_id)
     swept = warehouse.swept_files.read(tag=sweep_id)
     warehouse.sweep_counts.replace(admission.counts_per_folder(swept, books.folders))
     return swept

@@ -1,5 +1,6 @@
 """Stock by the books, its alerts, and how both compare with what staff recorded."""
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tankbook.functions.calendar import day_literal
 from tankbook.operators import alerts, ledger, rollups, valuation
 from tankbook.period import Period
-from tankbook.plans.inventory import Stock, backfill_ledger, recalculate_balances, refresh_ledger
+from tankbook.plans.inventory import (
+    NoFactsError,
+    Stock,
+    backfill_ledger,
+    recalculate_balances,
+    refresh_ledger,
+)
 from tankbook.queries.defaults import CLOSED_QUARTER, QUARTER_CLOSE
 from tankbook.schemas import BALANCES, PAIR_DAY
 from tankbook.sources.books import Data, open_books
@@ -24,7 +31,8 @@ def inventory_ledger(spark: SparkSession, data: Data) -> DataFrame:
 def inventory_ledger_movement_days(spark: SparkSession, data: Data) -> DataFrame:
     """Store and return a sparse ledger, with only the days on which fuel was bought or sold."""
     warehouse = Warehouse.temporary(spark)
-    refresh_ledger(warehouse, open_books(spark, data), movement_days_only=True)
+    with suppress(NoFactsError):
+        refresh_ledger(warehouse, open_books(spark, data), movement_days_only=True)
     return warehouse.inventory.read()
 
 

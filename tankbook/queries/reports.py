@@ -68,7 +68,8 @@ def shift_weekday_matrix(spark: SparkSession, data: Data) -> DataFrame:
 def product_mix(spark: SparkSession, data: Data) -> DataFrame:
     """Each fuel's share of litres and revenue, and its mean price."""
     books = open_books(spark, data)
-    fuels = catalogue.with_product_name(sales_reports.fuel_shares(books.sales), books.products)
+    totals = materialize(sales_reports.fuel_totals(books.sales), "fuels")
+    fuels = catalogue.with_product_name(sales_reports.with_shares(totals), books.products)
     shares = ["litres_share_pct", "amount_share_pct"]
     return fuels.select("product_id", "product", "litres", "amount", *shares, "avg_price")
 

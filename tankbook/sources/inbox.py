@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tankbook.partitioning import spread_evenly
+from tankbook.partitioning import spread_by_count
 from tankbook.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,6 +26,8 @@ ship_with_tasks(__name__)
 ARCHIVE = "procesados"
 DISPLACED = "reemplazados"
 
+_FOLDERS_PER_TASK = 100
+_FILES_PER_TASK = 5_000
 _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
 
@@ -54,8 +56,9 @@ def list_files(root: str, folders: DataFrame) -> DataFrame:
             yield pa.record_batch({"file_path": some})
 
     inside_root = ~F.col("folder").rlike(r"\A/|(\A|/)\.\.(/|\z)")
-    listed = spread_evenly(folders.select("folder").where(inside_root), "folder").distinct()
-    return listed.mapInArrow(list_batches, "file_path string")
+    listed = folders.select("folder").where(inside_root)
+    each_once = spread_by_count(listed, "folder", _FOLDERS_PER_TASK).distinct()
+    return each_once.mapInArrow(list_batches, "file_path string")
 
 
 def read_files(root: str, paths: DataFrame) -> DataFrame:
@@ -69,14 +72,14 @@ def read_files(root: str, paths: DataFrame) -> DataFrame:
                 contents = [_read(filesystem, path) for path in some["file_path"].to_pylist()]
                 yield some.append_column("content", pa.array(contents, pa.binary()))
 
-    spread = spread_evenly(paths.select("file_path"), "file_path")
+    spread = spread_by_count(paths.select("file_path"), "file_path", _FILES_PER_TASK)
     return spread.mapInArrow(read_batches, "file_path string, content binary")
 
 
-def archive(root: str, file_path: Column) -> Column:
-    """Move each file into its folder's archive, when evaluated, and give its new path.
+def archive(root: str, files: DataFrame, is_handled: Column) -> DataFrame:
+    """Add each file's ``final_path``. Computing it moves the handled files into the archive.
 
-    A null path moves nothing. A file that was moved before is left alone, so tasks can be retried.
+    A file that was moved before is left alone, so tasks can be retried.
     """
 
     def move_batch(paths: pa.Array) -> pa.Array:
@@ -84,7 +87,9 @@ def archive(root: str, file_path: Column) -> Column:
         targets = [path and _move(filesystem, path) for path in paths.to_pylist()]
         return pa.array(targets, pa.string())
 
-    return F.arrow_udf(move_batch, "string").asNondeterministic()(file_path)
+    move = F.arrow_udf(move_batch, "string").asNondeterministic()
+    final_path = F.coalesce(move(F.when(is_handled, F.col("file_path"))), "file_path")
+    return spread_by_count(files, "file_path", _FILES_PER_TASK).withColumn("final_path", final_path)
 
 
 def _file_names(filesystem: fs.SubTreeFileSystem, folder: str) -> Iterator[str]:

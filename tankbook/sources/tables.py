@@ -282,14 +282,16 @@ class KeyedTable(_Table):
         )
         old, new = F.col("old"), F.col("new")
         untouched, inserted = new.isNull(), old.isNull()
-        updated = new
-        for name, value in (on_match(old, new) if on_match else {}).items():
-            updated = updated.withField(name, value.cast(self.schema[name].dataType))
+        if on_match:
+            merged = {name: new[name] for name in self.values} | on_match(old, new)
+            fields = [merged[name].cast(self.schema[name].dataType).alias(name) for name in merged]
+            is_match = ~untouched & ~inserted
+            both = both.withColumn("new", F.when(is_match, F.struct(*fields)).otherwise(new))
         action = F.when(inserted, labels.INSERTED).otherwise(labels.UPDATED)
-        changed = ~inserted & ~updated.eqNullSafe(old)
+        changed = ~inserted & ~new.eqNullSafe(old)
         return both.select(
             *self.key,
-            F.when(untouched, old).when(inserted, new).otherwise(updated).alias("values"),
+            F.coalesce(new, old).alias("values"),
             F.when(untouched, F.col("audit")).otherwise(audit(action, changed)).alias("audit"),
         ).select(*self.key, "values.*", "audit.*")
 

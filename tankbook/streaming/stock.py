@@ -14,7 +14,7 @@ from tankbook.schemas import PAIR_DAY
 from tankbook.sources.books import Books
 from tankbook.sources.tables import KeyedTable
 from tankbook.sources.warehouse import Warehouse
-from tankbook.streaming.batches import cached, start
+from tankbook.streaming.batches import start
 
 
 def follow_stock(
@@ -39,9 +39,11 @@ def follow_stock(
     def store(changes: DataFrame, tag: str) -> None:
         # Spark only saves the state of a batch that is computed in full, so even a replayed one
         # must be. Storing it again is harmless, as it holds totals rather than increments.
-        with cached(changes):
-            if changes.count():
+        try:
+            if changes.persist().count():
                 store_levels(changes, "inner")
+        finally:
+            changes.unpersist()
 
     totals = ledger.net_change(rollups.movements(sales, purchases))
     if warehouse.live_stock.is_new():
@@ -65,8 +67,7 @@ def follow_alerts(
 
     def store(batch: DataFrame, tag: str) -> None:
         if not table.has(tag):
-            with cached(rollups.sum_by_day(batch)) as arrived:
-                _restate(table, pairs, books.snapshots, arrived, tag)
+            _restate(table, pairs, books.snapshots, rollups.sum_by_day(batch), tag)
         store_alerts(warehouse.live_alerts, table, books.stations, table.months_written(tag))
 
     moved = rollups.movements(sales, purchases).select(*PAIR_DAY, "bought", "sold")

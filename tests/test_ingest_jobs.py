@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tankbook.frames import constant_rows
 from tankbook.plans import ingest
 from tankbook.sources.books import Books
 from tankbook.sources.inbox import archive
@@ -113,8 +114,8 @@ def test_no_file_moves_before_its_invoice_is_stored(warehouse, books_of, tmp_pat
 
 def test_archiving_can_be_repeated_by_a_retried_task(spark, tmp_path):
     root = lay_out(tmp_path, INBOX[:1])
-    moved = spark.range(1).select(archive(root, F.lit("in/sales/a.xml")).alias("path"))
-    assert values(moved, "path") == values(moved, "path") == list(contents(root))
+    moved = archive(root, constant_rows(spark, {"file_path": "in/sales/a.xml"}), F.lit(True))
+    assert values(moved, "final_path") == values(moved, "final_path") == list(contents(root))
     assert list(contents(root)) == ["in/sales/procesados/a.xml"]
 
 
