@@ -5,7 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -14,7 +14,7 @@ from tankbook import schemas
 from tankbook.operators.forecast import HORIZON_DAYS
 from tankbook.period import Period
 from tankbook.plans import ingest, inventory, models, rollups
-from tankbook.plans.nightly import run_nightly
+from tankbook.plans.nightly import run_incremental, run_nightly
 from tankbook.plans.publish import publish
 from tankbook.plans.views import Views
 from tankbook.queries.index import all_queries
@@ -38,11 +38,6 @@ _OPTIONS = {
     "--to": {**_DAY, "dest": "end", "help": "last business day"},
     "--today": {**_DAY, "default": date.today(), "help": "the day that the view describes"},
     "--first-day": {**_DAY, "required": True, "help": "the day from which the stream counts"},
-    "--loaded-since": {
-        "type": datetime.fromisoformat,
-        "metavar": "TIME",
-        "help": "refresh only the days of facts stored from this time on",
-    },
     "--skip-ingest": {**_SWITCH, "help": "only refresh from the stored facts"},
     "--movement-days-only": {**_SWITCH, "help": "leave days without facts out of the ledger"},
     "--continue-on-error": {**_SWITCH, "help": "go on after a stage has failed"},
@@ -95,14 +90,7 @@ def _command(*option_names: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command(
-    *_PERIOD,
-    "--loaded-since",
-    "--skip-ingest",
-    "--inbox-root",
-    "--movement-days-only",
-    "--continue-on-error",
-)
+@_command(*_PERIOD, "--skip-ingest", "--inbox-root", "--movement-days-only", "--continue-on-error")
 def nightly(warehouse: Warehouse, books: Books, options: Options) -> None:
     """Load invoices, then refresh the rollups, the ledger and its alerts."""
     run_nightly(
@@ -111,19 +99,21 @@ def nightly(warehouse: Warehouse, books: Books, options: Options) -> None:
         skip_ingest=options.skip_ingest,
         inbox_root=options.inbox_root,
         period=_period(options),
-        loaded_since=options.loaded_since,
         movement_days_only=options.movement_days_only,
         continue_on_error=options.continue_on_error,
     )
 
 
+@_command("--inbox-root")
+def incremental(warehouse: Warehouse, books: Books, options: Options) -> None:
+    """Like nightly, but add the new facts to the stored results without rereading the old ones."""
+    run_incremental(warehouse, books, options.inbox_root)
+
+
 @_command("--inbox-root")
 def load(warehouse: Warehouse, books: Books, options: Options) -> None:
     """Load the waiting invoices into the facts."""
-    if options.inbox_root:
-        ingest.sweep_folders(warehouse, books, options.inbox_root)
-    else:
-        ingest.load_invoices(warehouse, books)
+    ingest.load_or_sweep(warehouse, books, options.inbox_root)
 
 
 @_command(*_PERIOD)

@@ -67,7 +67,7 @@ def load_invoices(
         load_id = begin_load(warehouse, books, inbox, load_id)
         run.wrote(finish_load(warehouse, load_id))
 
-        load = warehouse.load_journal.read(tag=load_id)
+        load = warehouse.load_journal.read_writes(load_id)
         failed = admission.with_outcome(load, labels.FAILED).count()
         run.met_errors(f"{failed} files failed", failed)
     return load
@@ -90,7 +90,7 @@ def begin_load(
 
 def finish_load(warehouse: Warehouse, load_id: str) -> Written:
     """Make whichever of a journalled load's writes are missing, and count the facts among them."""
-    load = warehouse.load_journal.read(tag=load_id)
+    load = warehouse.load_journal.read_writes(load_id)
     quarantine = warehouse.quarantine
     sales, purchases, _ = side_by_side(
         warehouse.spark,
@@ -120,11 +120,16 @@ def sweep_folders(warehouse: Warehouse, books: Books, root: str) -> DataFrame:
 
     sweep_id = uuid.uuid4().hex
     warehouse.swept_files.append(archive(root, load, F.col("outcome") != labels.FAILED), sweep_id)
-    swept = warehouse.swept_files.read(tag=sweep_id)
+    swept = warehouse.swept_files.read_writes(sweep_id)
     warehouse.sweep_counts.replace(admission.counts_per_folder(swept, books.folders))
     return swept
 
 
+def load_or_sweep(warehouse: Warehouse, books: Books, root: str | None) -> DataFrame:
+    """Sweep the folders under ``root`` or, without one, load the books' table of files."""
+    return sweep_folders(warehouse, books, root) if root else load_invoices(warehouse, books)
+
+
 def append_delivery(table: AppendTable, delivery: DataFrame) -> Written:
     """Append ready-made facts that may overlap earlier deliveries, keeping each line once."""
     return table.append(facts.unseen_lines(delivery, table.read()))

@@ -37,9 +37,9 @@ class Run:
             return labels.RUN_FAILED
         return labels.RUN_WARNED if self.error_count else labels.RUN_SUCCEEDED
 
-    def wrote(self, written: Written) -> Written:
+    def wrote(self, written: Written, table: str | None = None) -> Written:
         self.row_count += written.rows
-        self.notes.append(str(written))
+        self.notes.append(f"{table}: {written}" if table else str(written))
         return written
 
     def met_errors(self, note: str, count: int = 1) -> None:

@@ -111,7 +111,7 @@ def invoice_ingest_restart(spark: SparkSession, data: Data) -> DataFrame:
     """A recovery drill: stop a load once its sales are stored, run again, and total the facts."""
     books, warehouse = open_books(spark, data), Warehouse.temporary(spark)
     load_id = ingest.begin_load(warehouse, books)
-    warehouse.sales.append(facts.sales_facts(warehouse.load_journal.read(tag=load_id)), load_id)
+    warehouse.sales.append(facts.sales_facts(warehouse.load_journal.read_writes(load_id)), load_id)
 
     reopened = Warehouse(spark, warehouse.root.path)
     ingest.load_invoices(reopened, books)

@@ -93,12 +93,12 @@ class _Table:
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has finished."""
-        return tag is not None and bool(self._revisions(tag))
+        return tag is not None and bool(self._revisions({tag}))
 
-    def _revisions(self, only_tag: str | None = None) -> list[_Revision]:
+    def _revisions(self, only_tags: set[str] | None = None) -> list[_Revision]:
         revisions = []
         for number, tag, folder in self._attempts():
-            inside = folder.names() if only_tag in (None, tag) else []
+            inside = folder.names() if only_tags is None or tag in only_tags else []
             if _FINISHED in inside:
                 months = {
                     date.fromisoformat(name.partition("=")[2]): (folder / name).path
@@ -152,11 +152,15 @@ class _Table:
 class AppendTable(_Table):
     """A table that only grows: its rows are those of all finished writes."""
 
-    def read(self, period: Days = ALL_TIME, tag: str | None = None) -> DataFrame:
-        """The rows of ``period``; with ``tag``, only those of that write."""
-        paths = [path for one in self._revisions(tag) for path in one.parts_in(period).values()]
+    def read(self, period: Days = ALL_TIME) -> DataFrame:
+        paths = [path for one in self._revisions() for path in one.parts_in(period).values()]
         return self._scan(paths, self.schema).where(self._within(period))
 
+    def read_writes(self, *tags: str) -> DataFrame:
+        """Only the rows that were appended with these tags."""
+        paths = [path for one in self._revisions(set(tags)) for path in one.parts.values()]
+        return self._scan(paths, self.schema)
+
     def append(self, rows: DataFrame, tag: str | None = None) -> Written:
         if self.has(tag):
             return Written()
@@ -202,7 +206,7 @@ class KeyedTable(_Table):
 
     def months_written(self, tag: str) -> Months:
         """The months that a write stored anew."""
-        return Months(frozenset(month for one in self._revisions(tag) for month in one.parts))
+        return Months(frozenset(month for one in self._revisions({tag}) for month in one.parts))
 
     def upsert(
         self,

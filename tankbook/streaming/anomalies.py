@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tankbook.operators import anomalies, rollups
 from tankbook.period import Period
+from tankbook.plans.increments import add_to_sums
 from tankbook.plans.models import active_series
 from tankbook.schemas import PAIR_DAY
 from tankbook.sources.books import Books
 from tankbook.sources.warehouse import Warehouse
 from tankbook.streaming.batches import start
-from tankbook.streaming.rollups import accumulate
 
 
 def follow_anomalies(
@@ -30,7 +30,7 @@ def follow_anomalies(
     baselines = warehouse.live_baselines.read()
 
     def store(batch: DataFrame, tag: str) -> None:
-        accumulate(warehouse.live_daily_litres, rollups.daily_litres(batch), tag)
+        add_to_sums(warehouse.live_daily_litres, rollups.daily_litres(batch), tag)
         months = warehouse.live_daily_litres.months_written(tag)
         if not months.is_empty:
             scored = anomalies.score(warehouse.live_daily_litres.read(months), baselines)

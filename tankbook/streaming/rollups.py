@@ -4,13 +4,12 @@ The stored table is the only state, so nothing grows in the executors' memory as
 batch only reads and rewrites the months that it has rows for.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tankbook.operators import rollups
-from tankbook.period import Months
-from tankbook.schemas import COUNT, PAIR_DAY, TOTAL
-from tankbook.sources.tables import KeyedTable
+from tankbook.plans.increments import add_to_sums
+from tankbook.schemas import PAIR_DAY
 from tankbook.sources.warehouse import Warehouse
 from tankbook.streaming.batches import start
 
@@ -21,7 +20,7 @@ def follow_sales(
     """Maintain ``live_daily_sales``, correcting old days when late invoices come in."""
 
     def store(batch: DataFrame, tag: str) -> None:
-        accumulate(warehouse.live_daily_sales, rollups.daily_sales(batch), tag, mean="avg_price")
+        add_to_sums(warehouse.live_daily_sales, rollups.daily_sales(batch), tag)
 
     needed = sales.select(*PAIR_DAY, "shift", "litres", "unit_price", "total")
     return start(warehouse, "daily-sales", needed, store, every)
@@ -33,26 +32,7 @@ def follow_purchases(
     """Maintain ``live_weekly_purchases``, reopening past weeks for late invoices."""
 
     def store(batch: DataFrame, tag: str) -> None:
-        weeks = rollups.weekly_purchases(batch)
-        accumulate(warehouse.live_weekly_purchases, weeks, tag, mean="avg_cost")
+        add_to_sums(warehouse.live_weekly_purchases, rollups.weekly_purchases(batch), tag)
 
     needed = purchases.select(*PAIR_DAY, "litres", "unit_cost", "total")
     return start(warehouse, "weekly-purchases", needed, store, every)
-
-
-def accumulate(table: KeyedTable, sums: DataFrame, tag: str, mean: str | None = None) -> None:
-    """Add a batch's totals and counts to the stored ones, unless that was done before a stop.
-
-    The ``mean`` price is derived again from the new sums, so it is never a mean of means.
-    """
-    additive = [name for name in table.values if table.schema[name].dataType in (TOTAL, COUNT)]
-
-    def add(stored: Column, new: Column) -> dict[str, Column]:
-        added = {name: stored[name] + new[name] for name in additive}
-        if mean:
-            added[mean] = rollups.mean_of_prices(added["price_sum"], added["line_count"])
-        return added
-
-    months = Months.touched_by(sums, table.date_column)
-    if not months.is_empty:
-        table.upsert(sums, months, tag, on_match=add)

@@ -1,18 +1,16 @@
 """Live stock levels and alerts from the streams of sales and purchases."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tankbook.frames import no_rows
-from tankbook.functions.amounts import total
 from tankbook.operators import catalogue, ledger, rollups
-from tankbook.period import Period, add_days
+from tankbook.plans.increments import add_to_ledger
 from tankbook.plans.inventory import store_alerts
 from tankbook.schemas import PAIR_DAY
 from tankbook.sources.books import Books
-from tankbook.sources.tables import KeyedTable
 from tankbook.sources.warehouse import Warehouse
 from tankbook.streaming.batches import start
 
@@ -62,37 +60,11 @@ def follow_alerts(
 
     A late invoice changes every later balance, so alerts are also regraded and withdrawn.
     """
-    pairs = catalogue.active_pairs(books.stations, books.products)
     table = warehouse.live_inventory
 
     def store(batch: DataFrame, tag: str) -> None:
-        if not table.has(tag):
-            _restate(table, pairs, books.snapshots, rollups.sum_by_day(batch), tag)
+        add_to_ledger(table, books, rollups.sum_by_day(batch), tag)
         store_alerts(warehouse.live_alerts, table, books.stations, table.months_written(tag))
 
     moved = rollups.movements(sales, purchases).select(*PAIR_DAY, "bought", "sold")
     return start(warehouse, "alerts", moved, store, every)
-
-
-def _restate(
-    table: KeyedTable, pairs: DataFrame, snapshots: DataFrame, arrived: DataFrame, tag: str
-) -> None:
-    """Add movements to the stored ledger from their earliest day on, rereading no old fact."""
-    touched = Period.spanning(arrived)
-    if touched.is_empty:
-        return
-    stored = table.span()
-    if touched.start <= stored.start:
-        first_day, balances = touched.start, snapshots
-    else:
-        first_day = min(touched.start, add_days(stored.end, 1))
-        eve = first_day - timedelta(days=1)
-        balances = table.read(Period(eve, eve))
-    days = Period(first_day, max(touched.end, stored.end))
-    moved = (
-        arrived.unionByName(table.read(days).select(*arrived.columns).where("bought + sold > 0"))
-        .groupBy(*PAIR_DAY)
-        .agg(total("bought").alias("bought"), total("sold").alias("sold"))
-    )
-    openings = ledger.opening_stock(pairs, first_day, balances)
-    table.upsert(ledger.daily_ledger(openings, moved, days), days, tag)

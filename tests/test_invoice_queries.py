@@ -87,7 +87,8 @@ def test_awkward_inbox_reaches_every_verdict(awkward_dir):
     assert {line["reason"] for line in load.lines} == rejections
 
 
-def test_whole_run_equals_the_ledger_of_the_enlarged_facts(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("run", [runs.invoices_to_inventory, runs.incremental_inventory])
+def test_whole_run_equals_the_ledger_of_the_enlarged_facts(spark, data_dir, tmp_path, run):
     load = plain_load(data_dir)
     tables = {table: read_rows(data_dir, table) for table in TABLES}
     tables["sales"] += load.facts("venta")
@@ -99,5 +100,4 @@ def test_whole_run_equals_the_ledger_of_the_enlarged_facts(spark, data_dir, tmp_
         LEFT JOIN ({rollups_sql.DAILY_SALES}) USING (station_id, product_id, business_date)
         LEFT JOIN ({inventory_sql.ALERTS}) USING (station_id, product_id, business_date)
     """
-    result = runs.invoices_to_inventory(spark, data_dir)
-    assert_matches_sql(result, statement, write_books(tmp_path, **tables))
+    assert_matches_sql(run(spark, data_dir), statement, write_books(tmp_path, **tables))

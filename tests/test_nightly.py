@@ -1,20 +1,21 @@
 """The whole run: its options, its failures, its log, and the views on what it stores."""
 
-from datetime import datetime
-
 import pytest
+from pyspark.sql import functions as F
 
 from tankbook.period import Period
-from tankbook.plans.nightly import run_nightly
+from tankbook.plans.increments import absorb_new_facts
+from tankbook.plans.ingest import Inbox, load_invoices
+from tankbook.plans.nightly import run_incremental, run_nightly
 from tankbook.plans.rollups import refresh_rollups
 from tankbook.plans.views import Views
-from tankbook.queries import anomalies_sql, inventory_sql, reports_sql, rollups_sql
+from tankbook.queries import anomalies_sql, inventory_sql, reports_sql
 from tankbook.queries.defaults import REPORT_DAY
 from tankbook.sources.books import Books
 from tankbook.sources.tables import Written
 from tests.builders import day, file, invoice, purchase, sale
 from tests.comparing import assert_matches_sql, rows_of, values
-from tests.faults import failing, stopped_at
+from tests.faults import failing, stopped_after, stopped_at
 
 
 @pytest.fixture
@@ -76,18 +77,43 @@ def test_a_bound_in_midweek_refreshes_the_whole_week(warehouse, books_of):
     assert weeks == [(day("2024-12-30"), 4000, 18.5)]
 
 
-def test_an_incremental_night_equals_a_rebuild_and_feeds_the_views(spark, warehouse, sample_dir):
-    books, last_night = Books(spark, sample_dir), datetime(2025, 6, 29)
-    run_nightly(warehouse, books.loaded_before(last_night), skip_ingest=True)
-    run_nightly(warehouse, books, skip_ingest=True, loaded_since=last_night)
-    assert None in values(warehouse.inventory.read_audited(), "action")
+def test_increments_count_each_load_once_and_leave_the_old_facts_unread(warehouse, books):
+    def load(uuid, issued):
+        waiting = [file(f"in/sales/{uuid}.xml", invoice(uuid, issued=issued))]
+        files = warehouse.spark.createDataFrame(waiting, books.files.schema)
+        load_invoices(warehouse, books, Inbox(files))
+
+    def stored():
+        closings = values(warehouse.inventory.read(), "business_date", "closing")
+        return sum(values(warehouse.daily_sales.read(), "litres")), [row[1] for row in closings]
+
+    run_incremental(warehouse, books)
+    assert stored() == (15, [100, 95, 95, 85])
+
+    unreadable = books.facts_where(F.raise_error("an old fact was read").cast("boolean"))
+    load("B", "2025-06-30")
+    with stopped_after(warehouse.daily_sales, "upsert"), failing(warehouse.inventory, "upsert"):
+        absorb_new_facts(warehouse, unreadable)
+    load("C", "2025-06-27")
+    for _ in range(2):
+        absorb_new_facts(warehouse, unreadable)
+        assert stored() == (35, [-10, 90, 85, 75, 65])
+
+    # A ranged refresh has counted this load already, so it must not be added on top.
+    load("D", "2025-07-01")
+    run_nightly(warehouse, books, skip_ingest=True, period=Period(start=day("2025-07-01")))
+    absorb_new_facts(warehouse, books)
+    assert stored() == (45, [-10, 90, 85, 75, 55])
+    assert values(warehouse.alerts.read(), "closing") == [-10, 55, 75, 85, 90]
+
+
+def test_the_views_answer_from_the_stored_tables(spark, warehouse, sample_dir):
+    books = Books(spark, sample_dir)
+    run_nightly(warehouse, books, skip_ingest=True)
 
     views = Views(warehouse, books, REPORT_DAY)
     on_last_day = Views(warehouse, books, warehouse.inventory.span().end)
     for stored, statement in [
-        (warehouse.daily_sales.read().drop("price_sum"), rollups_sql.DAILY_SALES),
-        (warehouse.weekly_purchases.read().drop("price_sum"), rollups_sql.WEEKLY_PURCHASES),
-        (warehouse.inventory.read(), inventory_sql.LEDGER),
         (views.executive_summary(), reports_sql.EXECUTIVE_SUMMARY),
         (views.current_inventory(), inventory_sql.CURRENT_STOCK),
         (views.sales_today(), reports_sql.ONE_DAYS_SALES),

@@ -116,7 +116,7 @@ def test_appends_add_up_unless_they_repeat_a_tag(warehouse, books_of):
     assert [warehouse.sales.append(sales, tag).rows for tag in ("a", "a", "b_c")] == [2, 0, 2]
     assert warehouse.sales.tags() == ["a", "b_c"]
     assert values(warehouse.sales.read(FEBRUARY), "litres") == [2, 2]
-    assert values(warehouse.sales.read(tag="a"), "litres") == [1, 2]
+    assert values(warehouse.sales.read_writes("a"), "litres") == [1, 2]
 
 
 def test_books_can_be_seen_as_of_a_load_time(books_of):
