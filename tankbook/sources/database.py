@@ -1,4 +1,4 @@
-"""Upsert DataFrames into a relational database over JDBC, in standard SQL."""
+"""Upsert DataFrames into a relational database over JDBC."""
 
 from __future__ import annotations
 
@@ -64,33 +64,55 @@ class Database:
     ) -> Written:
         """Insert new keys and overwrite stored ones, creating the table if needed.
 
-        Executors load a staging table in parallel, and one transaction then moves it in, so readers
-        see all of the change or none. Rows that a retried task staged twice are merged there.
+        Executors load a staging table in parallel. It then becomes the table, or one transaction
+        moves it in, so readers see all of the change or none.
         """
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        definition, names, keys = _definition(rows.schema), _quoted(rows.columns), _quoted(key)
-        same_key = " AND ".join(f's."{name}" = {table}."{name}"' for name in key)
-        is_staged = f"EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
-        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
-
         with closing(self._connect()) as connection, ExitStack() as cleanup:
             execute = connection.createStatement().executeUpdate
-            is_new = not _exists(connection, table)
-            execute(f"CREATE TABLE {staging} ({definition})")
-            cleanup.callback(execute, f"DROP TABLE {staging}")
-            writer.jdbc(self.url, staging, mode="append", properties=dict(self.properties))
-            if is_new:
-                execute(f"CREATE TABLE {table} ({definition}, PRIMARY KEY ({keys}))")
-            else:
-                execute(f"CREATE INDEX {staging}_key ON {staging} ({keys})")
+            staging = self._stage(connection, cleanup, rows, key)
+            if not _exists(connection, table):
+                execute(self._renaming().format(staging, table))
+                return Written(inserted=self.count(table))
+
+            names = _quoted(rows.columns)
+            same_key = " AND ".join(f's."{name}" = {table}."{name}"' for name in key)
+            is_staged = f"EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
             with _transaction(connection):
-                updated = 0 if is_new else execute(f"DELETE FROM {table} WHERE {is_staged}")
+                updated = execute(f"DELETE FROM {table} WHERE {is_staged}")
                 if withdraw_others:
                     execute(f"DELETE FROM {table}")
-                staged = f"SELECT DISTINCT {names} FROM {staging}"
-                written = execute(f"INSERT INTO {table} ({names}) {staged}")
+                written = execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
         return Written(inserted=written - updated, updated=updated)
 
+    def _stage(self, connection, cleanup: ExitStack, rows: DataFrame, key: Sequence[str]) -> str:
+        """Load ``rows`` into a new table with a primary key, and return its name."""
+        execute = connection.createStatement().executeUpdate
+
+        def new_table() -> str:
+            name = f"staging_{uuid.uuid4().hex}"
+            execute(f"CREATE TABLE {name} ({_definition(rows.schema, key)})")
+            cleanup.callback(lambda: _exists(connection, name) and execute(f"DROP TABLE {name}"))
+            return name
+
+        def keyed(name: str) -> str:
+            execute(f"ALTER TABLE {name} ADD PRIMARY KEY ({_quoted(key)})")
+            return name
+
+        loaded = new_table()
+        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+        writer.jdbc(self.url, loaded, mode="append", properties=dict(self.properties))
+        try:
+            return keyed(loaded)
+        except Py4JJavaError:
+            # A task that was retried after its commit has staged its rows twice.
+            distinct = new_table()
+            execute(f"INSERT INTO {distinct} SELECT DISTINCT * FROM {loaded}")
+            return keyed(distinct)
+
+    def _renaming(self) -> str:
+        is_derby = self.url.startswith("jdbc:derby:")
+        return "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+
     def _connect(self):
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
@@ -123,6 +145,9 @@ def _quoted(names: Sequence[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
 
 
-def _definition(schema: StructType) -> str:
+def _definition(schema: StructType, key: Sequence[str]) -> str:
     types = {column.name: column.dataType.simpleString() for column in schema}
-    return ", ".join(f'"{name}" {_SQL_TYPES.get(kind, kind)}' for name, kind in types.items())
+    return ", ".join(
+        f'"{name}" {_SQL_TYPES.get(kind, kind)}{" NOT NULL" if name in key else ""}'
+        for name, kind in types.items()
+    )

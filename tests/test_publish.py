@@ -28,6 +28,7 @@ def test_upsert_merges_by_key_and_ignores_rows_staged_twice(spark, database):
     with pytest.raises(Exception, match="duplicate key"):
         upsert((1, 8.0), (1, 9.0))
     assert values(database.read("bands"), "id", "lower") == [(1, 1.0), (2, 5.0), (3, None)]
+    assert database.count("sys.systables WHERE tabletype = 'T'") == 1
 
 
 def test_the_database_follows_the_warehouse(warehouse, database, books_of):
