@@ -1,7 +1,7 @@
 """Pull the attributes of a CFDI 3.3 or 4.0 invoice out of its bytes, as text.
 
-This is the only step of ingest that runs in Python. Spark's ``from_xml`` can't tell an element of
-the invoice from a look-alike in another namespace, and it ignores the declared encoding.
+This runs in Python because Spark's ``from_xml`` can't tell an element of the invoice from a
+look-alike in another namespace, and it ignores the declared encoding.
 """
 
 import re

@@ -13,7 +13,7 @@ from tankbook.operators.invoices import lines_of
 LINE_KEY = ["uuid", "line_no"]
 
 # Which of several copies of a fact is kept: the lowest, compared by these columns in turn.
-_PREFERENCE = ["loaded_at", "station_id", "product_id", "business_date", "litres", "total"]
+_KEEP_ORDER = ["loaded_at", "station_id", "product_id", "business_date", "litres", "total"]
 
 
 def sales_facts(load: DataFrame) -> DataFrame:
@@ -77,10 +77,10 @@ def invoice_totals(journal: DataFrame, sales: DataFrame, purchases: DataFrame) -
 
 def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     """One copy of each delivered invoice line that isn't stored yet, the earliest loaded."""
-    rest = [name for name in delivery.columns if name not in LINE_KEY + _PREFERENCE]
+    rest = [name for name in delivery.columns if name not in LINE_KEY + _KEEP_ORDER]
     return (
         delivery.groupBy(*LINE_KEY)
-        .agg(F.min(F.struct(*_PREFERENCE, *rest)).alias("kept"))
+        .agg(F.min(F.struct(*_KEEP_ORDER, *rest)).alias("kept"))
         .join(stored, LINE_KEY, "left_anti")
         .select(*LINE_KEY, "kept.*")
     )

@@ -55,8 +55,9 @@ def list_files(root: str, folders: DataFrame) -> DataFrame:
         while some := list(islice(paths, _NAMES_PER_BATCH)):
             yield pa.record_batch({"file_path": some})
 
-    inside_root = ~F.col("folder").rlike(r"\A/|(\A|/)\.\.(/|\z)")
-    listed = folders.select("folder").where(inside_root)
+    # A path with an empty, "." or ".." part could leave the root or name a folder a second time.
+    is_plain = ~F.col("folder").rlike(r"(\A|/)\.{0,2}(/|\z)")
+    listed = folders.select("folder").where(is_plain)
     each_once = spread_by_count(listed, "folder", _FOLDERS_PER_TASK).distinct()
     return each_once.mapInArrow(list_batches, "file_path string")
 

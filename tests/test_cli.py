@@ -52,6 +52,16 @@ def test_batch_commands_build_on_each_other(spark, tankbook, warehouse, tmp_path
     assert replaced == {"inventory", "alerts", "daily_sales", "forecasts"}
 
 
+def test_streamed_invoices_reach_the_ledger_by_increments(tankbook, warehouse, tmp_path):
+    waiting = tmp_path / "landing/in/sales"
+    waiting.mkdir(parents=True)
+    (waiting / "a.xml").write_text(invoice("A"), encoding="utf-8")
+
+    tankbook("stream-invoices", "--files", tmp_path / "landing")
+    tankbook("incremental")
+    assert min(values(warehouse.inventory.read(), "closing")) == 90
+
+
 def test_the_models_ask_for_the_rollups_first(tankbook):
     with pytest.raises(RuntimeError, match="Refresh the rollups first"):
         tankbook("anomalies")

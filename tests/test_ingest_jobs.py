@@ -119,10 +119,12 @@ def test_archiving_can_be_repeated_by_a_retried_task(spark, tmp_path):
     assert list(contents(root)) == ["in/sales/procesados/a.xml"]
 
 
-def test_a_sweep_stays_inside_its_root(warehouse, books_of, tmp_path):
-    lay_out(tmp_path, [file("outside/a.xml", invoice("A")), file("inbox/note.txt", "")])
-    books = books_of(folders=[folder(1, "../outside"), folder(2, str(tmp_path / "outside"))])
-    assert ingest.sweep_folders(warehouse, books, str(tmp_path / "inbox")).isEmpty()
+def test_a_sweep_stays_inside_its_root_and_visits_no_folder_twice(warehouse, books_of, tmp_path):
+    lay_out(tmp_path, [file("outside/a.xml", invoice("A")), file("inbox/in/b.xml", invoice("B"))])
+    paths = ["../outside", str(tmp_path / "outside"), "in/", "./in", "", "in"]
+    books = books_of(folders=[folder(number, path) for number, path in enumerate(paths)])
+    swept = ingest.sweep_folders(warehouse, books, str(tmp_path / "inbox"))
+    assert values(swept, "file_path", "outcome") == [("in/b.xml", "procesado")]
     assert (tmp_path / "outside/a.xml").exists()
 
 
