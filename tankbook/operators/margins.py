@@ -1,28 +1,31 @@
 """Selling prices set against purchase costs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankbook.functions.amounts import fact_total, mean_price, percent, ratio
 from tankbook.functions.calendar import week_start
 from tankbook.operators.asof import join_latest
-from tankbook.operators.rollups import movements
 from tankbook.partitioning import look_up
 from tankbook.schemas import PAIR, PAIR_WEEK, PRICE
 
 _SALE_DETAILS = ["uuid", "line_no", *PAIR, "issued_at", "litres", "unit_price"]
 
 
-def margin_per_fuel(sales: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each sold fuel's revenue less its litres sold at the mean cost per litre bought."""
+def margin_per_fuel(moved: DataFrame, add_up: Callable[[str], Column] = fact_total) -> DataFrame:
+    """Each sold fuel's revenue less its litres sold at the mean cost per litre bought.
+
+    ``moved`` holds the movements or, with ``total`` as ``add_up``, sums of them.
+    """
     litres_sold, revenue, margin = F.col("litres_sold"), F.col("revenue"), F.col("margin")
     return (
-        movements(sales, purchases)
-        .groupBy("product_id")
+        moved.groupBy("product_id")
         .agg(
-            fact_total("sold").alias("litres_sold"),
-            fact_total("earned").alias("revenue"),
-            ratio(fact_total("spent"), fact_total("bought")).alias("unit_cost"),
+            add_up("sold").alias("litres_sold"),
+            add_up("earned").alias("revenue"),
+            ratio(add_up("spent"), add_up("bought")).alias("unit_cost"),
         )
         .where(litres_sold > 0)
         .withColumn("margin", revenue - litres_sold * F.col("unit_cost"))

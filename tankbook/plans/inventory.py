@@ -21,13 +21,17 @@ class Stock:
     """The stock of all active pairs over all days with facts, straight from the books.
 
     It opens from the last tank reading before those days. Later readings never correct it.
+    Callers that have the facts' ``daily_movements`` in a table can spare the ledger its scans.
     """
 
-    def __init__(self, books: Books):
+    def __init__(self, books: Books, daily_movements: DataFrame | None = None):
         self.books = books
+        self._daily_movements = daily_movements
 
     @cached_property
     def period(self) -> Period:
+        if self._daily_movements is not None:
+            return Period.spanning(self._daily_movements)
         return rollups.activity_period(self.books.sales, self.books.purchases)
 
     @property
@@ -44,7 +48,9 @@ class Stock:
         return openings.limit(0) if self.period.is_empty else openings
 
     def by_day(self, *also: str) -> DataFrame:
-        moved = rollups.daily_movements(self.books.sales, self.books.purchases, *also)
+        moved = self._daily_movements
+        if moved is None:
+            moved = rollups.daily_movements(self.books.sales, self.books.purchases, *also)
         return ledger.daily_ledger(self.openings, moved, self.period)
 
     def on_last_day(self) -> DataFrame:

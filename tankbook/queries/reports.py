@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tankbook.functions.amounts import total
 from tankbook.operators import (
     anomalies,
     catalogue,
@@ -15,9 +16,9 @@ from tankbook.operators import (
     sales_reports,
 )
 from tankbook.plans.inventory import Stock
-from tankbook.plans.models import active_series
 from tankbook.plans.rollups import refresh_customers, refresh_suppliers
 from tankbook.queries.defaults import CALENDAR_END, REPORT_DAY
+from tankbook.schemas import PAIR_DAY
 from tankbook.sources.books import Data, open_books
 from tankbook.sources.scratch import materialize
 from tankbook.sources.warehouse import Warehouse
@@ -40,11 +41,15 @@ def executive_summary(spark: SparkSession, data: Data, as_of: date = REPORT_DAY)
 def headline_kpis(spark: SparkSession, data: Data) -> DataFrame:
     """The chain's revenue, litres, margin, invoices, anomalies and open alerts."""
     books = open_books(spark, data)
+    # All but the invoice count follow from the daily sums, so one scan of the facts serves them.
+    sums = rollups.daily_movements(books.sales, books.purchases, "earned", "spent")
+    days = materialize(sums, "days")
+    series = days.where("sold > 0").selectExpr(*PAIR_DAY, "sold AS litres")
     return management.headline(
         books.sales,
-        margins.margin_per_fuel(books.sales, books.purchases),
-        anomalies.unusual_volumes(active_series(books)),
-        Stock(books).pending_alerts(),
+        margins.margin_per_fuel(days, add_up=total),
+        anomalies.unusual_volumes(catalogue.only_active(series, books.stations, books.products)),
+        Stock(books, days).pending_alerts(),
     )
 
 
@@ -92,7 +97,7 @@ def sales_drilldown_totals(spark: SparkSession, data: Data) -> DataFrame:
 def gross_margin(spark: SparkSession, data: Data) -> DataFrame:
     """Each fuel's revenue less the cost of the litres sold."""
     books = open_books(spark, data)
-    fuels = margins.margin_per_fuel(books.sales, books.purchases)
+    fuels = margins.margin_per_fuel(rollups.movements(books.sales, books.purchases))
     named = catalogue.with_product_name(fuels, books.products)
     return named.select("product_id", "product", *fuels.columns[1:])
 
