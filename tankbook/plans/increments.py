@@ -81,7 +81,7 @@ def absorb_new_facts(warehouse: Warehouse, books: Books) -> None:
     def restate(table: KeyedTable) -> Written:
         new = backlog.new_for(table)
         if new is None:
-            return table.upsert(Stock(backlog.everything()).by_day(), tag=backlog.tag)
+            return _rebuild_ledger(table, backlog.everything(), backlog.tag)
         arrived = rollups.daily_movements(new.sales, new.purchases)
         return add_to_ledger(table, books, arrived, backlog.tag)
 
@@ -97,6 +97,14 @@ def absorb_new_facts(warehouse: Warehouse, books: Books) -> None:
         run.wrote(store_alerts(warehouse.alerts, stock, books.stations), warehouse.alerts.name)
 
 
+def _rebuild_ledger(table: KeyedTable, books: Books, tag: str) -> Written:
+    """Recompute from the first fact through the last fact or stored day, whichever is later."""
+    stock = Stock(books)
+    days = Period(stock.period.start, max(stock.last_day, table.span().end))
+    moved = rollups.daily_movements(books.sales, books.purchases)
+    return table.upsert(ledger.daily_ledger(stock.openings, moved, days), tag=tag)
+
+
 class _Backlog:
     """The appends to the fact tables so far. A result's last tag says how many it includes."""
 

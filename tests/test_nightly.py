@@ -107,6 +107,12 @@ def test_increments_count_each_load_once_and_leave_the_old_facts_unread(warehous
     assert values(warehouse.alerts.read(), "closing") == [-10, 55, 75, 85, 90]
 
 
+def test_the_first_increment_restates_days_stored_beyond_the_last_fact(warehouse, books):
+    run_nightly(warehouse, books, skip_ingest=True, period=Period(end=day("2025-07-03")))
+    run_incremental(warehouse, books)
+    assert values(warehouse.inventory.read(), "closing") == [85, 85, 85, 95, 95, 100]
+
+
 def test_the_views_answer_from_the_stored_tables(spark, warehouse, sample_dir):
     books = Books(spark, sample_dir)
     run_nightly(warehouse, books, skip_ingest=True)
