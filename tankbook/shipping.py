@@ -8,3 +8,7 @@ from pyspark import cloudpickle
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions by value, so that executors don't need this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+# A module that travels whole takes its imports along, and this is one of them.
+ship_with_tasks(__name__)
