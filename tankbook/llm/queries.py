@@ -3,11 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankbook.llm import decontamination, mixing, near_duplicates, quality, sharding
-from tankbook.llm.corpus import read_table, text_or_empty
-from tankbook.sources.scratch import materialize
+from tankbook.llm import (
+    decontamination,
+    html_extraction,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    sharding,
+    token_files,
+    toxicity,
+)
+from tankbook.llm.corpus import read_table, row_key, text_or_empty
+from tankbook.llm.tokenizing import TokenizerFile, tokenizer_path
+from tankbook.sources.scratch import materialize, scratch_folder
 
 SHARD_COUNT = 24
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
 
 _ID_BYTES = 8
 
@@ -70,3 +83,52 @@ def quality_verdicts(spark: SparkSession, data: str) -> DataFrame:
         "kept",
         "distance",
     )
+
+
+def passage_removal(spark: SparkSession, data: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes, and a digest of what remains."""
+    docs = read_table(spark, data, "documents")
+    whole = docs.select(
+        row_key(docs).alias("key"),
+        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
+        F.sha2(text_or_empty(), 256).alias("whole_sha256"),
+    )
+    cut = repeated_passages.find_repeats(docs).selectExpr(
+        "key", "length(kept) AS n_kept", "size(spans) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+    return whole.join(cut, "key", "left").selectExpr(
+        "key.id AS doc_id",
+        "n_bytes",
+        "coalesce(n_bytes - n_kept, 0) AS n_removed",
+        "coalesce(n_spans, 0L) AS n_spans",
+        "coalesce(kept_sha256, whole_sha256) AS kept_sha256",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the ``held_out`` fifth."""
+    docs = read_table(spark, data, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.train_toxicity(docs, read_table(spark, data, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def page_articles(spark: SparkSession, data: str) -> DataFrame:
+    """The main text of each web page."""
+    articles = html_extraction.extract_main_text(read_table(spark, data, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return articles.select("page_id", "url", "text", n_chars, "n_shared_lines")
+
+
+def token_file_index(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place, length and checksum."""
+    output = output or scratch_folder(spark, "token-files").path
+    tokenizer = TokenizerFile.load(spark, tokenizer_path(TOKENIZER))
+    token_files.write_token_files(read_table(spark, data, "documents"), output, tokenizer, END_ID)
+    written = token_files.read_token_files(spark, output)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -76,6 +76,7 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard], seed: int = 0) -> Data
     return (
         # The offsets have a few rows per task and shard, however many documents there are.
         placed.join(F.broadcast(offsets), ["shard", block])
+        .select(placed["*"], offset)
         .withColumn("slot", F.col(offset) + rank - 1)
         .drop(block, offset)
     )
