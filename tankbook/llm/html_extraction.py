@@ -88,7 +88,7 @@ def _hash(text: str) -> int:
 
 
 def _sketches(pages: DataFrame) -> DataFrame:
-    """Each page's host and path, its lines' hashes, and the lengths of the candidates among them."""
+    """Each page's host and path, its lines' hashes, and the lengths of its candidate lines."""
 
     def sketch(html: pa.Scalar) -> dict:
         lines = _parse(html)

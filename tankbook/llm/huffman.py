@@ -52,8 +52,9 @@ class Code:
         # A code owns all entries of the decoding table whose index starts with it.
         entries = 1 << (self._width - lengths[ordered].astype(np.int64))
         self._table = np.repeat((ordered << 8 | self.lengths[ordered]).astype(np.uint32), entries)
-        self._top_aligned = np.zeros(len(lengths), np.uint64)
-        self._top_aligned[ordered] = offsets_of(entries)[:-1].astype(np.uint64) << (64 - self._width)
+        first_entry = np.zeros(len(lengths), np.uint64)
+        first_entry[ordered] = offsets_of(entries)[:-1]
+        self._top_aligned = first_entry << (64 - self._width)
 
     def block_counts(self, counts: np.ndarray) -> np.ndarray:
         return -(-counts // self.block)
@@ -61,7 +62,7 @@ class Code:
     def encode(
         self, ids: np.ndarray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bytes of sequences that meet at ``offsets``, where those meet, and the checkpoints."""
+        """The bytes of sequences that meet at ``offsets``, where they meet, and checkpoints."""
         counts, blocks = np.diff(offsets), self.block_counts(np.diff(offsets))
         bit = offsets_of(self.lengths[ids])
         first_of_block = np.repeat(offsets[:-1], blocks)

@@ -93,7 +93,7 @@ class Evidence(NamedTuple):
 
         ``without`` leaves out one text of that label, so a training text can't vouch for itself.
         """
-        clean, toxic = (np.maximum(n - (label == without), 0) for label, n in enumerate(self.counts))
+        clean, toxic = np.maximum(self.counts - [[without == 0], [without == 1]], 0)
         texts, z = np.maximum(clean + toxic, 1), 2.5
         low = (toxic + z * z / 2 - z * np.sqrt(clean * toxic / texts + z * z / 4)) / (texts + z * z)
         usual = (self.counts[1].sum() + 1) / (self.counts[0].sum() + 1)
@@ -110,7 +110,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> "ToxicityModel":
-        """Fit to texts labelled 0 or 1. Without both labels, every text scores the smoothed mean."""
+        """Fit to texts labelled 0 or 1. Without both labels, every text gets the same score."""
         random, words = np.random.default_rng(seed), split_words(texts)
         vocabulary = Evidence.gather(words.distinct, words, labels)
         model = cls(
@@ -138,7 +138,7 @@ class ToxicityModel:
         return gru.sigmoid(np.maximum.reduceat(logits, offsets_of(counts)[:-1]).astype(float))
 
     def _embed(self, rows: np.ndarray, trigrams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        sums = [np.add.reduceat(values[trigrams], offsets[:-1]) for values in self.trigram_vectors.T]
+        sums = [np.add.reduceat(axis[trigrams], offsets[:-1]) for axis in self.trigram_vectors.T]
         means = np.column_stack(sums) / np.diff(offsets).astype(np.float32)[:, None]
         return np.column_stack([self.word_vectors[rows], means])
 

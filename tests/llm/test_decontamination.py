@@ -1,5 +1,4 @@
 import math
-import random
 import re
 from collections import Counter
 
@@ -112,7 +111,8 @@ def test_only_contaminated_rows_are_dropped(spark, items):
 
 def test_empty_tables_have_no_leaks(spark, items):
     assert decontamination.flag_contaminated(frame(spark, []), items).count() == 0
-    assert decontamination.drop_contaminated(frame(spark, DOCS), items.limit(0)).count() == len(DOCS)
+    kept = decontamination.drop_contaminated(frame(spark, DOCS), items.limit(0))
+    assert kept.count() == len(DOCS)
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):

@@ -73,7 +73,8 @@ def test_fingerprints_follow_their_definition(text):
 @given(st.integers(0, 6).flatmap(lambda d: st.tuples(st.just(d), st.permutations(range(64)))))
 def test_some_probe_lets_any_close_pair_through(case):
     distance, bits = case
-    differing, budgets = sum(1 << bit for bit in bits[:distance]), pigeonring.chain_budgets(distance)
+    differing = sum(1 << bit for bit in bits[:distance])
+    budgets = pigeonring.chain_budgets(distance)
     assert any(
         not differing & probe.equal
         and all((differing & part).bit_count() <= n for part, n in zip(probe.stretches, budgets))
@@ -106,8 +107,10 @@ def test_components_span_many_tasks(spark):
 
 def test_groups_equal_a_comparison_of_all_pairs(spark, drifting):
     found = near_duplicates.group_near_duplicates(frame(spark, drifting))
-    wanted = [r | {"fingerprint": signed(int(r["fingerprint"], 16))} for r in plain_result(drifting)]
-    assert len({row["fingerprint"] for row in wanted}) > len({row["component_id"] for row in wanted})
+    wanted = plain_result(drifting)
+    for row in wanted:
+        row["fingerprint"] = signed(int(row["fingerprint"], 16))
+    assert len(set(values(wanted, "fingerprint"))) > len(set(values(wanted, "component_id")))
     assert_same_rows(found, wanted)
 
 
