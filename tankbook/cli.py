@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tankbook import schemas
-from tankbook.operators.forecast import HORIZON_DAYS
+from tankbook.functions.outliers import USUAL, Thresholds
+from tankbook.operators.forecast import HORIZON_DAYS, MIN_HISTORY_DAYS
 from tankbook.period import Period
 from tankbook.plans import ingest, inventory, models, rollups
 from tankbook.plans.nightly import run_incremental, run_nightly
-from tankbook.plans.publish import publish
+from tankbook.plans.publish import publish, publish_catalogues
 from tankbook.plans.views import Views
 from tankbook.queries.index import all_queries
 from tankbook.session import build_session
@@ -23,8 +24,8 @@ from tankbook.sources.books import Books
 from tankbook.sources.database import Database
 from tankbook.sources.warehouse import Warehouse
 from tankbook.streaming.anomalies import follow_anomalies
-from tankbook.streaming.batches import landed_files, landed_rows
-from tankbook.streaming.ingest import follow_invoices
+from tankbook.streaming.batches import landed_rows
+from tankbook.streaming.ingest import follow_folders
 from tankbook.streaming.rollups import follow_purchases, follow_sales
 from tankbook.streaming.stock import follow_alerts, follow_stock
 
@@ -42,6 +43,16 @@ _OPTIONS = {
     "--movement-days-only": {**_SWITCH, "help": "leave days without facts out of the ledger"},
     "--continue-on-error": {**_SWITCH, "help": "go on after a stage has failed"},
     "--horizon-days": {"type": int, "default": HORIZON_DAYS, "help": "days to predict"},
+    "--min-history": {"type": int, "default": MIN_HISTORY_DAYS, "help": "days to forecast from"},
+    "--min-days": {"type": int, "default": USUAL.min_days, "help": "days that a baseline needs"},
+    "--fence-factor": {"type": float, "default": USUAL.fence_factor, "help": "in quartile ranges"},
+    "--deviations": {
+        "type": float,
+        "nargs": 3,
+        "default": [USUAL.moderate_from, USUAL.high_above, USUAL.extreme_above],
+        "metavar": ("MODERATE", "HIGH", "EXTREME"),
+        "help": "standard deviations at which the severities begin",
+    },
     "--future-only": {**_SWITCH, "help": "don't store the fit to history"},
     "--inbox-root": {"help": "sweep real folders under this path instead of the table of files"},
     "--files": {"required": True, "help": "folder under which invoice files land"},
@@ -137,16 +148,23 @@ def dimensions(warehouse: Warehouse, books: Books, options: Options) -> None:
 
 
 @_command()
+def notices(warehouse: Warehouse, books: Books, options: Options) -> None:
+    """Queue the notices that new and regraded stock alerts call for."""
+    inventory.queue_notices(warehouse, warehouse.alerts.read())
+
+
+@_command("--deviations", "--fence-factor", "--min-days")
 def anomalies(warehouse: Warehouse, books: Books, options: Options) -> None:
     """Detect unusual volumes in the stored daily sales."""
-    models.refresh_anomalies(warehouse, models.stored_series(warehouse, books))
+    thresholds = Thresholds(*options.deviations, options.fence_factor, options.min_days)
+    models.refresh_anomalies(warehouse, models.stored_series(warehouse, books), thresholds)
 
 
-@_command("--horizon-days", "--future-only")
+@_command("--horizon-days", "--future-only", "--min-history")
 def forecast(warehouse: Warehouse, books: Books, options: Options) -> None:
     """Forecast demand from the stored daily sales."""
-    series = models.stored_series(warehouse, books)
-    models.refresh_forecasts(warehouse, series, options.horizon_days, options.future_only)
+    settings = options.horizon_days, options.future_only, options.min_history
+    models.refresh_forecasts(warehouse, models.stored_series(warehouse, books), *settings)
 
 
 @_command()
@@ -157,17 +175,19 @@ def backtest(warehouse: Warehouse, books: Books, options: Options) -> None:
 
 @_command("--url", *_PERIOD)
 def publish_results(warehouse: Warehouse, books: Books, options: Options) -> None:
-    """Upsert the stored results into the dashboard's database."""
+    """Upsert the catalogues and the stored results into the dashboard's database."""
     variables = {"user": "TANKBOOK_DB_USER", "password": "TANKBOOK_DB_PASSWORD"}
     login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
-    publish(warehouse, Database(warehouse.spark, options.url, login), _period(options))
+    database = Database(warehouse.spark, options.url, login)
+    publish_catalogues(books, database)
+    publish(warehouse, database, _period(options))
 
 
 @_command("--files", *_PACE)
 def stream_invoices(warehouse: Warehouse, books: Books, options: Options) -> None:
     """Load invoice files as they arrive."""
-    files = landed_files(warehouse.spark, options.files, options.files_per_batch)
-    follow_invoices(warehouse, books, files, options.every).awaitTermination()
+    pace = options.every, options.files_per_batch
+    follow_folders(warehouse, books, options.files, *pace).awaitTermination()
 
 
 @_command("--sales", *_PACE)

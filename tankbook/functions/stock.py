@@ -23,6 +23,14 @@ RESPONSE_HOURS = {
     labels.ALERT_INFORMATION: 48,
 }
 
+# How staff are told of an alert of each level.
+CHANNELS = {
+    labels.ALERT_NEGATIVE: [labels.URGENT_CALL],
+    labels.ALERT_CRITICAL: [labels.EMAIL, labels.SMS],
+    labels.ALERT_WARNING: [labels.EMAIL],
+    labels.ALERT_INFORMATION: [labels.SYSTEM_LOG],
+}
+
 
 def litres_at(pct: int, capacity: Column) -> Column:
     """The litres that fill ``pct`` percent of the tanks; null without a positive capacity."""
@@ -58,5 +66,12 @@ def alert_severity(litres: Column, capacity: Column) -> Column:
 
 
 def response_hours(severity: Column) -> Column:
-    hours = F.create_map(*[F.lit(part) for entry in RESPONSE_HOURS.items() for part in entry])
-    return hours[severity]
+    return _by_level(RESPONSE_HOURS)[severity]
+
+
+def channels(severity: Column) -> Column:
+    return _by_level(CHANNELS)[severity]
+
+
+def _by_level(values: dict[str, object]) -> Column:
+    return F.create_map(*[F.lit(part) for entry in values.items() for part in entry])

@@ -25,6 +25,12 @@ ALERT_WARNING = "Advertencia"
 ALERT_CRITICAL = "Crítico"
 ALERT_NEGATIVE = "Error"
 
+# Channels by which staff hear of an alert.
+SYSTEM_LOG = "Log sistema"
+EMAIL = "Email"
+SMS = "SMS"
+URGENT_CALL = "Alerta urgente"
+
 # Direction and severity of a volume anomaly.
 PEAK = "alta"
 SLUMP = "baja"
@@ -41,6 +47,13 @@ INSERTED = "insertado"
 UPDATED = "actualizado"
 DELETED = "eliminado"
 
+# The nightly run and its stages, as the run log and the heartbeats name them.
+NIGHTLY_RUN = "pipeline_completo"
+ROLLUPS_STAGE = "actualizar_agregaciones"
+DAILY_SALES_STAGE = "actualizar_ventas_diarias"
+WEEKLY_PURCHASES_STAGE = "actualizar_compras_periodo"
+INVENTORY_STAGE = "calcular_inventario"
+
 # Status of a job in the run log, and of a process in the heartbeat table.
 RUN_SUCCEEDED = "exitoso"
 RUN_WARNED = "warning"

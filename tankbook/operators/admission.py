@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankbook import labels
@@ -25,14 +25,24 @@ def fingerprint(invoices: DataFrame) -> DataFrame:
     return invoices.withColumns({"digest": F.sha2("content", 256), "content": kept_for_repair})
 
 
-def stored_uuids(registry: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
+def unregistered_uuids(registry: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each ``uuid`` that only the facts hold, with the table, sales first, as ``seen_in``."""
+    facts = _first_sightings(_seen_in(sales, "sales"), _seen_in(purchases, "purchases"))
+    return facts.join(registry, "uuid", "left_anti")
+
+
+def stored_uuids(registry: DataFrame, unregistered: DataFrame) -> DataFrame:
     """Each stored ``uuid`` once, with the first table that holds it as ``seen_in``."""
-    sightings = [
-        table.select("uuid", F.lit(place).alias("place"))
-        for place, table in enumerate([registry, sales, purchases])
-    ]
-    first_place = F.lit(_PLACES)[F.min("place")].alias("seen_in")
-    return stack(*sightings).groupBy("uuid").agg(first_place)
+    return _first_sightings(_seen_in(registry, "registry"), unregistered)
+
+
+def _seen_in(table: DataFrame, name: str) -> DataFrame:
+    return table.select("uuid", F.lit(name).alias("seen_in"))
+
+
+def _first_sightings(*tables: DataFrame) -> DataFrame:
+    first = F.min(F.array_position(F.lit(_PLACES), F.col("seen_in")))
+    return stack(*tables).groupBy("uuid").agg(F.lit(_PLACES)[first - 1].alias("seen_in"))
 
 
 def judge(invoices: DataFrame, stored: DataFrame, order: Sequence[str] = FOLDER_ORDER) -> DataFrame:
@@ -85,8 +95,8 @@ def with_outcome(judged: DataFrame, outcome: str) -> DataFrame:
     return judged.where(F.col("outcome") == outcome)
 
 
-def counts_per_folder(judged: DataFrame, folders: DataFrame) -> DataFrame:
-    """Processed, duplicate and failed files per listed folder, even one without files."""
+def counts_per_folder(judged: DataFrame, folders: DataFrame, **tests: Column) -> DataFrame:
+    """Per listed folder, even an empty one, its files by outcome and by any further ``tests``."""
     outcome = F.col("outcome")
     counts = judged.groupBy("folder").agg(
         F.count("*").alias("file_count"),
@@ -94,6 +104,7 @@ def counts_per_folder(judged: DataFrame, folders: DataFrame) -> DataFrame:
         F.count_if(outcome == labels.DUPLICATE).alias("duplicates"),
         F.count_if(outcome == labels.FAILED).alias("errors"),
         F.sum("fact_count").alias("fact_count"),
+        *[F.count_if(test).alias(name) for name, test in tests.items()],
     )
     return (
         folder_listings(folders)

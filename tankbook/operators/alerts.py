@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tankbook import schemas
 from tankbook.functions.amounts import ratio
 from tankbook.functions.calendar import day_literal, seconds_between
-from tankbook.functions.stock import alert_severity, response_hours
+from tankbook.functions.stock import alert_severity, channels, response_hours
 from tankbook.schemas import PAIR_DAY
 
 # A day's alerts are raised by the nightly run, at this hour of the next day.
@@ -27,6 +27,12 @@ def raise_alerts(ledger: DataFrame) -> DataFrame:
     )
 
 
+def unqueued_notices(alerts: DataFrame, outbox: DataFrame) -> DataFrame:
+    """One notice per alert and ``channel`` of its level, unless queued before at that level."""
+    due = alerts.withColumn("channel", F.explode(channels(F.col("severity"))))
+    return due.join(outbox, [*PAIR_DAY, "severity", "channel"], "left_anti")
+
+
 def with_response(alerts: DataFrame, followups: DataFrame) -> DataFrame:
     """Add whether each alert ``has_note``, and when it was first ``attended_at``, if ever."""
     responses = followups.groupBy(*PAIR_DAY).agg(

@@ -6,21 +6,12 @@ from pyspark.sql import functions as F
 from tankbook.partitioning import task_count
 from tankbook.schemas import PAIR
 
-# The most fuels that are written into a query as a constant list.
-MAX_LISTED_FUELS = 1_000
-
 
 def active_pairs(stations: DataFrame, products: DataFrame) -> DataFrame:
     """Every active fuel at every active station, with both names and the station's ``capacity``."""
     sites = stations.where("active").select("station_id", "station", "capacity")
     fuels = products.where("active").select("product_id", "product")
-    listed = fuels.take(MAX_LISTED_FUELS + 1)
-    if 0 < len(listed) <= MAX_LISTED_FUELS:
-        ids, names = (F.lit(list(values)) for values in zip(*listed))
-        catalogue = F.map_from_arrays(ids.cast("array<bigint>"), names)
-        return sites.select("*", F.explode(catalogue).alias("product_id", "product"))
-
-    # Any other catalogue stays distributed, in shards that each station visits.
+    # The catalogue stays distributed, in shards that each station visits.
     shards = task_count(fuels)
     visits = sites.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     sharded = fuels.withColumn("shard", F.pmod(F.hash("product_id"), shards))

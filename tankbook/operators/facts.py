@@ -56,9 +56,10 @@ def registry_rows(load: DataFrame) -> DataFrame:
 
 
 def quarantine_rows(load: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """The failed files, except those already set aside under that path with those bytes."""
-    failed = with_outcome(load, labels.FAILED).select(*schemas.QUARANTINE.names)
-    return failed.join(quarantined, ["file_path", "digest"], "left_anti")
+    """The files whose bytes failed, except those already set aside under that path."""
+    failed = with_outcome(load, labels.FAILED).where(F.isnull("read_error"))
+    new = failed.join(quarantined, ["file_path", "digest"], "left_anti")
+    return new.select(*schemas.QUARANTINE.names)
 
 
 def invoice_totals(journal: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:

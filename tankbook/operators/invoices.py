@@ -29,17 +29,25 @@ def named_like_invoices(files: DataFrame) -> DataFrame:
     return files.where(path.endswith(INVOICE_ENDING) & path.contains("/"))
 
 
-def waiting_files(files: DataFrame, folders: DataFrame) -> DataFrame:
-    """The invoice files directly inside a listed folder, which gives their kind and station."""
+def invoice_files(files: DataFrame) -> DataFrame:
+    """The files named like invoices, with their ``folder``, ``file_name`` and ``byte_count``."""
     name = F.substring_index("file_path", "/", -1)
-    located = named_like_invoices(files).withColumns(
+    return named_like_invoices(files).withColumns(
         {
             "folder": F.left("file_path", F.length("file_path") - F.length(name) - 1),
             "file_name": name,
             "byte_count": F.octet_length("content").cast("bigint"),
         }
     )
-    return look_up(located, folder_listings(folders), ["folder"])
+
+
+def in_listed_folders(files: DataFrame, folders: DataFrame) -> DataFrame:
+    """The invoice files directly inside a listed folder, which gives their kind and station."""
+    return look_up(files, folder_listings(folders), ["folder"])
+
+
+def waiting_files(files: DataFrame, folders: DataFrame) -> DataFrame:
+    return in_listed_folders(invoice_files(files), folders)
 
 
 def decode(files: DataFrame) -> DataFrame:

@@ -72,6 +72,26 @@ def daily_ledger(openings: DataFrame, daily_movements: DataFrame, period: Period
     )
 
 
+def resumed_ledger(
+    starts: DataFrame, stored: DataFrame, daily_movements: DataFrame, period: Period
+) -> DataFrame:
+    """The ledger of each pair of ``starts``, from its own ``first_day`` to the end of ``period``.
+
+    A pair opens from its last ``stored`` closing before that day, or else from its ``opening``.
+    """
+    first_days = starts.select(*PAIR, "first_day")
+    is_resumed = F.col("business_date") >= F.col("first_day")
+
+    def with_first_day(rows: DataFrame) -> DataFrame:
+        return rows.join(first_days, PAIR)
+
+    eves = with_first_day(stored).where(~is_resumed).groupBy(*PAIR)
+    eves = eves.agg(F.max_by("closing", "business_date").alias("eve"))
+    openings = starts.join(eves, PAIR, "left").withColumn("opening", F.coalesce("eve", "opening"))
+    moved = with_first_day(daily_movements).where(is_resumed).drop("first_day")
+    return with_first_day(daily_ledger(openings, moved, period)).where(is_resumed).drop("first_day")
+
+
 def movement_days(ledger: DataFrame, also: DataFrame | None = None) -> DataFrame:
     """The days on which fuel was bought or sold, and those that ``also`` has a row for."""
     moved = F.col("bought") + F.col("sold") > 0

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tankbook import labels
 from tankbook.frames import stack
 from tankbook.functions.amounts import mean_price, or_zero, percent, total
 from tankbook.period import Period
@@ -90,3 +91,32 @@ def headline(
     ]
     stacked = stack(*parts)
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+
+
+def results_per_pair(
+    pairs: DataFrame,
+    ledger: DataFrame,
+    daily_sales: DataFrame,
+    anomalies: DataFrame,
+    forecasts: DataFrame,
+) -> DataFrame:
+    """One line per pair on what the stored tables hold for it: stock, anomalies and forecast."""
+    day, is_ahead = F.col("business_date"), F.col("kind") == labels.PREDICTION
+    figures = [
+        (ledger, {"closing": F.max_by("closing", day), "status": F.max_by("status", day)}),
+        (daily_sales, {"day_count": F.count("*")}),
+        (anomalies, {"anomaly_count": F.count("*"), "last_anomaly_date": F.max(day)}),
+        (
+            forecasts,
+            {
+                "forecast_rows": F.count("*"),
+                "horizon_end": F.max(F.when(is_ahead, day)),
+                "forecast_litres": F.round(F.sum(F.when(is_ahead, F.col("predicted"))), 2),
+            },
+        ),
+    ]
+    lines = pairs.select(*PAIR)
+    for table, measures in figures:
+        summary = table.groupBy(*PAIR).agg(*[value.alias(name) for name, value in measures.items()])
+        lines = lines.join(summary, PAIR, "left")
+    return lines.fillna(0, ["day_count", "anomaly_count", "forecast_rows"])

@@ -7,21 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankbook.functions.outliers import (
-    FENCE_RANGES,
-    MIN_BASELINE_DAYS,
-    MODERATE_FROM,
-    TIE,
-    in_millionths,
-    severity,
-)
+from tankbook.functions.outliers import TIE, USUAL, Thresholds, in_millionths, severity
 from tankbook.schemas import PAIR, PAIR_DAY, REAL, SMALL, columns
 from tankbook.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
-def peel_anomalies(series: DataFrame) -> DataFrame:
+def peel_anomalies(series: DataFrame, thresholds: Thresholds = USUAL) -> DataFrame:
     """Each flagged day, with the ``round_no`` that flagged it and its score at that point.
 
     A series stops when a pass flags nothing or leaves it too short or constant. Each iterates
@@ -29,15 +22,20 @@ def peel_anomalies(series: DataFrame) -> DataFrame:
     """
     days = series.select(*PAIR_DAY, "litres", in_millionths(F.col("litres")).alias("value"))
     schema = columns(days.schema, round_no=SMALL, z_score=REAL)
+    limits = thresholds.min_days, thresholds.fence_factor, thresholds.moderate_from
+
+    def peel(one_series: pa.Table) -> pa.Table:
+        return _peel(one_series, *limits)
+
     return (
         days.groupBy(*PAIR)
-        .applyInArrow(_peel, schema)
+        .applyInArrow(peel, schema)
         .select(*PAIR_DAY, "round_no", "litres", "z_score")
-        .withColumn("severity", severity(F.col("z_score")))
+        .withColumn("severity", severity(F.col("z_score"), thresholds))
     )
 
 
-def _peel(days: pa.Table) -> pa.Table:
+def _peel(days: pa.Table, min_days: int, fence_factor: float, deviations: float) -> pa.Table:
     days = days.sort_by("business_date")
     values = days["value"].to_numpy()
     flagged_in = np.zeros(len(values), dtype=np.int32)
@@ -45,13 +43,13 @@ def _peel(days: pa.Table) -> pa.Table:
     for pass_no in count(1):
         remaining = np.flatnonzero(flagged_in == 0)
         rest = values[remaining]
-        if len(rest) < MIN_BASELINE_DAYS or rest.min() == rest.max():
+        if len(rest) < min_days or rest.min() == rest.max():
             break
         z_scores[remaining] = (rest - rest.mean()) / rest.std(ddof=1)
         q1, q3 = np.quantile(rest, [0.25, 0.75])
-        reach = (q3 - q1) * FENCE_RANGES
+        reach = (q3 - q1) * fence_factor
         outside = (rest < q1 - reach) | (rest > q3 + reach)
-        unusual = remaining[outside & (np.abs(z_scores[remaining]) >= MODERATE_FROM - TIE)]
+        unusual = remaining[outside & (np.abs(z_scores[remaining]) >= deviations - TIE)]
         if not len(unusual):
             break
         flagged_in[unusual] = pass_no

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankbook import labels
-from tankbook.functions.amounts import as_total, fact_total, rounded_ratio
+from tankbook.frames import stack
+from tankbook.functions.amounts import as_total, fact_total, rounded_ratio, total
 from tankbook.functions.calendar import week_start
 from tankbook.period import Period
 from tankbook.schemas import PAIR, PAIR_DAY
@@ -70,6 +71,12 @@ def daily_movements(sales: DataFrame, purchases: DataFrame, *also: str) -> DataF
     return sum_by_day(movements(sales, purchases), *also)
 
 
+def add_up_days(*sums: DataFrame) -> DataFrame:
+    """One table of daily movements from several, each with ``bought``, ``sold`` or both."""
+    days = stack(*sums).groupBy(*PAIR_DAY)
+    return days.agg(total("bought").alias("bought"), total("sold").alias("sold"))
+
+
 def net_litres() -> Column:
     """A group's litres bought minus its litres sold."""
     return as_total(fact_total("bought") - fact_total("sold"))

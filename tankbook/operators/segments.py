@@ -1,5 +1,7 @@
 """Group customers by how often, how much, how recently and at what hours they buy."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,8 +11,11 @@ from tankbook import labels
 from tankbook.functions.amounts import fact_total, ratio
 from tankbook.functions.invoice_fields import is_identified
 
+logger = logging.getLogger("tankbook")
+
 SEGMENTS = 5
 
+_MAX_STEPS = 100
 _SEED = 1
 _MIN_TASKS = 8
 _CUSTOMERS_PER_TASK = 250_000
@@ -56,7 +61,9 @@ def assign_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         .sortWithinPartitions("customer_tax_id")
         .select(array_to_vector(F.array(*point)).alias("features"))
     )
-    model = KMeans(k=segments, seed=_SEED, maxIter=100, tol=0.01).fit(points)
+    model = KMeans(k=segments, seed=_SEED, maxIter=_MAX_STEPS, tol=0.01).fit(points)
+    if model.summary.numIter >= _MAX_STEPS:
+        logger.warning("The customer segments still moved after %d steps", _MAX_STEPS)
     sized = zip(model.clusterCenters(), model.summary.clusterSizes)
     centres = [centre.tolist() for centre, size in sized if size]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 
 from tankbook.functions.calendar import day_literal, month_start
 
+# Pairs are dealt to this many buckets, so that a set of buckets fits the bits of a long.
+BUCKETS = 63
+ALL_BUCKETS = (1 << BUCKETS) - 1
+_BUCKET = f"pmod(hash(bigint(station_id), bigint(product_id)), {BUCKETS})"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -37,9 +43,11 @@ class Period:
             inside &= F.col(column) <= day_literal(self.end)
         return inside
 
-    def touches_month(self, start: date) -> bool:
+    def buckets_in(self, month: date) -> int:
+        """All buckets if the period has a day in the month that starts then, and otherwise none."""
         first_month = (self.start or date.min).replace(day=1)
-        return not self.is_empty and first_month <= start <= (self.end or date.max)
+        touched = not self.is_empty and first_month <= month <= (self.end or date.max)
+        return ALL_BUCKETS if touched else 0
 
     def whole_weeks(self) -> Period:
         """Widened to the Monday on or before the start and the Sunday on or after the end."""
@@ -51,30 +59,32 @@ class Period:
 
 
 @dataclass(frozen=True)
-class Months:
-    """Whole calendar months that needn't follow one another, each given by its first day."""
+class Slices:
+    """Some pairs in some months: for the first day of each month, one bit per bucket of pairs."""
 
-    starts: frozenset[date]
+    buckets: Mapping[date, int]
 
     @classmethod
-    def touched_by(cls, rows: DataFrame, column: str = "business_date") -> Months:
-        """The months in which ``rows`` has a day. Runs a job."""
-        (starts,) = rows.agg(F.collect_set(month_start(column))).first()
-        return cls(frozenset(starts))
+    def touched_by(cls, rows: DataFrame, column: str = "business_date") -> Slices:
+        """The slices in which ``rows`` has a row. Runs a job."""
+        bits = F.expr(f"bit_or(shiftleft(1L, {_BUCKET}))")
+        return cls(dict(rows.groupBy(month_start(column)).agg(bits).collect()))
 
     @property
     def is_empty(self) -> bool:
-        return not self.starts
+        return not self.buckets
 
     def contains(self, column: str = "business_date") -> Column:
-        listed = ", ".join(f"DATE '{start}'" for start in sorted(self.starts))
-        return F.expr(f"trunc({column}, 'month') IN ({listed})") if listed else F.lit(False)
+        if self.is_empty:
+            return F.lit(False)
+        listed = ", ".join(f"DATE '{month}', {bits}L" for month, bits in self.buckets.items())
+        return F.expr(f"getbit(map({listed})[trunc({column}, 'month')], {_BUCKET}) <=> 1")
 
-    def touches_month(self, start: date) -> bool:
-        return start in self.starts
+    def buckets_in(self, month: date) -> int:
+        return self.buckets.get(month, 0)
 
 
-Days = Period | Months
+Days = Period | Slices
 
 
 def add_days(day: date, days: int) -> date:

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankbook import labels
@@ -19,10 +19,17 @@ from tankbook.functions.fuels import FUEL_KEYWORDS, FuelKeywords
 from tankbook.operators import admission, facts, invoices
 from tankbook.operators.admission import FOLDER_ORDER
 from tankbook.partitioning import use_all_cores
-from tankbook.plans.runs import logged_run, side_by_side
+from tankbook.plans.runs import Run, logged_run, side_by_side
 from tankbook.sources.books import Books
 from tankbook.sources.folders import Folder
-from tankbook.sources.inbox import archive, list_files, read_files
+from tankbook.sources.inbox import (
+    Move,
+    archive,
+    leaves_root,
+    list_files,
+    move_to_archive,
+    read_files,
+)
 from tankbook.sources.scratch import materialize, short_lived_folder
 from tankbook.sources.tables import AppendTable, Written
 from tankbook.sources.warehouse import Warehouse
@@ -41,17 +48,29 @@ class Inbox:
         return cls(use_all_cores(books.files, "file_path"))
 
     def decoded(self, books: Books) -> DataFrame:
-        return invoices.decode(invoices.waiting_files(self.files, books.folders))
-
-    def judged(self, books: Books, scratch: Folder | None = None) -> DataFrame:
-        """Each waiting file with its outcome. Every file is parsed once, and nothing is stored."""
-        parsed = materialize(admission.fingerprint(self.decoded(books)), "invoices", scratch)
-        stored = admission.stored_uuids(books.registry, books.sales, books.purchases)
+        """Files are parsed where they are read, and meet the folder list without their bytes."""
+        parsed = admission.fingerprint(invoices.decode(invoices.invoice_files(self.files)))
+        return invoices.in_listed_folders(parsed, books.folders)
+
+    def judged(
+        self, books: Books, scratch: Folder | None = None, unregistered: DataFrame | None = None
+    ) -> DataFrame:
+        """Each waiting file with its outcome. Every file is parsed once, and nothing is stored.
+
+        Given the ``unregistered`` uuids of the books' facts, it doesn't read the facts.
+        """
+        parsed = materialize(self.decoded(books), "invoices", scratch)
+        if unregistered is None:
+            unregistered = _find_unregistered(books)
+        stored = admission.stored_uuids(books.registry, unregistered)
         return admission.judge(parsed, stored, self.order)
 
-    def screened(self, books: Books, scratch: Folder | None = None) -> DataFrame:
+    def screened(
+        self, books: Books, scratch: Folder | None = None, unregistered: DataFrame | None = None
+    ) -> DataFrame:
         """The same, with the lines of processed files accepted or rejected."""
-        return invoices.screen_lines(self.judged(books, scratch), books.products, self.keywords)
+        judged = self.judged(books, scratch, unregistered)
+        return invoices.screen_lines(judged, books.products, self.keywords)
 
 
 def load_invoices(
@@ -68,8 +87,12 @@ def load_invoices(
         run.wrote(finish_load(warehouse, load_id))
 
         load = warehouse.load_journal.read_writes(load_id)
-        failed = admission.with_outcome(load, labels.FAILED).count()
-        run.met_errors(f"{failed} files failed", failed)
+        failed = (F.col("outcome") == labels.FAILED) & F.isnull("read_error")
+        run.met_problems(
+            load,
+            files_failed=F.when(failed, _with_path("reason")),
+            files_not_read=_with_path("read_error"),
+        )
     return load
 
 
@@ -82,8 +105,9 @@ def begin_load(
     """
     load_id = load_id or uuid.uuid4().hex
     if not warehouse.load_journal.has(load_id):
+        inbox, unregistered = inbox or Inbox.of(books), _unregistered(warehouse, books)
         with short_lived_folder(warehouse.spark, "load") as scratch:
-            load = (inbox or Inbox.of(books)).screened(warehouse.with_registry(books), scratch)
+            load = inbox.screened(warehouse.with_registry(books), scratch, unregistered)
             warehouse.load_journal.append(load.withColumn("loaded_at", F.localtimestamp()), load_id)
     return load_id
 
@@ -103,28 +127,41 @@ def finish_load(warehouse: Warehouse, load_id: str) -> Written:
 
 
 def unfinished_loads(warehouse: Warehouse) -> list[str]:
-    registered = set(warehouse.registry.tags())
-    return [load_id for load_id in warehouse.load_journal.tags() if load_id not in registered]
+    """The latest load if it has no registry rows yet. Each earlier one was finished before it."""
+    return [tag for tag in warehouse.load_journal.tags(last=1) if not warehouse.registry.has(tag)]
 
 
-def sweep_folders(warehouse: Warehouse, books: Books, root: str) -> DataFrame:
+def sweep_folders(
+    warehouse: Warehouse, books: Books, root: str, move: Move = move_to_archive
+) -> DataFrame:
     """Load the files in the listed folders under ``root``, then archive all but the failed ones.
 
-    Returns each file's ``folder``, ``outcome``, ``fact_count`` and ``final_path``. Files only move
-    once the load is stored. If the sweep stops in between, the next archives them as duplicates.
+    Returns each file's ``folder``, ``outcome``, ``fact_count``, ``final_path`` and ``move_error``.
+    Files only move once the load is stored. If the sweep stops in between, or a file can't be
+    moved, the next sweep archives it as a duplicate. A file that can't be read stays waiting.
     """
-    with short_lived_folder(warehouse.spark, "sweep") as scratch:
-        listing = invoices.named_like_invoices(list_files(root, books.folders))
-        files = read_files(root, materialize(listing, "paths", scratch))
-        load = load_invoices(warehouse, books, Inbox(files))
-
-    sweep_id = uuid.uuid4().hex
-    warehouse.swept_files.append(archive(root, load, F.col("outcome") != labels.FAILED), sweep_id)
-    swept = warehouse.swept_files.read_writes(sweep_id)
-    warehouse.sweep_counts.replace(admission.counts_per_folder(swept, books.folders))
+    root = Folder(warehouse.spark, root).qualified()
+    with logged_run(warehouse, "sweep") as run:
+        report_refused_folders(run, books)
+        with short_lived_folder(warehouse.spark, "sweep") as scratch:
+            listing = invoices.named_like_invoices(list_files(root, books.folders))
+            files = read_files(root, materialize(listing, "paths", scratch))
+            load = load_invoices(warehouse, books, Inbox(files))
+
+        sweep_id, handled = uuid.uuid4().hex, F.col("outcome") != labels.FAILED
+        run.wrote(warehouse.swept_files.append(archive(root, load, handled, move), sweep_id))
+        swept, stayed = warehouse.swept_files.read_writes(sweep_id), F.isnotnull("move_error")
+        moves = {"archived": handled & ~stayed, "move_failures": stayed}
+        warehouse.sweep_counts.replace(admission.counts_per_folder(swept, books.folders, **moves))
+        run.met_problems(swept, files_not_archived=_with_path("move_error"))
     return swept
 
 
+def report_refused_folders(run: Run, books: Books) -> None:
+    refused = F.when(leaves_root(F.col("folder")), F.col("folder"))
+    run.met_problems(books.folders, folders_outside_the_root=refused)
+
+
 def load_or_sweep(warehouse: Warehouse, books: Books, root: str | None) -> DataFrame:
     """Sweep the folders under ``root`` or, without one, load the books' table of files."""
     return sweep_folders(warehouse, books, root) if root else load_invoices(warehouse, books)
@@ -133,3 +170,19 @@ def load_or_sweep(warehouse: Warehouse, books: Books, root: str | None) -> DataF
 def append_delivery(table: AppendTable, delivery: DataFrame) -> Written:
     """Append ready-made facts that may overlap earlier deliveries, keeping each line once."""
     return table.append(facts.unseen_lines(delivery, table.read()))
+
+
+def _find_unregistered(books: Books) -> DataFrame:
+    return admission.unregistered_uuids(books.registry, books.sales, books.purchases)
+
+
+def _unregistered(warehouse: Warehouse, books: Books) -> DataFrame:
+    """The uuids that only the books' facts hold, looked for once per folder of books."""
+    table, tag = warehouse.unregistered, uuid.uuid5(uuid.NAMESPACE_URL, books.data_dir).hex
+    if not table.has(tag):
+        table.append(_find_unregistered(books), tag)
+    return table.read_writes(tag)
+
+
+def _with_path(cause: str) -> Column:
+    return F.concat("file_path", F.lit(": "), cause)

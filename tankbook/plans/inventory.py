@@ -4,11 +4,17 @@ from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tankbook import labels
+from tankbook.frames import stack
+from tankbook.functions.calendar import day_literal, month_start
 from tankbook.operators import alerts, catalogue, ledger, rollups
-from tankbook.period import ALL_TIME, Days, Period, add_days
+from tankbook.period import ALL_TIME, NO_DAYS, Days, Period, Slices, add_days
 from tankbook.plans.runs import logged_run
+from tankbook.schemas import PAIR, PAIR_DAY
 from tankbook.sources.books import Books
+from tankbook.sources.scratch import materialize, short_lived_folder
 from tankbook.sources.tables import KeyedTable, Written
 from tankbook.sources.warehouse import Warehouse
 
@@ -65,7 +71,11 @@ class Stock:
 
 
 def refresh_ledger(
-    warehouse: Warehouse, books: Books, period: Period = ALL_TIME, movement_days_only: bool = False
+    warehouse: Warehouse,
+    books: Books,
+    period: Period = ALL_TIME,
+    movement_days_only: bool = False,
+    daily_sales: DataFrame | None = None,
 ) -> Period:
     """Recompute the stored ledger and return the days that were covered.
 
@@ -73,17 +83,23 @@ def refresh_ledger(
     or else from a tank reading. Every balance depends on all earlier ones, so the period is widened
     to leave no gap after the stored days and no stored day after it. For the same reason a sparse
     run also restates the quiet days that are already stored.
+
+    Given the ``daily_sales`` of ``period``, it reads no sale of those days.
     """
     table = warehouse.inventory
-    with logged_run(warehouse, "inventory", heartbeat=True) as run:
-        days, stored = _bounded(period, warehouse.with_facts(books)), table.span()
+    with logged_run(warehouse, labels.INVENTORY_STAGE, heartbeat=True) as run:
+        facts = warehouse.with_facts(books)
+        if daily_sales is not None:
+            facts = facts.replace(sales=stack(facts.sales.where(~period.contains()), daily_sales))
+        days, stored = _bounded(period, facts), table.span()
         balances = [books.snapshots]
         if not (days.is_empty or stored.is_empty):
             days = Period(min(days.start, add_days(stored.end, 1)), max(days.end, stored.end))
             if period.start:
                 first_readings = books.snapshots.where(~Period(start=stored.start).contains())
                 balances = [table.read(Period(end=days.start)), first_readings]
-        rows = _ledger(warehouse.with_facts(books, days), days, *balances)
+        moved = _daily_movements(warehouse.with_facts(books, days), period, daily_sales)
+        rows = _ledger(books, moved, days, *balances)
         if movement_days_only:
             rows = ledger.movement_days(rows, also=table.read(days))
         run.wrote(table.upsert(rows, days))
@@ -91,12 +107,39 @@ def refresh_ledger(
 
 
 def backfill_ledger(warehouse: Warehouse, books: Books, loaded_since: datetime) -> Period:
-    """Restate the stored days, from the earliest one that facts loaded since then fall on.
+    """Restate each pair's stored days, from the earliest that its facts loaded since then fall on.
 
     They are recomputed from all facts rather than corrected, so a repeat changes no balance.
+    Returns the days within which rows were restated.
     """
-    late = warehouse.with_facts(books, warehouse.inventory.span()).loaded_since(loaded_since)
-    return refresh_ledger(warehouse, books, rollups.activity_period(late.sales, late.purchases))
+    table, span = warehouse.inventory, warehouse.inventory.span()
+    late = warehouse.with_facts(books, span).loaded_since(loaded_since)
+    pairs = catalogue.active_pairs(books.stations, books.products)
+    starts = pairs.join(first_days(rollups.movements(late.sales, late.purchases)), PAIR)
+    with (
+        logged_run(warehouse, "backfill") as run,
+        short_lived_folder(warehouse.spark, "backfill") as scratch,
+    ):
+        starts = ledger.opening_stock(starts, span.start, books.snapshots)
+        starts = materialize(starts, "starts", scratch)
+        days = Period(Period.spanning(starts, "first_day").start, span.end)
+        if days.is_empty:
+            return NO_DAYS
+        moved = _daily_movements(warehouse.with_facts(books, days))
+        rows = ledger.resumed_ledger(starts, table.read(), moved, days)
+        run.wrote(table.upsert(rows, slices_from(starts, days.end)))
+    return days
+
+
+def first_days(movements: DataFrame) -> DataFrame:
+    """Each pair's earliest day, its ``first_day``."""
+    return movements.groupBy(*PAIR).agg(F.min("business_date").alias("first_day"))
+
+
+def slices_from(starts: DataFrame, last_day: date) -> Slices:
+    """The slices that hold each pair's days from its ``first_day`` through ``last_day``."""
+    months = F.sequence(month_start("first_day"), day_literal(last_day), F.expr("INTERVAL 1 MONTH"))
+    return Slices.touched_by(starts.withColumn("business_date", F.explode(months)))
 
 
 def recalculate_balances(warehouse: Warehouse, books: Books, period: Period) -> Written:
@@ -109,24 +152,45 @@ def recalculate_balances(warehouse: Warehouse, books: Books, period: Period) ->
         if table.is_new():
             table.upsert(books.snapshots)
         days = _bounded(period, warehouse.with_facts(books))
-        rows = _ledger(warehouse.with_facts(books, days), days, table.read(Period(end=days.start)))
+        moved = _daily_movements(warehouse.with_facts(books, days))
+        rows = _ledger(books, moved, days, table.read(Period(end=days.start)))
         return run.wrote(table.upsert(rows, days))
 
 
 def store_alerts(
-    table: KeyedTable, stored_ledger: KeyedTable, stations: DataFrame, period: Days = ALL_TIME
+    table: KeyedTable,
+    stored_ledger: KeyedTable,
+    stations: DataFrame,
+    period: Days = ALL_TIME,
+    tag: str | None = None,
 ) -> Written:
     """Raise, regrade and withdraw the alerts of ``period``, to match the stored ledger."""
     days = catalogue.with_capacity(stored_ledger.read(period), stations)
-    return table.replace(alerts.raise_alerts(days), period)
+    return table.replace(alerts.raise_alerts(days), period, tag)
 
 
 def refresh_inventory(
-    warehouse: Warehouse, books: Books, period: Period = ALL_TIME, movement_days_only: bool = False
+    warehouse: Warehouse,
+    books: Books,
+    period: Period = ALL_TIME,
+    movement_days_only: bool = False,
+    daily_sales: DataFrame | None = None,
 ) -> Written:
     """Refresh the ledger and then its alerts."""
-    days = refresh_ledger(warehouse, books, period, movement_days_only)
-    return store_alerts(warehouse.alerts, warehouse.inventory, books.stations, days)
+    days = refresh_ledger(warehouse, books, period, movement_days_only, daily_sales)
+    with logged_run(warehouse, "alerts", unless=labels.RUN_SUCCEEDED):
+        return store_alerts(warehouse.alerts, warehouse.inventory, books.stations, days)
+
+
+def queue_notices(warehouse: Warehouse, raised: DataFrame) -> Written:
+    """Append to the outbox the notices that the ``raised`` alerts call for and that it lacks.
+
+    Nothing is sent, changed or removed. ``run_no`` numbers the runs, so a sender can resume by it.
+    """
+    outbox = warehouse.outbox
+    with logged_run(warehouse, "notices") as run:
+        due = alerts.unqueued_notices(raised, outbox.read())
+        return run.wrote(outbox.append(due.withColumn("run_no", F.lit(outbox.last_number() + 1))))
 
 
 def _bounded(period: Period, books: Books) -> Period:
@@ -138,8 +202,16 @@ def _bounded(period: Period, books: Books) -> Period:
     return Period(period.start or activity.start, period.end or activity.end)
 
 
-def _ledger(books: Books, period: Period, *balances: DataFrame) -> DataFrame:
+def _daily_movements(
+    facts: Books, summed: Period = NO_DAYS, daily_sales: DataFrame | None = None
+) -> DataFrame:
+    """From the facts, except that ``daily_sales`` stands for the sales of the ``summed`` days."""
+    if daily_sales is None:
+        return rollups.daily_movements(facts.sales, facts.purchases)
+    others = rollups.daily_movements(facts.sales.where(~summed.contains()), facts.purchases)
+    return rollups.add_up_days(others, daily_sales.selectExpr(*PAIR_DAY, "litres AS sold"))
+
+
+def _ledger(books: Books, moved: DataFrame, period: Period, *balances: DataFrame) -> DataFrame:
     pairs = catalogue.active_pairs(books.stations, books.products)
-    openings = ledger.opening_stock(pairs, period.start, *balances)
-    moved = rollups.daily_movements(books.sales, books.purchases)
-    return ledger.daily_ledger(openings, moved, period)
+    return ledger.daily_ledger(ledger.opening_stock(pairs, period.start, *balances), moved, period)

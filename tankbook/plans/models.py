@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankbook import labels
+from tankbook.functions.outliers import USUAL, Thresholds
 from tankbook.operators import anomalies, catalogue, forecast, rollups
 from tankbook.plans.runs import logged_run
 from tankbook.schemas import PAIR, PAIR_DAY
@@ -26,13 +27,16 @@ def stored_series(warehouse: Warehouse, books: Books) -> DataFrame:
     return catalogue.only_active(days, books.stations, books.products)
 
 
-def refresh_anomalies(warehouse: Warehouse, series: DataFrame) -> Written:
+def refresh_anomalies(
+    warehouse: Warehouse, series: DataFrame, thresholds: Thresholds = USUAL
+) -> Written:
     """Detect over the whole history and store the result.
 
     New sales move every baseline, so days that are no longer unusual leave the table.
     """
     with logged_run(warehouse, "anomalies") as run:
-        return run.wrote(warehouse.anomalies.replace(anomalies.unusual_volumes(series)))
+        unusual = anomalies.unusual_volumes(series, thresholds)
+        return run.wrote(warehouse.anomalies.replace(unusual))
 
 
 def refresh_forecasts(
@@ -40,20 +44,25 @@ def refresh_forecasts(
     series: DataFrame,
     horizon_days: int = forecast.HORIZON_DAYS,
     future_only: bool = False,
+    min_days: int = forecast.MIN_HISTORY_DAYS,
 ) -> DataFrame:
     """Refit every series, upsert its rows, and return the fits.
 
     Predictions turn into history as their days get sales. A series that breaks is counted in the
-    run log and keeps its stored rows.
+    run log and keeps its stored rows. So is a fit that reached its last step, but its rows count.
     """
     with logged_run(warehouse, "forecasts") as run:
-        fits = materialize(forecast.fit_demand(series, horizon_days), "fits")
+        fits = materialize(forecast.fit_demand(series, horizon_days, min_days), "fits")
         rows = forecast.estimates(fits)
         if future_only:
             rows = rows.where(F.col("kind") == labels.PREDICTION)
         run.wrote(warehouse.forecasts.upsert(rows))
-        broken = fits.where(F.col("status") == forecast.BROKEN).select(*PAIR).distinct().count()
-        run.met_errors(f"{broken} series failed", broken)
+        pair = F.format_string("station %d, fuel %d", *PAIR)
+        run.met_problems(
+            fits.select(*PAIR, "status", "settled").distinct(),
+            series_failed=F.when(F.col("status") == forecast.BROKEN, pair),
+            fits_did_not_settle=F.when(F.col("settled") == 0, pair),
+        )
     return fits
 
 

@@ -9,11 +9,12 @@ from datetime import datetime, timezone
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tankbook import labels
 from tankbook.frames import constant_rows
-from tankbook.sources.tables import AppendTable, Written
+from tankbook.sources.tables import Written
 from tankbook.sources.warehouse import Warehouse
 
 logger = logging.getLogger("tankbook")
@@ -26,7 +27,7 @@ class Run:
     """What a job reports about itself. Errors that it survived make its status a warning."""
 
     process: str
-    row_count: int = 0
+    row_count: int | None = 0
     error_count: int = 0
     notes: list[str] = field(default_factory=list)
     aborted: bool = False
@@ -46,10 +47,22 @@ class Run:
         self.error_count += count
         self.notes.append(note)
 
+    def met_problems(self, rows: DataFrame, **problems: Column) -> None:
+        """Count the rows for which each description isn't null, and quote one of them."""
+        found = rows.agg(*[F.struct(F.count(text), F.min(text)) for text in problems.values()])
+        for name, (count, example) in zip(problems, found.first()):
+            if count:
+                self.met_errors(f"{count} {name.replace('_', ' ')}, such as {example}", count)
+
 
 @contextmanager
-def logged_run(warehouse: Warehouse, process: str, heartbeat: bool = False) -> Iterator[Run]:
-    """Append a run-log row however the block ends, and a ``heartbeat`` unless it fails."""
+def logged_run(
+    warehouse: Warehouse, process: str, heartbeat: bool = False, unless: str | None = None
+) -> Iterator[Run]:
+    """Append a run-log row however the block ends, and renew a ``heartbeat`` unless it fails.
+
+    No row is written for the status ``unless``, which is for outcomes that another row reports.
+    """
     run, started_at = Run(process), _now()
     try:
         yield run
@@ -58,7 +71,8 @@ def logged_run(warehouse: Warehouse, process: str, heartbeat: bool = False) -> I
         run.met_errors(describe(error))
         raise
     finally:
-        _record(warehouse, run, started_at, heartbeat and not run.aborted)
+        if run.status != unless:
+            _record(warehouse, run, started_at, heartbeat and not run.aborted)
 
 
 def describe(error: BaseException) -> str:
@@ -81,28 +95,26 @@ def _record(warehouse: Warehouse, run: Run, started_at: datetime, heartbeat: boo
     finished_at = _now()
     message = "; ".join(run.notes)
     logger.info("%s: %s (%s)", run.process, run.status, message)
-    try:
-        _append_row(
-            warehouse.run_log,
-            process=run.process,
-            started_at=started_at,
-            finished_at=finished_at,
-            duration_seconds=(finished_at - started_at).total_seconds(),
-            status=run.status,
-            row_count=run.row_count,
-            error_count=run.error_count,
-            message=message,
-        )
-        if heartbeat:
-            beat = {"process": run.process, "last_run_at": finished_at, "status": labels.ALIVE}
-            _append_row(warehouse.heartbeats, **beat)
-    except Exception:
-        # Bookkeeping must neither fail a job that worked nor hide the error of one that didn't.
-        logger.exception("Could not record the run of %s", run.process)
-
-
-def _append_row(table: AppendTable, **values: object) -> None:
-    table.append(constant_rows(table.spark, values))
+    entry = {
+        "process": run.process,
+        "started_at": started_at,
+        "finished_at": finished_at,
+        "duration_seconds": (finished_at - started_at).total_seconds(),
+        "status": run.status,
+        "row_count": run.row_count,
+        "error_count": run.error_count,
+        "message": message,
+    }
+    writes = [(warehouse.run_log.append, entry)]
+    if heartbeat:
+        beat = {"process": run.process, "last_run_at": finished_at, "status": labels.ALIVE}
+        writes.append((warehouse.heartbeats.upsert, beat))
+    for write, row in writes:
+        try:
+            write(constant_rows(warehouse.spark, row))
+        except Exception:
+            # Bookkeeping must neither fail a job that worked nor hide the error of one that didn't.
+            logger.exception("Could not record the run of %s", run.process)
 
 
 def _now() -> datetime:

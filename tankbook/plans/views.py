@@ -51,9 +51,7 @@ class Views:
 
     def heartbeats(self) -> DataFrame:
         """When each process last ran to its end."""
-        latest = F.max(F.struct("last_run_at", "status")).alias("latest")
-        beats = self._warehouse.heartbeats.read()
-        return beats.groupBy("process").agg(latest).select("process", "latest.*")
+        return self._warehouse.heartbeats.read()
 
     def _pairs(self) -> DataFrame:
         return catalogue.active_pairs(self._books.stations, self._books.products)

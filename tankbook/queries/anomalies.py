@@ -1,9 +1,11 @@
 """Unusual volumes and prices."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tankbook.functions.outliers import USUAL, Thresholds
 from tankbook.operators import anomalies, catalogue, rollups
 from tankbook.operators.masked_anomalies import peel_anomalies
 from tankbook.plans.models import active_series, refresh_anomalies
@@ -12,10 +14,10 @@ from tankbook.sources.books import Books, Data, open_books
 from tankbook.sources.warehouse import Warehouse
 
 
-def volume_anomalies(spark: SparkSession, data: Data) -> DataFrame:
+def volume_anomalies(spark: SparkSession, data: Data, thresholds: Thresholds = USUAL) -> DataFrame:
     """Store and return the days of unusual volume, where z-score and quartile fences agree."""
     warehouse = Warehouse.temporary(spark)
-    refresh_anomalies(warehouse, active_series(open_books(spark, data)))
+    refresh_anomalies(warehouse, active_series(open_books(spark, data)), thresholds)
     return warehouse.anomalies.read()
 
 
@@ -40,9 +42,21 @@ def series_baselines(spark: SparkSession, data: Data) -> DataFrame:
     return anomalies.describe_series(*_series_and_pairs(open_books(spark, data)))
 
 
-def series_zscore(spark: SparkSession, data: Data) -> DataFrame:
+def series_zscore(spark: SparkSession, data: Data, thresholds: Thresholds = USUAL) -> DataFrame:
     """Every scored day's z-score and fence test, to study near misses and tune the thresholds."""
-    return anomalies.z_scores(active_series(open_books(spark, data)))
+    return anomalies.z_scores(active_series(open_books(spark, data)), thresholds)
+
+
+def anomaly_threshold_tuning(
+    spark: SparkSession,
+    data: Data,
+    z_thresholds: Sequence[float] = (2, 3, 4),
+    fence_factors: Sequence[float] = (1, 1.5, 3),
+    min_days: int = USUAL.min_days,
+) -> DataFrame:
+    """How many days of each series every combination of the two limits would flag."""
+    series = active_series(open_books(spark, data))
+    return anomalies.compare_settings(series, z_thresholds, fence_factors, min_days)
 
 
 def anomaly_severity_counts(spark: SparkSession, data: Data) -> DataFrame:

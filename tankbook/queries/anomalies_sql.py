@@ -120,3 +120,19 @@ FROM scored JOIN stations USING (station_id) JOIN fuel_products USING (product_i
 WHERE round(distance, 9) > 2
 ORDER BY z_score DESC, station_id, product_id, business_date
 """
+
+COUNTS_BY_SETTING = f"""
+WITH by_threshold AS (
+    SELECT *, unnest([2, 3, 4])::DECIMAL(4,2) AS z_threshold FROM {scored_days_of(series_of())}
+), by_setting AS (
+    SELECT *, unnest([1, 1.5, 3])::DECIMAL(4,2) AS fence_factor FROM by_threshold
+), tested AS (
+    SELECT *, distance >= z_threshold AS far,
+           greatest(q1 - litres, litres - q3) > fence_factor * (q3 - q1) AS outside
+    FROM by_setting
+)
+SELECT station_id, product_id, z_threshold, fence_factor, count(*) AS day_count,
+       count(*) FILTER (far) AS z_count, count(*) FILTER (outside) AS fence_count,
+       count(*) FILTER (far AND outside) AS anomaly_count
+FROM tested GROUP BY 1, 2, 3, 4
+"""

@@ -12,10 +12,11 @@ from tankbook.plans.inventory import (
     NoFactsError,
     Stock,
     backfill_ledger,
+    queue_notices,
     recalculate_balances,
     refresh_ledger,
 )
-from tankbook.queries.defaults import CLOSED_QUARTER, QUARTER_CLOSE
+from tankbook.queries.defaults import CLOSED_QUARTER, PREVIOUS_NIGHT, QUARTER_CLOSE
 from tankbook.schemas import BALANCES, PAIR_DAY
 from tankbook.sources.books import Data, open_books
 from tankbook.sources.warehouse import Warehouse
@@ -106,6 +107,16 @@ def inventory_alerts(spark: SparkSession, data: Data) -> DataFrame:
     return table.read()
 
 
+def alert_notice_outbox(
+    spark: SparkSession, data: Data, previous_night: datetime = PREVIOUS_NIGHT
+) -> DataFrame:
+    """The notices queued over two nights. The second adds those of new and regraded alerts."""
+    books, warehouse = open_books(spark, data), Warehouse.temporary(spark)
+    for known_that_night in (books.loaded_before(previous_night), books):
+        queue_notices(warehouse, Stock(known_that_night).alerts())
+    return warehouse.outbox.read()
+
+
 def pending_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """The stock alerts that nobody has attended to yet."""
     return Stock(open_books(spark, data)).pending_alerts()

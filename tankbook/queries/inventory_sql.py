@@ -1,6 +1,6 @@
 """The stock and alert queries in plain SQL."""
 
-from tankbook.queries.defaults import CLOSED_QUARTER, QUARTER_CLOSE
+from tankbook.queries.defaults import CLOSED_QUARTER, PREVIOUS_NIGHT, QUARTER_CLOSE
 from tankbook.queries.rollups_sql import loaded_before, movements_of, rounded, total
 
 ACTIVE_PAIRS = """(
@@ -157,20 +157,41 @@ SELECT station_id, product_id, business_date, previous_date, previous_closing, b
 FROM moved
 """
 
-ALERTS = f"""
-WITH graded AS (
-    SELECT *, closing::DECIMAL(32,6) * 100 AS level,
-           if(capacity > 0, capacity::DECIMAL(28,6), NULL) AS room,
-           CASE WHEN closing < 0 THEN 'Error'
-                WHEN level < room * 10 THEN 'Crítico'
-                WHEN level < room * 15 THEN 'Advertencia'
-                WHEN level <= room * 20 THEN 'Información' END AS severity
-    FROM {FULL_LEDGER}
+
+def _alerts_of(ledger: str) -> str:
+    return f"""
+    WITH graded AS (
+        SELECT *, closing::DECIMAL(32,6) * 100 AS level,
+               if(capacity > 0, capacity::DECIMAL(28,6), NULL) AS room,
+               CASE WHEN closing < 0 THEN 'Error'
+                    WHEN level < room * 10 THEN 'Crítico'
+                    WHEN level < room * 15 THEN 'Advertencia'
+                    WHEN level <= room * 20 THEN 'Información' END AS severity
+        FROM {ledger}
+    )
+    SELECT station_id, product_id, business_date, closing, fill_pct, severity,
+           CASE severity WHEN 'Error' THEN 0 WHEN 'Crítico' THEN 4
+                         WHEN 'Advertencia' THEN 24 ELSE 48 END AS response_hours
+    FROM graded WHERE severity IS NOT NULL
+    """
+
+
+ALERTS = _alerts_of(FULL_LEDGER)
+
+QUEUED_NOTICES = f"""
+WITH raised AS (
+    SELECT *, 1 AS run_no FROM ({_alerts_of(ledger_as_of(PREVIOUS_NIGHT))})
+    UNION ALL SELECT *, 2 FROM ({ALERTS})
+), due AS (
+    SELECT *, unnest(CASE severity WHEN 'Error' THEN ['Alerta urgente']
+                                   WHEN 'Crítico' THEN ['Email', 'SMS']
+                                   WHEN 'Advertencia' THEN ['Email']
+                                   ELSE ['Log sistema'] END) AS channel
+    FROM raised
 )
-SELECT station_id, product_id, business_date, closing, fill_pct, severity,
-       CASE severity WHEN 'Error' THEN 0 WHEN 'Crítico' THEN 4
-                     WHEN 'Advertencia' THEN 24 ELSE 48 END AS response_hours
-FROM graded WHERE severity IS NOT NULL
+SELECT station_id, product_id, business_date, severity, channel, min(run_no) AS run_no,
+       arg_min(closing, run_no) AS closing, response_hours
+FROM due GROUP BY ALL
 """
 
 _FOLLOWED_UP = f"""(

@@ -101,6 +101,8 @@ LOAD_JOURNAL = columns(
     QUARANTINE,
     folder=TEXT,
     file_name=TEXT,
+    modified_at=WALL_CLOCK,
+    read_error=TEXT,
     outcome=TEXT,
     issued_at=WALL_CLOCK,
     issuer_tax_id=TEXT,
@@ -110,7 +112,10 @@ LOAD_JOURNAL = columns(
     lines=T.ArrayType(_JUDGED_LINE),
     fact_count=COUNT,
 )
-SWEPT_FILES = columns(file_path=TEXT, folder=TEXT, outcome=TEXT, fact_count=COUNT, final_path=TEXT)
+UNREGISTERED_UUIDS = columns(uuid=TEXT, seen_in=TEXT)
+SWEPT_FILES = columns(
+    file_path=TEXT, folder=TEXT, outcome=TEXT, fact_count=COUNT, final_path=TEXT, move_error=TEXT
+)
 SWEEP_COUNTS = columns(
     folder=TEXT,
     station_id=ID,
@@ -121,6 +126,8 @@ SWEEP_COUNTS = columns(
     errors=COUNT,
     fact_count=COUNT,
     error_pct=REAL,
+    archived=COUNT,
+    move_failures=COUNT,
 )
 
 DAILY_SALES = columns(
@@ -145,11 +152,15 @@ WEEKLY_PURCHASES = columns(
     price_sum=TOTAL,
 )
 DAILY_LITRES = columns(_PAIR_DAY, litres=TOTAL)
+DAILY_MOVEMENTS = columns(_PAIR_DAY, bought=TOTAL, sold=TOTAL)
 BALANCES = columns(_PAIR_DAY, closing=TOTAL)
 LEDGER = columns(
     _PAIR_DAY, opening=TOTAL, bought=TOTAL, sold=TOTAL, closing=TOTAL, fill_pct=PERCENT, status=TEXT
 )
 ALERTS = columns(_PAIR_DAY, closing=TOTAL, fill_pct=PERCENT, severity=TEXT, response_hours=SMALL)
+NOTICES = columns(
+    _PAIR_DAY, severity=TEXT, channel=TEXT, run_no=SMALL, closing=TOTAL, response_hours=SMALL
+)
 LIVE_STOCK = columns(_PAIR, stock=TOTAL, last_movement=DAY, fill_pct=PERCENT, status=TEXT)
 ANOMALIES = columns(
     _PAIR_DAY, litres=REAL, mean=REAL, stddev=REAL, z_score=REAL, direction=TEXT, severity=TEXT

@@ -16,8 +16,11 @@ from tankbook.sources.tables import Written
 
 URL_SETTING = "spark.tankbook.database.url"
 
-# Where the standard name of a type isn't Spark's. The published texts are short labels.
-_SQL_TYPES = {"string": "VARCHAR(64)", "double": "DOUBLE PRECISION"}
+# Where the standard name of a type isn't Spark's. The published texts are labels and names.
+_SQL_TYPES = {"string": "VARCHAR(4000)", "double": "DOUBLE PRECISION"}
+
+# The SQL states for "no such table" in Derby, PostgreSQL, MySQL and H2, SQL Server, and Db2.
+_NO_SUCH_TABLE = {"42X05", "42P01", "42S02", "S0002", "42704"}
 
 
 @dataclass(frozen=True)
@@ -50,8 +53,12 @@ class Database:
             with suppress(Py4JJavaError):
                 cls(spark, url, {"shutdown": "true"})._connect()
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """A table, over all connections at once if ``split_by`` names a whole-number key column."""
+        parts = range(self.connections if split_by else 0)
+        shares = [f'ABS(MOD("{split_by}", {self.connections})) = {part}' for part in parts]
+        login = dict(self.properties)
+        return self.spark.read.jdbc(self.url, table, predicates=shares or None, properties=login)
 
     def count(self, table: str) -> int:
         with closing(self._connect()) as connection:
@@ -136,7 +143,9 @@ def _transaction(connection) -> Iterator[None]:
 def _exists(connection, table: str) -> bool:
     try:
         connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
-    except Py4JJavaError:
+    except Py4JJavaError as error:
+        if error.java_exception.getSQLState() not in _NO_SUCH_TABLE:
+            raise
         return False
     return True
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from urllib.parse import urlsplit
+
 from pyspark.sql import SparkSession
 
 
@@ -20,13 +23,35 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The path with its scheme, so that it names the same place on every machine."""
+        if urlsplit(self.path).scheme:
+            return self.path
+        filesystem, path = self.resolve()
+        return filesystem.makeQualified(path).toString()
+
     def names(self) -> list[str]:
         """The names directly inside, sorted; none if the folder doesn't exist."""
         filesystem, path = self.resolve()
         if not filesystem.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path))
+        # As one text, the listing comes over from the JVM in one call rather than two per name.
+        jvm, entries = self.spark._jvm, filesystem.listStatus(path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
     def create(self) -> None:
         filesystem, path = self.resolve()
         filesystem.mkdirs(path)
+
+    def read_text(self, name: str) -> str:
+        filesystem, path = (self / name).resolve()
+        with closing(filesystem.open(path)) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file. An existing one is an error."""
+        filesystem, path = (self / name).resolve()
+        with closing(filesystem.create(path, False)) as file:
+            file.write(text.encode())

@@ -1,14 +1,16 @@
 """Invoice files in real folders: list, read and archive them on the executors.
 
-Spark's ``binaryFile`` source won't do for a sweep. It hides empty files and names that begin with
-``_`` or ``.``, gathers the whole listing in one process, and can't move anything. ``root`` is a
-mounted path or any URI that ``pyarrow.fs`` knows, and all other paths are relative to it.
+Spark's ``binaryFile`` source won't do. It hides empty files and names that begin with ``_`` or
+``.``, gathers the whole listing in one process, and can't move anything. ``root`` is any URI that
+``pyarrow.fs`` knows, or a path mounted on every executor, and all other paths are relative to it.
+They keep the spelling of the folder list, and are tidied only to reach the disk.
 """
 
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from itertools import islice
 from urllib.parse import urlsplit
 
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankbook.partitioning import spread_by_count
+from tankbook.schemas import BYTES, TEXT, columns
 from tankbook.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,6 +33,10 @@ _FOLDERS_PER_TASK = 100
 _FILES_PER_TASK = 5_000
 _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
+_LISTING = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us")})
+_MOVE = pa.struct({"final_path": pa.string(), "move_error": pa.string()})
+
+Move = Callable[[fs.FileSystem, str], str]
 
 
 def open_root(root: str) -> fs.SubTreeFileSystem:
@@ -41,91 +48,131 @@ def open_root(root: str) -> fs.SubTreeFileSystem:
     return fs.SubTreeFileSystem(path, filesystem)
 
 
+def leaves_root(folder: Column) -> Column:
+    """Whether a listed folder is empty, absolute or climbs above the root. None such is opened."""
+
+    def descend(depth: Column, part: Column) -> Column:
+        deeper = depth + F.when(part == "..", -1).when(part.isin("", "."), 0).otherwise(1)
+        return F.when(deeper >= 0, deeper)
+
+    depth = F.aggregate(F.split(folder, "/"), F.lit(0), descend)
+    return folder.rlike(r"\A(/|\z)") | depth.isNull()
+
+
 def list_files(root: str, folders: DataFrame) -> DataFrame:
-    """The ``file_path`` of each file directly inside each ``folder``. A missing folder has none."""
+    """``file_path`` and ``modified_at`` (in UTC) of each file directly inside each ``folder``.
+
+    A missing folder has none. One that is listed in several spellings is visited once, under the
+    plain one or else the first.
+    """
+
+    def tidy(paths: pa.Array) -> pa.Array:
+        return pa.array(map(posixpath.normpath, paths.to_pylist()), pa.string())
 
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem = open_root(root)
-        paths = (
-            f"{folder}/{name}"
+        files = (
+            (f"{folder}/{name}", nanoseconds // 1000)
             for batch in batches
             for folder in batch["folder"].to_pylist()
-            for name in _file_names(filesystem, folder)
+            for name, nanoseconds in _files_in(filesystem, posixpath.normpath(folder))
         )
-        while some := list(islice(paths, _NAMES_PER_BATCH)):
-            yield pa.record_batch({"file_path": some})
+        while some := list(islice(files, _NAMES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=_LISTING)
 
-    # A path with an empty, "." or ".." part could leave the root or name a folder a second time.
-    is_plain = ~F.col("folder").rlike(r"(\A|/)\.{0,2}(/|\z)")
-    listed = folders.select("folder").where(is_plain)
-    each_once = spread_by_count(listed, "folder", _FOLDERS_PER_TASK).distinct()
-    return each_once.mapInArrow(list_batches, "file_path string")
+    listed = folders.where(~leaves_root(F.col("folder")))
+    listed = listed.withColumn("place", F.arrow_udf(tidy, "string")("folder"))
+    spelling = F.min_by("folder", F.struct(F.col("folder") != F.col("place"), "entry_id"))
+    each_once = spread_by_count(listed, "place", _FOLDERS_PER_TASK).groupBy("place")
+    each_once = each_once.agg(spelling.alias("folder"))
+    return each_once.mapInArrow(list_batches, "file_path string, modified_at timestamp_ntz")
 
 
-def read_files(root: str, paths: DataFrame) -> DataFrame:
-    """Each ``file_path`` with its ``content``. The files of one full folder go to all tasks."""
+def read_files(root: str, listing: DataFrame) -> DataFrame:
+    """Add each file's ``content``, or a ``read_error``. A full folder is spread over all tasks."""
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem = open_root(root)
         for batch in batches:
             for offset in range(0, batch.num_rows, _FILES_PER_BATCH):
                 some = batch.slice(offset, _FILES_PER_BATCH)
-                contents = [_read(filesystem, path) for path in some["file_path"].to_pylist()]
-                yield some.append_column("content", pa.array(contents, pa.binary()))
+                paths = some["file_path"].to_pylist()
+                contents, errors = zip(*(_read(filesystem, path) for path in paths))
+                some = some.append_column("content", pa.array(contents, pa.binary()))
+                yield some.append_column("read_error", pa.array(errors, pa.string()))
 
-    spread = spread_by_count(paths.select("file_path"), "file_path", _FILES_PER_TASK)
-    return spread.mapInArrow(read_batches, "file_path string, content binary")
+    schema = columns(listing.schema, content=BYTES, read_error=TEXT)
+    return spread_by_count(listing, "file_path", _FILES_PER_TASK).mapInArrow(read_batches, schema)
 
 
-def archive(root: str, files: DataFrame, is_handled: Column) -> DataFrame:
+def move_to_archive(filesystem: fs.FileSystem, path: str) -> str:
+    """Return the file's path in the archive. One that was moved before is left alone."""
+    folder, _, name = path.rpartition("/")
+    final_path = f"{folder}/{ARCHIVE}/{name}"
+    path, target = posixpath.normpath(path), posixpath.normpath(final_path)
+    source, namesake = filesystem.get_file_info([path, target])
+    if source.is_file:
+        if namesake.is_file:
+            # The new file takes the name, but an archived tax document is never destroyed.
+            aside = f"{posixpath.dirname(target)}/{DISPLACED}/{uuid.uuid4().hex}"
+            filesystem.create_dir(aside)
+            filesystem.move(target, f"{aside}/{name}")
+        filesystem.create_dir(posixpath.dirname(target))
+        filesystem.move(path, target)
+    elif not namesake.is_file:
+        raise FileNotFoundError(f"{path} disappeared before it could be archived.")
+    return final_path
+
+
+def archive(
+    root: str, files: DataFrame, is_handled: Column, move: Move = move_to_archive
+) -> DataFrame:
     """Add each file's ``final_path``. Computing it moves the handled files into the archive.
 
-    A file that was moved before is left alone, so tasks can be retried.
+    A file that can't be moved stays, with the cause as ``move_error``. Tasks can be retried.
     """
 
+    def attempt(filesystem: fs.FileSystem, path: str) -> tuple[str | None, str | None]:
+        try:
+            return move(filesystem, path), None
+        except OSError as error:
+            return None, _cause(error)
+
     def move_batch(paths: pa.Array) -> pa.Array:
         filesystem = open_root(root)
-        targets = [path and _move(filesystem, path) for path in paths.to_pylist()]
-        return pa.array(targets, pa.string())
+        return pa.array([path and attempt(filesystem, path) for path in paths.to_pylist()], _MOVE)
 
-    move = F.arrow_udf(move_batch, "string").asNondeterministic()
-    final_path = F.coalesce(move(F.when(is_handled, F.col("file_path"))), "file_path")
-    return spread_by_count(files, "file_path", _FILES_PER_TASK).withColumn("final_path", final_path)
+    moving = F.arrow_udf(move_batch, "final_path string, move_error string").asNondeterministic()
+    return (
+        spread_by_count(files, "file_path", _FILES_PER_TASK)
+        .withColumn("moved", moving(F.when(is_handled, F.col("file_path"))))
+        .select(*files.columns, "moved.*")
+        .withColumn("final_path", F.coalesce("final_path", "file_path"))
+    )
 
 
-def _file_names(filesystem: fs.SubTreeFileSystem, folder: str) -> Iterator[str]:
+def _files_in(filesystem: fs.SubTreeFileSystem, folder: str) -> Iterator[tuple[str, int]]:
+    """Each file's name, and the nanosecond at which it was last changed."""
     if filesystem.get_file_info(folder).type != fs.FileType.Directory:
         return
     if isinstance(filesystem.base_fs, fs.LocalFileSystem):
         # A mounted folder can be walked without holding all its names at once.
         with os.scandir(f"{filesystem.base_path}{folder}") as entries:
-            yield from (entry.name for entry in entries if entry.is_file())
+            for entry in filter(os.DirEntry.is_file, entries):
+                with suppress(FileNotFoundError):
+                    yield entry.name, entry.stat().st_mtime_ns
     else:
         entries = filesystem.get_file_info(fs.FileSelector(folder))
-        yield from (entry.base_name for entry in entries if entry.is_file)
+        yield from ((entry.base_name, entry.mtime_ns) for entry in entries if entry.is_file)
 
 
-def _read(filesystem: fs.FileSystem, path: str) -> bytes:
-    """A file that is gone or locked away counts as empty, so it fails without stopping the rest."""
+def _read(filesystem: fs.FileSystem, path: str) -> tuple[bytes, str | None]:
     try:
-        with filesystem.open_input_file(path) as file:
-            return file.read()
-    except (FileNotFoundError, PermissionError):
-        return b""
+        with filesystem.open_input_file(posixpath.normpath(path)) as file:
+            return file.read(), None
+    except OSError as error:
+        return b"", _cause(error)
 
 
-def _move(filesystem: fs.FileSystem, path: str) -> str:
-    folder, name = posixpath.split(path)
-    target = f"{folder}/{ARCHIVE}/{name}"
-    source, namesake = filesystem.get_file_info([path, target])
-    if source.is_file:
-        if namesake.is_file:
-            # The new file takes the name, but an archived tax document is never destroyed.
-            aside = f"{folder}/{ARCHIVE}/{DISPLACED}/{uuid.uuid4().hex}"
-            filesystem.create_dir(aside)
-            filesystem.move(target, f"{aside}/{name}")
-        filesystem.create_dir(f"{folder}/{ARCHIVE}")
-        filesystem.move(path, target)
-    elif not namesake.is_file:
-        raise FileNotFoundError(f"{path} disappeared before it could be archived.")
-    return target
+def _cause(error: OSError) -> str:
+    return f"{type(error).__name__}: {error}"

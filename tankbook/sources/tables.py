@@ -9,14 +9,20 @@ finished::
 So a write is seen whole or not at all, a DataFrame keeps reading the rows it was opened on, and
 nothing is ever removed. A write that repeats the tag of a finished one is skipped, which is what
 makes restarts and replayed stream batches harmless. A keyed table has one writer at a time.
+
+Each write to a keyed table also records where every month's rows now are, so a reader opens only
+the newest write, however many came before it.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import islice, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,10 +31,11 @@ from pyspark.sql.types import StructType
 from tankbook import labels, schemas
 from tankbook.frames import no_rows
 from tankbook.functions.calendar import month_start
-from tankbook.period import ALL_TIME, NO_DAYS, Days, Months, Period
+from tankbook.period import ALL_BUCKETS, ALL_TIME, BUCKETS, NO_DAYS, Days, Period, Slices
 from tankbook.sources.folders import Folder
 
 _FINISHED = "_SUCCESS"
+_LAYOUT = "_layout.json"
 _MONTH = "month"
 
 # Kept with every row of a keyed table: when and by which write it was last stored, whether that
@@ -55,21 +62,35 @@ class Written:
         return f"{self.inserted} inserted, {self.updated} updated"
 
 
-@dataclass(frozen=True)
-class _Revision:
-    """A finished write, with its folder per month. A table without dates has one, under None."""
+Month = date | None
+
 
+class _Revision(NamedTuple):
+    """A finished write and the months that it holds. A table without dates has one, None."""
+
+    name: str
     number: int
     tag: str
-    path: str
-    parts: dict[date | None, str]
+    months: list[Month]
+    has_layout: bool
+
 
-    def parts_in(self, period: Days) -> dict[date | None, str]:
-        return {
-            month: path
-            for month, path in self.parts.items()
-            if month is None or period.touches_month(month)
-        }
+class _Part(NamedTuple):
+    """The write that holds a month, and a later one that holds some ``buckets`` of it instead."""
+
+    whole: str
+    patch: str | None = None
+    buckets: int = 0
+
+    @property
+    def writes(self) -> list[str]:
+        return [self.whole, self.patch] if self.patch else [self.whole]
+
+    def rewritten(self, write: str, buckets: int) -> _Part:
+        """A patch takes in the one before it, and the whole month once it would hold most of it."""
+        buckets |= self.buckets
+        holds_most = 2 * buckets.bit_count() > BUCKETS
+        return _Part(write) if holds_most else _Part(self.whole, write, buckets)
 
 
 class _Table:
@@ -83,41 +104,45 @@ class _Table:
     def name(self) -> str:
         return self.folder.path.rpartition("/")[2]
 
-    def tags(self) -> list[str]:
-        """The tags of the finished writes, oldest first."""
-        return [revision.tag for revision in self._revisions()]
+    def tags(self, last: int | None = None) -> list[str]:
+        """The tags of all finished writes, or of the ``last`` few, oldest first."""
+        return [revision.tag for revision in islice(self._revisions(), last)][::-1]
+
+    def last_number(self) -> int:
+        """The number of the newest finished write, or 0."""
+        return next((revision.number for revision in self._revisions()), 0)
 
     def is_new(self) -> bool:
         """Whether no write has finished yet."""
-        return not self._revisions()
+        return not self.last_number()
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has finished."""
-        return tag is not None and bool(self._revisions({tag}))
+        return tag is not None and any(self._revisions({tag}))
 
-    def _revisions(self, only_tags: set[str] | None = None) -> list[_Revision]:
-        revisions = []
-        for number, tag, folder in self._attempts():
-            inside = folder.names() if only_tags is None or tag in only_tags else []
+    def _revisions(self, only_tags: set[str] | None = None) -> Iterator[_Revision]:
+        """The finished writes, newest first. Each is opened only when it is asked for."""
+        for number, tag, name in sorted(self._attempts(), reverse=True):
+            inside = (self.folder / name).names() if only_tags is None or tag in only_tags else []
             if _FINISHED in inside:
-                months = {
-                    date.fromisoformat(name.partition("=")[2]): (folder / name).path
-                    for name in inside
-                    if name.startswith(f"{_MONTH}=")
-                }
-                parts = months if self.date_column else {None: folder.path}
-                revisions.append(_Revision(number, tag, folder.path, parts))
-        return sorted(revisions, key=lambda revision: revision.number)
-
-    def _attempts(self) -> list[tuple[int, str, Folder]]:
+                labelled = (entry.partition("=") for entry in inside)
+                months = [date.fromisoformat(day) for label, _, day in labelled if label == _MONTH]
+                months = months if self.date_column else [None]
+                yield _Revision(name, number, tag, months, _LAYOUT in inside)
+
+    def _attempts(self) -> list[tuple[int, str, str]]:
         named = [(name, *name.partition("_")) for name in self.folder.names()]
-        return [(int(n), tag, self.folder / name) for name, n, _, tag in named if n.isdigit()]
+        return [(int(number), tag, name) for name, number, _, tag in named if number.isdigit()]
 
-    def _next_number(self) -> int:
-        return 1 + max((number for number, _, _ in self._attempts()), default=0)
+    def _next_write(self, tag: str | None) -> tuple[int, str]:
+        number = 1 + max((number for number, _, _ in self._attempts()), default=0)
+        return number, f"{number:06d}_{tag or uuid.uuid4().hex}"
 
-    def _scan(self, paths: Iterable[str], schema: StructType) -> DataFrame:
-        paths = list(paths)
+    def _month_folder(self, write: str, month: Month) -> Folder:
+        return self.folder / (f"{write}/{_MONTH}={month}" if month else write)
+
+    def _scan(self, months: Iterable[tuple[str, Month]], schema: StructType) -> DataFrame:
+        paths = [self._month_folder(write, month).path for write, month in months]
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -126,26 +151,20 @@ class _Table:
         return period.contains(self.date_column) if self.date_column else F.lit(True)
 
     def _write(
-        self,
-        rows: DataFrame,
-        number: int,
-        tag: str | None,
-        counts: Sequence[Column],
-        replaced_months: Iterable[date | None] = (),
+        self, rows: DataFrame, name: str, counts: Sequence[Column], replaced: Iterable[Month] = ()
     ) -> Written:
-        folder = self.folder / f"{number:06d}_{tag or uuid.uuid4().hex}"
         partitions = []
         if self.date_column:
             partitions = [_MONTH]
             # Rebalancing gives a small month one file, and splits a large one over many tasks.
             rows = rows.withColumn(_MONTH, month_start(self.date_column)).hint("rebalance", _MONTH)
             # A month that loses all its rows still needs a folder, to hide the older one.
-            for month in replaced_months:
-                (folder / f"{_MONTH}={month}").create()
+            for month in replaced:
+                self._month_folder(name, month).create()
         observed = Observation()
         writer = rows.observe(observed, *counts).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partitions).mode("append").parquet(folder.path)
+        writer.partitionBy(*partitions).mode("append").parquet((self.folder / name).path)
         return Written(**observed.get)
 
 
@@ -153,25 +172,33 @@ class AppendTable(_Table):
     """A table that only grows: its rows are those of all finished writes."""
 
     def read(self, period: Days = ALL_TIME) -> DataFrame:
-        paths = [path for one in self._revisions() for path in one.parts_in(period).values()]
-        return self._scan(paths, self.schema).where(self._within(period))
+        return self._rows_of(self._revisions(), period).where(self._within(period))
 
     def read_writes(self, *tags: str) -> DataFrame:
         """Only the rows that were appended with these tags."""
-        paths = [path for one in self._revisions(set(tags)) for path in one.parts.values()]
-        return self._scan(paths, self.schema)
+        return self._rows_of(self._revisions(set(tags)))
+
+    def read_between(self, after: int, through: int) -> DataFrame:
+        """Only the rows of the writes numbered above ``after``, up to ``through``."""
+        later = takewhile(lambda revision: revision.number > after, self._revisions())
+        return self._rows_of(revision for revision in later if revision.number <= through)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Written:
         if self.has(tag):
             return Written()
-        counts = [F.count("*").alias("inserted")]
-        return self._write(rows.to(self.schema), self._next_number(), tag, counts)
+        _, name = self._next_write(tag)
+        return self._write(rows.to(self.schema), name, [F.count("*").alias("inserted")])
+
+    def _rows_of(self, revisions: Iterable[_Revision], period: Days = ALL_TIME) -> DataFrame:
+        months = [(one.name, m) for one in revisions for m in one.months if _buckets(period, m)]
+        return self._scan(months, self.schema)
 
 
 class KeyedTable(_Table):
     """A table with one row per key. A write stores the months it touches anew, and the newest wins.
 
-    The date column, if there is one, must be part of the key.
+    Given ``Slices``, it stores only those buckets of pairs. The date column, if there is one, must
+    be part of the key.
     """
 
     def __init__(
@@ -190,23 +217,31 @@ class KeyedTable(_Table):
 
         ``action`` and ``changed`` are null for the rows that it left alone.
         """
-        revisions = self._revisions()
-        rows = self._scan(_current_parts(revisions, period).values(), self._stored_schema)
-        is_latest = F.col("revision") == (revisions[-1].number if revisions else 0)
+        rows = self._rows_in(_selected(self._parts(), period))
+        is_latest = F.col("revision") == self.last_number()
         latest_only = {name: F.when(is_latest, F.col(name)) for name in ("action", "changed")}
         return rows.where(self._within(period)).withColumns(latest_only).drop("revision")
 
     def span(self) -> Period:
         """From the first to the last stored day. Only the outermost months are read."""
-        parts = _current_parts(self._revisions(), ALL_TIME)
-        filled = [path for _, path in sorted(parts.items()) if Folder(self.spark, path).names()]
-        if not filled:
+        parts = self._parts()
+
+        def has_files(month: Month) -> bool:
+            return any(self._month_folder(write, month).names() for write in parts[month].writes)
+
+        months = sorted(parts)
+        ends = [next(filter(has_files, order), None) for order in (months, reversed(months))]
+        if None in ends:
             return NO_DAYS
-        return Period.spanning(self._scan({filled[0], filled[-1]}, self.schema), self.date_column)
+        return Period.spanning(self._rows_in({m: parts[m] for m in ends}), self.date_column)
 
-    def months_written(self, tag: str) -> Months:
-        """The months that a write stored anew."""
-        return Months(frozenset(month for one in self._revisions({tag}) for month in one.parts))
+    def changed_by(self, tag: str) -> Slices:
+        """The slices in which a write may have changed rows; none if it hasn't finished."""
+        revision = next(self._revisions({tag}), None)
+        if revision is None:
+            return Slices({})
+        changed = {month: buckets for month, _, buckets in self._layout(revision)}
+        return Slices({month: changed.get(month, ALL_BUCKETS) for month in revision.months})
 
     def upsert(
         self,
@@ -228,20 +263,43 @@ class KeyedTable(_Table):
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use, for the storage's retention policy to expire."""
-        revisions = self._revisions()
-        current = set(_current_parts(revisions, ALL_TIME).values())
+        current = {(write, month) for month, part in self._parts().items() for write in part.writes}
         folders = []
-        for revision in revisions[:-1]:
-            unused = [path for path in revision.parts.values() if path not in current]
-            folders += [revision.path] if len(unused) == len(revision.parts) else unused
+        for one in reversed(list(self._revisions())[1:]):
+            unused = [month for month in one.months if (one.name, month) not in current]
+            unused = [None] if unused == one.months else unused
+            folders += [self._month_folder(one.name, month).path for month in unused]
         return folders
 
+    def _parts(self) -> dict[Month, _Part]:
+        """Where each month is: as the newest write recorded it, or in that write if it is new."""
+        parts = {}
+        for revision in self._revisions():
+            recorded = {month: part for month, part, _ in self._layout(revision)}
+            parts = dict.fromkeys(revision.months, _Part(revision.name)) | recorded | parts
+            if revision.has_layout:
+                break
+        return parts
+
+    def _layout(self, revision: _Revision) -> list[tuple[Month, _Part, int]]:
+        """Each month from before a write, where it is after it, and the buckets that it changed."""
+        text = (self.folder / revision.name).read_text(_LAYOUT) if revision.has_layout else "[]"
+        return [(m and date.fromisoformat(m), _Part(*part), n) for m, part, n in json.loads(text)]
+
+    def _rows_in(self, parts: dict[Month, _Part]) -> DataFrame:
+        rows = self._scan([(part.whole, m) for m, part in parts.items()], self._stored_schema)
+        patched = {month: part.buckets for month, part in parts.items() if part.patch}
+        if not patched:
+            return rows
+        patches = self._scan([(parts[m].patch, m) for m in patched], self._stored_schema)
+        return rows.where(~self._within(Slices(patched))).unionByName(patches)
+
     def _merge(
         self, rows: DataFrame, period: Days, tag: str | None, how: str, on_match: OnMatch | None
     ) -> Written:
         if self.has(tag):
             return Written()
-        number, within = self._next_number(), self._within(period)
+        (number, name), within = self._next_write(tag), self._within(period)
 
         def audit(action: Column, changed: Column) -> Column:
             # A row outside the period would start a month that hides the stored one.
@@ -254,9 +312,15 @@ class KeyedTable(_Table):
             )
 
         rows = rows.to(self.schema)
-        parts = _current_parts(self._revisions(), period)
-        if parts:
-            stored = self._scan(parts.values(), self._stored_schema)
+        parts = self._parts()
+        affected = _selected(parts, period)
+        parts |= {m: part.rewritten(name, _buckets(period, m)) for m, part in affected.items()}
+        layout = [(month, part, _buckets(period, month)) for month, part in parts.items()]
+        (self.folder / name).write_text(_LAYOUT, json.dumps(layout, default=str))
+
+        if affected:
+            staying = {m: ALL_BUCKETS ^ parts[m].buckets for m in affected if parts[m].patch}
+            stored = self._rows_in(affected).where(~Slices(staying).contains(self.date_column))
             merged = self._join(rows, stored.where(within), how, on_match, audit)
             merged = merged.unionByName(stored.where(~within))
         else:
@@ -268,7 +332,7 @@ class KeyedTable(_Table):
             F.count_if(own_action == labels.INSERTED).alias("inserted"),
             F.count_if(own_action == labels.UPDATED).alias("updated"),
         ]
-        return self._write(merged, number, tag, counts, replaced_months=parts)
+        return self._write(merged, name, counts, replaced=affected)
 
     def _join(
         self,
@@ -300,5 +364,9 @@ class KeyedTable(_Table):
         ).select(*self.key, "values.*", "audit.*")
 
 
-def _current_parts(revisions: list[_Revision], period: Days) -> dict[date | None, str]:
-    return {month: path for one in revisions for month, path in one.parts_in(period).items()}
+def _buckets(period: Days, month: Month) -> int:
+    return period.buckets_in(month) if month else ALL_BUCKETS
+
+
+def _selected(parts: dict[Month, _Part], period: Days) -> dict[Month, _Part]:
+    return {month: part for month, part in parts.items() if _buckets(period, month)}

@@ -31,6 +31,7 @@ class Warehouse:
         self.sales = AppendTable(folder / "sales", schemas.SALES, "business_date")
         self.purchases = AppendTable(folder / "purchases", schemas.PURCHASES, "business_date")
         self.registry = AppendTable(folder / "registry", schemas.REGISTRY)
+        self.unregistered = AppendTable(folder / "unregistered", schemas.UNREGISTERED_UUIDS)
         self.quarantine = AppendTable(folder / "quarantine", schemas.QUARANTINE)
         self.swept_files = AppendTable(folder / "swept_files", schemas.SWEPT_FILES)
         self.sweep_counts = KeyedTable(folder / "sweep_counts", schemas.SWEEP_COUNTS, ["folder"])
@@ -40,6 +41,7 @@ class Warehouse:
         self.inventory = daily("inventory", schemas.LEDGER)
         self.balances = daily("balances", schemas.BALANCES)
         self.alerts = daily("alerts", schemas.ALERTS)
+        self.outbox = AppendTable(folder / "outbox", schemas.NOTICES)
         self.anomalies = daily("anomalies", schemas.ANOMALIES)
         self.forecasts = daily("forecasts", schemas.FORECASTS)
         self.backtests = KeyedTable(folder / "backtests", schemas.BACKTESTS, PAIR_DAY)
@@ -50,6 +52,7 @@ class Warehouse:
         # Streams add each batch to what is stored, so they share no table with the batch jobs.
         self.live_daily_sales = daily("live_daily_sales", schemas.DAILY_SALES)
         self.live_weekly_purchases = weekly("live_weekly_purchases", schemas.WEEKLY_PURCHASES)
+        self.live_movements = AppendTable(folder / "live_movements", schemas.DAILY_MOVEMENTS)
         self.live_inventory = daily("live_inventory", schemas.LEDGER)
         self.live_alerts = daily("live_alerts", schemas.ALERTS)
         self.live_daily_litres = daily("live_daily_litres", schemas.DAILY_LITRES)
@@ -58,7 +61,7 @@ class Warehouse:
         self.live_stock = KeyedTable(folder / "live_stock", schemas.LIVE_STOCK, PAIR)
 
         self.run_log = AppendTable(folder / "run_log", schemas.RUN_LOG)
-        self.heartbeats = AppendTable(folder / "heartbeats", schemas.HEARTBEATS)
+        self.heartbeats = KeyedTable(folder / "heartbeats", schemas.HEARTBEATS, ["process"])
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:

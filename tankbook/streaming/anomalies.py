@@ -31,10 +31,10 @@ def follow_anomalies(
 
     def store(batch: DataFrame, tag: str) -> None:
         add_to_sums(warehouse.live_daily_litres, rollups.daily_litres(batch), tag)
-        months = warehouse.live_daily_litres.months_written(tag)
-        if not months.is_empty:
-            scored = anomalies.score(warehouse.live_daily_litres.read(months), baselines)
-            warehouse.live_anomalies.replace(scored.where("is_anomaly"), months, tag)
+        changed = warehouse.live_daily_litres.changed_by(tag)
+        if not changed.is_empty:
+            scored = anomalies.score(warehouse.live_daily_litres.read(changed), baselines)
+            warehouse.live_anomalies.replace(scored.where("is_anomaly"), changed, tag)
 
     needed = sales.where(is_watched).select(*PAIR_DAY, "litres")
     return start(warehouse, "anomalies", needed, store, every)

@@ -4,35 +4,23 @@ from collections.abc import Callable
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tankbook.sources.folders import Folder
 from tankbook.sources.warehouse import Warehouse
 
+# Spark would pass over a file dated a week before the newest one, as moved and unzipped files are.
+_ANY_AGE = "365000d"
+
 
 def landed_rows(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under ``folder``, oldest files first."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(folder)
-
-
-def landed_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The XML files that appear anywhere under ``root``, shaped like the books' table of files.
-
-    Spark passes over empty files and names that begin with ``_`` or ``.``. A sweep finds those.
-    """
-    filesystem, path = Folder(spark, root).resolve()
-    prefix = f"{filesystem.makeQualified(path).toString().rstrip('/')}/"
-    reader = _reader(spark, files_per_batch).format("binaryFile").option("pathGlobFilter", "*.xml")
-    files = reader.schema("path string, modificationTime timestamp, length long, content binary")
-    return files.load(root).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
+    """The rows of the Parquet files that appear anywhere under ``folder``, however old they are."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(schema).parquet(folder)
 
 
 def start(
@@ -62,8 +50,3 @@ def start(
     )
     query_id.set_result(query.id)
     return query
-
-
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

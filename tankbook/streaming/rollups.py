@@ -1,7 +1,7 @@
 """Keep the rollups current by adding each batch to the stored sums.
 
 The stored table is the only state, so nothing grows in the executors' memory as history does, and a
-batch only reads and rewrites the months that it has rows for.
+batch only reads and rewrites the slices of months that it has rows for.
 """
 
 from pyspark.sql import DataFrame

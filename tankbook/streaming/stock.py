@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tankbook.frames import no_rows
 from tankbook.operators import catalogue, ledger, rollups
-from tankbook.plans.increments import add_to_ledger
-from tankbook.plans.inventory import store_alerts
+from tankbook.plans.increments import add_to_ledger, follow_ledger
 from tankbook.schemas import PAIR_DAY
 from tankbook.sources.books import Books
 from tankbook.sources.warehouse import Warehouse
@@ -58,13 +57,15 @@ def follow_alerts(
 ) -> StreamingQuery:
     """Maintain ``live_inventory`` and ``live_alerts`` over the facts that have arrived so far.
 
-    A late invoice changes every later balance, so alerts are also regraded and withdrawn.
+    A late invoice changes every later balance, so alerts are also regraded and withdrawn. Each
+    batch's daily sums are kept, so that a pair that turns active later gets its earlier days.
     """
-    table = warehouse.live_inventory
+    table, sums = warehouse.live_inventory, warehouse.live_movements
 
     def store(batch: DataFrame, tag: str) -> None:
-        add_to_ledger(table, books, rollups.sum_by_day(batch), tag)
-        store_alerts(warehouse.live_alerts, table, books.stations, table.months_written(tag))
+        sums.append(rollups.sum_by_day(batch), tag)
+        add_to_ledger(table, books, sums.read_writes(tag), sums.read, tag)
+        follow_ledger(warehouse.live_alerts, table, books.stations)
 
     moved = rollups.movements(sales, purchases).select(*PAIR_DAY, "bought", "sold")
     return start(warehouse, "alerts", moved, store, every)

@@ -1,9 +1,10 @@
-"""Make a job stop at a chosen write, as a crash would."""
+"""Make a job stop at a chosen write, as a crash would, and watch what it reads."""
 
 from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 
 def failing(table, method):
@@ -27,3 +28,19 @@ def stopped_after(table, method):
     interrupted = mock.patch.object(table, method, write_and_stop)
     with interrupted, pytest.raises(Exception, match="power cut"):
         yield
+
+
+def with_unreadable_facts(books):
+    return books.facts_where(F.raise_error("an old fact was read").cast("boolean"))
+
+
+def counted(rows):
+    """The same rows, and a counter of how many of them tasks have read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tankbook.frames import constant_rows
 from tankbook.plans import ingest
+from tankbook.sources import inbox
 from tankbook.sources.books import Books
 from tankbook.sources.inbox import archive
 from tests.builders import file, folder, invoice, line, read_rows, sale
 from tests.comparing import assert_same_rows, values
-from tests.faults import stopped_at
+from tests.faults import stopped_at, with_unreadable_facts
 from tests.plain_load import plain_load
 
 # The third file is deliberately corrupted for the tests.
@@ -42,6 +43,10 @@ def contents(root):
     return {str(p.relative_to(root)): p.read_bytes() for p in Path(root).rglob("*") if p.is_file()}
 
 
+def logged(warehouse, process):
+    return " ".join(values(warehouse.run_log.read().where(F.col("process") == process), "message"))
+
+
 def test_a_rerun_stores_nothing(warehouse, books_of):
     books = books_of(files=INBOX)
     ingest.load_invoices(warehouse, books)
@@ -85,8 +90,13 @@ def test_a_sweep_archives_handled_files_and_destroys_none(spark, warehouse, awkw
         return row["file_path"] if row["outcome"] == "error" else archived
 
     after = contents(root)
-    assert_same_rows(swept, [row | {"final_path": final_path(row)} for row in expected.files])
-    assert_same_rows(warehouse.sweep_counts.read(), expected.folder_counts())
+    moves = [{"final_path": final_path(row), "move_error": None} | row for row in expected.files]
+    assert_same_rows(swept, moves)
+    counts = [
+        row | {"archived": row["processed"] + row["duplicates"], "move_failures": 0}
+        for row in expected.folder_counts()
+    ]
+    assert_same_rows(warehouse.sweep_counts.read(), counts)
     assert all(after[final_path(row)] == row["content"] for row in expected.files)
     assert sorted(after.values()) == sorted(before.values())
 
@@ -97,7 +107,7 @@ def test_a_sweep_archives_handled_files_and_destroys_none(spark, warehouse, awkw
         for row in expected.with_outcome("error")
     ]
     second = ingest.sweep_folders(warehouse, books, f"file:{root}")
-    assert_same_rows(second.drop("final_path"), left_over)
+    assert_same_rows(second.drop("final_path", "move_error"), left_over)
     assert_same_rows(warehouse.sales.read().drop("loaded_at"), expected.facts("venta"))
 
 
@@ -126,6 +136,54 @@ def test_a_sweep_stays_inside_its_root_and_visits_no_folder_twice(warehouse, boo
     swept = ingest.sweep_folders(warehouse, books, str(tmp_path / "inbox"))
     assert values(swept, "file_path", "outcome") == [("in/b.xml", "procesado")]
     assert (tmp_path / "outside/a.xml").exists()
+    assert "3 folders outside the root" in logged(warehouse, "sweep")
+
+
+def test_a_sweep_loads_folders_however_they_are_spelled(warehouse, books_of, tmp_path):
+    root = lay_out(tmp_path / "inbox", [*INBOX[:2], file("top.xml", invoice("T"))])
+    paths = ["./in/sales", "in//gone/../purchases", "."]
+    books = books_of(folders=[folder(number, path) for number, path in enumerate(paths)])
+    assert values(ingest.sweep_folders(warehouse, books, root), "final_path", "outcome") == [
+        ("./in/sales/procesados/a.xml", "procesado"),
+        ("./procesados/top.xml", "procesado"),
+        ("in//gone/../purchases/procesados/b.xml", "procesado"),
+    ]
+    assert all("procesados/" in path for path in contents(root))
+
+
+def test_a_file_that_cant_be_moved_is_stored_and_cleared_later(warehouse, books_of, tmp_path):
+    blocker = file("in/purchases/procesados", "a file where the archive should be")
+    books, root = books_of(), lay_out(tmp_path / "inbox", [*INBOX, blocker])
+
+    def sweep():
+        ingest.sweep_folders(warehouse, books, root)
+        assert_inbox_is_stored_once(warehouse)
+        counts = ["processed", "duplicates", "errors", "archived", "move_failures"]
+        return [row[1:] for row in values(warehouse.sweep_counts.read(), "folder", *counts)]
+
+    assert sweep() == [(1, 0, 0, 0, 1), (2, 0, 1, 2, 0)]
+    assert "1 files not archived, such as in/purchases/b.xml: " in logged(warehouse, "sweep")
+    Path(root, blocker["file_path"]).unlink()
+    assert sweep() == [(0, 1, 0, 1, 0), (0, 0, 1, 0, 0)]
+
+
+def test_a_file_that_cant_be_read_waits_unquarantined(warehouse, books_of, tmp_path, monkeypatch):
+    books, root, read = books_of(), lay_out(tmp_path / "inbox", INBOX), inbox._read
+    with monkeypatch.context() as patch:
+        patch.setattr(inbox, "_read", lambda disk, path: read(disk, path.replace("/a.", "/lost.")))
+        ingest.sweep_folders(warehouse, books, root)
+    assert "in/sales/a.xml: FileNotFoundError" in logged(warehouse, "ingest")
+    assert "in/sales/a.xml" in contents(root) and "in/sales/shop.xml" not in contents(root)
+
+    ingest.sweep_folders(warehouse, books, root)
+    assert_inbox_is_stored_once(warehouse)
+
+
+def test_later_loads_refuse_an_unregistered_invoice_without_reading_the_facts(warehouse, books_of):
+    books = books_of(files=INBOX[:2], sales=[sale("2025-01-01", 1, uuid="A")])
+    ingest.load_invoices(warehouse, books.replace(files=books.files.limit(0)))
+    load = ingest.load_invoices(warehouse, with_unreadable_facts(books))
+    assert values(load, "uuid", "outcome") == [("A", "duplicado"), ("B", "procesado")]
 
 
 def test_overlapping_deliveries_keep_the_first_copy_of_a_line(warehouse, books_of):

@@ -95,6 +95,20 @@ def test_repeating_a_backfill_changes_no_balance(spark, warehouse, awkward_dir):
         assert any(values(warehouse.inventory.read_audited(), "changed")) == changes_something
 
 
+def test_a_notice_is_queued_once_per_level_and_channel(warehouse, books_of):
+    def queue(*litres):
+        books = books_of(purchases=[purchase(f"2025-01-0{n}", x) for n, x in enumerate(litres, 1)])
+        return inventory.queue_notices(warehouse, inventory.Stock(books).alerts()).rows
+
+    assert [queue(120, 60), queue(50, 140), queue(120, 60), queue(900, 1)] == [2, 2, 0, 0]
+    assert values(warehouse.outbox.read(), "run_no", "closing", "severity", "channel") == [
+        (1, 120, "Advertencia", "Email"),
+        (1, 180, "Información", "Log sistema"),
+        (2, 50, "Crítico", "Email"),
+        (2, 50, "Crítico", "SMS"),
+    ]
+
+
 def test_recalculating_balances_counts_inserts_and_updates(warehouse, books_of):
     readings = [snapshot("2024-06-01", 5000), snapshot("2025-01-03", 1), snapshot("2025-01-09", 2)]
     books = books_of(snapshots=readings, **WEEK)

@@ -1,21 +1,22 @@
 """The whole run: its options, its failures, its log, and the views on what it stores."""
 
 import pytest
-from pyspark.sql import functions as F
 
+from tankbook.functions.outliers import Thresholds
 from tankbook.period import Period
 from tankbook.plans.increments import absorb_new_facts
 from tankbook.plans.ingest import Inbox, load_invoices
+from tankbook.plans.inventory import Stock
 from tankbook.plans.nightly import run_incremental, run_nightly
 from tankbook.plans.rollups import refresh_rollups
 from tankbook.plans.views import Views
-from tankbook.queries import anomalies_sql, inventory_sql, reports_sql
+from tankbook.queries import anomalies_sql, inventory_sql, reports_sql, runs
 from tankbook.queries.defaults import REPORT_DAY
 from tankbook.sources.books import Books
 from tankbook.sources.tables import Written
-from tests.builders import day, file, invoice, purchase, sale
-from tests.comparing import assert_matches_sql, rows_of, values
-from tests.faults import failing, stopped_after, stopped_at
+from tests.builders import day, file, invoice, purchase, sale, series, snapshot, station
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, values
+from tests.faults import counted, failing, stopped_after, stopped_at, with_unreadable_facts
 
 
 @pytest.fixture
@@ -35,13 +36,13 @@ def test_running_again_gives_the_same_ledger(warehouse, books):
     run_nightly(warehouse, books)
     first = rows_of(warehouse.inventory.read())
     assert values(first, "closing") == [85, 95, 95, 100]
-    processes = ["ingest", "daily_sales", "weekly_purchases", "inventory", "nightly"]
+    processes = ["ingest", "actualizar_agregaciones", "calcular_inventario", "pipeline_completo"]
     assert statuses(warehouse) == dict.fromkeys(processes, "exitoso")
 
     run_nightly(warehouse, books)
     assert values(warehouse.inventory.read(), *first[0]) == values(first, *first[0])
     beats = Views(warehouse, books, REPORT_DAY).heartbeats()
-    assert values(beats, "process", "status") == [("inventory", "activo"), ("nightly", "activo")]
+    assert values(beats, "process", "status") == [(process, "activo") for process in processes[2:]]
 
 
 def test_an_ingest_failure_never_stops_the_run(warehouse, books):
@@ -55,7 +56,7 @@ def test_an_ingest_failure_never_stops_the_run(warehouse, books):
 def test_a_later_failure_stops_the_run_unless_told_to_go_on(warehouse, books):
     with stopped_at(warehouse.daily_sales, "upsert"):
         run_nightly(warehouse, books, skip_ingest=True)
-    assert statuses(warehouse)["nightly"] == "error"
+    assert statuses(warehouse) == {"actualizar_ventas_diarias": "error"}
     assert warehouse.inventory.read().isEmpty() and warehouse.heartbeats.read().isEmpty()
 
     with failing(warehouse.daily_sales, "upsert"):
@@ -90,7 +91,7 @@ def test_increments_count_each_load_once_and_leave_the_old_facts_unread(warehous
     run_incremental(warehouse, books)
     assert stored() == (15, [100, 95, 95, 85])
 
-    unreadable = books.facts_where(F.raise_error("an old fact was read").cast("boolean"))
+    unreadable = with_unreadable_facts(books)
     load("B", "2025-06-30")
     with stopped_after(warehouse.daily_sales, "upsert"), failing(warehouse.inventory, "upsert"):
         absorb_new_facts(warehouse, unreadable)
@@ -113,6 +114,79 @@ def test_the_first_increment_restates_days_stored_beyond_the_last_fact(warehouse
     assert values(warehouse.inventory.read(), "closing") == [85, 85, 85, 95, 95, 100]
 
 
+def test_a_run_reads_each_sale_once(warehouse, books):
+    sales, reads = counted(books.sales)
+    run_nightly(warehouse, books.replace(sales=sales), skip_ingest=True)
+    assert values(warehouse.inventory.read(), "closing") == [95, 100]
+    assert reads.value == 1
+
+
+def test_a_ranged_run_carries_its_balances_through_the_later_facts(warehouse, books_of):
+    run_nightly(warehouse, books_of(sales=series([1, 1, 1])), skip_ingest=True)
+    middle = Period(day("2024-01-02"), day("2024-01-02"))
+    run_nightly(warehouse, books_of(sales=series([1, 20, 300])), skip_ingest=True, period=middle)
+    assert values(warehouse.inventory.read(), "closing") == [-321, -21, -1]
+
+
+def test_a_late_sale_restates_only_its_own_pair(spark, warehouse, books_of):
+    stations = [station(number) for number in range(1, 21)]
+    books = books_of(stations=stations, sales=[sale("2025-01-01", 1), sale("2025-03-31", 1)])
+    absorb_new_facts(warehouse, books)
+    stamped = max(values(warehouse.inventory.read_audited(), "computed_at"))
+
+    warehouse.sales.append(books_of(sales=[sale("2025-02-20", 7, station_id=5)]).sales)
+    absorb_new_facts(warehouse, with_unreadable_facts(books))
+    audited = rows_of(warehouse.inventory.read_audited())
+    restated = [row for row in audited if row["computed_at"] > stamped]
+    assert values(restated, "station_id", "closing") == [(5, -7)] * 40
+    rebuilt = Stock(warehouse.with_facts(books))
+    tables = {warehouse.inventory: rebuilt.by_day(), warehouse.alerts: rebuilt.alerts()}
+    for table, expected in tables.items():
+        assert_same_rows(table.read(), expected)
+        assert spark.read.parquet(f"{table.folder.path}/000002_*/month=*").count() <= 2 * 59
+
+    absorb_new_facts(warehouse, with_unreadable_facts(books))
+    assert [table.last_number() for table in tables] == [2, 2]
+
+
+def test_a_pair_that_turns_active_gets_its_reading_and_its_earlier_days(warehouse, books_of):
+    sales = [sale("2025-01-01", 1), sale("2025-01-02", 10, station_id=2), sale("2025-01-03", 1)]
+    readings = [snapshot("2024-12-31", 500, station_id=2)]
+    for active in (False, True):
+        stations = [station(1), station(2, active=active)]
+        absorb_new_facts(warehouse, books_of(stations=stations, sales=sales, snapshots=readings))
+    newcomer = warehouse.inventory.read().where("station_id = 2")
+    assert values(newcomer, "closing", "status") == [(n, "Normal") for n in (490, 490, 500)]
+    assert values(warehouse.alerts.read(), "station_id") == [1, 1, 1]
+
+
+def test_the_log_tells_a_good_run_from_one_that_went_on_and_one_that_stopped(spark, books):
+    log = rows_of(runs.run_log_history(spark, books))
+    assert values(log, "run_no", "process", "status", "row_count", "heartbeat_run") == [
+        (1, "actualizar_agregaciones", "exitoso", 2, None),
+        (1, "calcular_inventario", "exitoso", 2, 2),
+        (1, "pipeline_completo", "exitoso", None, 2),
+        (2, "actualizar_compras_periodo", "error", 0, None),
+        (2, "calcular_inventario", "exitoso", 2, 2),
+        (2, "pipeline_completo", "warning", None, 2),
+        (3, "actualizar_compras_periodo", "error", 0, None),
+    ]
+    assert all(("closed to writes" in r["message"]) == (r["status"] != "exitoso") for r in log)
+
+
+def test_the_models_follow_the_load_with_the_given_settings(spark, books_of):
+    books = books_of(
+        stations=[station(1), station(2)],
+        sales=series([100, 101] * 10, "2025-06-11"),
+        files=[file("in/sales/a.xml", invoice("A", issued="2025-07-01"))],
+    )
+    report = runs.invoices_to_models(spark, books, Thresholds(min_days=20), 21, horizon_days=5)
+    selling, idle = values(report, *report.columns)
+    assert selling[2:-1] == (-2020, "Critico", 21, 1, day("2025-07-01"), 26, day("2025-07-06"))
+    assert 0 < selling[-1] < 1000
+    assert idle[2:] == (0, "Alerta", 0, 0, None, 0, None, None)
+
+
 def test_the_views_answer_from_the_stored_tables(spark, warehouse, sample_dir):
     books = Books(spark, sample_dir)
     run_nightly(warehouse, books, skip_ingest=True)

@@ -31,6 +31,12 @@ def test_upsert_merges_by_key_and_ignores_rows_staged_twice(spark, database):
     assert database.count("sys.systables WHERE tabletype = 'T'") == 1
 
 
+def test_only_a_missing_table_is_taken_for_one(spark, database):
+    with pytest.raises(Exception, match="Schema 'ELSEWHERE' does not exist") as caught:
+        database.upsert(spark.range(1), "elsewhere.bands", ["id"])
+    assert "executeQuery" in str(caught.value)
+
+
 def test_the_database_follows_the_warehouse(warehouse, database, books_of):
     def build_and_publish(litres, period):
         facts = {"sales": series(litres), "purchases": [purchase("2024-01-01", 9000)]}
@@ -39,7 +45,7 @@ def test_the_database_follows_the_warehouse(warehouse, database, books_of):
         models.refresh_anomalies(warehouse, models.stored_series(warehouse, books))
         written = publish(warehouse, database, period)
         for name in written:
-            assert_same_rows(getattr(warehouse, name).read(), database.read(name))
+            assert_same_rows(getattr(warehouse, name).read(), database.read(name, "station_id"))
         return written
 
     first = build_and_publish([100] * 29 + [200], Period())
@@ -47,6 +53,7 @@ def test_the_database_follows_the_warehouse(warehouse, database, books_of):
         "daily_sales": 30,
         "weekly_purchases": 1,
         "inventory": 30,
+        "alerts": 0,
         "anomalies": 1,
     }
     second = build_and_publish([100] * 29 + [200] * 20, Period(start=day("2024-01-30")))
@@ -54,12 +61,16 @@ def test_the_database_follows_the_warehouse(warehouse, database, books_of):
     assert database.count("anomalies") == 0
 
 
-def test_the_query_builds_and_publishes_all_five_tables(spark, books_of):
-    report = database_publish(spark, books_of(sales=series([100] * 59 + [200])))
+def test_the_query_builds_and_publishes_the_results_and_their_names(spark, books_of):
+    stations = [station(1), station(2, capacity=None, active=None, name=None)]
+    report = database_publish(spark, books_of(stations=stations, sales=series([100] * 59 + [200])))
     assert values(report, "table_name", "inserted", "updated", "row_count") == [
+        ("alerts", 60, 0, 60),
         ("anomalies", 1, 0, 1),
         ("daily_sales", 60, 0, 60),
         ("forecasts", 90, 0, 90),
+        ("fuel_products", 1, 0, 1),
         ("inventory", 60, 0, 60),
+        ("stations", 2, 0, 2),
         ("weekly_purchases", 0, 0, 0),
     ]

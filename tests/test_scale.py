@@ -20,6 +20,7 @@ from tankbook.operators import (
     sketches,
     valuation,
 )
+from tankbook.plans.ingest import Inbox
 from tankbook.queries import inventory, reports
 from tankbook.queries import invoices as invoice_queries
 from tankbook.sources import inbox
@@ -121,7 +122,8 @@ def test_the_copies_of_one_invoice_are_judged_in_many_tasks(spark, books_of):
     books = books_of(files=[file(f"in/sales/{n:04}.xml", invoice("A")) for n in range(2000)])
     with configured(spark, NOTHING_IS_SMALL):
         waiting = invoices.waiting_files(books.files, books.folders)
-        stored = admission.stored_uuids(books.registry, books.sales, books.purchases)
+        unregistered = admission.unregistered_uuids(books.registry, books.sales, books.purchases)
+        stored = admission.stored_uuids(books.registry, unregistered)
         judged = admission.judge(admission.fingerprint(invoices.decode(waiting)), stored)
         rows = rows_of(judged.withColumn("task", F.spark_partition_id()))
     tasks = values(rows, "task")
@@ -132,8 +134,8 @@ def test_the_copies_of_one_invoice_are_judged_in_many_tasks(spark, books_of):
 def test_task_code_loads_where_the_package_isnt_installed(tmp_path):
     functions = [
         invoice_xml._read_batch,
-        inbox._file_names,
-        inbox._move,
+        inbox._files_in,
+        inbox.move_to_archive,
         forecast._fit_series,
         masked_anomalies._peel,
         valuation._with_unit_cost,
@@ -143,9 +145,17 @@ def test_task_code_loads_where_the_package_isnt_installed(tmp_path):
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
 
 
-def test_a_catalogue_too_long_to_list_gives_the_same_pairs(spark, awkward_dir, monkeypatch):
+def test_the_pairs_are_the_same_when_no_catalogue_is_broadcast(spark, awkward_dir):
     books = Books(spark, awkward_dir)
-    listed = catalogue.active_pairs(books.stations, books.products)
-    monkeypatch.setattr(catalogue, "MAX_LISTED_FUELS", 1)
-    assert_same_rows(catalogue.active_pairs(books.stations, books.products), listed)
+    pairs = rows_of(catalogue.active_pairs(books.stations, books.products))
+    with configured(spark, NOTHING_IS_SMALL):
+        assert_same_rows(catalogue.active_pairs(books.stations, books.products), pairs)
     assert catalogue.active_pairs(books.stations, books.products.limit(0)).isEmpty()
+
+
+def test_no_xml_is_shuffled_on_its_way_to_the_parser(spark, sample_dir, executed_plan):
+    books = Books(spark, sample_dir)
+    with configured(spark, NOTHING_IS_SMALL):
+        plan = final_part(executed_plan(Inbox(books.files).decoded(books)))
+    above, _, below = plan.partition("ArrowEvalPython")
+    assert "SortMergeJoin" in above and "Exchange" not in below.partition("Scan parquet")[0]

@@ -1,5 +1,7 @@
 """Streams arrive at the batch results, through late rows, restarts and replayed batches."""
 
+import os
+import time
 from operator import itemgetter
 
 import pytest
@@ -8,8 +10,8 @@ from tankbook import schemas
 from tankbook.queries import inventory_sql, rollups_sql
 from tankbook.sources.books import Books
 from tankbook.streaming.anomalies import follow_anomalies
-from tankbook.streaming.batches import landed_files, landed_rows
-from tankbook.streaming.ingest import follow_invoices
+from tankbook.streaming.batches import landed_rows
+from tankbook.streaming.ingest import follow_folders, follow_invoices
 from tankbook.streaming.rollups import follow_purchases, follow_sales
 from tankbook.streaming.stock import follow_alerts, follow_stock
 from tests.builders import (
@@ -26,9 +28,11 @@ from tests.builders import (
     write_rows,
 )
 from tests.comparing import assert_matches_sql, assert_same_rows, values
-from tests.faults import stopped_after, stopped_at
+from tests.faults import counted, stopped_after, stopped_at
 from tests.plain_load import plain_load
 
+TWO_YEARS_AGO = time.time() - 2 * 365 * 86_400
+
 
 class Landing:
     """A folder in which rows arrive, and its stream."""
@@ -38,8 +42,10 @@ class Landing:
         self.folder, self.schema, self.rows = folder, schema, []
         self.stream = landed_rows(spark, str(folder), schema, files_per_batch=1)
 
-    def deliver(self, rows):
-        write_rows(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", rows, self.schema)
+    def deliver(self, rows, dated=None):
+        path = self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
+        write_rows(path, rows, self.schema)
+        os.utime(path, dated and (dated, dated))
         self.rows += rows
 
 
@@ -170,13 +176,67 @@ def test_the_first_valid_copy_to_arrive_wins(spark, warehouse, awkward_dir, tmp_
     assert_same_rows(quarantined, expected.with_outcome("error"))
 
 
-def test_real_files_are_read_once(spark, warehouse, books_of, tmp_path):
+def test_real_files_are_read_once(warehouse, books_of, tmp_path):
     books, root = books_of(), tmp_path / "buzón 1"
     (root / "in/sales").mkdir(parents=True)
     for name in ("año 100% (1).xml", "copy.xml"):
         (root / "in/sales" / name).write_text(invoice("A"), encoding="utf-8")
-        follow_invoices(warehouse, books, landed_files(spark, str(root))).awaitTermination()
+        follow_folders(warehouse, books, str(root)).awaitTermination()
     assert values(warehouse.load_journal.read(), "file_path", "outcome") == [
         ("in/sales/año 100% (1).xml", "procesado"),
         ("in/sales/copy.xml", "duplicado"),
     ]
+
+
+def land(root, name, content, dated=None):
+    path = root / "in/sales" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(content, encoding="utf-8")
+    os.utime(path, dated and (dated, dated))
+
+
+def test_no_file_is_passed_over_for_its_name_size_or_age(warehouse, books_of, tmp_path):
+    books, root = books_of(), tmp_path / "inbox"
+    for name, content in {"_b.xml": invoice("B"), ".c.xml": invoice("C"), "empty.xml": ""}.items():
+        land(root, name, content)
+    follow_folders(warehouse, books, str(root)).awaitTermination()
+    assert values(warehouse.quarantine.read(), "file_path") == ["in/sales/empty.xml"]
+
+    land(root, "old.xml", invoice("O"), TWO_YEARS_AGO)
+    land(root, "empty.xml", invoice("Repaired"))
+    with stopped_at(warehouse.sales, "append"):
+        follow_folders(warehouse, books, str(root)).awaitTermination()
+    follow_folders(warehouse, books, str(root)).awaitTermination()
+    assert values(warehouse.sales.read(), "uuid") == ["B", "C", "O", "Repaired"]
+    assert warehouse.load_journal.read().count() == 5
+
+
+@pytest.mark.parametrize("files_per_batch, loads", [(None, 1), (2, 2)])
+def test_tied_copies_have_one_winner_at_any_batch_size(
+    warehouse, books_of, tmp_path, files_per_batch, loads
+):
+    for name, dated in zip("cdba", [TWO_YEARS_AGO] * 3 + [None]):
+        land(tmp_path / "inbox", f"{name}.xml", invoice("A"), dated)
+    query = follow_folders(warehouse, books_of(), str(tmp_path / "inbox"), None, files_per_batch)
+    query.awaitTermination()
+    assert values(warehouse.registry.read(), "file_name") == ["b.xml"]
+    assert (len(warehouse.load_journal.tags()), warehouse.load_journal.read().count()) == (loads, 4)
+
+
+def test_rows_in_an_old_file_that_lands_late_are_read_and_counted_once(warehouse, sales):
+    stream, reads = counted(sales.stream)
+    for litres, dated in [(10, None), (5, TWO_YEARS_AGO), (1, None)]:
+        sales.deliver([sale("2025-01-01", litres)], dated)
+        follow_sales(warehouse, stream).awaitTermination()
+    assert values(warehouse.live_daily_sales.read(), "litres") == [16]
+    assert reads.value == 3
+
+
+def test_a_pair_that_turns_active_joins_the_live_ledger(warehouse, books_of, sales, purchases):
+    readings = [snapshot("2024-12-31", 500, station_id=2)]
+    for on, active in [("2025-01-01", False), ("2025-01-03", True)]:
+        books = books_of(stations=[station(1), station(2, active=active)], snapshots=readings)
+        sales.deliver([sale(on, 10, station_id=2)])
+        follow_alerts(warehouse, books, sales.stream, purchases.stream).awaitTermination()
+    newcomer = warehouse.live_inventory.read().where("station_id = 2")
+    assert values(newcomer, "closing") == [480, 490, 490]

@@ -1,13 +1,16 @@
 """Stored tables and scratch storage."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
 
-from tankbook.period import NO_DAYS, Months, Period
+from tankbook.period import NO_DAYS, Period, Slices
+from tankbook.sources.folders import Folder
 from tankbook.sources.scratch import materialize, scratch_folder, short_lived_folder
 from tankbook.sources.tables import Written
 from tests.builders import day, dec, sale
@@ -56,13 +59,53 @@ def test_a_period_limits_what_is_rewritten_and_read(table):
 
 def test_months_between_those_with_rows_arent_rewritten(table):
     rows = balances(table, {"01-31": 10, "03-02": 50})
-    table.upsert(rows, Months.touched_by(rows))
+    table.upsert(rows, Slices.touched_by(rows), "ends")
 
-    replaced = [Path(path).name for path in table.superseded_folders()]
-    assert replaced == ["month=2025-01-01", "month=2025-03-01"]
+    stored = sorted(path.name for path in Path(table.folder.path).glob("*_ends/month=*"))
+    assert stored == ["month=2025-01-01", "month=2025-03-01"]
     assert values(table.read(), "closing") == [2, 3, 4, 10, 50]
 
 
+def test_writes_to_a_few_pairs_leave_the_rest_of_a_month_in_place(spark, warehouse):
+    table, closings = warehouse.balances, {}
+
+    def rows(stations, closing):
+        listed = [(station, 1, day("2025-01-01"), dec(closing)) for station in stations]
+        return materialize(spark.createDataFrame(listed, table.schema), "rows")
+
+    def rows_written_by(tag, stations):
+        changes = rows(stations, len(tag))
+        table.upsert(changes, Slices.touched_by(changes), tag)
+        closings.update(dict.fromkeys(stations, len(tag)))
+        assert values(table.read(), "station_id", "closing") == sorted(closings.items())
+        return spark.read.parquet(f"{table.folder.path}/*_{tag}/month=*").count()
+
+    assert rows_written_by("a", range(300)) == 300
+    assert rows_written_by("bb", [7]) < rows_written_by("ccc", [8, 300]) < 30
+    assert [Path(path).name for path in table.superseded_folders()] == ["000002_bb"]
+
+    emptied = Slices.touched_by(rows([9], 0))
+    for station in values(table.read(emptied), "station_id"):
+        del closings[station]
+    table.replace(rows([], 0), emptied, "gone")
+    assert 9 not in closings and table.changed_by("gone") == emptied
+    assert rows_written_by("dddd", range(100, 250)) == len(closings)
+    assert len(table.superseded_folders()) == 4
+
+
+def test_reading_and_writing_open_as_many_folders_after_300_writes_as_after_5(table):
+    def listings_after(writes):
+        newest = Path(table.folder.path) / table.folder.names()[-1]
+        for number in range(table.last_number() + 1, writes + 1):
+            shutil.copytree(newest, newest.with_name(f"{number:06d}_copy{number}"))
+        with mock.patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as names:
+            table.upsert(balances(table, {"02-02": writes}), FEBRUARY, f"after{writes}")
+            assert values(table.read(), "closing") == [1, 2, 4, writes]
+        return names.call_count
+
+    assert listings_after(5) == listings_after(300)
+
+
 def test_replace_can_empty_a_month_or_the_table(table):
     table.replace(balances(table, {}), Period(start=day("2025-02-02")))
     assert by_day(table.read()) == {"01-31": 1, "02-01": 2}
@@ -88,7 +131,7 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(table):
     assert table.replace(balances(table, {"02-05": 5}), FEBRUARY, tag="february").rows == 1
     assert table.replace(balances(table, {"02-06": 6}), FEBRUARY, tag="february").rows == 0
     assert by_day(table.read(FEBRUARY)) == {"02-05": 5}
-    assert table.months_written("february").starts == {FEBRUARY.start}
+    assert list(table.changed_by("february").buckets) == [FEBRUARY.start]
 
 
 def test_retried_tasks_store_and_count_each_row_once(spark, warehouse):
@@ -97,10 +140,10 @@ def test_retried_tasks_store_and_count_each_row_once(spark, warehouse):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
 
-    beats = spark.range(50_000, numPartitions=2).selectExpr("string(id) AS process")
-    flaky = beats.mapInArrow(fail_midway_at_first, beats.schema)
-    assert warehouse.heartbeats.append(flaky) == Written(inserted=50_000)
-    assert warehouse.heartbeats.read().count() == 50_000
+    runs = spark.range(50_000, numPartitions=2).selectExpr("string(id) AS process")
+    flaky = runs.mapInArrow(fail_midway_at_first, runs.schema)
+    assert warehouse.run_log.append(flaky) == Written(inserted=50_000)
+    assert warehouse.run_log.read().count() == 50_000
 
 
 def test_a_wholly_replaced_write_is_superseded_as_one_folder(table):
