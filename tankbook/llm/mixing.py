@@ -65,7 +65,7 @@ def calibrate(
     tokens: Column,
     dimensions: Mapping[str, Column],
     targets: Mapping[str, Target] = TARGETS,
-    share: float = 0.7,
+    share: float = 0.5,
     tolerance: float = 1e-4,
     max_sweeps: int = 100,
 ) -> DataFrame:
@@ -89,11 +89,11 @@ def calibrate(
         cells = cells.withColumn("value", F.struct(F.col("cell")[name].alias(name)))
         cells = look_up(cells, _quotas(sums, name, targets[name], share), ["value"]).drop("value")
 
-    gap = float("inf")
+    sweep, gap = [_raked_scale(name) for name in dimensions], float("inf")
     for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
         cells = cells.repartition(tasks)
-        for name in list(dimensions) * _SWEEPS_PER_JOB:
-            cells = _rake(cells, name)
+        for scale in sweep * _SWEEPS_PER_JOB:
+            cells = cells.withColumn("scale", scale)
         cells = materialize(cells, "raked")
         previous, gap = gap, _largest_gap(cells, dimensions)
         if gap <= tolerance or previous - gap <= tolerance / 100:
@@ -118,7 +118,7 @@ def draw(
 
 
 def mix(
-    docs: DataFrame, targets: Mapping[str, Target] = TARGETS, share: float = 0.7, seed: int = 0
+    docs: DataFrame, targets: Mapping[str, Target] = TARGETS, share: float = 0.5, seed: int = 0
 ) -> DataFrame:
     """The sampled documents, unchanged, counting words as tokens and finding topics by phrase."""
     dimensions = {name: topic_of() if name == "topic" else F.col(name) for name in targets}
@@ -170,14 +170,14 @@ def _weight(value: Column, tokens: Column, target: Target) -> Column:
     return F.coalesce(*listed, F.lit(0.0))
 
 
-def _rake(cells: DataFrame, name: str) -> DataFrame:
+def _raked_scale(name: str) -> Column:
     """Scale each value's cells to its quota. Only cells that aren't taken whole can give more."""
     same_value = Window.partitionBy(F.col("cell")[name])
     tokens, quota = F.col("tokens") * _probability(), F.col(f"quota_{name}")
     expected = F.sum(tokens).over(same_value)
     adjustable = F.sum(F.when(F.col("scale") < 1, tokens)).over(same_value)
     step = F.try_divide(quota - expected, F.when(quota > expected, adjustable).otherwise(expected))
-    return cells.withColumn("scale", F.col("scale") * (1 + F.coalesce(step, F.lit(0.0))))
+    return F.col("scale") * (1 + F.coalesce(step, F.lit(0.0)))
 
 
 def _largest_gap(cells: DataFrame, dimensions: Mapping[str, Column]) -> float:
