@@ -47,7 +47,7 @@ def extract_main_text(pages: DataFrame, neighbours: int = 6) -> DataFrame:
     Its blocks are joined by an empty line. ``n_shared_lines`` counts the lines that differencing
     alone removed. A line goes if at least half of the ``neighbours`` share it; copies of the page
     itself have no say. Within an ``article`` element, where a shared line may well be a quotation,
-    it takes all of the full number of neighbours.
+    every page within twice that reach must share it, and there must be ``neighbours`` of them.
 
     Null, empty and textless html give an empty text. A page without a URL, or alone on its host,
     is judged by its markup. Repeated rows get equal results, and further columns are ignored.
@@ -173,9 +173,10 @@ def _shared_lines(page: dict, others: Sequence[dict], neighbours: int) -> list[i
             continue
         votes.update(shared)
         witnesses += 1
-        if witnesses == neighbours:
+        none_unanimous = witnesses not in votes.values()
+        if none_unanimous if page["marked"] else witnesses == neighbours:
             break
-    needed = neighbours if page["marked"] else witnesses / 2
+    needed = max(witnesses, neighbours) if page["marked"] else witnesses / 2
     return sorted(at for at, count in votes.items() if count >= needed)
 
 
