@@ -27,7 +27,7 @@ _STEM_LETTERS = 5
 _MIN_TEXTS_PER_WORD = 2
 _WINDOWS_AT_ONCE = 512
 _TEXTS_PER_STEP = 32
-_RATE, _EMBEDDING_RATE = 0.03, 0.3
+_RATE, _EMBEDDING_RATE = 0.03, 0.1
 
 _ASCII_TO_WORDS = bytes(
     code if code > 127 else ord(chr(code).lower() if chr(code).isalnum() else " ")
