@@ -4,11 +4,17 @@ At each level the children of the chosen node race: each draws an exponential ti
 the document's id and its own name, divided by its weight, and the earliest wins (the "straw"
 buckets of Weil et al., *CRUSH*, SC 2006). A child thus wins in proportion to its weight, and since
 its draw doesn't depend on its siblings, a document only ever moves into or out of a subtree whose
-weight has changed. Everything here is Spark expressions.
+weight has changed.
+
+A shard can also be planned or drained: it keeps its weight but is out of service. If it would have
+won, its rack is *delayed* until the next shard's time, and its region likewise. Exponential times
+have no memory, so the rest stay in exact proportion, and a shard that enters service takes
+documents only into itself. Everything here is Spark expressions.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -23,6 +29,8 @@ LEVELS = ("region", "rack", "shard")
 
 _BLOCKS_PER_TASK = 8
 
+Path = tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class Shard:
@@ -32,15 +40,23 @@ class Shard:
     rack: int
     shard: int
     weight: float = 1.0
+    in_service: bool = True
+
+    @property
+    def path(self) -> Path:
+        return self.region, self.rack, self.shard
 
 
 def even_tree(count: int, shards_per_rack: int = 4, racks_per_region: int = 3) -> list[Shard]:
     """``count`` equal shards that fill racks and regions in order.
 
-    A shard that opens a new region takes documents only into itself. One that joins a region makes
-    that region heavier, so documents also move into its other shards, but never between others.
+    The rest of the last region is planned, so one more shard takes documents only into itself.
     """
-    return [Shard(*divmod(n // shards_per_rack, racks_per_region), n) for n in range(count)]
+    planned = count + -count % (shards_per_rack * racks_per_region)
+    return [
+        Shard(*divmod(n // shards_per_rack, racks_per_region), n, in_service=n < count)
+        for n in range(planned)
+    ]
 
 
 def place(docs: DataFrame, tree: Sequence[Shard], seed: int = 0, prefix: str = "") -> DataFrame:
@@ -50,10 +66,11 @@ def place(docs: DataFrame, tree: Sequence[Shard], seed: int = 0, prefix: str = "
     Columns that already have those names are replaced.
     """
     _check(tree)
-    names = [prefix + level for level in LEVELS]
+    leaves, names = [leaf for leaf in tree if leaf.weight], [prefix + level for level in LEVELS]
     for depth, name in enumerate(names):
-        parent = F.concat_ws("/", F.lit(""), *names[:depth])
-        docs = docs.withColumn(name, _winner(_children(tree, depth)[parent], parent, seed))
+        winner = _winner(leaves, [*map(F.col, names[:depth])], seed)
+        # Exploded, a level is drawn once. Spark would otherwise copy it into every later filter.
+        docs = docs.withColumn(name, F.explode(F.array(winner)))
     return docs
 
 
@@ -91,29 +108,81 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 def _check(tree: Sequence[Shard]) -> None:
     if len({leaf.shard for leaf in tree}) < len(tree):
         raise ValueError("Shard numbers must be unique.")
-    if any(leaf.weight < 0 for leaf in tree) or not any(leaf.weight for leaf in tree):
-        raise ValueError("No weight may be negative, and at least one must be positive.")
+    if any(leaf.weight < 0 for leaf in tree):
+        raise ValueError("No weight may be negative.")
+    if not any(leaf.weight and leaf.in_service for leaf in tree):
+        raise ValueError("At least one shard with weight must be in service.")
+
+
+def _subtrees(leaves: Iterable[Shard], depth: int) -> dict[Path, list[Shard]]:
+    """The leaves under each node at ``depth``, by the node's path."""
+    subtrees = defaultdict(list)
+    for leaf in leaves:
+        subtrees[leaf.path[:depth]].append(leaf)
+    return subtrees
+
+
+def _name(path: Path) -> str:
+    return "".join(f"/{step}" for step in path)
+
+
+def _weight(leaves: Iterable[Shard]) -> float:
+    return float(sum(leaf.weight for leaf in leaves))
+
+
+def _time(path: Sequence[Column | int], weight: Column | float, seed: int) -> Column:
+    return -F.log(uniform(F.col("doc_id"), *map(F.lit, [seed, *path]))) / weight
+
+
+def _earliest(times: Iterable[Column]) -> Column:
+    return F.least(*times, F.lit(None))
+
+
+def _winner(leaves: list[Shard], parent: list[Column], seed: int) -> Column:
+    """The number of the child of ``parent`` that arrives first."""
+    depth = len(parent)
+    families = {
+        path: _subtrees(below, depth + 1) for path, below in _subtrees(leaves, depth).items()
+    }
 
+    def listed(family: dict[Path, list[Shard]]) -> str:
+        return ", ".join(
+            f"struct({path[-1]} AS number, {_weight(below)}D AS weight)"
+            for path, below in family.items()
+            if any(leaf.in_service for leaf in below)
+        )
 
-def _children(tree: Iterable[Shard], depth: int) -> Column:
-    """A map from the path of each node at ``depth`` to its children, with their total weights."""
-    weights = defaultdict(lambda: defaultdict(float))
-    for leaf in tree:
-        if leaf.weight:
-            path = (leaf.region, leaf.rack, leaf.shard)
-            weights["".join(f"/{step}" for step in path[:depth])][path[depth]] += leaf.weight
+    # Each row looks up its own node's children, so the expression doesn't grow with the tree.
+    name = F.concat_ws("/", F.lit(""), *parent)
+    entries = (f"'{_name(path)}', array({listed(family)})" for path, family in families.items())
+    children = F.expr(f"map({', '.join(entries)})")[name]
+    arrivals = []
+    for seat in range(max(map(len, families.values()))):
+        child = F.get(children, seat)
+        time = _time([*parent, child["number"]], child["weight"], seed)
+        arrivals.append(F.when(child.isNotNull(), _arrival(time, child["number"])))
+    winner = _earliest(arrivals)
 
-    def listed(children: dict[int, float]) -> str:
-        return ", ".join(f"struct({n} AS number, {w!r}D AS weight)" for n, w in children.items())
+    for path, family in families.items():
+        if any(len({leaf.in_service for leaf in below}) > 1 for below in family.values()):
+            times = _delayed_times(family, seed)
+            delayed = _earliest(_arrival(time, F.lit(child[-1])) for child, time in times.items())
+            winner = F.when(name == _name(path), delayed).otherwise(winner)
+    return winner["number"]
 
-    entries = (f"'{path}', array({listed(children)})" for path, children in weights.items())
-    return F.expr(f"map({', '.join(entries)})")
 
+def _arrival(time: Column, number: Column) -> Column:
+    return F.struct(time.alias("time"), number.alias("number"))
 
-def _winner(children: Column, parent: Column, seed: int) -> Column:
-    def race(child: Column) -> Column:
-        draw = uniform(F.col("doc_id"), F.lit(seed), parent, child["number"])
-        time = -F.log(draw) / child["weight"]
-        return F.struct(time.alias("time"), child["number"].alias("number"))
 
-    return F.array_min(F.transform(children, race))["number"]
+def _delayed_times(family: dict[Path, list[Shard]], seed: int) -> dict[Path, Column]:
+    """When the first shard in service arrives, for each of some siblings that has one."""
+    times = {}
+    for path, below in family.items():
+        if any(leaf.in_service for leaf in below):
+            times[path] = _time(path, _weight(below), seed)
+            if not all(leaf.in_service for leaf in below):
+                children = _subtrees(below, len(path) + 1)
+                undelayed = _earliest(_time(p, _weight(children[p]), seed) for p in children)
+                times[path] += _earliest(_delayed_times(children, seed).values()) - undelayed
+    return times
