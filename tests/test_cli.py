@@ -45,7 +45,7 @@ def test_batch_commands_build_on_each_other(spark, tankbook, warehouse, tmp_path
     assert values(spark.read.parquet(str(tmp_path / "answer")), "closing") == [90]
     capsys.readouterr()
     tankbook("view", "run_history")
-    assert "nightly" in capsys.readouterr().out
+    assert "pipeline_completo" in capsys.readouterr().out
     tankbook("superseded")
     listed = capsys.readouterr().out.splitlines()
     replaced = {Path(path).relative_to(warehouse.root.path).parts[0] for path in listed}
