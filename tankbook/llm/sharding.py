@@ -14,7 +14,6 @@ documents only into itself. Everything here is Spark expressions.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
