@@ -26,6 +26,9 @@ _BLOCKS = 64 // _BLOCK_BITS
 # The weight of a shingle that at most one item holds. Whole numbers add up alike in any order.
 _FULL_WEIGHT = 1000
 
+# The sieve's largest size, in 64-bit words. With ten million shingles, 1% of the others pass it.
+_SIEVE_WORDS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -130,9 +133,10 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
     Windows begin at a hit. Moving a window on to its first hit never lowers its similarity.
     """
     vocabulary = items.select("size", F.inline("shingles")).drop("times").distinct()
-    shingles = _shingles(docs, "doc_id", matching)
+    vocabulary = materialize(vocabulary, "vocabulary")
+    shingles = _sieved(_shingles(docs, "doc_id", matching), vocabulary)
     found = (
-        look_up_stored(shingles, materialize(vocabulary, "vocabulary"), ["shingle"])
+        look_up_stored(shingles, vocabulary, ["shingle"])
         .groupBy("key", "length", "size")
         .agg(F.sort_array(F.collect_set(F.struct("at", "shingle", "weight"))).alias("found"))
     )
@@ -160,6 +164,18 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
     )
 
 
+def _sieved(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Pass shingles through a Bloom filter of the vocabulary, which holds back none of its own.
+
+    Its size is bounded, so the corpus isn't shuffled even if the vocabulary can't be broadcast.
+    """
+    word = F.pmod("shingle", F.lit(min(vocabulary.count() + 1, _SIEVE_WORDS)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shingle >> {n} & 63))" for n in (46, 52, 58)))
+    sieve = vocabulary.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("sieve"))
+    passes = (word == F.col("word")) & (bits.bitwiseAND(F.col("sieve")) == bits)
+    return shingles.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def _simhash(shingles: str, weight: str) -> Column:
     vote = f"aggregate({shingles}, 0L, (sum, s) -> sum + {weight} * (2 * getbit(s.shingle, n) - 1))"
     bit = f"shiftleft(bigint({vote} > 0), n)"

@@ -87,6 +87,13 @@ def test_leaks_equal_a_comparison_of_all_windows(spark, items, matching):
     assert_same_rows(leaks.select("key.id", "item_id", "similarity"), wanted)
 
 
+def test_the_sieve_passes_all_of_the_vocabulary_and_little_else(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SIEVE_WORDS", 200)
+    shingles = spark.range(50_000).selectExpr("id", "xxhash64(id) AS shingle")
+    passed = values(decontamination._sieved(shingles, shingles.where("id < 1000")), "id")
+    assert passed[:1000] == list(range(1000)) and len(passed) < 2000
+
+
 def test_a_radius_of_zero_finds_only_unchanged_items(spark, items):
     leaks = decontamination.find_leaks(frame(spark, DOCS[:3]), items, Matching(radius=0))
     assert values(leaks.select("key.id", "item_id"), "id", "item_id") == [(1, 1), (2, 2)]
