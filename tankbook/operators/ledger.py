@@ -29,14 +29,16 @@ def opening_stock(pairs: DataFrame, day: date, *balances: DataFrame) -> DataFram
     return pairs.withColumn("opening", as_total(F.coalesce(*closings, F.lit(0)))).drop(*closings)
 
 
-def daily_ledger(openings: DataFrame, daily_movements: DataFrame, period: Period) -> DataFrame:
+def daily_ledger(
+    openings: DataFrame, daily_movements: DataFrame, period: Period, quiet_days: bool = True
+) -> DataFrame:
     """One row per pair of ``openings`` and day of ``period``, which must have both bounds.
 
     Balances are never clamped, so missing invoices show as negative stock. Further measures of
     ``daily_movements`` come along, and are 0 like ``bought`` and ``sold`` on days without facts.
 
-    Only the days with movements are shuffled and sorted. Each then fills the quiet days up to the
-    next one, so no calendar has to be built and joined.
+    Only the days with movements are shuffled and sorted. Each then fills the ``quiet_days`` up to
+    the next one, if they are wanted, so no calendar has to be built and joined.
     """
     measures = [name for name in daily_movements.columns if name not in PAIR_DAY]
     eve = F.date_sub(day_literal(period.start), 1).alias("business_date")
@@ -60,7 +62,7 @@ def daily_ledger(openings: DataFrame, daily_movements: DataFrame, period: Period
     ).where("closing IS NOT NULL AND quiet_days >= 0")
 
     days = balances.withColumns(grading("closing")).selectExpr(
-        "*", "explode(sequence(0, quiet_days)) AS days_on"
+        "*", "explode(sequence(0, quiet_days)) AS days_on" if quiet_days else "0 AS days_on"
     )
     moved_that_day = F.col("days_on") == 0
     own_day = {name: F.when(moved_that_day, F.col(name)).otherwise(0) for name in measures}
@@ -92,13 +94,9 @@ def resumed_ledger(
     return with_first_day(daily_ledger(openings, moved, period)).where(is_resumed).drop("first_day")
 
 
-def movement_days(ledger: DataFrame, also: DataFrame | None = None) -> DataFrame:
-    """The days on which fuel was bought or sold, and those that ``also`` has a row for."""
-    moved = F.col("bought") + F.col("sold") > 0
-    if also is None:
-        return ledger.where(moved)
-    listed = also.select(*PAIR_DAY, F.lit(True).alias("listed"))
-    return ledger.join(listed, PAIR_DAY, "left").where(moved | F.col("listed")).drop("listed")
+def movement_days(ledger: DataFrame) -> DataFrame:
+    """The days on which fuel was bought or sold."""
+    return ledger.where("bought + sold > 0")
 
 
 def net_change(movements: DataFrame) -> DataFrame:

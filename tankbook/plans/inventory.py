@@ -99,9 +99,10 @@ def refresh_ledger(
                 first_readings = books.snapshots.where(~Period(start=stored.start).contains())
                 balances = [table.read(Period(end=days.start)), first_readings]
         moved = _daily_movements(warehouse.with_facts(books, days), period, daily_sales)
-        rows = _ledger(books, moved, days, *balances)
         if movement_days_only:
-            rows = ledger.movement_days(rows, also=table.read(days))
+            moved = rollups.add_up_days(moved, table.read(days).select(*PAIR_DAY))
+        openings = _openings(books, days.start, *balances)
+        rows = ledger.daily_ledger(openings, moved, days, quiet_days=not movement_days_only)
         run.wrote(table.upsert(rows, days))
     return days
 
@@ -153,8 +154,8 @@ def recalculate_balances(warehouse: Warehouse, books: Books, period: Period) ->
             table.upsert(books.snapshots)
         days = _bounded(period, warehouse.with_facts(books))
         moved = _daily_movements(warehouse.with_facts(books, days))
-        rows = _ledger(books, moved, days, table.read(Period(end=days.start)))
-        return run.wrote(table.upsert(rows, days))
+        openings = _openings(books, days.start, table.read(Period(end=days.start)))
+        return run.wrote(table.upsert(ledger.daily_ledger(openings, moved, days), days))
 
 
 def store_alerts(
@@ -212,6 +213,6 @@ def _daily_movements(
     return rollups.add_up_days(others, daily_sales.selectExpr(*PAIR_DAY, "litres AS sold"))
 
 
-def _ledger(books: Books, moved: DataFrame, period: Period, *balances: DataFrame) -> DataFrame:
+def _openings(books: Books, day: date, *balances: DataFrame) -> DataFrame:
     pairs = catalogue.active_pairs(books.stations, books.products)
-    return ledger.daily_ledger(ledger.opening_stock(pairs, period.start, *balances), moved, period)
+    return ledger.opening_stock(pairs, day, *balances)

@@ -26,13 +26,12 @@ class Views:
             self._pairs(),
             self._warehouse.daily_sales.read(recent),
             self._warehouse.weekly_purchases.read(recent),
-            ledger.latest_rows(self._warehouse.inventory.read()),
+            self._last_rows(),
             self._today,
         )
 
     def current_inventory(self) -> DataFrame:
-        last_rows = ledger.latest_rows(self._warehouse.inventory.read())
-        return ledger.traffic_lights(self._pairs().join(last_rows, PAIR))
+        return ledger.traffic_lights(self._pairs().join(self._last_rows(), PAIR))
 
     def sales_today(self) -> DataFrame:
         """The only view of the facts, since it counts invoices. It reads one day of them."""
@@ -53,5 +52,12 @@ class Views:
         """When each process last ran to its end."""
         return self._warehouse.heartbeats.read()
 
+    def _last_rows(self) -> DataFrame:
+        """Each pair's newest ledger row. Earlier days are read only if the last lacks a pair."""
+        table = self._warehouse.inventory
+        last_day = table.read(Period(start=table.span().end))
+        has_all = self._pairs().join(last_day, PAIR, "left_anti").isEmpty()
+        return last_day if has_all else ledger.latest_rows(table.read())
+
     def _pairs(self) -> DataFrame:
         return catalogue.active_pairs(self._books.stations, self._books.products)

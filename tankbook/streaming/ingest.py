@@ -69,14 +69,15 @@ def follow_folders(
 
 
 def _in_arrival_order(files: DataFrame, files_per_batch: int | None) -> Iterator[DataFrame]:
-    while files_per_batch and files.count() > files_per_batch:
-        first = files.orderBy(*ARRIVAL_ORDER).limit(files_per_batch)
-        modified_at, file_path = first.agg(F.max(F.struct(*ARRIVAL_ORDER))).first()[0]
+    arrival, waiting = F.struct(*ARRIVAL_ORDER), files
+    while files_per_batch and waiting.count() > files_per_batch:
+        first = waiting.orderBy(*ARRIVAL_ORDER).limit(files_per_batch)
+        modified_at, file_path = first.agg(F.max(arrival)).first()[0]
         last = F.struct(
             wall_clock_literal(modified_at).alias("modified_at"),
             F.lit(file_path).alias("file_path"),
         )
-        yield files.where(F.struct(*ARRIVAL_ORDER) <= last)
-        files = files.where(F.struct(*ARRIVAL_ORDER) > last)
-    if not files.isEmpty():
-        yield files
+        yield waiting.where(arrival <= last)
+        waiting = files.where(arrival > last)
+    if not waiting.isEmpty():
+        yield waiting
