@@ -67,9 +67,7 @@ def place(docs: DataFrame, tree: Sequence[Shard], seed: int = 0, prefix: str = "
     _check(tree)
     leaves, names = [leaf for leaf in tree if leaf.weight], [prefix + level for level in LEVELS]
     for depth, name in enumerate(names):
-        winner = _winner(leaves, [*map(F.col, names[:depth])], seed)
-        # Exploded, a level is drawn once. Spark would otherwise copy it into every later filter.
-        docs = docs.withColumn(name, F.explode(F.array(winner)))
+        docs = docs.withColumn(name, _winner(leaves, [*map(F.col, names[:depth])], seed))
     return docs
 
 
@@ -155,19 +153,18 @@ def _winner(leaves: list[Shard], parent: list[Column], seed: int) -> Column:
     name = F.concat_ws("/", F.lit(""), *parent)
     entries = (f"'{_name(path)}', array({listed(family)})" for path, family in families.items())
     children = F.expr(f"map({', '.join(entries)})")[name]
-    arrivals = []
-    for seat in range(max(map(len, families.values()))):
-        child = F.get(children, seat)
-        time = _time([*parent, child["number"]], child["weight"], seed)
-        arrivals.append(F.when(child.isNotNull(), _arrival(time, child["number"])))
-    winner = _earliest(arrivals)
 
+    def race(child: Column) -> Column:
+        return _arrival(_time([*parent, child["number"]], child["weight"], seed), child["number"])
+
+    winner = F.array_min(F.transform(children, race))
     for path, family in families.items():
         if any(len({leaf.in_service for leaf in below}) > 1 for below in family.values()):
             times = _delayed_times(family, seed)
             delayed = _earliest(_arrival(time, F.lit(child[-1])) for child, time in times.items())
             winner = F.when(name == _name(path), delayed).otherwise(winner)
-    return winner["number"]
+    # There always is a winner. Saying so spares joins a null check that would draw it again.
+    return F.coalesce(winner["number"], F.lit(-1))
 
 
 def _arrival(time: Column, number: Column) -> Column:
