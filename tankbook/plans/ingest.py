@@ -53,23 +53,26 @@ class Inbox:
         return invoices.in_listed_folders(parsed, books.folders)
 
     def judged(
-        self, books: Books, scratch: Folder | None = None, unregistered: DataFrame | None = None
+        self, books: Books, scratch: Folder | None = None, memory: AppendTable | None = None
     ) -> DataFrame:
-        """Each waiting file with its outcome. Every file is parsed once, and nothing is stored.
+        """Each waiting file with its outcome. Every file is parsed once, and none is stored.
 
-        Given the ``unregistered`` uuids of the books' facts, it doesn't read the facts.
+        The uuids that only the books' facts hold are kept in ``memory``, if it is given, so that
+        later calls don't read the facts.
         """
-        parsed = materialize(self.decoded(books), "invoices", scratch)
-        if unregistered is None:
-            unregistered = _find_unregistered(books)
+        parsed, unregistered = side_by_side(
+            books.spark,
+            lambda: materialize(self.decoded(books), "invoices", scratch),
+            lambda: _unregistered(books, memory),
+        )
         stored = admission.stored_uuids(books.registry, unregistered)
         return admission.judge(parsed, stored, self.order)
 
     def screened(
-        self, books: Books, scratch: Folder | None = None, unregistered: DataFrame | None = None
+        self, books: Books, scratch: Folder | None = None, memory: AppendTable | None = None
     ) -> DataFrame:
         """The same, with the lines of processed files accepted or rejected."""
-        judged = self.judged(books, scratch, unregistered)
+        judged = self.judged(books, scratch, memory)
         return invoices.screen_lines(judged, books.products, self.keywords)
 
 
@@ -105,9 +108,9 @@ def begin_load(
     """
     load_id = load_id or uuid.uuid4().hex
     if not warehouse.load_journal.has(load_id):
-        inbox, unregistered = inbox or Inbox.of(books), _unregistered(warehouse, books)
+        inbox = inbox or Inbox.of(books)
         with short_lived_folder(warehouse.spark, "load") as scratch:
-            load = inbox.screened(warehouse.with_registry(books), scratch, unregistered)
+            load = inbox.screened(warehouse.with_registry(books), scratch, warehouse.unregistered)
             warehouse.load_journal.append(load.withColumn("loaded_at", F.localtimestamp()), load_id)
     return load_id
 
@@ -172,16 +175,13 @@ def append_delivery(table: AppendTable, delivery: DataFrame) -> Written:
     return table.append(facts.unseen_lines(delivery, table.read()))
 
 
-def _find_unregistered(books: Books) -> DataFrame:
-    return admission.unregistered_uuids(books.registry, books.sales, books.purchases)
-
-
-def _unregistered(warehouse: Warehouse, books: Books) -> DataFrame:
-    """The uuids that only the books' facts hold, looked for once per folder of books."""
-    table, tag = warehouse.unregistered, uuid.uuid5(uuid.NAMESPACE_URL, books.data_dir).hex
-    if not table.has(tag):
-        table.append(_find_unregistered(books), tag)
-    return table.read_writes(tag)
+def _unregistered(books: Books, memory: AppendTable | None) -> DataFrame:
+    if memory is None:
+        return admission.unregistered_uuids(books.registry, books.sales, books.purchases)
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, books.data_dir).hex
+    if not memory.has(tag):
+        memory.append(_unregistered(books, None), tag)
+    return memory.read_writes(tag)
 
 
 def _with_path(cause: str) -> Column:
