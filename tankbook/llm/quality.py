@@ -18,12 +18,13 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 # Each statistic, with the least spread that counts as natural. Square roots even out the variance
-# of shares. The floors keep one stray symbol from being an outlier where most texts have none.
+# of shares. The floors keep one stray symbol from being an outlier where most texts have none, and
+# the ten extra lines do the same for one repeated line in a text of three.
 STATISTICS = {
     "ln(word_chars / n_words)": 0.12,
     "sqrt(n_symbols / word_chars)": 0.05,
     "sqrt(n_capitals / word_chars)": 0.08,
-    "sqrt(n_dup_lines / n_lines)": 0.13,
+    "sqrt(n_dup_lines / (n_lines + 10))": 0.13,
     "sqrt(n_repeat_words / n_words)": 0.13,
 }
 

@@ -149,7 +149,7 @@ def _winner(leaves: list[Shard], parent: list[Column], seed: int) -> Column:
             if any(leaf.in_service for leaf in below)
         )
 
-    # Each row looks up its own node's children, so the expression doesn't grow with the tree.
+    # Each row looks up its own node's children, so it draws only along its own path.
     name = F.concat_ws("/", F.lit(""), *parent)
     entries = (f"'{_name(path)}', array({listed(family)})" for path, family in families.items())
     children = F.expr(f"map({', '.join(entries)})")[name]

@@ -78,6 +78,7 @@ def test_each_source_is_held_to_its_own_norm(spark):
     clean = [doc(n, prose(n, 30 + 5 * n)) for n in range(120)]
     clean += [doc(200 + n, tabular(n), source="tables") for n in range(32)]
     clean += [doc(300, prose(300, 50), source="tiny"), doc(301, prose(301, 50), lang="rare")]
+    clean += [doc(302, f"{prose('motto', 9)}\n{prose(302, 85, 85)}\n{prose('motto', 9)}")]
     # Junk that is made up for the test. One text has more copies than its source has other rows.
     junk = [doc(400 + n, tabular("flood")) for n in range(200)]
     junk += [doc(700, prose(700, 90).upper()), doc(701, "same words " * 30), doc(702, "too short")]
