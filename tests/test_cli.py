@@ -49,7 +49,7 @@ def test_batch_commands_build_on_each_other(spark, tankbook, warehouse, tmp_path
     tankbook("superseded")
     listed = capsys.readouterr().out.splitlines()
     replaced = {Path(path).relative_to(warehouse.root.path).parts[0] for path in listed}
-    assert replaced == {"inventory", "alerts", "daily_sales", "forecasts"}
+    assert replaced == {"inventory", "alerts", "daily_sales", "forecasts", "heartbeats"}
 
 
 def test_streamed_invoices_reach_the_ledger_by_increments(tankbook, warehouse, tmp_path):
