@@ -24,7 +24,7 @@ from tankbook.llm import bwt
 from tankbook.llm.anchors import cut_pieces
 from tankbook.llm.batches import bounded
 from tankbook.llm.corpus import broadcast_if_small, row_key, text_or_empty
-from tankbook.partitioning import spread_evenly
+from tankbook.partitioning import look_up, spread_evenly
 from tankbook.shipping import ship_with_tasks
 from tankbook.sources.scratch import materialize, short_lived_folder
 
@@ -86,11 +86,13 @@ def _search(
             too_many = distinct.join(crowded, "anchor", "left_semi").drop("anchor")
             distinct = distinct.join(crowded, "anchor", "left_anti")
             found.append(_search(too_many, window, anchor_lengths[1:], group_bytes)[1])
-    found.append(_merge_groups(distinct, window))
+    found.append(materialize(_merge_groups(distinct, window), "spans"))
 
-    in_piece = stack(*found).withColumnRenamed("key", "piece")
+    # A piece is shorter than two windows, so its spans overlap and make one.
+    extent = [F.min("start").alias("start"), F.max("end").alias("end")]
+    in_piece = stack(*found).groupBy(F.col("key").alias("piece")).agg(*extent)
     places = pieces.select("key", F.col("start").alias("origin"), digest.alias("piece"))
-    spans = places.join(in_piece, "piece")
+    spans = look_up(places, in_piece, ["piece"])
     return suspects, spans.selectExpr("key", "origin + start AS start", "origin + end AS end")
 
 
