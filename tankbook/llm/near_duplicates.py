@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankbook.llm.components import connected_components
-from tankbook.llm.corpus import look_up_stored, row_key, text_or_empty, unused_name
+from tankbook.llm.corpus import look_up_stored, row_key, text_or_empty, unused_name, without_keys
 from tankbook.llm.pigeonring import close_pairs
 from tankbook.partitioning import look_up
 from tankbook.shipping import ship_with_tasks
@@ -76,13 +76,21 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Exactly one row of each group, one with its smallest id, with all its columns."""
-    leaders = _components(docs, shingle_words, max_distance)[2]
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    keyed = docs.withColumn(key, row_key(docs))
-    kept = keyed.join(leaders.select(F.col("leader").alias(key)), key, "left_semi")
+    prints, _, leaders = _components(docs, shingle_words, max_distance)
+    leaders = leaders.select(F.col("leader").alias("key"), F.lit(True).alias("leads"))
+    rows = prints.groupBy("key").count().join(leaders, "key", "left")
+    # Texts are only matched against the exceptions: rows that go, and leaders that are repeated.
+    exceptions = materialize(rows.where("leads IS NULL OR count > 1"), "exceptions")
+    kept, repeated = without_keys(docs, row_key(docs), exceptions), exceptions.where("leads")
+    return kept if repeated.isEmpty() else kept.union(_one_row_each(docs, repeated.select("key")))
+
+
+def _one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
-    same_row = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
-    return kept.withColumn(copy, F.row_number().over(same_row)).where(f"{copy} = 1").drop(key, copy)
+    same_key = Window.partitionBy(row_key(docs)).orderBy(F.struct(*others).cast("string"))
+    copy = unused_name(docs, "copy")
+    copies = docs.join(keys, row_key(docs) == keys["key"], "left_semi")
+    return copies.withColumn(copy, F.row_number().over(same_key)).where(f"{copy} = 1").drop(copy)
 
 
 def _components(
