@@ -24,7 +24,7 @@ WINDOW, STRIDE = 64, 48
 _HIDDEN, _WORD_WIDTH, _TRIGRAM_WIDTH = 8, 2, 4
 _TRIGRAM_BITS = 14
 _STEM_LETTERS = 5
-_MIN_TEXTS_PER_WORD = 2
+_MIN_COUNT = 2
 _WINDOWS_AT_ONCE = 512
 _TEXTS_PER_STEP = 32
 _RATE, _EMBEDDING_RATE = 0.03, 0.1
@@ -71,7 +71,11 @@ def windows_of(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 class Evidence(NamedTuple):
-    """In how many clean and toxic texts each term occurs. The last column is for unknown terms."""
+    """How often each term occurs in clean and in toxic texts. The last column is for unknown ones.
+
+    A word counts once per text, so repeating it proves nothing. A stem counts once for each of a
+    text's different words that has it, so a family of words is learnt from a few texts.
+    """
 
     terms: pa.Array
     counts: np.ndarray
@@ -81,21 +85,21 @@ class Evidence(NamedTuple):
         terms = terms.dictionary_encode()
         term_of, counts = terms.indices.to_numpy(), np.zeros((2, len(terms.dictionary)), np.int32)
         for label, text in zip(labels, np.split(words.indices, words.offsets[1:-1])):
-            counts[label, term_of[text]] += 1
-        common = np.flatnonzero(counts.sum(axis=0) >= _MIN_TEXTS_PER_WORD)
+            np.add.at(counts[label], term_of[np.unique(text)], np.int32(1))
+        common = np.flatnonzero(counts.sum(axis=0) >= _MIN_COUNT)
         return cls(terms.dictionary.take(common), np.pad(counts[:, common], ((0, 0), (0, 1))))
 
     def find(self, terms: pa.Array) -> np.ndarray:
         return pc.index_in(terms, self.terms).fill_null(len(self.terms)).to_numpy()
 
-    def strength(self, without: int | None = None) -> np.ndarray:
-        """By how much a term raises the log odds, at the low end of a wide Wilson interval.
+    def strength(self, rows: np.ndarray, own: np.ndarray | int = 0) -> np.ndarray:
+        """By how much these terms raise the log odds, at the low end of a wide Wilson interval.
 
-        ``without`` leaves out one text of that label, so a training text can't vouch for itself.
+        The counts in ``own`` are left out, so that a training text can't vouch for itself.
         """
-        clean, toxic = np.maximum(self.counts - [[without == 0], [without == 1]], 0)
-        texts, z = np.maximum(clean + toxic, 1), 2.5
-        low = (toxic + z * z / 2 - z * np.sqrt(clean * toxic / texts + z * z / 4)) / (texts + z * z)
+        clean, toxic = np.maximum(self.counts[:, rows] - own, 0.0)
+        seen, z = np.maximum(clean + toxic, 1), 2.5
+        low = (toxic + z * z / 2 - z * np.sqrt(clean * toxic / seen + z * z / 4)) / (seen + z * z)
         usual = (self.counts[1].sum() + 1) / (self.counts[0].sum() + 1)
         return np.log(np.maximum(low / (1 - low) / usual, 1)).astype(np.float32)
 
@@ -131,7 +135,7 @@ class ToxicityModel:
         """For each text, the probability of its most toxic window."""
         words = split_words(texts)
         rows, stems = self.words.find(words.distinct), self.stems.find(_stems(words.distinct))
-        strengths = [self.words.strength()[rows], self.stems.strength()[stems]]
+        strengths = [self.words.strength(rows), self.stems.strength(stems)]
         vectors = np.column_stack([self._embed(rows, *_trigrams(words.distinct)), *strengths])
         counts, starts, ends = windows_of(words.offsets[:-1], words.offsets[1:])
         logits = self._logits(vectors, words.indices, starts, ends)
@@ -156,20 +160,23 @@ class ToxicityModel:
         self, words: Words, labels: np.ndarray, steps: int, random: np.random.Generator
     ) -> None:
         rows, stems = self.words.find(words.distinct), self.stems.find(_stems(words.distinct))
-        strengths = np.array(
-            [[self.words.strength(own)[rows], self.stems.strength(own)[stems]] for own in (0, 1)]
-        )
         by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
         optimiser = gru.Adam(self.network)
         for step in range(steps):
             texts = np.concatenate([random.choice(n, _TEXTS_PER_STEP // 2) for n in by_label])
             lengths = np.diff(words.offsets)[texts]
             used = words.indices[np.repeat(words.offsets[texts], lengths) + count_within(lengths)]
-            # A word has one input vector in clean texts and another in toxic ones.
-            used, indices = np.unique(2 * used + np.repeat(labels[texts], lengths), False, True)
-            used, own = np.divmod(used, 2)
+            # Each text sees the evidence without its own part, so it gets its own input vectors.
+            owners = np.repeat(texts, lengths)
+            used, indices = np.unique(owners * len(rows) + used, return_inverse=True)
+            owners, used = np.divmod(used, len(rows))
+            own = labels[owners] == [[0], [1]]
             trigrams, offsets = _trigrams(words.distinct.take(used))
-            vectors = [self._embed(rows[used], trigrams, offsets), strengths[own, :, used]]
+            vectors = [
+                self._embed(rows[used], trigrams, offsets),
+                self.words.strength(rows[used], own),
+                self.stems.strength(stems[used], own * _times(owners << 32 | stems[used])),
+            ]
             gradients, d_vectors = self._gradients(
                 np.column_stack(vectors), indices, offsets_of(lengths), labels[texts]
             )
@@ -203,6 +210,12 @@ class ToxicityModel:
         return gradients, d_vectors
 
 
+def _times(values: np.ndarray) -> np.ndarray:
+    """For each value, how many equal it."""
+    _, indices, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[indices]
+
+
 def _stems(words: pa.Array) -> pa.Array:
     return pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS)
 

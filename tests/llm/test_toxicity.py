@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tankbook.llm import gru, queries, toxicity
-from tankbook.llm.toxicity_model import WINDOW, windows_of
+from tankbook.llm.toxicity_model import WINDOW, ToxicityModel, windows_of
 from tests.comparing import assert_same_rows, rows_of, values
 from tests.llm.corpora import doc, frame, odd_rows, prose
 
@@ -68,6 +68,14 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert [score >= 0.5 for _, score in scores] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_a_stem_counts_once_for_each_different_word_of_a_text():
+    texts = pa.array(["grobnik grobnik grobnak Grobnuk", "grobnik snarf", "grobnet other"])
+    model = ToxicityModel.fit(texts, np.array([1, 1, 0]), steps=1, seed=0)
+    word, stem = model.words.find(pa.array(["grobnik"])), model.stems.find(pa.array(["grobn"]))
+    assert model.words.counts[:, word].ravel().tolist() == [0, 2]
+    assert model.stems.counts[:, stem].ravel().tolist() == [1, 4]
+
+
 def test_odd_rows_score_as_they_would_alone(spark, model):
     found = values(toxicity.score_toxicity(frame(spark, odd_rows()), model), "doc_id", "score")
     alone = [row | {"score": model.score(pa.array([row["text"] or ""]))[0]} for row in odd_rows()]
