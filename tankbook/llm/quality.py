@@ -1,6 +1,6 @@
 """Reject documents whose shape is far from what their language and source usually look like.
 
-Two base rules come first. The rest are described by five transformed statistics, and are rejected
+Two base rules come first. The rest are described by six transformed statistics, and are rejected
 if their Mahalanobis distance from a robust estimate of their group is too large. Length is not
 among the statistics: a long text is not a bad one. Everything here is Spark expressions.
 """
@@ -26,6 +26,7 @@ STATISTICS = {
     "sqrt(n_capitals / word_chars)": 0.08,
     "sqrt(n_dup_lines / (n_lines + 10))": 0.13,
     "sqrt(n_repeat_words / n_words)": 0.13,
+    "sqrt(n_stutters / n_words)": 0.1,
 }
 
 

@@ -16,6 +16,7 @@ def measure(docs: DataFrame, **carried: Column) -> DataFrame:
     - ``n_symbols`` and ``n_capitals``
     - ``n_lines`` that have a word, and ``n_dup_lines`` of those that equal an earlier line
     - ``n_repeat_words``: words inside a run of five words that the text holds twice or more
+    - ``n_stutters``: words that equal the word before them
     """
     text, words, lines = text_or_empty(), F.col("words"), F.col("lines")
     parts = docs.select(
@@ -33,6 +34,7 @@ def measure(docs: DataFrame, **carried: Column) -> DataFrame:
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
+        "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
     }
     return parts.select(*carried, *[n.cast("long").alias(name) for name, n in counts.items()])
 

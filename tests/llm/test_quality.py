@@ -26,6 +26,7 @@ def plain_counts(text):
         "n_symbols": sum(map(text.count, "#*$%&|<>")),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": len(repeated),
+        "n_stutters": sum(word == following for word, following in zip(words, words[1:])),
         "base_failed": len(words) < 10 or 100 * len(repeated) > 20 * len(words),
     }
 
@@ -79,10 +80,12 @@ def test_each_source_is_held_to_its_own_norm(spark):
     clean += [doc(200 + n, tabular(n), source="tables") for n in range(32)]
     clean += [doc(300, prose(300, 50), source="tiny"), doc(301, prose(301, 50), lang="rare")]
     clean += [doc(302, f"{prose('motto', 9)}\n{prose(302, 85, 85)}\n{prose('motto', 9)}")]
+    clean += [doc(303, f"{prose(303, 12)} very very very {prose(304, 12)} had had")]
     # Junk that is made up for the test. One text has more copies than its source has other rows.
     junk = [doc(400 + n, tabular("flood")) for n in range(200)]
     junk += [doc(700, prose(700, 90).upper()), doc(701, "same words " * 30), doc(702, "too short")]
     junk += [doc(703, tabular(703), source="tiny"), doc(9007, tabular(704)), doc(None, "short")]
+    junk += [doc(705, " ".join(f"{word} {word}" for word in prose(705, 30).split()))]
     sound = [row for row in odd_rows() if not plain_counts(row["text"])["base_failed"]]
 
     kept = quality.drop_low_quality(frame(spark, clean + junk + odd_rows()))
