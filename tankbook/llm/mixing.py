@@ -3,7 +3,9 @@
 Tokens are summed per *cell*, a combination of one value of each dimension. Iterative proportional
 fitting (Deming and Stephan, 1940) then scales the cells to one dimension's targets after another
 until all hold. A cell's scale, capped at 1, is the probability with which its documents are drawn.
-Everything here is Spark expressions, and only the cell sums are shuffled.
+
+Everything here is Spark expressions, and only the cell sums are shuffled. They too are only summed
+and joined, so there may be as many sources as the web has hosts, most of them in one language.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankbook.llm.corpus import WORD, broadcast_if_small, text_or_empty, uniform
@@ -28,9 +30,6 @@ TOPIC_PHRASES = {
     "correspondence": ("@", "dear ", "regards"),
 }
 
-_CELLS_PER_TASK = 200_000
-_SWEEPS_PER_JOB = 5
-
 
 @dataclass(frozen=True)
 class Tempered:
@@ -82,21 +81,19 @@ def calibrate(
     sums = docs.select(_cell(dimensions).alias("cell"), tokens.alias("tokens"))
     sums = sums.groupBy("cell").agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"))
     sums = materialize(sums, "cells")
-    tasks = 1 + sums.count() // _CELLS_PER_TASK
 
     cells = sums.withColumn("scale", F.lit(float(share)))
     for name in dimensions:
-        cells = cells.withColumn("value", F.struct(F.col("cell")[name].alias(name)))
-        cells = look_up(cells, _quotas(sums, name, targets[name], share), ["value"]).drop("value")
-
-    sweep, gap = [_raked_scale(name) for name in dimensions], float("inf")
-    for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        cells = cells.repartition(tasks)
-        for scale in sweep * _SWEEPS_PER_JOB:
-            cells = cells.withColumn("scale", scale)
-        cells = materialize(cells, "raked")
-        previous, gap = gap, _largest_gap(cells, dimensions)
-        if gap <= tolerance or previous - gap <= tolerance / 100:
+        cells = _look_up_value(cells, name, _quotas(sums, name, targets[name], share))
+    cells, gap = materialize(cells, "raked"), float("inf")
+
+    for _ in range(max_sweeps):
+        cells = cells.withColumn("gap", F.lit(0.0))
+        for name in dimensions:
+            cells = materialize(_rake(cells, name), "raked")
+        largest = cells.agg(F.try_divide(F.max("gap"), F.sum(_expected_tokens()))).first()[0]
+        previous, gap = gap, largest or 0.0
+        if gap <= tolerance or abs(previous - gap) <= tolerance / 100:
             break
     if gap > tolerance:
         log.warning("The mix misses its targets by %.3g of the sample's tokens.", gap)
@@ -139,26 +136,39 @@ def _probability() -> Column:
     return F.least("scale", F.lit(1.0))
 
 
+def _expected_tokens() -> Column:
+    return F.col("tokens") * _probability()
+
+
+def _value(name: str) -> Column:
+    """A cell's value of one dimension, inside a struct so that null joins like any other."""
+    return F.struct(F.col("cell")[name].alias(name)).alias("value")
+
+
+def _look_up_value(cells: DataFrame, name: str, by_value: DataFrame) -> DataFrame:
+    return look_up(cells.select("*", _value(name)), by_value, ["value"]).drop("value")
+
+
 def _quotas(sums: DataFrame, name: str, target: Target, share: float) -> DataFrame:
     """The tokens due to each value of a dimension: a common level times its weight, or all it has.
 
-    Each value proposes the level that would hold if all scarcer values gave all their tokens and no
-    other did. Every proposal but the true one is too low, so the highest is taken.
+    Values that the level exhausts give all their tokens, and it rises until the others cover the
+    rest. This is Newton's method on a concave function, so it takes a few steps and ends exactly.
     """
-    values = sums.groupBy(F.struct(F.col("cell")[name].alias(name)).alias("value"))
-    values = values.agg(F.sum("tokens").alias("held"))
     held, weight = F.col("held"), F.col("weight")
+    values = sums.groupBy(_value(name)).agg(F.sum("tokens").alias("held"))
     values = values.withColumn("weight", _weight(F.col("value")[name], held, target))
 
-    by_scarcity = Window.orderBy(F.try_divide(held, weight).asc_nulls_last(), "value")
-    scarcer = by_scarcity.rowsBetween(Window.unboundedPreceding, -1)
-    every = by_scarcity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    given = F.coalesce(F.sum(held).over(scarcer), F.lit(0))
-    open_weight = F.sum(weight).over(every) - F.coalesce(F.sum(weight).over(scarcer), F.lit(0))
-    level = F.try_divide(share * F.sum(held).over(every) - given, open_weight)
-    values = values.withColumn("level", F.when(weight > 0, level).otherwise(0))
-    quota = F.least(held, weight * F.max("level").over(every))
-    return values.select("value", quota.alias(f"quota_{name}"))
+    level, exhausted_before = 0.0, -1
+    while True:
+        exhausted = held <= weight * level
+        rest = share * F.sum(held) - F.sum(F.when(exhausted, held).otherwise(0))
+        proposal = F.try_divide(rest, F.sum(F.when(~exhausted, weight)))
+        proposed, exhausted_now = values.agg(proposal, F.count_if(exhausted)).first()
+        level = max(level, proposed or 0.0)
+        if exhausted_now == exhausted_before:
+            return values.select("value", F.least(held, weight * level).alias(f"quota_{name}"))
+        exhausted_before = exhausted_now
 
 
 def _weight(value: Column, tokens: Column, target: Target) -> Column:
@@ -170,22 +180,16 @@ def _weight(value: Column, tokens: Column, target: Target) -> Column:
     return F.coalesce(*listed, F.lit(0.0))
 
 
-def _raked_scale(name: str) -> Column:
-    """Scale each value's cells to its quota. Only cells that aren't taken whole can give more."""
-    same_value = Window.partitionBy(F.col("cell")[name])
-    tokens, quota = F.col("tokens") * _probability(), F.col(f"quota_{name}")
-    expected = F.sum(tokens).over(same_value)
-    adjustable = F.sum(F.when(F.col("scale") < 1, tokens)).over(same_value)
+def _rake(cells: DataFrame, name: str) -> DataFrame:
+    """Scale each value's cells to its quota, and raise ``gap`` to the tokens by which it was off.
+
+    Only cells that aren't taken whole can give more.
+    """
+    quota, expected = F.max(f"quota_{name}"), F.sum(_expected_tokens())
+    adjustable = F.sum(F.when(F.col("scale") < 1, _expected_tokens()))
     step = F.try_divide(quota - expected, F.when(quota > expected, adjustable).otherwise(expected))
-    return F.col("scale") * (1 + F.coalesce(step, F.lit(0.0)))
-
-
-def _largest_gap(cells: DataFrame, dimensions: Mapping[str, Column]) -> float:
-    """The largest difference of a value's expected tokens from its quota, as a share of all."""
-    tokens = F.col("tokens") * _probability()
-    gaps = [
-        F.abs(F.sum(tokens).over(Window.partitionBy(F.col("cell")[name])) - F.col(f"quota_{name}"))
-        for name in dimensions
-    ]
-    gaps = cells.select(F.greatest(*gaps, F.lit(0.0)).alias("gap"), tokens.alias("expected"))
-    return gaps.agg(F.try_divide(F.max("gap"), F.sum("expected"))).first()[0] or 0.0
+    steps = cells.groupBy(_value(name)).agg(
+        F.coalesce(step, F.lit(0.0)).alias("step"), F.abs(quota - expected).alias("off")
+    )
+    raked = {"scale": F.col("scale") * (1 + F.col("step")), "gap": F.greatest("gap", "off")}
+    return _look_up_value(cells, name, steps).withColumns(raked).drop("step", "off")

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,18 @@ def test_a_scarce_source_gives_all_it_has_and_an_unlisted_one_nothing(spark):
     assert expected_tokens(cells, "source") == pytest.approx(wanted)
 
 
+def test_many_sources_of_one_language_are_levelled(spark):
+    sizes = np.arange(1, 20_001) ** 2
+    docs = spark.range(1, 20_001).selectExpr("id AS source", "'en' AS lang", "id * id AS size")
+    targets = {"source": Tempered(0), "lang": {"en": 1}}
+    cells = mixing.calibrate(docs, F.col("size"), {n: F.col(n) for n in targets}, targets, 0.8)
+
+    by_source = expected_tokens(rows_of(cells), "source")
+    taken = np.array([by_source[source] for source in range(1, 20_001)])
+    assert taken.sum() == pytest.approx(0.8 * sizes.sum())
+    assert taken == pytest.approx(np.minimum(sizes, taken.max()))
+
+
 def test_tempering_moves_shares_towards_even(spark):
     docs = frame(spark, [doc(1, "word " * 900), doc(2, "word " * 100, source="books")])
     cells = calibrated(docs, {"source": Tempered(0.5)}, 0.2)
