@@ -122,8 +122,20 @@ class _Table:
 
     def _revisions(self, only_tags: set[str] | None = None) -> Iterator[_Revision]:
         """The finished writes, newest first. Each is opened only when it is asked for."""
+
+        def names_inside(name: str, tag: str) -> list[str]:
+            return (self.folder / name).names() if only_tags is None or tag in only_tags else []
+
+        return self._finished(names_inside)
+
+    def _all_revisions(self) -> Iterator[_Revision]:
+        """The same for a caller that needs them all, which are then listed together."""
+        contents = self.folder.contents()
+        return self._finished(lambda name, _: contents.get(name, []))
+
+    def _finished(self, names_inside: Callable[[str, str], list[str]]) -> Iterator[_Revision]:
         for number, tag, name in sorted(self._attempts(), reverse=True):
-            inside = (self.folder / name).names() if only_tags is None or tag in only_tags else []
+            inside = names_inside(name, tag)
             if _FINISHED in inside:
                 labelled = (entry.partition("=") for entry in inside)
                 months = [date.fromisoformat(day) for label, _, day in labelled if label == _MONTH]
@@ -172,7 +184,7 @@ class AppendTable(_Table):
     """A table that only grows: its rows are those of all finished writes."""
 
     def read(self, period: Days = ALL_TIME) -> DataFrame:
-        return self._rows_of(self._revisions(), period).where(self._within(period))
+        return self._rows_of(self._all_revisions(), period).where(self._within(period))
 
     def read_writes(self, *tags: str) -> DataFrame:
         """Only the rows that were appended with these tags."""
@@ -265,7 +277,7 @@ class KeyedTable(_Table):
         """Folders that new readers no longer use, for the storage's retention policy to expire."""
         current = {(write, month) for month, part in self._parts().items() for write in part.writes}
         folders = []
-        for one in reversed(list(self._revisions())[1:]):
+        for one in reversed(list(self._all_revisions())[1:]):
             unused = [month for month in one.months if (one.name, month) not in current]
             unused = [None] if unused == one.months else unused
             folders += [self._month_folder(one.name, month).path for month in unused]

@@ -162,6 +162,20 @@ def test_appends_add_up_unless_they_repeat_a_tag(warehouse, books_of):
     assert values(warehouse.sales.read_writes("a"), "litres") == [1, 2]
 
 
+def test_all_appends_are_listed_together_and_unfinished_ones_left_out(warehouse, books_of):
+    warehouse.sales.append(books_of(sales=[sale("2025-01-31", 1), sale("2025-02-01", 2)]).sales)
+    (first,) = Path(warehouse.sales.folder.path).iterdir()
+    for number in range(2, 22):
+        unfinished = shutil.ignore_patterns("_SUCCESS") if number == 7 else None
+        shutil.copytree(first, first.with_name(f"{number:06d}_copy{number}"), ignore=unfinished)
+    first.with_name("000022_empty").mkdir()
+    first.with_name("notes.txt").touch()
+
+    with mock.patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as names:
+        assert values(warehouse.sales.read(FEBRUARY), "litres") == [2] * 20
+    assert names.call_count == 1
+
+
 def test_books_can_be_seen_as_of_a_load_time(books_of):
     books = books_of(sales=[sale("2025-01-01", 1), sale("2025-01-01", 2, loaded_at="2025-02-01")])
     assert values(books.loaded_before(datetime(2025, 2, 1)).sales, "litres") == [1]
