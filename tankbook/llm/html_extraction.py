@@ -6,22 +6,28 @@ changes from page to page, such as adverts and comments, so lines that the marku
 from the article go as well.
 
 Only hashes of lines are sorted and compared, in blocks of a fixed number of pages, so a huge host
-is spread like any other. The pages are read a second time to apply the deletions.
+is spread like any other. Equal pages are compared once, and a page amid near copies of itself
+searches on, block by block, until it has its partners or the host ends. The pages are read a second
+time to apply the deletions.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+import heapq
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from os.path import commonprefix
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tankbook.llm.alignment import common_subsequence
 from tankbook.llm.batches import bounded
 from tankbook.llm.corpus import BROADCAST_ROWS, row_key
 from tankbook.llm.html_lines import Line, Zone, visible_lines
+from tankbook.partitioning import look_up
 from tankbook.shipping import ship_with_tasks
 from tankbook.sources.scratch import materialize
 
@@ -39,6 +45,10 @@ _SKETCH = pa.schema(
         "marked": pa.bool_(),
     }
 )
+# Pages that agree in these are exact copies.
+_PAGE = ["host", "digest"]
+_VERDICT = pa.schema({"host": pa.string(), "digest": pa.int64(), "shared": pa.list_(pa.int32())})
+_PARTNER = pa.schema({"host": "string", "digest": "int64", "step": "int32", "distance": "int64"})
 
 
 def extract_main_text(pages: DataFrame, neighbours: int = 6) -> DataFrame:
@@ -49,6 +59,9 @@ def extract_main_text(pages: DataFrame, neighbours: int = 6) -> DataFrame:
     itself have no say. Within an ``article`` element, where a shared line may well be a quotation,
     every page within twice that reach must share it, and there must be ``neighbours`` of them.
 
+    Copies take up none of the reach, however many there are. Equal pages of a host count as one, at
+    the first of their paths, and get equal results. A path has one vote, that of its fullest page.
+
     Null, empty and textless html give an empty text. A page without a URL, or alone on its host,
     is judged by its markup. Repeated rows get equal results, and further columns are ignored.
     """
@@ -88,7 +101,7 @@ def _hash(text: str) -> int:
 
 
 def _sketches(pages: DataFrame) -> DataFrame:
-    """Each page's host and path, its lines' hashes, and the lengths of its candidate lines."""
+    """Each page's host and path, its lines' hashes, its candidates' lengths, and their digest."""
 
     def sketch(html: pa.Scalar) -> dict:
         lines = _parse(html)
@@ -111,32 +124,137 @@ def _sketches(pages: DataFrame) -> DataFrame:
     shape = "struct<hashes: array<long>, weights: array<int>, headline: long, marked: boolean>"
     schema = placed.drop("html").withColumn("sketch", F.lit(None).cast(shape)).schema
     sketches = placed.where("host <> ''").mapInArrow(sketch_all, schema)
-    return materialize(sketches.select("key", "host", "path", "sketch.*").distinct(), "sketches")
+    digest = F.xxhash64("sketch").alias("digest")
+    return materialize(sketches.select("key", "host", "path", digest, "sketch.*"), "sketches")
 
 
 def _template_lines(sketches: DataFrame, neighbours: int) -> DataFrame:
     """The ``key`` and the ``shared`` line numbers of the pages that lose candidates."""
-    key_type = sketches.schema["key"].dataType.simpleString()
-    # Looking further than needed leaves room for copies among the nearest pages.
-    reach = 2 * neighbours
-
-    def compare(block: pa.Table) -> pa.Table:
-        block = block.sort_by("position")
-        pages, rows, found = block.to_pylist(), [], []
-        for at, page in enumerate(pages):
-            if page["position"] // _PAGES_PER_BLOCK == page["block"]:
-                around = pages[max(at - reach, 0) : at + reach + 1]
-                if shared := _shared_lines(page, _by_nearness(page, around), neighbours):
-                    rows.append(at)
-                    found.append(shared)
-        keys = block["key"].take(pa.array(rows, pa.int32()))
-        return pa.table({"key": keys, "shared": pa.array(found, pa.list_(pa.int32()))})
-
-    # A page near the edge of its block is also shown to the next one.
-    outermost = [F.expr(f"(position + {n}) div {_PAGES_PER_BLOCK}") for n in (-reach, reach)]
-    blocks = _numbered(sketches, "host", "path", "key")
-    blocks = blocks.withColumn("block", F.explode(F.sequence(*outermost)))
-    return blocks.groupBy("block").applyInArrow(compare, f"key {key_type}, shared array<int>")
+    pages = sketches.groupBy(*_PAGE, *_SKETCH.names).agg(F.min("path").alias("path"))
+    pages = materialize(pages, "pages")
+    fullest = F.max_by(F.struct("hashes", "headline"), F.struct(F.size("hashes"), "digest"))
+    paths = pages.groupBy("host", "path").agg(fullest.alias("fullest"))
+    paths = _numbered(paths.select("host", "path", "fullest.*"), "host", "path")
+    pages = pages.where(F.array_max("weights") > 0)
+    pages = look_up(pages, paths.select("host", "path", "position"), ["host", "path"])
+
+    verdicts = materialize(_near_verdicts(pages, paths, neighbours), "verdicts")
+    undecided = verdicts.where("shared IS NULL")
+    if not undecided.isEmpty():
+        pages = materialize(look_up(pages, undecided, _PAGE, "left_semi"), "undecided")
+        verdicts = verdicts.unionByName(_far_verdicts(pages, paths, neighbours))
+    copies = sketches.select("key", *_PAGE).distinct()
+    return look_up(copies, verdicts.where(F.size("shared") > 0), _PAGE).select("key", "shared")
+
+
+def _near_verdicts(pages: DataFrame, paths: DataFrame, neighbours: int) -> DataFrame:
+    """Each page's ``shared`` lines, or null if they depend on paths that are out of sight."""
+    # Looking further than needed spares most pages with a few near copies the wider search.
+    sight = 3 * neighbours
+
+    def compare(own: list[dict], others: list[dict]) -> Iterator[dict]:
+        for page in own:
+            at = page["position"] - others[0]["position"]
+            sides = others[max(at - sight - 1, 0) : at][::-1], others[at + 1 : at + sight + 2]
+            sides = [[other for other in side if other["host"] == page["host"]] for side in sides]
+            yield page | {"shared": _shared_lines(page, sides, neighbours, sight)}
+
+    # A path near the edge of its block is also shown to the next one.
+    outermost = [_block(f"position + {n}") for n in (-sight - 1, sight + 1)]
+    paths = paths.withColumn("block", F.explode(F.sequence(*outermost)))
+    return _by_block(pages.withColumn("block", _block("position")), paths, compare, _VERDICT)
+
+
+def _far_verdicts(pages: DataFrame, paths: DataFrame, neighbours: int) -> DataFrame:
+    """Each page's ``shared`` lines, however far away its partners are."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for page in (row.as_py() for row in batch.to_struct_array()):
+                before = [o for o in page["others"] if o["position"] < page["position"]]
+                sides = before[::-1], page["others"][len(before) :]
+                found.append(_shared_lines(page, sides, neighbours))
+            yield batch.select(_PAGE).append_column("shared", pa.array(found, pa.list_(pa.int32())))
+
+    partners = look_up(_partners(pages, paths, 2 * neighbours), paths, ["host", "position"])
+    others = F.sort_array(F.collect_list(F.struct("position", "path", "hashes", "headline")))
+    pages = pages.join(partners.groupBy(*_PAGE).agg(others.alias("others")), _PAGE)
+    return pages.mapInArrow(compare, from_arrow_schema(_VERDICT))
+
+
+def _partners(pages: DataFrame, paths: DataFrame, reach: int) -> DataFrame:
+    """On each side of each page, the ``position`` of the next ``reach`` paths that aren't copies.
+
+    A search goes through ever more blocks at once, until it has them all or the host ends.
+    """
+
+    def search(own: list[dict], others: list[dict]) -> Iterator[dict]:
+        # Paths that differ only in lines that none of these pages has align alike with them all.
+        known, kinds = {line for page in own for line in page["hashes"]}, defaultdict(list)
+        for other in others:
+            lines = tuple(line for line in other["hashes"] if line in known)
+            kinds[other["host"], other["headline"], lines].append(other)
+        for page in own:
+            step, start, distances = page["step"], page["position"], []
+            for alike in kinds.values():
+                last = alike[-1 if step > 0 else 0]
+                ahead = last["host"] == page["host"] and step * (last["position"] - start) > 0
+                if ahead and _votes(page, last) is not None:
+                    distances += [step * (other["position"] - start) for other in alike]
+            for distance in sorted(n for n in distances if n > 0)[:reach]:
+                yield page | {"distance": distance}
+
+    paths = paths.withColumn("block", _block("position"))
+    ends = paths.groupBy("host").agg(F.min("block").alias("first"), F.max("block").alias("last"))
+    home, step, side = _block("position"), F.col("step"), [*_PAGE, "step"]
+    searches = look_up(pages, ends, ["host"]).withColumn("step", F.explode(F.lit([-1, 1])))
+    room = F.when(step > 0, F.col("last") - home).otherwise(home - F.col("first"))
+    searches = searches.withColumns({"room": room, "distances": F.array().cast("array<long>")})
+    ended, near, far = [], 0, 7
+    while not ended or not searches.isEmpty():
+        blocks = F.sequence(home + step * near, home + step * F.least("room", F.lit(far)))
+        found = _by_block(searches.withColumn("block", F.explode(blocks)), paths, search, _PARTNER)
+        found = found.groupBy(*side).agg(F.collect_list("distance").alias("found"))
+        distances = F.sort_array(F.coalesce(F.concat("distances", "found"), "distances"))
+        searches = searches.join(found, side, "left")
+        searches = searches.withColumn("distances", F.slice(distances, 1, reach)).drop("found")
+        searches = materialize(searches, "searches")
+        goes_on = (F.size("distances") < reach) & (F.col("room") > far)
+        ended.append(searches.where(~goes_on))
+        searches, near, far = searches.where(goes_on), far + 1, 4 * far
+    found = reduce(DataFrame.unionByName, ended).withColumn("distance", F.explode("distances"))
+    return found.selectExpr(*_PAGE, "position + step * distance AS position")
+
+
+def _block(position: str) -> Column:
+    return F.expr(f"({position}) div {_PAGES_PER_BLOCK}")
+
+
+def _by_block(
+    pages: DataFrame,
+    paths: DataFrame,
+    compare: Callable[[list[dict], list[dict]], Iterator[dict]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """The rows that ``compare`` makes of each block's pages and its paths, the latter in order.
+
+    One path can have any number of pages, so a crowded block is dealt out in shares.
+    """
+
+    def run(block: pa.Table) -> pa.Table:
+        rows = block.sort_by("position").to_pylist()
+        own = [row for row in rows if row["digest"] is not None]
+        others = [row for row in rows if row["digest"] is None]
+        return pa.Table.from_pylist(list(compare(own, others)), schema)
+
+    shares = F.ceil(F.count("*") / (2 * _PAGES_PER_BLOCK)).alias("shares")
+    shares = materialize(pages.groupBy("block").agg(shares), "shares")
+    pages, paths = (look_up(rows, shares, ["block"]) for rows in (pages, paths))
+    pages = pages.withColumn("share", F.pmod("digest", "shares"))
+    paths = paths.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    blocks = pages.unionByName(paths, allowMissingColumns=True).groupBy("block", "share")
+    return blocks.applyInArrow(run, from_arrow_schema(schema))
 
 
 def _numbered(rows: DataFrame, *order: str) -> DataFrame:
@@ -151,27 +269,40 @@ def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     return ranges.join(shifts, "range").selectExpr(*rows.columns, "serial + shift AS position")
 
 
-def _by_nearness(page: dict, around: Sequence[dict]) -> list[dict]:
-    """The host's pages at other paths, by longest common path prefix and then by position."""
+def _by_nearness(page: dict, sides: Sequence[Sequence[dict]]) -> Iterator[dict]:
+    """The paths of both sides, given outwards, by longest common prefix and then by position."""
 
     def distance(other: dict) -> tuple[int, int]:
         common = len(commonprefix([page["path"], other["path"]]))
         return -common, abs(other["position"] - page["position"])
 
-    others = (o for o in around if o["host"] == page["host"] and o["path"] != page["path"])
-    return sorted(others, key=distance)
+    return heapq.merge(*sides, key=distance)
+
 
+def _votes(page: dict, other: dict) -> list[int] | None:
+    """The page's candidates that the other has too, or None if it is a copy of the page."""
+    weights = page["weights"]
+    shared = [at for at in common_subsequence(page["hashes"], other["hashes"]) if weights[at]]
+    part, whole = sum(weights[at] for at in shared), sum(weights)
+    same_headline = page["headline"] is not None and page["headline"] == other["headline"]
+    return None if part == whole or (same_headline and 2 * part > whole) else shared
 
-def _shared_lines(page: dict, others: Sequence[dict], neighbours: int) -> list[int]:
-    weights, votes, witnesses = page["weights"], Counter(), 0
-    whole = sum(weights)
-    for other in others:
-        shared = [at for at in common_subsequence(page["hashes"], other["hashes"]) if weights[at]]
-        part = sum(weights[at] for at in shared)
-        same_headline = page["headline"] is not None and page["headline"] == other["headline"]
-        if part == whole or (same_headline and 2 * part > whole):
+
+def _shared_lines(
+    page: dict, sides: Sequence[Sequence[dict]], neighbours: int, sight: int | None = None
+) -> list[int] | None:
+    """The lines that the page loses, or None if a path beyond ``sight`` would have to be asked."""
+    votes, per_side, witnesses = Counter(), Counter(), 0
+    for other in _by_nearness(page, sides):
+        offset = other["position"] - page["position"]
+        if per_side[offset > 0] == 2 * neighbours:
+            continue
+        if sight is not None and abs(offset) > sight:
+            return None
+        if (shared := _votes(page, other)) is None:
             continue
         votes.update(shared)
+        per_side[offset > 0] += 1
         witnesses += 1
         none_unanimous = witnesses not in votes.values()
         if none_unanimous if page["marked"] else witnesses == neighbours:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tankbook.llm import queries
+from tankbook.llm import html_extraction, queries
 from tankbook.llm.alignment import common_subsequence
 from tankbook.llm.html_extraction import extract_main_text
 from tankbook.llm.html_lines import visible_lines
@@ -104,6 +104,40 @@ def test_an_article_loses_only_what_all_its_neighbours_share(spark):
     check(spark, list(zip(urls, pages, map("\n\n".join, texts))))
 
 
+def among_others(host, copies):
+    """The cases of some paths, pages and texts, and of a few other articles on either side."""
+    paths = [f"/{start}{n}" for start in "az" for n in range(4)]
+    others = [(path, templated(prose(path, 10)), prose(path, 10)) for path in paths]
+    return [(f"http://{host}.example{path}", *case) for path, *case in [*copies, *others]]
+
+
+def near_copy(n):
+    lines = ["A headline", prose("story", 30), f"Read {n} times"]
+    return templated(f"<h1>{lines[0]}</h1>", *lines[1:]), "\n\n".join(lines)
+
+
+def test_every_page_in_a_long_run_of_copies_loses_the_template(spark):
+    story = prose("story", 30)
+    runs = {
+        "refetched": [("/m", templated(story), story)] * 40,
+        "tagged": [(f"/m?utm_source={n}", templated(story), story) for n in range(40)],
+        "rewritten": [("/m", templated(prose(n, 10)), prose(n, 10)) for n in range(450)],
+        "counted": [(f"/m?utm_source={n}", *near_copy(n)) for n in range(450)],
+    }
+    check(spark, [case for host, copies in runs.items() for case in among_others(host, copies)])
+
+
+def test_partners_are_sought_past_near_copies_to_the_end_of_the_host(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "_PAGES_PER_BLOCK", 6)
+    cases = [(f"http://a.example/m?{n}", *near_copy(n)) for n in range(80)]
+    cases.append(("http://a.example/z", templated("The only other page"), "The only other page"))
+    for n in range(30):
+        page, _ = near_copy(n)
+        everything = "\n\n".join(line.text for line in visible_lines(page))
+        cases.append((f"http://only-copies.example/m?{n}", page, everything))
+    check(spark, cases)
+
+
 def test_an_empty_table_has_no_articles(spark):
     assert extract_main_text(frame(spark, [], PAGE_COLUMNS)).count() == 0
 
