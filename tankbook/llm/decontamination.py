@@ -131,6 +131,8 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
     """The item-sized windows that could reach the threshold, with their ``hits`` and fingerprint.
 
     Windows begin at a hit. Moving a window on to its first hit never lowers its similarity.
+    A hit never weighs more than a shingle that the item lacks, so the similarity is at most the
+    hits' share of the window's ``width``: the item's size, or the length of a shorter document.
     """
     vocabulary = items.select("size", F.inline("shingles")).drop("times").distinct()
     vocabulary = materialize(vocabulary, "vocabulary")
@@ -140,8 +142,8 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
         .groupBy("key", "length", "size")
         .agg(F.sort_array(F.collect_set(F.struct("at", "shingle", "weight"))).alias("found"))
     )
-    hits, size = F.col("found"), F.col("size")
-    needed = F.ceil(size * matching.threshold - 1e-9).cast("int")
+    hits, size, width = F.col("found"), F.col("size"), F.least("size", "length")
+    needed = F.ceil(width * matching.threshold - 1e-9).cast("int")
 
     def window_from(first: Column, index: Column) -> Column:
         end = first["at"] + size
@@ -151,7 +153,7 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
     windows = found.select(
         "key",
         "size",
-        F.least("size", "length").alias("width"),
+        width.alias("width"),
         F.explode(F.array_compact(F.transform(hits, window_from))).alias("window"),
     )
     return windows.select(

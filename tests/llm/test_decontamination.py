@@ -44,6 +44,7 @@ DOCS = [
     doc(None, around(110, ITEMS[1])),
     doc(9007, around(111, ITEMS[1])),
     doc(12, prose(112, 9000) + " " + ITEMS[1]),
+    doc(13, " ".join(ITEMS[17].split()[-52:])),
 ]
 CLEAN = [DOCS[3], DOCS[6], *odd_rows()]
 
@@ -87,6 +88,14 @@ def test_leaks_equal_a_comparison_of_all_windows(spark, items, matching):
     assert_same_rows(leaks.select("key.id", "item_id", "similarity"), wanted)
 
 
+def test_a_short_document_leaks_without_some_of_the_shared_wording(spark, items):
+    docs = [doc(n, " ".join(ITEMS[17].split()[-n:])) for n in range(5, 67)]
+    wanted = list(plain_leaks(docs, 0.8))
+    assert {"id": 52, "item_id": 17, "similarity": 0.825} in wanted
+    leaks = decontamination.find_leaks(frame(spark, docs), items)
+    assert_same_rows(leaks.select("key.id", "item_id", "similarity"), wanted)
+
+
 def test_the_sieve_passes_all_of_the_vocabulary_and_little_else(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_SIEVE_WORDS", 200)
     shingles = spark.range(50_000).selectExpr("id", "xxhash64(id) AS shingle")
