@@ -3,16 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankbook.partitioning import task_count
 from tankbook.schemas import PAIR
 
+# The most fuels that are listed inside a plan, or that a station meets in one step.
+FUELS_AT_ONCE = 256
 
-def active_pairs(stations: DataFrame, products: DataFrame) -> DataFrame:
-    """Every active fuel at every active station, with both names and the station's ``capacity``."""
+
+def active_pairs(
+    stations: DataFrame, products: DataFrame, fuels_at_once: int = FUELS_AT_ONCE
+) -> DataFrame:
+    """Every active fuel at every active station, with both names and the station's ``capacity``.
+
+    Each station fans out to the fuels where it is read, without a join. A catalogue too long for
+    that stays distributed, in as many shards as its length calls for, which each station visits.
+    """
     sites = stations.where("active").select("station_id", "station", "capacity")
     fuels = products.where("active").select("product_id", "product")
-    # The catalogue stays distributed, in shards that each station visits.
-    shards = task_count(fuels)
+    listed = fuels.take(fuels_at_once + 1)
+    if len(listed) <= fuels_at_once:
+        offered = F.array(*[F.struct(*map(F.lit, fuel)) for fuel in listed])
+        return sites.select("*", F.inline(offered.cast(f"array<{fuels.schema.simpleString()}>")))
+    shards = -(-fuels.count() // fuels_at_once)
     visits = sites.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     sharded = fuels.withColumn("shard", F.pmod(F.hash("product_id"), shards))
     return visits.join(sharded, "shard").drop("shard")
