@@ -16,13 +16,15 @@ from tankbook.operators.forecast import HORIZON_DAYS, MIN_HISTORY_DAYS
 from tankbook.period import Period
 from tankbook.plans import ingest, inventory, models, rollups
 from tankbook.plans.nightly import run_incremental, run_nightly
-from tankbook.plans.publish import publish, publish_catalogues
+from tankbook.plans.notices import queue_stored_alerts
+from tankbook.plans.publish import publish, publish_catalogues, publish_monitoring
 from tankbook.plans.views import Views
 from tankbook.queries.index import all_queries
 from tankbook.session import build_session
 from tankbook.sources.books import Books
 from tankbook.sources.database import Database
-from tankbook.sources.warehouse import Warehouse
+from tankbook.sources.inbox import move_to_archive
+from tankbook.sources.warehouse import INVOICE_BUCKETS, STATION_BUCKETS, Warehouse
 from tankbook.streaming.anomalies import follow_anomalies
 from tankbook.streaming.batches import landed_rows
 from tankbook.streaming.ingest import follow_folders
@@ -56,6 +58,7 @@ _OPTIONS = {
     "--future-only": {**_SWITCH, "help": "don't store the fit to history"},
     "--inbox-root": {"help": "sweep real folders under this path instead of the table of files"},
     "--files": {"required": True, "help": "folder under which invoice files land"},
+    "--leave-files": {**_SWITCH, "help": "don't move handled files to the archive"},
     "--sales": {"required": True, "help": "folder in which sales land as Parquet files"},
     "--purchases": {"required": True, "help": "folder in which purchases land as Parquet files"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
@@ -75,7 +78,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tankbook").setLevel(logging.INFO)
     spark = build_session()
-    options.command(Warehouse(spark, options.warehouse), Books(spark, options.data), options)
+    buckets = options.station_buckets, options.invoice_buckets
+    warehouse = Warehouse(spark, options.warehouse, *buckets)
+    options.command(warehouse, Books(spark, options.data), options)
     return 0
 
 
@@ -83,6 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tankbook", description=__doc__)
     parser.add_argument("--data", required=True, help="folder of the input tables")
     parser.add_argument("--warehouse", required=True, help="folder of the tables to maintain")
+    for kind, count in {"station": STATION_BUCKETS, "invoice": INVOICE_BUCKETS}.items():
+        purpose = f"groups of {kind}s in tables that don't exist yet"
+        parser.add_argument(f"--{kind}-buckets", type=int, default=count, help=purpose)
     commands = parser.add_subparsers(required=True, metavar="command")
     for function, names in _COMMANDS.items():
         summary = inspect.getdoc(function)
@@ -103,7 +111,7 @@ def _command(*option_names: str) -> Callable[[Command], Command]:
 
 @_command(*_PERIOD, "--skip-ingest", "--inbox-root", "--movement-days-only", "--continue-on-error")
 def nightly(warehouse: Warehouse, books: Books, options: Options) -> None:
-    """Load invoices, then refresh the rollups, the ledger and its alerts."""
+    """Load invoices, then refresh the rollups, the ledger and its alerts, and queue notices."""
     run_nightly(
         warehouse,
         books,
@@ -115,10 +123,10 @@ def nightly(warehouse: Warehouse, books: Books, options: Options) -> None:
     )
 
 
-@_command("--inbox-root")
+@_command("--skip-ingest", "--inbox-root")
 def incremental(warehouse: Warehouse, books: Books, options: Options) -> None:
     """Like nightly, but add the new facts to the stored results without rereading the old ones."""
-    run_incremental(warehouse, books, options.inbox_root)
+    run_incremental(warehouse, books, options.inbox_root, options.skip_ingest)
 
 
 @_command("--inbox-root")
@@ -150,7 +158,7 @@ def dimensions(warehouse: Warehouse, books: Books, options: Options) -> None:
 @_command()
 def notices(warehouse: Warehouse, books: Books, options: Options) -> None:
     """Queue the notices that new and regraded stock alerts call for."""
-    inventory.queue_notices(warehouse, warehouse.alerts.read())
+    queue_stored_alerts(warehouse)
 
 
 @_command("--deviations", "--fence-factor", "--min-days")
@@ -175,19 +183,21 @@ def backtest(warehouse: Warehouse, books: Books, options: Options) -> None:
 
 @_command("--url", *_PERIOD)
 def publish_results(warehouse: Warehouse, books: Books, options: Options) -> None:
-    """Upsert the catalogues and the stored results into the dashboard's database."""
+    """Upsert the catalogues, the stored results and the run log into the dashboard's database."""
     variables = {"user": "TANKBOOK_DB_USER", "password": "TANKBOOK_DB_PASSWORD"}
     login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
     database = Database(warehouse.spark, options.url, login)
     publish_catalogues(books, database)
     publish(warehouse, database, _period(options))
+    publish_monitoring(warehouse, database)
 
 
-@_command("--files", *_PACE)
+@_command("--files", "--leave-files", *_PACE)
 def stream_invoices(warehouse: Warehouse, books: Books, options: Options) -> None:
-    """Load invoice files as they arrive."""
+    """Load invoice files as they arrive, and archive them."""
     pace = options.every, options.files_per_batch
-    follow_folders(warehouse, books, options.files, *pace).awaitTermination()
+    move = None if options.leave_files else move_to_archive
+    follow_folders(warehouse, books, options.files, *pace, move).awaitTermination()
 
 
 @_command("--sales", *_PACE)

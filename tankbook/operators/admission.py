@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankbook import labels
-from tankbook.frames import stack
 from tankbook.functions.amounts import percent
 from tankbook.operators.invoices import folder_listings
 from tankbook.partitioning import salt
@@ -16,7 +15,7 @@ FOLDER_ORDER = ("entry_id", "file_path")
 ARRIVAL_ORDER = ("modified_at", "file_path")
 
 # Where an invoice may have been stored before, in the order in which that is reported.
-_PLACES = ["registry", "sales", "purchases"]
+PLACES = ["registry", "sales", "purchases"]
 
 
 def fingerprint(invoices: DataFrame) -> DataFrame:
@@ -25,24 +24,15 @@ def fingerprint(invoices: DataFrame) -> DataFrame:
     return invoices.withColumns({"digest": F.sha2("content", 256), "content": kept_for_repair})
 
 
-def unregistered_uuids(registry: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each ``uuid`` that only the facts hold, with the table, sales first, as ``seen_in``."""
-    facts = _first_sightings(_seen_in(sales, "sales"), _seen_in(purchases, "purchases"))
-    return facts.join(registry, "uuid", "left_anti")
+def sightings(table: DataFrame, place: str) -> DataFrame:
+    """The ``uuid`` of each row, with the table's name as ``seen_in``."""
+    return table.select("uuid", F.lit(place).alias("seen_in"))
 
 
-def stored_uuids(registry: DataFrame, unregistered: DataFrame) -> DataFrame:
-    """Each stored ``uuid`` once, with the first table that holds it as ``seen_in``."""
-    return _first_sightings(_seen_in(registry, "registry"), unregistered)
-
-
-def _seen_in(table: DataFrame, name: str) -> DataFrame:
-    return table.select("uuid", F.lit(name).alias("seen_in"))
-
-
-def _first_sightings(*tables: DataFrame) -> DataFrame:
-    first = F.min(F.array_position(F.lit(_PLACES), F.col("seen_in")))
-    return stack(*tables).groupBy("uuid").agg(F.lit(_PLACES)[first - 1].alias("seen_in"))
+def first_sightings(seen: DataFrame) -> DataFrame:
+    """Each ``uuid`` once, with the first of the places that hold it as ``seen_in``."""
+    first = F.min(F.array_position(F.lit(PLACES), F.col("seen_in")))
+    return seen.groupBy("uuid").agg(F.lit(PLACES)[first - 1].alias("seen_in"))
 
 
 def judge(invoices: DataFrame, stored: DataFrame, order: Sequence[str] = FOLDER_ORDER) -> DataFrame:
@@ -52,16 +42,17 @@ def judge(invoices: DataFrame, stored: DataFrame, order: Sequence[str] = FOLDER_
     duplicate even if it is broken, while a broken copy before it is an error and claims nothing.
     Only processed files keep their ``lines``, and only failed ones their ``content``.
 
-    ``invoices`` is fingerprinted and is read three times, so it should come from a written table.
-    That also tells Spark its size: the uuids of a small load are broadcast and filter the history
-    as it is scanned, and only a large load makes the history's distinct uuids cross the network.
+    ``stored`` has sightings of earlier invoices. ``invoices`` is fingerprinted and is read three
+    times, so it should come from a written table. That also tells Spark its size: the uuids of a
+    small load are broadcast and filter the sightings as they are scanned, and only a large load
+    makes their distinct uuids cross the network.
     """
     # The copies of one invoice are split into slices, and only each slice's best meets the others.
     sliced = invoices.withColumn("slice", salt(invoices, "file_path"))
     identified = sliced.where(F.isnotnull("uuid"))
     place = F.struct(*order)
     claim = F.when(F.isnull("reason"), F.struct(place.alias("place"), "digest"))
-    known = stored.join(identified.select("uuid").distinct(), "uuid", "left_semi")
+    known = first_sightings(stored).join(identified.select("uuid").distinct(), "uuid", "left_semi")
     all_slices = Window.partitionBy("uuid")
     contested = (
         identified.groupBy("uuid", "slice")

@@ -58,7 +58,8 @@ def registry_rows(load: DataFrame) -> DataFrame:
 def quarantine_rows(load: DataFrame, quarantined: DataFrame) -> DataFrame:
     """The files whose bytes failed, except those already set aside under that path."""
     failed = with_outcome(load, labels.FAILED).where(F.isnull("read_error"))
-    new = failed.join(quarantined, ["file_path", "digest"], "left_anti")
+    met_before = quarantined.join(failed.select("file_path"), "file_path", "left_semi")
+    new = failed.join(met_before, ["file_path", "digest"], "left_anti")
     return new.select(*schemas.QUARANTINE.names)
 
 

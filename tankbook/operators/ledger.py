@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankbook import labels
+from tankbook.frames import stack
 from tankbook.functions.amounts import as_total, fact_total, or_zero, total
 from tankbook.functions.calendar import day_literal, month_start
 from tankbook.functions.stock import fill_pct, grading
 from tankbook.operators.rollups import net_litres
-from tankbook.period import Period
+from tankbook.period import Period, add_days
 from tankbook.schemas import PAIR, PAIR_DAY
 
 _BEST_TO_WORST = [labels.STOCK_NORMAL, labels.STOCK_LOW, labels.STOCK_NEGATIVE]
@@ -34,6 +35,7 @@ def daily_ledger(
 ) -> DataFrame:
     """One row per pair of ``openings`` and day of ``period``, which must have both bounds.
 
+    If ``openings`` has a ``first_day``, each pair begins then, and must have no earlier movement.
     Balances are never clamped, so missing invoices show as negative stock. Further measures of
     ``daily_movements`` come along, and are 0 like ``bought`` and ``sold`` on days without facts.
 
@@ -41,7 +43,8 @@ def daily_ledger(
     the next one, if they are wanted, so no calendar has to be built and joined.
     """
     measures = [name for name in daily_movements.columns if name not in PAIR_DAY]
-    eve = F.date_sub(day_literal(period.start), 1).alias("business_date")
+    first_day = "first_day" if "first_day" in openings.columns else day_literal(period.start)
+    eve = F.date_sub(first_day, 1).alias("business_date")
     events = daily_movements.where(period.contains()).unionByName(
         openings.select(*PAIR, eve, "capacity", "opening"), allowMissingColumns=True
     )
@@ -59,6 +62,7 @@ def daily_ledger(
         F.first("capacity").over(so_far).alias("capacity"),
         as_total(closing).alias("closing"),
         F.datediff(last_day, "business_date").alias("quiet_days"),
+        F.isnotnull("opening").alias("is_eve"),
     ).where("closing IS NOT NULL AND quiet_days >= 0")
 
     days = balances.withColumns(grading("closing")).selectExpr(
@@ -68,9 +72,9 @@ def daily_ledger(
     own_day = {name: F.when(moved_that_day, F.col(name)).otherwise(0) for name in measures}
     return (
         days.withColumns({"business_date": F.date_add("business_date", "days_on"), **own_day})
-        .where(period.contains())
+        .where("days_on > 0 OR NOT is_eve")
         .withColumn("opening", as_total(F.col("closing") - net))
-        .drop("quiet_days", "days_on")
+        .drop("quiet_days", "days_on", "is_eve")
     )
 
 
@@ -91,7 +95,49 @@ def resumed_ledger(
     eves = eves.agg(F.max_by("closing", "business_date").alias("eve"))
     openings = starts.join(eves, PAIR, "left").withColumn("opening", F.coalesce("eve", "opening"))
     moved = with_first_day(daily_movements).where(is_resumed).drop("first_day")
-    return with_first_day(daily_ledger(openings, moved, period)).where(is_resumed).drop("first_day")
+    return daily_ledger(openings, moved, period)
+
+
+def days_due(
+    active: DataFrame,
+    current: DataFrame,
+    pending: DataFrame,
+    arrived: DataFrame,
+    span: Period,
+    days: Period,
+) -> DataFrame:
+    """Each pair whose rows are out of date from a ``first_day`` on, as ``span`` grows to ``days``.
+
+    ``current`` has the pairs on the last day of ``span``, ``pending`` the days noted as missed
+    before, and ``arrived`` the new movements. A pair is ``active`` or not, and ``is_behind`` if its
+    stored rows lack more than what has just arrived.
+    """
+    yes = F.lit(True)
+    known = stack(
+        active.select(*PAIR, "capacity", yes.alias("active")),
+        current.select(*PAIR, yes.alias("is_current")),
+        pending.selectExpr(*PAIR, "first_day AS noted_from", "last_day AS noted_to"),
+        arrived.selectExpr(*PAIR, "business_date AS arrived_from"),
+    )
+    pairs = known.groupBy(*PAIR).agg(*[F.min(n).alias(n) for n in known.columns if n not in PAIR])
+
+    is_new = F.isnull("is_current") & F.isnull("noted_from")
+    first_added = day_literal(add_days(span.end, 1)) if days.end > span.end else F.lit(None)
+    # An earlier first day changes the reading that each pair opens from.
+    first_day = F.when(is_new | (days.start < span.start), day_literal(days.start))
+    derived = {
+        "first_day": first_day.otherwise(F.least("noted_from", "arrived_from", first_added)),
+        "active": F.isnotnull("active"),
+        "is_behind": F.isnull("is_current") | F.isnotnull("noted_from"),
+    }
+    return pairs.withColumns(derived).where("first_day IS NOT NULL")
+
+
+def months_from(starts: DataFrame, last_day: date, days_before: int = 0) -> DataFrame:
+    """One ``business_date`` in each month from each pair's ``first_day`` through ``last_day``."""
+    first_month = month_start(F.date_sub("first_day", days_before))
+    months = F.sequence(first_month, day_literal(last_day), F.expr("INTERVAL 1 MONTH"))
+    return starts.select(*PAIR, F.explode(months).alias("business_date"))
 
 
 def movement_days(ledger: DataFrame) -> DataFrame:

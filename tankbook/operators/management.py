@@ -120,3 +120,28 @@ def results_per_pair(
         summary = table.groupBy(*PAIR).agg(*[value.alias(name) for name, value in measures.items()])
         lines = lines.join(summary, PAIR, "left")
     return lines.fillna(0, ["day_count", "anomaly_count", "forecast_rows"])
+
+
+def night_report(
+    pairs: DataFrame,
+    daily_sales: DataFrame,
+    ledger: DataFrame,
+    alerts: DataFrame,
+    queued: DataFrame,
+) -> DataFrame:
+    """Where a run has left each pair: its litres, last balance, alerts and newly queued notices."""
+    results = stack(
+        daily_sales.select(*PAIR, "litres"),
+        ledger.select(*PAIR, "business_date", "closing"),
+        alerts.select(*PAIR, "severity"),
+        queued.select(*PAIR, "channel"),
+    )
+    sums = results.groupBy(*PAIR).agg(
+        total("litres").alias("litres"),
+        F.max("business_date").alias("ledger_end"),
+        F.max_by("closing", "business_date").alias("closing"),
+        F.count("severity").alias("alert_count"),
+        F.count("channel").alias("queued"),
+    )
+    zero_if_none = {name: or_zero(name) for name in ("litres", "alert_count", "queued")}
+    return pairs.select(*PAIR).join(sums, PAIR, "left").withColumns(zero_if_none)

@@ -44,3 +44,17 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     """
     left, right = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, table))
     return left.join(right, ["key_hash", *on], how).drop("key_hash")
+
+
+def bucket_of(column: str, buckets: int) -> Column:
+    """Which of a stored table's ``buckets`` a key lies in, whatever the width of its type."""
+    return F.pmod(F.xxhash64(F.col(column).cast("string")), buckets).cast("int")
+
+
+def scan_filter(keys: DataFrame, most_keys: int = 1000) -> Column:
+    """A test for the values of a one-column table, by which a scan can skip files and pages.
+
+    Beyond ``most_keys`` rows it lets everything pass, so it can only go before a join.
+    """
+    listed = [row[0] for row in keys.take(most_keys + 1)]
+    return F.col(keys.columns[0]).isin(listed) if len(listed) <= most_keys else F.lit(True)

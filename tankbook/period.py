@@ -1,20 +1,15 @@
-"""Selections of business days, for filtering rows and for skipping stored months."""
+"""Ranges of business days, for filtering rows and for skipping stored months."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tankbook.functions.calendar import day_literal, month_start
-
-# Pairs are dealt to this many buckets, so that a set of buckets fits the bits of a long.
-BUCKETS = 63
-ALL_BUCKETS = (1 << BUCKETS) - 1
-_BUCKET = f"pmod(hash(bigint(station_id), bigint(product_id)), {BUCKETS})"
+from tankbook.functions.calendar import day_literal
 
 
 @dataclass(frozen=True)
@@ -43,12 +38,6 @@ class Period:
             inside &= F.col(column) <= day_literal(self.end)
         return inside
 
-    def buckets_in(self, month: date) -> int:
-        """All buckets if the period has a day in the month that starts then, and otherwise none."""
-        first_month = (self.start or date.min).replace(day=1)
-        touched = not self.is_empty and first_month <= month <= (self.end or date.max)
-        return ALL_BUCKETS if touched else 0
-
     def whole_weeks(self) -> Period:
         """Widened to the Monday on or before the start and the Sunday on or after the end."""
         if self.is_empty:
@@ -57,34 +46,12 @@ class Period:
         sunday = self.end and add_days(self.end, 6 - self.end.weekday())
         return Period(monday, sunday)
 
-
-@dataclass(frozen=True)
-class Slices:
-    """Some pairs in some months: for the first day of each month, one bit per bucket of pairs."""
-
-    buckets: Mapping[date, int]
-
-    @classmethod
-    def touched_by(cls, rows: DataFrame, column: str = "business_date") -> Slices:
-        """The slices in which ``rows`` has a row. Runs a job."""
-        bits = F.expr(f"bit_or(shiftleft(1L, {_BUCKET}))")
-        return cls(dict(rows.groupBy(month_start(column)).agg(bits).collect()))
-
-    @property
-    def is_empty(self) -> bool:
-        return not self.buckets
-
-    def contains(self, column: str = "business_date") -> Column:
+    def whole_months(self) -> Period:
+        """Widened to the first day of the start's month and the last day of the end's."""
         if self.is_empty:
-            return F.lit(False)
-        listed = ", ".join(f"DATE '{month}', {bits}L" for month, bits in self.buckets.items())
-        return F.expr(f"getbit(map({listed})[trunc({column}, 'month')], {_BUCKET}) <=> 1")
-
-    def buckets_in(self, month: date) -> int:
-        return self.buckets.get(month, 0)
-
-
-Days = Period | Slices
+            return self
+        last = self.end and self.end.replace(day=monthrange(self.end.year, self.end.month)[1])
+        return Period(self.start and self.start.replace(day=1), last)
 
 
 def add_days(day: date, days: int) -> date:

@@ -5,19 +5,16 @@ nearly the whole history. Adding to stored sums costs only as much as what is ne
 if it is repeated. Every write here therefore has a tag.
 """
 
-import re
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tankbook.functions.calendar import day_literal
-from tankbook.operators import catalogue, ledger, rollups
-from tankbook.period import ALL_TIME, Period, Slices, add_days
-from tankbook.plans.inventory import Stock, first_days, slices_from, store_alerts
+from tankbook.operators import alerts, catalogue, rollups
+from tankbook.period import ALL_TIME, Period
+from tankbook.plans.progress import follow, progress_of, through
+from tankbook.plans.restating import KeptLedger
 from tankbook.plans.runs import logged_run, side_by_side
-from tankbook.schemas import COUNT, PAIR, PRICE, TOTAL
+from tankbook.schemas import COUNT, PRICE, TOTAL
 from tankbook.sources.books import Books
 from tankbook.sources.scratch import materialize, short_lived_folder
 from tankbook.sources.tables import KeyedTable, Written
@@ -25,7 +22,7 @@ from tankbook.sources.warehouse import Warehouse
 
 
 def add_to_sums(table: KeyedTable, sums: DataFrame, tag: str) -> Written:
-    """Add totals and counts to the stored ones, rewriting only the slices that they fall in.
+    """Add totals and counts to the stored ones, rewriting only the partitions that they fall in.
 
     A mean price is derived again from the new sums, so it is never a mean of means.
     """
@@ -41,54 +38,24 @@ def add_to_sums(table: KeyedTable, sums: DataFrame, tag: str) -> Written:
 
     with short_lived_folder(table.spark, "increment") as scratch:
         sums = materialize(sums, "sums", scratch)
-        touched = Slices.touched_by(sums, table.date_column)
-        return Written() if touched.is_empty else table.upsert(sums, touched, tag, on_match=add)
+        return Written() if sums.isEmpty() else table.upsert(sums, sums, tag, on_match=add)
 
 
-def add_to_ledger(
-    table: KeyedTable, books: Books, arrived: DataFrame, history: Callable[[], DataFrame], tag: str
-) -> Written:
-    """Add a stored table of daily movements to a ledger, restating each pair from its earliest.
+def follow_ledger(table: KeyedTable, stored_ledger: KeyedTable, stations: DataFrame) -> Written:
+    """Raise, regrade and withdraw the alerts of the days restated since the last time."""
 
-    Other pairs only gain the days by which the ledger grows. An active pair that the ledger lacks
-    is built from its tank reading and ``history()``, all daily movements including the new ones,
-    which is read for no other purpose.
-    """
-    span, touched = table.span(), Period.spanning(arrived)
-    days = Period(min(span.start, touched.start), max(span.end, touched.end))
-    if table.has(tag) or days.is_empty:
-        return Written()
+    def grade(days: DataFrame) -> DataFrame:
+        return alerts.raise_alerts(catalogue.with_capacity(days, stations))
 
-    with short_lived_folder(table.spark, "increment") as scratch:
-        starts = materialize(_starts(table, books, arrived, span, days), "starts", scratch)
-        eve, any_new = starts.agg(F.date_sub(F.min("first_day"), 1), F.max("is_new")).first()
-        if eve is None:
-            return Written()
-        stored = table.read(Period(start=eve))
-        moved = rollups.add_up_days(arrived, ledger.movement_days(stored))
-        if any_new:
-            new = starts.where("is_new").select(*PAIR)
-            moved = moved.join(new, PAIR, "left_anti")
-            moved = moved.unionByName(history().join(new, PAIR, "left_semi"))
-        rows = ledger.resumed_ledger(starts, stored, moved, Period(add_days(eve, 1), days.end))
-        return table.upsert(rows, slices_from(starts, days.end), tag)
-
-
-def follow_ledger(alerts: KeyedTable, stored_ledger: KeyedTable, stations: DataFrame) -> Written:
-    """Regrade what the ledger's latest write changed, or all if the alerts are further behind."""
-    *previous, latest = stored_ledger.tags(last=2) or [None]
-    if latest is None or alerts.has(latest):
-        return Written()
-    in_step = previous and alerts.tags(last=1) == previous
-    changed = stored_ledger.changed_by(latest) if in_step else ALL_TIME
-    return store_alerts(alerts, stored_ledger, stations, changed, latest)
+    return follow(table, stored_ledger, grade)
 
 
 def absorb_new_facts(warehouse: Warehouse, books: Books) -> None:
     """Bring both rollups, the ledger and its alerts up to date with the warehouse's loads.
 
     A table that is new, or that another job wrote last, is built from all facts instead. The books'
-    own facts, readings and capacities are taken to be the same as the last time.
+    own facts, readings and capacities are taken to be the same as the last time. Which stations and
+    fuels are active may change freely.
     """
     backlog = _Backlog(warehouse, books)
 
@@ -98,15 +65,16 @@ def absorb_new_facts(warehouse: Warehouse, books: Books) -> None:
             return table.upsert(sums_of(backlog.everything()), tag=backlog.tag)
         return add_to_sums(table, sums_of(new), backlog.tag)
 
+    def history(period: Period) -> DataFrame:
+        return _daily_movements(backlog.everything(period))
+
     def restate(table: KeyedTable) -> Written:
-        new = backlog.new_for(table)
-        if new is None:
-            return _rebuild_ledger(table, backlog.everything(), backlog.tag)
+        kept, new = KeptLedger(table, warehouse.pending_days), backlog.new_for(table)
         with short_lived_folder(warehouse.spark, "increment") as scratch:
-            arrived = materialize(_daily_movements(new), "arrived", scratch)
-            return add_to_ledger(
-                table, books, arrived, lambda: _daily_movements(backlog.everything()), backlog.tag
-            )
+            moved = materialize(_daily_movements(new or backlog.everything()), "moved", scratch)
+            if new is None:
+                return kept.rebuild(books, moved, backlog.tag)
+            return kept.add(books, moved, history, backlog.tag)
 
     days, weeks, stock = warehouse.daily_sales, warehouse.weekly_purchases, warehouse.inventory
     steps = {
@@ -120,61 +88,32 @@ def absorb_new_facts(warehouse: Warehouse, books: Books) -> None:
         run.wrote(follow_ledger(warehouse.alerts, stock, books.stations), warehouse.alerts.name)
 
 
-def _starts(
-    table: KeyedTable, books: Books, arrived: DataFrame, span: Period, days: Period
-) -> DataFrame:
-    """The pairs to restate as the ledger grows from ``span`` to ``days``, and from which day."""
-    pairs = catalogue.active_pairs(books.stations, books.products)
-    present = table.read(Period(span.end, span.end)).select(*PAIR, F.lit(False).alias("is_new"))
-    first_added = day_literal(add_days(span.end, 1)) if days.end > span.end else F.lit(None)
-    # An earlier first day changes the reading that each pair opens from.
-    first_day = F.when(F.col("is_new") | (days.start < span.start), day_literal(days.start))
-    starts = (
-        pairs.join(first_days(arrived), PAIR, "left")
-        .join(present, PAIR, "left")
-        .fillna({"is_new": True})
-        .withColumn("first_day", first_day.otherwise(F.least("first_day", first_added)))
-    )
-    return ledger.opening_stock(starts.where("first_day IS NOT NULL"), days.start, books.snapshots)
-
-
 def _daily_movements(facts: Books) -> DataFrame:
     return rollups.daily_movements(facts.sales, facts.purchases)
 
 
-def _rebuild_ledger(table: KeyedTable, books: Books, tag: str) -> Written:
-    """Recompute from the first fact through the last fact or stored day, whichever is later."""
-    with short_lived_folder(table.spark, "rebuild") as scratch:
-        moved = materialize(_daily_movements(books), "moved", scratch)
-        stock = Stock(books, moved)
-        days = Period(stock.period.start, max(stock.last_day, table.span().end))
-        return table.upsert(ledger.daily_ledger(stock.openings, moved, days), tag=tag)
-
-
 class _Backlog:
     """The appends to the fact tables so far. A result's tag names the last that it includes."""
 
     def __init__(self, warehouse: Warehouse, books: Books):
-        self._warehouse, self._books = warehouse, books
-        self._sales = warehouse.sales.last_number()
-        self._purchases = warehouse.purchases.last_number()
-        self.tag = f"through-{self._sales}-{self._purchases}-{uuid.uuid4().hex}"
-
-    def new_for(self, table: KeyedTable) -> Books | None:
-        """The facts that ``table`` lacks, or None if its last write doesn't tell."""
-        tags = table.tags(last=1)
-        included = re.match(r"through-(\d+)-(\d+)-", tags[-1]) if tags else None
-        return self._after(*map(int, included.groups())) if included else None
-
-    def everything(self) -> Books:
-        loaded = self._after(0, 0)
-        return self._books.replace(
-            sales=self._books.sales.unionByName(loaded.sales),
-            purchases=self._books.purchases.unionByName(loaded.purchases),
+        self._books, self._tables = books, (warehouse.sales, warehouse.purchases)
+        self._latest = [table.last_number() for table in self._tables]
+        self.tag = through(*self._latest)
+
+    def new_for(self, result: KeyedTable) -> Books | None:
+        """The facts that ``result`` lacks, or None if its last write doesn't tell."""
+        included = progress_of(result)
+        if included is None:
+            return None
+        sales, purchases = (
+            table.read_between(done, latest)
+            for table, done, latest in zip(self._tables, included, self._latest)
         )
+        return self._books.replace(sales=sales, purchases=purchases)
 
-    def _after(self, sales_append: int, purchases_append: int) -> Books:
-        return self._books.replace(
-            sales=self._warehouse.sales.read_between(sales_append, self._sales),
-            purchases=self._warehouse.purchases.read_between(purchases_append, self._purchases),
+    def everything(self, period: Period = ALL_TIME) -> Books:
+        given = self._books.facts_where(period.contains())
+        sales, purchases = (table.read(period, n) for table, n in zip(self._tables, self._latest))
+        return given.replace(
+            sales=given.sales.unionByName(sales), purchases=given.purchases.unionByName(purchases)
         )

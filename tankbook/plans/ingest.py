@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankbook import labels
+from tankbook.frames import stack
 from tankbook.functions.fuels import FUEL_KEYWORDS, FuelKeywords
 from tankbook.operators import admission, facts, invoices
-from tankbook.operators.admission import FOLDER_ORDER
+from tankbook.operators.admission import FOLDER_ORDER, PLACES, sightings
 from tankbook.partitioning import use_all_cores
 from tankbook.plans.runs import Run, logged_run, side_by_side
 from tankbook.sources.books import Books
@@ -29,7 +30,9 @@ from tankbook.sources.inbox import (
     list_files,
     move_to_archive,
     read_files,
+    with_times,
 )
+from tankbook.sources.invoice_index import InvoiceIndex
 from tankbook.sources.scratch import materialize, short_lived_folder
 from tankbook.sources.tables import AppendTable, Written
 from tankbook.sources.warehouse import Warehouse
@@ -53,26 +56,31 @@ class Inbox:
         return invoices.in_listed_folders(parsed, books.folders)
 
     def judged(
-        self, books: Books, scratch: Folder | None = None, memory: AppendTable | None = None
+        self, books: Books, scratch: Folder | None = None, index: InvoiceIndex | None = None
     ) -> DataFrame:
         """Each waiting file with its outcome. Every file is parsed once, and none is stored.
 
-        The uuids that only the books' facts hold are kept in ``memory``, if it is given, so that
-        later calls don't read the facts.
+        Uuids are checked against the registry and both fact tables. An ``index`` is brought up to
+        date and stands for the tables that are plain files, and for its warehouse's own.
         """
-        parsed, unregistered = side_by_side(
-            books.spark,
-            lambda: materialize(self.decoded(books), "invoices", scratch),
-            lambda: _unregistered(books, memory),
-        )
-        stored = admission.stored_uuids(books.registry, unregistered)
-        return admission.judge(parsed, stored, self.order)
+
+        def parse() -> DataFrame:
+            return materialize(self.decoded(books), "invoices", scratch)
+
+        paths = {place: books.path_of(place) for place in PLACES if index and books.path_of(place)}
+        stored = [sightings(getattr(books, place), place) for place in PLACES if place not in paths]
+        if index:
+            parsed, _ = side_by_side(books.spark, parse, lambda: index.catch_up(paths))
+            stored.append(index.entries_near(parsed).select("uuid", "seen_in"))
+        else:
+            parsed = parse()
+        return admission.judge(parsed, stack(*stored), self.order)
 
     def screened(
-        self, books: Books, scratch: Folder | None = None, memory: AppendTable | None = None
+        self, books: Books, scratch: Folder | None = None, index: InvoiceIndex | None = None
     ) -> DataFrame:
         """The same, with the lines of processed files accepted or rejected."""
-        judged = self.judged(books, scratch, memory)
+        judged = self.judged(books, scratch, index)
         return invoices.screen_lines(judged, books.products, self.keywords)
 
 
@@ -93,8 +101,8 @@ def load_invoices(
         failed = (F.col("outcome") == labels.FAILED) & F.isnull("read_error")
         run.met_problems(
             load,
-            files_failed=F.when(failed, _with_path("reason")),
-            files_not_read=_with_path("read_error"),
+            files_failed=F.when(failed, with_path("reason")),
+            files_not_read=with_path("read_error"),
         )
     return load
 
@@ -104,13 +112,13 @@ def begin_load(
 ) -> str:
     """Judge the waiting files against everything stored, journal the result and return its id.
 
-    Earlier loads must be finished, so that their registry rows can stand for their facts.
+    Earlier loads must be finished, or the invoices that they have yet to store would count as new.
     """
     load_id = load_id or uuid.uuid4().hex
     if not warehouse.load_journal.has(load_id):
         inbox = inbox or Inbox.of(books)
         with short_lived_folder(warehouse.spark, "load") as scratch:
-            load = inbox.screened(warehouse.with_registry(books), scratch, warehouse.unregistered)
+            load = inbox.screened(books, scratch, warehouse.invoice_index)
             warehouse.load_journal.append(load.withColumn("loaded_at", F.localtimestamp()), load_id)
     return load_id
 
@@ -131,7 +139,7 @@ def finish_load(warehouse: Warehouse, load_id: str) -> Written:
 
 def unfinished_loads(warehouse: Warehouse) -> list[str]:
     """The latest load if it has no registry rows yet. Each earlier one was finished before it."""
-    return [tag for tag in warehouse.load_journal.tags(last=1) if not warehouse.registry.has(tag)]
+    return [tag for tag in warehouse.load_journal.tags()[-1:] if not warehouse.registry.has(tag)]
 
 
 def sweep_folders(
@@ -147,8 +155,7 @@ def sweep_folders(
     with logged_run(warehouse, "sweep") as run:
         report_refused_folders(run, books)
         with short_lived_folder(warehouse.spark, "sweep") as scratch:
-            listing = invoices.named_like_invoices(list_files(root, books.folders))
-            files = read_files(root, materialize(listing, "paths", scratch))
+            files = read_files(root, materialize(waiting_paths(root, books), "paths", scratch))
             load = load_invoices(warehouse, books, Inbox(files))
 
         sweep_id, handled = uuid.uuid4().hex, F.col("outcome") != labels.FAILED
@@ -156,7 +163,7 @@ def sweep_folders(
         swept, stayed = warehouse.swept_files.read_writes(sweep_id), F.isnotnull("move_error")
         moves = {"archived": handled & ~stayed, "move_failures": stayed}
         warehouse.sweep_counts.replace(admission.counts_per_folder(swept, books.folders, **moves))
-        run.met_problems(swept, files_not_archived=_with_path("move_error"))
+        run.met_problems(swept, files_not_archived=with_path("move_error"))
     return swept
 
 
@@ -170,19 +177,29 @@ def load_or_sweep(warehouse: Warehouse, books: Books, root: str | None) -> DataF
     return sweep_folders(warehouse, books, root) if root else load_invoices(warehouse, books)
 
 
-def append_delivery(table: AppendTable, delivery: DataFrame) -> Written:
-    """Append ready-made facts that may overlap earlier deliveries, keeping each line once."""
-    return table.append(facts.unseen_lines(delivery, table.read()))
+def append_delivery(warehouse: Warehouse, table: AppendTable, delivery: DataFrame) -> Written:
+    """Append ready-made facts that may overlap earlier deliveries, keeping each line once.
+
+    ``table`` is the warehouse's sales or purchases. It isn't read: the index tells which of the
+    delivered lines it holds, and a small delivery's keys filter the index as it is scanned.
+    """
+    index = warehouse.invoice_index
+    with short_lived_folder(warehouse.spark, "delivery") as scratch:
+        keys, _ = side_by_side(
+            warehouse.spark,
+            lambda: materialize(delivery.select(*facts.LINE_KEY).distinct(), "keys", scratch),
+            index.take_appends,
+        )
+        is_own = F.col("in_warehouse") & (F.col("seen_in") == table.name)
+        stored = index.entries_near(keys).where(is_own).join(keys, facts.LINE_KEY, "left_semi")
+        return table.append(facts.unseen_lines(delivery, stored))
 
 
-def _unregistered(books: Books, memory: AppendTable | None) -> DataFrame:
-    if memory is None:
-        return admission.unregistered_uuids(books.registry, books.sales, books.purchases)
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, books.data_dir).hex
-    if not memory.has(tag):
-        memory.append(_unregistered(books, None), tag)
-    return memory.read_writes(tag)
+def waiting_paths(root: str, books: Books) -> DataFrame:
+    """``file_path`` and ``modified_at`` of the invoice files in the listed folders."""
+    return with_times(root, invoices.named_like_invoices(list_files(root, books.folders)))
 
 
-def _with_path(cause: str) -> Column:
+def with_path(cause: str) -> Column:
+    """A file's path with what went wrong, for the run log. It is null if nothing did."""
     return F.concat("file_path", F.lit(": "), cause)

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from tankbook import labels
 from tankbook.frames import stack
-from tankbook.functions.calendar import day_literal, month_start
 from tankbook.operators import alerts, catalogue, ledger, rollups
-from tankbook.period import ALL_TIME, NO_DAYS, Days, Period, Slices, add_days
+from tankbook.period import ALL_TIME, NO_DAYS, Period, add_days
 from tankbook.plans.runs import logged_run
 from tankbook.schemas import PAIR, PAIR_DAY
 from tankbook.sources.books import Books
 from tankbook.sources.scratch import materialize, short_lived_folder
-from tankbook.sources.tables import KeyedTable, Written
+from tankbook.sources.tables import Written
 from tankbook.sources.warehouse import Warehouse
 
 
@@ -116,7 +115,8 @@ def backfill_ledger(warehouse: Warehouse, books: Books, loaded_since: datetime)
     table, span = warehouse.inventory, warehouse.inventory.span()
     late = warehouse.with_facts(books, span).loaded_since(loaded_since)
     pairs = catalogue.active_pairs(books.stations, books.products)
-    starts = pairs.join(first_days(rollups.movements(late.sales, late.purchases)), PAIR)
+    by_pair = rollups.movements(late.sales, late.purchases).groupBy(*PAIR)
+    starts = pairs.join(by_pair.agg(F.min("business_date").alias("first_day")), PAIR)
     with (
         logged_run(warehouse, "backfill") as run,
         short_lived_folder(warehouse.spark, "backfill") as scratch,
@@ -128,21 +128,10 @@ def backfill_ledger(warehouse: Warehouse, books: Books, loaded_since: datetime)
             return NO_DAYS
         moved = _daily_movements(warehouse.with_facts(books, days))
         rows = ledger.resumed_ledger(starts, table.read(), moved, days)
-        run.wrote(table.upsert(rows, slices_from(starts, days.end)))
+        run.wrote(table.upsert(rows, ledger.months_from(starts, days.end)))
     return days
 
 
-def first_days(movements: DataFrame) -> DataFrame:
-    """Each pair's earliest day, its ``first_day``."""
-    return movements.groupBy(*PAIR).agg(F.min("business_date").alias("first_day"))
-
-
-def slices_from(starts: DataFrame, last_day: date) -> Slices:
-    """The slices that hold each pair's days from its ``first_day`` through ``last_day``."""
-    months = F.sequence(month_start("first_day"), day_literal(last_day), F.expr("INTERVAL 1 MONTH"))
-    return Slices.touched_by(starts.withColumn("business_date", F.explode(months)))
-
-
 def recalculate_balances(warehouse: Warehouse, books: Books, period: Period) -> Written:
     """Overwrite the warehouse's copy of the tank readings with book balances, for ``period`` alone.
 
@@ -158,18 +147,6 @@ def recalculate_balances(warehouse: Warehouse, books: Books, period: Period) ->
         return run.wrote(table.upsert(ledger.daily_ledger(openings, moved, days), days))
 
 
-def store_alerts(
-    table: KeyedTable,
-    stored_ledger: KeyedTable,
-    stations: DataFrame,
-    period: Days = ALL_TIME,
-    tag: str | None = None,
-) -> Written:
-    """Raise, regrade and withdraw the alerts of ``period``, to match the stored ledger."""
-    days = catalogue.with_capacity(stored_ledger.read(period), stations)
-    return table.replace(alerts.raise_alerts(days), period, tag)
-
-
 def refresh_inventory(
     warehouse: Warehouse,
     books: Books,
@@ -177,21 +154,11 @@ def refresh_inventory(
     movement_days_only: bool = False,
     daily_sales: DataFrame | None = None,
 ) -> Written:
-    """Refresh the ledger and then its alerts."""
+    """Refresh the ledger, then raise, regrade and withdraw the alerts of the same days."""
     days = refresh_ledger(warehouse, books, period, movement_days_only, daily_sales)
     with logged_run(warehouse, "alerts", unless=labels.RUN_SUCCEEDED):
-        return store_alerts(warehouse.alerts, warehouse.inventory, books.stations, days)
-
-
-def queue_notices(warehouse: Warehouse, raised: DataFrame) -> Written:
-    """Append to the outbox the notices that the ``raised`` alerts call for and that it lacks.
-
-    Nothing is sent, changed or removed. ``run_no`` numbers the runs, so a sender can resume by it.
-    """
-    outbox = warehouse.outbox
-    with logged_run(warehouse, "notices") as run:
-        due = alerts.unqueued_notices(raised, outbox.read())
-        return run.wrote(outbox.append(due.withColumn("run_no", F.lit(outbox.last_number() + 1))))
+        balances = catalogue.with_capacity(warehouse.inventory.read(days), books.stations)
+        return warehouse.alerts.replace(alerts.raise_alerts(balances), days)
 
 
 def _bounded(period: Period, books: Books) -> Period:

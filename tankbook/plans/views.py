@@ -45,6 +45,10 @@ class Views:
         days = self._warehouse.daily_sales.read()
         return anomalies.unusual_prices(days, self._books.stations, self._books.products)
 
+    def pending_days(self) -> DataFrame:
+        """The days that incremental runs will restate for each inactive pair when it returns."""
+        return self._warehouse.pending_days.read()
+
     def run_history(self) -> DataFrame:
         return self._warehouse.run_log.read().orderBy(F.desc("finished_at"))
 

@@ -12,10 +12,10 @@ from tankbook.plans.inventory import (
     NoFactsError,
     Stock,
     backfill_ledger,
-    queue_notices,
     recalculate_balances,
     refresh_ledger,
 )
+from tankbook.plans.notices import queue_notices
 from tankbook.queries.defaults import CLOSED_QUARTER, PREVIOUS_NIGHT, QUARTER_CLOSE
 from tankbook.schemas import BALANCES, PAIR_DAY
 from tankbook.sources.books import Data, open_books

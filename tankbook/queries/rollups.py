@@ -71,9 +71,10 @@ def sales_fact_append(
     second_since: datetime = REDELIVERED_SINCE,
 ) -> DataFrame:
     """Store the sales in two overlapping deliveries, keeping each invoice line exactly once."""
-    books, table = open_books(spark, data), Warehouse.temporary(spark).sales
-    append_delivery(table, books.loaded_before(first_until).sales)
-    append_delivery(table, books.loaded_since(second_since).sales)
+    books, warehouse = open_books(spark, data), Warehouse.temporary(spark)
+    table = warehouse.sales
+    for delivery in (books.loaded_before(first_until), books.loaded_since(second_since)):
+        append_delivery(warehouse, table, delivery.sales)
     return table.read().select("uuid", "line_no", *PAIR_DAY, "litres", "total", "loaded_at")
 
 

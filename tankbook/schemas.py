@@ -35,6 +35,10 @@ _PAIR = columns(station_id=ID, product_id=ID)
 _PAIR_DAY = columns(_PAIR, business_date=DAY)
 _INVOICE_LINE = columns(uuid=TEXT, line_no=SMALL, station_id=ID, product_id=ID)
 
+# Kept with every row of a keyed table: when and by which write it was last stored, whether that
+# write inserted or updated it, and whether an update changed any value.
+AUDIT = columns(computed_at=INSTANT, revision=SMALL, action=TEXT, changed=FLAG)
+
 STATIONS = columns(station_id=ID, station=TEXT, capacity=MEASURE, active=FLAG)
 PRODUCTS = columns(product_id=ID, product=TEXT, active=FLAG)
 INBOX_FOLDERS = columns(entry_id=ID, folder=TEXT, kind=TEXT, station_id=ID)
@@ -104,6 +108,7 @@ LOAD_JOURNAL = columns(
     modified_at=WALL_CLOCK,
     read_error=TEXT,
     outcome=TEXT,
+    seen_in=TEXT,
     issued_at=WALL_CLOCK,
     issuer_tax_id=TEXT,
     issuer_name=TEXT,
@@ -112,7 +117,7 @@ LOAD_JOURNAL = columns(
     lines=T.ArrayType(_JUDGED_LINE),
     fact_count=COUNT,
 )
-UNREGISTERED_UUIDS = columns(uuid=TEXT, seen_in=TEXT)
+HANDLED_FILES = columns(file_path=TEXT, modified_at=WALL_CLOCK, outcome=TEXT)
 SWEPT_FILES = columns(
     file_path=TEXT, folder=TEXT, outcome=TEXT, fact_count=COUNT, final_path=TEXT, move_error=TEXT
 )
@@ -157,6 +162,7 @@ BALANCES = columns(_PAIR_DAY, closing=TOTAL)
 LEDGER = columns(
     _PAIR_DAY, opening=TOTAL, bought=TOTAL, sold=TOTAL, closing=TOTAL, fill_pct=PERCENT, status=TEXT
 )
+PENDING_DAYS = columns(_PAIR, first_day=DAY, last_day=DAY)
 ALERTS = columns(_PAIR_DAY, closing=TOTAL, fill_pct=PERCENT, severity=TEXT, response_hours=SMALL)
 NOTICES = columns(
     _PAIR_DAY, severity=TEXT, channel=TEXT, run_no=SMALL, closing=TOTAL, response_hours=SMALL

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import copy
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,39 +13,59 @@ from tankbook import schemas
 from tankbook.functions.calendar import wall_clock_literal
 
 
-def _table(name: str, schema: StructType) -> cached_property[DataFrame]:
-    def read(books: Books) -> DataFrame:
-        return books.spark.read.schema(schema).parquet(f"{books.data_dir}/{name}.parquet")
+class _Table:
+    """One of the books' tables. It is opened when first used, and then keeps its list of files."""
 
-    return cached_property(read)
+    def __init__(self, file_name: str, schema: StructType):
+        self.file_name, self.schema = f"{file_name}.parquet", schema
+
+    def __set_name__(self, owner: type, name: str) -> None:
+        self.name = name
+
+    def __get__(self, books: Books | None, owner: type) -> DataFrame:
+        if books is None:
+            return self
+        rows = books.spark.read.schema(self.schema).parquet(books.path_of(self.name))
+        return vars(books).setdefault(self.name, rows.select(*self.schema.names))
 
 
 class Books:
-    """The tables in ``data_dir``, each a Parquet file or folder, opened when first used."""
-
-    stations = _table("stations", schemas.STATIONS)
-    products = _table("fuel_products", schemas.PRODUCTS)
-    folders = _table("inbox_folders", schemas.INBOX_FOLDERS)
-    files = _table("invoice_files", schemas.INVOICE_FILES)
-    registry = _table("invoice_registry", schemas.REGISTRY)
-    sales = _table("fuel_sales", schemas.SALES)
-    purchases = _table("fuel_purchases", schemas.PURCHASES)
-    snapshots = _table("stock_snapshots", schemas.SNAPSHOTS)
-    followups = _table("alert_followups", schemas.FOLLOWUPS)
+    """The tables in ``data_dir``, each a Parquet file or a folder of them, partitioned or not."""
+
+    stations = _Table("stations", schemas.STATIONS)
+    products = _Table("fuel_products", schemas.PRODUCTS)
+    folders = _Table("inbox_folders", schemas.INBOX_FOLDERS)
+    files = _Table("invoice_files", schemas.INVOICE_FILES)
+    registry = _Table("invoice_registry", schemas.REGISTRY)
+    sales = _Table("fuel_sales", schemas.SALES)
+    purchases = _Table("fuel_purchases", schemas.PURCHASES)
+    snapshots = _Table("stock_snapshots", schemas.SNAPSHOTS)
+    followups = _Table("alert_followups", schemas.FOLLOWUPS)
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir)
+        self._replaced: dict[str, DataFrame] = {}
 
     def replace(self, **tables: DataFrame) -> Books:
         """The same books with some tables taken from elsewhere."""
-        unknown = [name for name in tables if not hasattr(Books, name)]
+        unknown = [name for name in tables if not isinstance(vars(Books).get(name), _Table)]
         if unknown:
             raise TypeError(f"The books have no table called {', '.join(unknown)}")
         books = copy.copy(self)
-        vars(books).update(tables)
+        vars(books).update(tables, _replaced=self._replaced | tables)
         return books
 
+    def reopened(self) -> Books:
+        """The same books as their files stand now, for jobs that run for a long time."""
+        return Books(self.spark, self.data_dir).replace(**self._replaced)
+
+    def path_of(self, table: str) -> str | None:
+        """Where a table's files are, or None if it was replaced by other rows."""
+        if table in self._replaced:
+            return None
+        return f"{self.data_dir}/{getattr(Books, table).file_name}"
+
     def loaded_before(self, moment: datetime) -> Books:
         """The books with the facts as they stood just before ``moment``."""
         return self.facts_where(F.col("loaded_at") < wall_clock_literal(moment))

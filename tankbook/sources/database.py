@@ -16,8 +16,10 @@ from tankbook.sources.tables import Written
 
 URL_SETTING = "spark.tankbook.database.url"
 
-# Where the standard name of a type isn't Spark's. The published texts are labels and names.
-_SQL_TYPES = {"string": "VARCHAR(4000)", "double": "DOUBLE PRECISION"}
+LONGEST_TEXT = 4000
+
+# Where the standard name of a type isn't Spark's.
+_SQL_TYPES = {"string": f"VARCHAR({LONGEST_TEXT})", "double": "DOUBLE PRECISION"}
 
 # The SQL states for "no such table" in Derby, PostgreSQL, MySQL and H2, SQL Server, and Db2.
 _NO_SUCH_TABLE = {"42X05", "42P01", "42S02", "S0002", "42704"}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from contextlib import closing
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
@@ -36,40 +34,21 @@ class Folder:
         filesystem, path = self.resolve()
         if not filesystem.exists(path):
             return []
-        return sorted(name for _, name in self._split(self._children(filesystem, path)))
-
-    def contents(self) -> dict[str, list[str]]:
-        """The names inside each subfolder that has any, in as few calls as ``names`` takes."""
-        filesystem, path = self.resolve()
-        inside = defaultdict(list)
-        if filesystem.exists(path):
-            below = self._children(filesystem, self._children(filesystem, path))
-            for parent, name in sorted(self._split(below)):
-                inside[parent].append(name)
-        return dict(inside)
+        jvm, entries = self.spark._jvm, filesystem.listStatus(path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # As one text, the listing comes over from the JVM in one call rather than two per name.
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
     def create(self) -> None:
         filesystem, path = self.resolve()
-        filesystem.mkdirs(path)
-
-    def read_text(self, name: str) -> str:
-        filesystem, path = (self / name).resolve()
-        with closing(filesystem.open(path)) as file:
-            return bytes(file.readAllBytes()).decode()
-
-    def write_text(self, name: str, text: str) -> None:
-        """Write a small new file. An existing one is an error."""
-        filesystem, path = (self / name).resolve()
-        with closing(filesystem.create(path, False)) as file:
-            file.write(text.encode())
-
-    def _children(self, filesystem, paths):
-        """Hadoop's array of the paths inside one path, or inside each of an array of them."""
-        tools = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        return tools.stat2Paths(filesystem.listStatus(paths))
-
-    def _split(self, paths) -> list[list[str]]:
-        """The last two names of each path."""
-        # As one text, the listing comes over from the JVM in one call rather than two per name.
-        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        return [entry.split("/")[-2:] for entry in joined.split("\0") if entry]
+        if not filesystem.mkdirs(path):
+            raise OSError(f"Could not create {self.path}")
+
+    def settle(self, setting: str, wanted: int) -> int:
+        """The number first asked for under this name, which the folder keeps from then on."""
+        noted = self / f"_{setting}"
+        if names := noted.names():
+            return int(names[0])
+        (noted / str(wanted)).create()
+        return wanted

@@ -10,7 +10,6 @@ import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 from itertools import islice
 from urllib.parse import urlsplit
 
@@ -19,8 +18,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tankbook.partitioning import spread_by_count
-from tankbook.schemas import BYTES, TEXT, columns
+from tankbook.partitioning import spread_by_count, spread_evenly
+from tankbook.schemas import BYTES, TEXT, WALL_CLOCK, columns
 from tankbook.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,6 +33,7 @@ _FILES_PER_TASK = 5_000
 _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
 _LISTING = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us")})
+_LISTED = columns(file_path=TEXT, modified_at=WALL_CLOCK)
 _MOVE = pa.struct({"final_path": pa.string(), "move_error": pa.string()})
 
 Move = Callable[[fs.FileSystem, str], str]
@@ -60,10 +60,11 @@ def leaves_root(folder: Column) -> Column:
 
 
 def list_files(root: str, folders: DataFrame) -> DataFrame:
-    """``file_path`` and ``modified_at`` (in UTC) of each file directly inside each ``folder``.
+    """The ``file_path`` of each file directly inside each ``folder``. No file is asked anything.
 
-    A missing folder has none. One that is listed in several spellings is visited once, under the
-    plain one or else the first.
+    ``modified_at`` is null unless the listing brings it along, as an object store's does. A missing
+    folder has no files. One that is listed in several spellings is visited once, under the plain
+    one or else the first.
     """
 
     def tidy(paths: pa.Array) -> pa.Array:
@@ -72,10 +73,10 @@ def list_files(root: str, folders: DataFrame) -> DataFrame:
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem = open_root(root)
         files = (
-            (f"{folder}/{name}", nanoseconds // 1000)
+            (f"{folder}/{name}", microsecond)
             for batch in batches
             for folder in batch["folder"].to_pylist()
-            for name, nanoseconds in _files_in(filesystem, posixpath.normpath(folder))
+            for name, microsecond in _files_in(filesystem, posixpath.normpath(folder))
         )
         while some := list(islice(files, _NAMES_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=_LISTING)
@@ -85,7 +86,27 @@ def list_files(root: str, folders: DataFrame) -> DataFrame:
     spelling = F.min_by("folder", F.struct(F.col("folder") != F.col("place"), "entry_id"))
     each_once = spread_by_count(listed, "place", _FOLDERS_PER_TASK).groupBy("place")
     each_once = each_once.agg(spelling.alias("folder"))
-    return each_once.mapInArrow(list_batches, "file_path string, modified_at timestamp_ntz")
+    return each_once.mapInArrow(list_batches, _LISTED)
+
+
+def with_times(root: str, listing: DataFrame) -> DataFrame:
+    """Each ``file_path`` with its ``modified_at`` in UTC, fetched unless ``listing`` has it.
+
+    That takes a call per file, so a full folder is spread over all tasks. Files that are gone by
+    then are left out.
+    """
+
+    def time_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem = open_root(root)
+        for batch in batches:
+            paths = batch["file_path"].to_pylist()
+            times = [
+                _changed_at(filesystem, path) if known is None else known
+                for path, known in zip(paths, batch["modified_at"].cast("int64").to_pylist())
+            ]
+            yield pa.record_batch([paths, times], schema=_LISTING).drop_null()
+
+    return spread_evenly(listing.to(_LISTED), "file_path").mapInArrow(time_batches, _LISTED)
 
 
 def read_files(root: str, listing: DataFrame) -> DataFrame:
@@ -151,19 +172,22 @@ def archive(
     )
 
 
-def _files_in(filesystem: fs.SubTreeFileSystem, folder: str) -> Iterator[tuple[str, int]]:
-    """Each file's name, and the nanosecond at which it was last changed."""
+def _files_in(filesystem: fs.SubTreeFileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """Each file's name and, if the listing tells, the microsecond at which it was last changed."""
     if filesystem.get_file_info(folder).type != fs.FileType.Directory:
         return
     if isinstance(filesystem.base_fs, fs.LocalFileSystem):
         # A mounted folder can be walked without holding all its names at once.
         with os.scandir(f"{filesystem.base_path}{folder}") as entries:
-            for entry in filter(os.DirEntry.is_file, entries):
-                with suppress(FileNotFoundError):
-                    yield entry.name, entry.stat().st_mtime_ns
+            yield from ((entry.name, None) for entry in entries if entry.is_file())
     else:
         entries = filesystem.get_file_info(fs.FileSelector(folder))
-        yield from ((entry.base_name, entry.mtime_ns) for entry in entries if entry.is_file)
+        yield from ((entry.base_name, entry.mtime_ns // 1000) for entry in entries if entry.is_file)
+
+
+def _changed_at(filesystem: fs.FileSystem, path: str) -> int | None:
+    entry = filesystem.get_file_info(posixpath.normpath(path))
+    return entry.mtime_ns // 1000 if entry.is_file else None
 
 
 def _read(filesystem: fs.FileSystem, path: str) -> tuple[bytes, str | None]:

@@ -1,27 +1,20 @@
-"""Appends and upserts on plain Parquet folders.
+"""Appends and upserts on plain, partitioned Parquet.
 
-Every write goes to a new numbered folder, split by month, and counts once Spark has marked it as
-finished::
+Every write is a partition of its own, and counts once a marker says that it has finished::
 
-    daily_sales/000001_<tag>/month=2025-03-01/part-....parquet
-    daily_sales/000001_<tag>/_SUCCESS
+    daily_sales/write=000001_<tag>/month=2025-03-01/bucket=5/part-....parquet
+    daily_sales/_finished/000001_<tag>
 
 So a write is seen whole or not at all, a DataFrame keeps reading the rows it was opened on, and
-nothing is ever removed. A write that repeats the tag of a finished one is skipped, which is what
-makes restarts and replayed stream batches harmless. A keyed table has one writer at a time.
-
-Each write to a keyed table also records where every month's rows now are, so a reader opens only
-the newest write, however many came before it.
+nothing is ever removed. A write that repeats the tag of a finished one is skipped, which makes
+restarts and replayed stream batches harmless. Spark discovers the partitions and prunes them.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
-from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -31,20 +24,15 @@ from pyspark.sql.types import StructType
 from tankbook import labels, schemas
 from tankbook.frames import no_rows
 from tankbook.functions.calendar import month_start
-from tankbook.period import ALL_BUCKETS, ALL_TIME, BUCKETS, NO_DAYS, Days, Period, Slices
+from tankbook.operators.upserts import OnMatch, first_rows, merged_rows
+from tankbook.partitioning import bucket_of
+from tankbook.period import ALL_TIME, NO_DAYS, Period
 from tankbook.sources.folders import Folder
 
-_FINISHED = "_SUCCESS"
-_LAYOUT = "_layout.json"
-_MONTH = "month"
-
-# Kept with every row of a keyed table: when and by which write it was last stored, whether that
-# write inserted or updated it, and whether an update changed any value.
-_AUDIT = schemas.columns(
-    computed_at=schemas.INSTANT, revision=schemas.SMALL, action=schemas.TEXT, changed=schemas.FLAG
-)
+_PARTITION = schemas.columns(write=schemas.TEXT, month=schemas.DAY, bucket=schemas.SMALL)
 
-OnMatch = Callable[[Column, Column], dict[str, Column]]
+# What a write covers: some days, or the keys in a DataFrame that is cheap to compute again.
+Scope = Period | DataFrame
 
 
 @dataclass(frozen=True)
@@ -62,323 +50,257 @@ class Written:
         return f"{self.inserted} inserted, {self.updated} updated"
 
 
-Month = date | None
-
-
-class _Revision(NamedTuple):
-    """A finished write and the months that it holds. A table without dates has one, None."""
-
-    name: str
+class _Write(NamedTuple):
     number: int
     tag: str
-    months: list[Month]
-    has_layout: bool
-
-
-class _Part(NamedTuple):
-    """The write that holds a month, and a later one that holds some ``buckets`` of it instead."""
-
-    whole: str
-    patch: str | None = None
-    buckets: int = 0
-
-    @property
-    def writes(self) -> list[str]:
-        return [self.whole, self.patch] if self.patch else [self.whole]
 
-    def rewritten(self, write: str, buckets: int) -> _Part:
-        """A patch takes in the one before it, and the whole month once it would hold most of it."""
-        buckets |= self.buckets
-        holds_most = 2 * buckets.bit_count() > BUCKETS
-        return _Part(write) if holds_most else _Part(self.whole, write, buckets)
+    def __str__(self) -> str:
+        return f"{self.number:06d}_{self.tag}"
 
 
 class _Table:
-    def __init__(self, folder: Folder, schema: StructType, date_column: str | None = None):
-        self.spark = folder.spark
-        self.folder = folder
-        self.schema = schema
-        self.date_column = date_column
+    _hidden = _PARTITION
 
-    @property
-    def name(self) -> str:
-        return self.folder.path.rpartition("/")[2]
+    def __init__(self, folder: Folder, schema: StructType, date_column: str | None = None):
+        self.spark, self.folder = folder.spark, folder
+        self.name = folder.path.rpartition("/")[2]
+        self.schema, self.date_column = schema, date_column
 
-    def tags(self, last: int | None = None) -> list[str]:
-        """The tags of all finished writes, or of the ``last`` few, oldest first."""
-        return [revision.tag for revision in islice(self._revisions(), last)][::-1]
+    def tags(self) -> list[str]:
+        """The tags of the finished writes, oldest first."""
+        return [write.tag for write in self._finished()]
 
     def last_number(self) -> int:
         """The number of the newest finished write, or 0."""
-        return next((revision.number for revision in self._revisions()), 0)
+        return max((write.number for write in self._finished()), default=0)
 
     def is_new(self) -> bool:
-        """Whether no write has finished yet."""
         return not self.last_number()
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has finished."""
-        return tag is not None and any(self._revisions({tag}))
-
-    def _revisions(self, only_tags: set[str] | None = None) -> Iterator[_Revision]:
-        """The finished writes, newest first. Each is opened only when it is asked for."""
-
-        def names_inside(name: str, tag: str) -> list[str]:
-            return (self.folder / name).names() if only_tags is None or tag in only_tags else []
-
-        return self._finished(names_inside)
-
-    def _all_revisions(self) -> Iterator[_Revision]:
-        """The same for a caller that needs them all, which are then listed together."""
-        contents = self.folder.contents()
-        return self._finished(lambda name, _: contents.get(name, []))
+        return tag is not None and tag in self.tags()
 
-    def _finished(self, names_inside: Callable[[str, str], list[str]]) -> Iterator[_Revision]:
-        for number, tag, name in sorted(self._attempts(), reverse=True):
-            inside = names_inside(name, tag)
-            if _FINISHED in inside:
-                labelled = (entry.partition("=") for entry in inside)
-                months = [date.fromisoformat(day) for label, _, day in labelled if label == _MONTH]
-                months = months if self.date_column else [None]
-                yield _Revision(name, number, tag, months, _LAYOUT in inside)
+    def _finished(self) -> list[_Write]:
+        return _writes((self.folder / "_finished").names())
 
-    def _attempts(self) -> list[tuple[int, str, str]]:
-        named = [(name, *name.partition("_")) for name in self.folder.names()]
-        return [(int(number), tag, name) for name, number, _, tag in named if number.isdigit()]
+    def _started(self) -> list[_Write]:
+        return _writes([name.removeprefix("write=") for name in self.folder.names()])
 
-    def _next_write(self, tag: str | None) -> tuple[int, str]:
-        number = 1 + max((number for number, _, _ in self._attempts()), default=0)
-        return number, f"{number:06d}_{tag or uuid.uuid4().hex}"
+    def _next_write(self, tag: str | None) -> _Write:
+        number = 1 + max((write.number for write in self._started()), default=0)
+        return _Write(number, tag or uuid.uuid4().hex)
 
-    def _month_folder(self, write: str, month: Month) -> Folder:
-        return self.folder / (f"{write}/{_MONTH}={month}" if month else write)
+    def _home(self, write: _Write | str) -> Folder:
+        return self.folder / f"write={write}"
 
-    def _scan(self, months: Iterable[tuple[str, Month]], schema: StructType) -> DataFrame:
-        paths = [self._month_folder(write, month).path for write, month in months]
-        if not paths:
+    def _scan(self, *folders: Folder) -> DataFrame:
+        schema = schemas.columns(self.schema, self._hidden)
+        if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _within(self, period: Days) -> Column:
-        return period.contains(self.date_column) if self.date_column else F.lit(True)
-
-    def _write(
-        self, rows: DataFrame, name: str, counts: Sequence[Column], replaced: Iterable[Month] = ()
-    ) -> Written:
-        partitions = []
-        if self.date_column:
-            partitions = [_MONTH]
-            # Rebalancing gives a small month one file, and splits a large one over many tasks.
-            rows = rows.withColumn(_MONTH, month_start(self.date_column)).hint("rebalance", _MONTH)
-            # A month that loses all its rows still needs a folder, to hide the older one.
-            for month in replaced:
-                self._month_folder(name, month).create()
-        observed = Observation()
-        writer = rows.observe(observed, *counts).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partitions).mode("append").parquet((self.folder / name).path)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*[folder.path for folder in folders])
+
+    def _within(self, period: Period) -> Column:
+        if not self.date_column:
+            return F.lit(True)
+        return period.whole_months().contains("month") & period.contains(self.date_column)
+
+    def _write(self, rows: DataFrame, write: _Write, by: list[str], *counts: Column) -> Written:
+        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+        rows, observed = rows.hint("rebalance", *by) if by else rows, Observation()
+        writer = rows.observe(observed, *counts).write.partitionBy(*by)
+        writer.mode("append").parquet(self._home(write).path)
+        (self.folder / f"_finished/{write}").create()
         return Written(**observed.get)
 
 
 class AppendTable(_Table):
     """A table that only grows: its rows are those of all finished writes."""
 
-    def read(self, period: Days = ALL_TIME) -> DataFrame:
-        return self._rows_of(self._all_revisions(), period).where(self._within(period))
+    def read(self, period: Period = ALL_TIME, through: int | None = None) -> DataFrame:
+        """The rows of ``period``, as they are now or as they were after the write ``through``."""
+        counted = {w for w in self._finished() if through is None or w.number <= through}
+        rows = self._scan(self.folder) if counted else self._scan()
+        others = [str(write) for write in self._started() if write not in counted]
+        wanted = ~F.col("write").isin(others) & self._within(period)
+        return rows.where(wanted).select(*self.schema.names)
 
     def read_writes(self, *tags: str) -> DataFrame:
         """Only the rows that were appended with these tags."""
-        return self._rows_of(self._revisions(set(tags)))
+        homes = [self._home(write) for write in self._finished() if write.tag in tags]
+        return self._scan(*homes).select(*self.schema.names)
 
     def read_between(self, after: int, through: int) -> DataFrame:
         """Only the rows of the writes numbered above ``after``, up to ``through``."""
-        later = takewhile(lambda revision: revision.number > after, self._revisions())
-        return self._rows_of(revision for revision in later if revision.number <= through)
+        homes = [self._home(write) for write in self._finished() if after < write.number <= through]
+        return self._scan(*homes).select(*self.schema.names)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Written:
         if self.has(tag):
             return Written()
-        _, name = self._next_write(tag)
-        return self._write(rows.to(self.schema), name, [F.count("*").alias("inserted")])
-
-    def _rows_of(self, revisions: Iterable[_Revision], period: Days = ALL_TIME) -> DataFrame:
-        months = [(one.name, m) for one in revisions for m in one.months if _buckets(period, m)]
-        return self._scan(months, self.schema)
+        place = {"month": month_start(self.date_column)} if self.date_column else {}
+        rows = rows.to(self.schema).withColumns(place)
+        return self._write(rows, self._next_write(tag), [*place], F.count("*").alias("inserted"))
 
 
 class KeyedTable(_Table):
-    """A table with one row per key. A write stores the months it touches anew, and the newest wins.
+    """A table with one row per key and one writer at a time.
 
-    Given ``Slices``, it stores only those buckets of pairs. The date column, if there is one, must
-    be part of the key.
+    With a date in its key, it is partitioned by month and by one of ``buckets`` groups of stations;
+    the first write fixes their number. A write stores anew the partitions that its scope touches,
+    and lists the older ones that still count in a small table, ``_kept``.
     """
 
+    _hidden = schemas.columns(schemas.AUDIT, _PARTITION)
+
     def __init__(
-        self, folder: Folder, schema: StructType, key: Sequence[str], date_column: str | None = None
+        self,
+        folder: Folder,
+        schema: StructType,
+        key: Sequence[str],
+        date_column: str | None = None,
+        buckets: int = 1,
     ):
         super().__init__(folder, schema, date_column)
-        self.key = list(key)
+        self.key, self._buckets = list(key), buckets
         self.values = [name for name in schema.names if name not in key]
-        self._stored_schema = schemas.columns(schema, _AUDIT)
+        self._opened: dict[_Write, DataFrame] = {}
+
+    def read(self, period: Period = ALL_TIME) -> DataFrame:
+        return self._current().where(self._within(period)).select(*self.schema.names)
 
-    def read(self, period: Days = ALL_TIME) -> DataFrame:
-        return self.read_audited(period).select(*self.schema.names)
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of just those partitions in which some of ``keys`` fall."""
+        return self._current().where(self._touched(keys)).select(*self.schema.names)
 
-    def read_audited(self, period: Days = ALL_TIME) -> DataFrame:
+    def read_audited(self, period: Period = ALL_TIME) -> DataFrame:
         """The rows with their ``computed_at``, and with what the latest write did to them.
 
         ``action`` and ``changed`` are null for the rows that it left alone.
         """
-        rows = self._rows_in(_selected(self._parts(), period))
         is_latest = F.col("revision") == self.last_number()
         latest_only = {name: F.when(is_latest, F.col(name)) for name in ("action", "changed")}
-        return rows.where(self._within(period)).withColumns(latest_only).drop("revision")
+        rows = self._current().where(self._within(period))
+        return rows.withColumns(latest_only).drop("revision", *_PARTITION.names)
+
+    def written_after(self, number: int) -> DataFrame:
+        """The rows that writes numbered above ``number`` inserted or updated."""
+        later = f"int(substring_index(write, '_', 1)) > {number} AND revision > {number}"
+        return self._current().where(later).select(*self.schema.names)
 
     def span(self) -> Period:
         """From the first to the last stored day. Only the outermost months are read."""
-        parts = self._parts()
-
-        def has_files(month: Month) -> bool:
-            return any(self._month_folder(write, month).names() for write in parts[month].writes)
-
-        months = sorted(parts)
-        ends = [next(filter(has_files, order), None) for order in (months, reversed(months))]
-        if None in ends:
+        months = NO_DAYS if self.is_new() else Period.spanning(self._partitions(), "month")
+        if months.is_empty:
             return NO_DAYS
-        return Period.spanning(self._rows_in({m: parts[m] for m in ends}), self.date_column)
-
-    def changed_by(self, tag: str) -> Slices:
-        """The slices in which a write may have changed rows; none if it hasn't finished."""
-        revision = next(self._revisions({tag}), None)
-        if revision is None:
-            return Slices({})
-        changed = {month: buckets for month, _, buckets in self._layout(revision)}
-        return Slices({month: changed.get(month, ALL_BUCKETS) for month in revision.months})
+        ends = self._current().where(f"month IN (DATE '{months.start}', DATE '{months.end}')")
+        return Period.spanning(ends, self.date_column)
 
     def upsert(
         self,
         rows: DataFrame,
-        period: Days = ALL_TIME,
+        scope: Scope = ALL_TIME,
         tag: str | None = None,
         on_match: OnMatch | None = None,
     ) -> Written:
-        """Insert new keys and overwrite stored ones.
+        """Insert new keys and overwrite stored ones. ``rows`` has one row per key, in ``scope``.
 
-        ``rows`` has one row per key and lies inside ``period``; only the months of that period are
-        read and rewritten. ``on_match(stored, new)`` may give other values for a key found in both.
+        ``on_match(stored, new)`` may give other values for a key found in both.
         """
-        return self._merge(rows, period, tag, "full", on_match)
+        return self._merge(rows, scope, tag, "full", on_match)
 
-    def replace(self, rows: DataFrame, period: Days = ALL_TIME, tag: str | None = None) -> Written:
-        """Like ``upsert``, but stored keys of ``period`` that ``rows`` lacks leave the table."""
-        return self._merge(rows, period, tag, "left", None)
+    def replace(self, rows: DataFrame, scope: Scope = ALL_TIME, tag: str | None = None) -> Written:
+        """Like ``upsert``, but stored keys of ``scope`` that ``rows`` lacks leave the table."""
+        return self._merge(rows, scope, tag, "left", None)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use, for the storage's retention policy to expire."""
-        current = {(write, month) for month, part in self._parts().items() for write in part.writes}
-        folders = []
-        for one in reversed(list(self._all_revisions())[1:]):
-            unused = [month for month in one.months if (one.name, month) not in current]
-            unused = [None] if unused == one.months else unused
-            folders += [self._month_folder(one.name, month).path for month in unused]
-        return folders
-
-    def _parts(self) -> dict[Month, _Part]:
-        """Where each month is: as the newest write recorded it, or in that write if it is new."""
-        parts = {}
-        for revision in self._revisions():
-            recorded = {month: part for month, part, _ in self._layout(revision)}
-            parts = dict.fromkeys(revision.months, _Part(revision.name)) | recorded | parts
-            if revision.has_layout:
-                break
-        return parts
-
-    def _layout(self, revision: _Revision) -> list[tuple[Month, _Part, int]]:
-        """Each month from before a write, where it is after it, and the buckets that it changed."""
-        text = (self.folder / revision.name).read_text(_LAYOUT) if revision.has_layout else "[]"
-        return [(m and date.fromisoformat(m), _Part(*part), n) for m, part, n in json.loads(text)]
-
-    def _rows_in(self, parts: dict[Month, _Part]) -> DataFrame:
-        rows = self._scan([(part.whole, m) for m, part in parts.items()], self._stored_schema)
-        patched = {month: part.buckets for month, part in parts.items() if part.patch}
-        if not patched:
+        used, kept, newest = self._older_homes(), self._kept(), self.last_number()
+        homes = {self._home(write).path for write in self._started() if write.number < newest}
+        stale = self._scan(*used).select(*kept.columns).subtract(kept).collect()
+        return sorted(homes - {home.path for home in used}) + sorted(
+            f"{self._home(write).path}/month={month}/bucket={n}" for write, month, n in stale
+        )
+
+    def _kept(self) -> DataFrame:
+        """The partitions of older writes that still count: one per month and bucket at most."""
+        for newest in self._finished()[-1:]:
+            if (kept := self._home(newest) / "_kept").names():
+                # Spark prunes partitions by the other side of a join only if that has a filter.
+                listed = self.spark.read.schema(_PARTITION).parquet(kept.path)
+                return listed.where(F.col("write") != str(newest))
+        return no_rows(self.spark, _PARTITION)
+
+    def _older_homes(self) -> list[Folder]:
+        return [self._home(row.write) for row in self._kept().select("write").distinct().collect()]
+
+    def _partitions(self) -> DataFrame:
+        newest = self._scan(self._home(self._finished()[-1]))
+        return newest.select(*_PARTITION.names).union(self._kept())
+
+    def _current(self) -> DataFrame:
+        for newest in self._finished()[-1:]:
+            if (rows := self._opened.get(newest)) is None:
+                rows = self._scan(self._home(newest))
+                if (self._home(newest) / "_kept").names():
+                    place = F.concat_ws("/", *_PARTITION.names)
+                    kept = F.broadcast(self._kept().select(place.alias("kept")))
+                    older = self._scan(*self._older_homes())
+                    rows = rows.unionByName(older.join(kept, place == kept["kept"], "left_semi"))
+                self._opened = {newest: rows}
             return rows
-        patches = self._scan([(parts[m].patch, m) for m in patched], self._stored_schema)
-        return rows.where(~self._within(Slices(patched))).unionByName(patches)
+        return self._scan()
+
+    def _place(self) -> dict[str, Column]:
+        if not self.date_column:
+            return {}
+        buckets = self.folder.settle("buckets", self._buckets)
+        return {"month": month_start(self.date_column), "bucket": bucket_of("station_id", buckets)}
+
+    def _touched(self, scope: Scope) -> Column:
+        """A filter on the partition columns."""
+        if not self.date_column:
+            return F.lit(True)
+        if isinstance(scope, Period):
+            return scope.whole_months().contains("month")
+        places = scope.select(*self._place().values()).distinct().collect()
+        listed = ", ".join(f"'{month}/{bucket}'" for month, bucket in places)
+        return F.expr(f"concat_ws('/', month, bucket) IN ({listed})" if places else "false")
 
     def _merge(
-        self, rows: DataFrame, period: Days, tag: str | None, how: str, on_match: OnMatch | None
+        self, rows: DataFrame, scope: Scope, tag: str | None, how: str, on_match: OnMatch | None
     ) -> Written:
         if self.has(tag):
             return Written()
-        (number, name), within = self._next_write(tag), self._within(period)
-
-        def audit(action: Column, changed: Column) -> Column:
-            # A row outside the period would start a month that hides the stored one.
-            stray = F.raise_error(f"A row for {self.name} lies outside the period being written.")
-            return F.struct(
-                F.current_timestamp().alias("computed_at"),
-                F.when(within, number).otherwise(stray).alias("revision"),
-                action.alias("action"),
-                changed.alias("changed"),
-            )
-
-        rows = rows.to(self.schema)
-        parts = self._parts()
-        affected = _selected(parts, period)
-        parts |= {m: part.rewritten(name, _buckets(period, m)) for m, part in affected.items()}
-        layout = [(month, part, _buckets(period, month)) for month, part in parts.items()]
-        (self.folder / name).write_text(_LAYOUT, json.dumps(layout, default=str))
-
-        if affected:
-            staying = {m: ALL_BUCKETS ^ parts[m].buckets for m in affected if parts[m].patch}
-            stored = self._rows_in(affected).where(~Slices(staying).contains(self.date_column))
-            merged = self._join(rows, stored.where(within), how, on_match, audit)
-            merged = merged.unionByName(stored.where(~within))
+        write, touched, rows = self._next_write(tag), self._touched(scope), rows.to(self.schema)
+        inside = self._within(scope) if isinstance(scope, Period) else touched
+        if self.is_new():
+            merged = first_rows(rows, write.number)
         else:
-            first_audit = audit(F.lit(labels.INSERTED), F.lit(False))
-            merged = rows.withColumn("audit", first_audit).select(*rows.columns, "audit.*")
+            stored = self._current().where(touched)
+            merged = merged_rows(rows, stored, self.key, write.number, how, on_match)
+            if how == "left" and isinstance(scope, Period):
+                merged = merged.union(stored.where(~inside).select(*merged.columns))
+            elif how == "left":
+                merged = merged.union(stored.join(scope, self.key, "anti").select(*merged.columns))
+            if self.date_column and scope != ALL_TIME:
+                kept = self._partitions().where(~touched).distinct()
+                kept.write.parquet((self._home(write) / "_kept").path)
+
+        # A stray row would share its month and bucket with a partition that is kept.
+        stray = F.raise_error(f"A row for {self.name} lies outside the period being written.")
+        is_own, place = F.col("revision") == write.number, self._place()
+        checked = F.when(~is_own | inside, F.col("revision")).otherwise(stray)
+        return self._write(
+            merged.withColumns(place).withColumn("revision", checked),
+            write,
+            [*place],
+            F.count_if(is_own & (F.col("action") == labels.INSERTED)).alias("inserted"),
+            F.count_if(is_own & (F.col("action") == labels.UPDATED)).alias("updated"),
+        )
 
-        own_action = F.when(F.col("revision") == number, F.col("action"))
-        counts = [
-            F.count_if(own_action == labels.INSERTED).alias("inserted"),
-            F.count_if(own_action == labels.UPDATED).alias("updated"),
-        ]
-        return self._write(merged, name, counts, replaced=affected)
 
-    def _join(
-        self,
-        rows: DataFrame,
-        stored: DataFrame,
-        how: str,
-        on_match: OnMatch | None,
-        audit: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        values = F.struct(*self.values)
-        both = rows.select(*self.key, values.alias("new")).join(
-            stored.select(*self.key, values.alias("old"), F.struct(*_AUDIT.names).alias("audit")),
-            self.key,
-            how,
-        )
-        old, new = F.col("old"), F.col("new")
-        untouched, inserted = new.isNull(), old.isNull()
-        if on_match:
-            merged = {name: new[name] for name in self.values} | on_match(old, new)
-            fields = [merged[name].cast(self.schema[name].dataType).alias(name) for name in merged]
-            is_match = ~untouched & ~inserted
-            both = both.withColumn("new", F.when(is_match, F.struct(*fields)).otherwise(new))
-        action = F.when(inserted, labels.INSERTED).otherwise(labels.UPDATED)
-        changed = ~inserted & ~new.eqNullSafe(old)
-        return both.select(
-            *self.key,
-            F.coalesce(new, old).alias("values"),
-            F.when(untouched, F.col("audit")).otherwise(audit(action, changed)).alias("audit"),
-        ).select(*self.key, "values.*", "audit.*")
-
-
-def _buckets(period: Days, month: Month) -> int:
-    return period.buckets_in(month) if month else ALL_BUCKETS
-
-
-def _selected(parts: dict[Month, _Part], period: Days) -> dict[Month, _Part]:
-    return {month: part for month, part in parts.items() if _buckets(period, month)}
+def _writes(names: list[str]) -> list[_Write]:
+    parts = (name.partition("_") for name in names)
+    return sorted(_Write(int(number), tag) for number, _, tag in parts if number.isdigit())

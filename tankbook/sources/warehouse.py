@@ -10,38 +10,58 @@ from tankbook.period import ALL_TIME, Period
 from tankbook.schemas import PAIR, PAIR_DAY, PAIR_WEEK
 from tankbook.sources.books import Books
 from tankbook.sources.folders import Folder
+from tankbook.sources.invoice_index import InvoiceIndex
 from tankbook.sources.scratch import scratch_folder
 from tankbook.sources.tables import AppendTable, KeyedTable
 
+STATION_BUCKETS = 1
+INVOICE_BUCKETS = 16
 
-class Warehouse:
-    """One folder per table under ``root``. A table comes into being with its first write."""
 
-    def __init__(self, spark: SparkSession, root: str):
+class Warehouse:
+    """One folder per table under ``root``. A table comes into being with its first write.
+
+    That write also fixes its number of buckets. A late invoice rewrites one station bucket of its
+    months, and a load reads the invoice buckets of its uuids. For files of a useful size, allow one
+    of the first per thousand stations and one of the second per ten million invoices.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        station_buckets: int = STATION_BUCKETS,
+        invoice_buckets: int = INVOICE_BUCKETS,
+    ):
+        if min(station_buckets, invoice_buckets) < 1:
+            raise ValueError("A table needs at least one bucket.")
         self.spark = spark
         self.root = folder = Folder(spark, root)
 
         def daily(name: str, schema: StructType) -> KeyedTable:
-            return KeyedTable(folder / name, schema, PAIR_DAY, "business_date")
+            return KeyedTable(folder / name, schema, PAIR_DAY, "business_date", station_buckets)
 
         def weekly(name: str, schema: StructType) -> KeyedTable:
-            return KeyedTable(folder / name, schema, PAIR_WEEK, "week_start")
+            return KeyedTable(folder / name, schema, PAIR_WEEK, "week_start", station_buckets)
 
         self.load_journal = AppendTable(folder / "load_journal", schemas.LOAD_JOURNAL)
         self.sales = AppendTable(folder / "sales", schemas.SALES, "business_date")
         self.purchases = AppendTable(folder / "purchases", schemas.PURCHASES, "business_date")
         self.registry = AppendTable(folder / "registry", schemas.REGISTRY)
-        self.unregistered = AppendTable(folder / "unregistered", schemas.UNREGISTERED_UUIDS)
+        loaded = [self.registry, self.sales, self.purchases]
+        self.invoice_index = InvoiceIndex(folder / "invoice_index", loaded, invoice_buckets)
         self.quarantine = AppendTable(folder / "quarantine", schemas.QUARANTINE)
         self.swept_files = AppendTable(folder / "swept_files", schemas.SWEPT_FILES)
         self.sweep_counts = KeyedTable(folder / "sweep_counts", schemas.SWEEP_COUNTS, ["folder"])
+        self.handled_files = KeyedTable(folder / "handled", schemas.HANDLED_FILES, ["file_path"])
 
         self.daily_sales = daily("daily_sales", schemas.DAILY_SALES)
         self.weekly_purchases = weekly("weekly_purchases", schemas.WEEKLY_PURCHASES)
         self.inventory = daily("inventory", schemas.LEDGER)
+        self.pending_days = KeyedTable(folder / "pending_days", schemas.PENDING_DAYS, PAIR)
         self.balances = daily("balances", schemas.BALANCES)
         self.alerts = daily("alerts", schemas.ALERTS)
-        self.outbox = AppendTable(folder / "outbox", schemas.NOTICES)
+        self.outbox = AppendTable(folder / "outbox", schemas.NOTICES, "business_date")
         self.anomalies = daily("anomalies", schemas.ANOMALIES)
         self.forecasts = daily("forecasts", schemas.FORECASTS)
         self.backtests = KeyedTable(folder / "backtests", schemas.BACKTESTS, PAIR_DAY)
@@ -54,6 +74,7 @@ class Warehouse:
         self.live_weekly_purchases = weekly("live_weekly_purchases", schemas.WEEKLY_PURCHASES)
         self.live_movements = AppendTable(folder / "live_movements", schemas.DAILY_MOVEMENTS)
         self.live_inventory = daily("live_inventory", schemas.LEDGER)
+        self.live_pending_days = KeyedTable(folder / "live_pending", schemas.PENDING_DAYS, PAIR)
         self.live_alerts = daily("live_alerts", schemas.ALERTS)
         self.live_daily_litres = daily("live_daily_litres", schemas.DAILY_LITRES)
         self.live_anomalies = daily("live_anomalies", schemas.LIVE_ANOMALIES)
@@ -77,7 +98,7 @@ class Warehouse:
         """The books with this warehouse's copy of the facts: their rows plus those loaded here.
 
         The copy refers to the books' files rather than duplicating them, and never changes them.
-        Facts outside ``period`` are left out, and stored months outside it aren't even listed.
+        Facts outside ``period`` are left out, and stored months outside it aren't read.
         """
         within = period.contains()
         return books.replace(
@@ -85,9 +106,7 @@ class Warehouse:
             purchases=books.purchases.where(within).unionByName(self.purchases.read(period)),
         )
 
-    def with_registry(self, books: Books) -> Books:
-        """The books with this warehouse's copy of the registry."""
-        return books.replace(registry=books.registry.unionByName(self.registry.read()))
-
     def with_loads(self, books: Books) -> Books:
-        return self.with_registry(self.with_facts(books))
+        """The books with this warehouse's copy of the facts and of the registry."""
+        registry = books.registry.unionByName(self.registry.read())
+        return self.with_facts(books).replace(registry=registry)

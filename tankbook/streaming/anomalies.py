@@ -9,6 +9,7 @@ from tankbook.operators import anomalies, rollups
 from tankbook.period import Period
 from tankbook.plans.increments import add_to_sums
 from tankbook.plans.models import active_series
+from tankbook.plans.progress import follow
 from tankbook.schemas import PAIR_DAY
 from tankbook.sources.books import Books
 from tankbook.sources.warehouse import Warehouse
@@ -29,12 +30,12 @@ def follow_anomalies(
         warehouse.live_baselines.upsert(anomalies.baselines(history))
     baselines = warehouse.live_baselines.read()
 
+    def flag(days: DataFrame) -> DataFrame:
+        return anomalies.score(days, baselines).where("is_anomaly")
+
     def store(batch: DataFrame, tag: str) -> None:
         add_to_sums(warehouse.live_daily_litres, rollups.daily_litres(batch), tag)
-        changed = warehouse.live_daily_litres.changed_by(tag)
-        if not changed.is_empty:
-            scored = anomalies.score(warehouse.live_daily_litres.read(changed), baselines)
-            warehouse.live_anomalies.replace(scored.where("is_anomaly"), changed, tag)
+        follow(warehouse.live_anomalies, warehouse.live_daily_litres, flag)
 
     needed = sales.where(is_watched).select(*PAIR_DAY, "litres")
     return start(warehouse, "anomalies", needed, store, every)

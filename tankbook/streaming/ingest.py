@@ -1,23 +1,16 @@
 """Load invoice files as they arrive."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tankbook import labels
-from tankbook.functions.calendar import wall_clock_literal
 from tankbook.operators.admission import ARRIVAL_ORDER
-from tankbook.operators.invoices import named_like_invoices
 from tankbook.partitioning import use_all_cores
-from tankbook.plans import ingest
-from tankbook.plans.ingest import Inbox, load_invoices
+from tankbook.plans.arrivals import load_arrivals
+from tankbook.plans.ingest import Inbox, load_invoices, report_refused_folders
 from tankbook.plans.runs import logged_run
 from tankbook.sources.books import Books
-from tankbook.sources.folders import Folder
-from tankbook.sources.inbox import list_files, read_files
-from tankbook.sources.scratch import materialize, short_lived_folder
+from tankbook.sources.inbox import Move, move_to_archive
 from tankbook.sources.warehouse import Warehouse
 from tankbook.streaming.batches import start
 
@@ -27,12 +20,12 @@ def follow_invoices(
 ) -> StreamingQuery:
     """Make each batch of ``files`` one load. The first valid copy of an invoice to arrive wins.
 
-    The registry, not streaming state, remembers the uuids, so a copy is refused years later too.
+    A table, not streaming state, remembers the uuids, so a copy is refused years later too.
     """
 
     def store(batch: DataFrame, tag: str) -> None:
         inbox = Inbox(use_all_cores(batch, "file_path"), ARRIVAL_ORDER)
-        load_invoices(warehouse, books, inbox, load_id=tag)
+        load_invoices(warehouse, books.reopened(), inbox, load_id=tag)
 
     return start(warehouse, "invoices", files, store, every)
 
@@ -43,41 +36,18 @@ def follow_folders(
     root: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    move: Move | None = move_to_archive,
 ) -> StreamingQuery:
-    """The same for real files in the listed folders under ``root``, which stay where they are.
+    """The same for real files in the listed folders under ``root``, which are then archived.
 
-    At each interval the executors list the folders, and every file that the journal lacks under
-    that path and modification time is loaded, whatever its name, size or age. A backlog is cut
-    into loads in order of time and path, so ``files_per_batch`` never changes which copy wins.
+    At each interval it loads what has arrived, whatever its name, size or age. With ``move=None``
+    all files stay where they are, and are listed again each time.
     """
-    spark, root = warehouse.spark, Folder(warehouse.spark, root).qualified()
     with logged_run(warehouse, "folder list", unless=labels.RUN_SUCCEEDED) as run:
-        ingest.report_refused_folders(run, books)
-
-    def load_new_files(tick: DataFrame, tag: str) -> None:
-        for interrupted in ingest.unfinished_loads(warehouse):
-            ingest.finish_load(warehouse, interrupted)
-        handled = warehouse.load_journal.read().where("read_error IS NULL")
-        listing = named_like_invoices(list_files(root, books.folders))
-        with short_lived_folder(spark, "arrivals") as scratch:
-            new = materialize(listing.join(handled, [*ARRIVAL_ORDER], "left_anti"), "new", scratch)
-            for batch in _in_arrival_order(new, files_per_batch):
-                load_invoices(warehouse, books, Inbox(read_files(root, batch), ARRIVAL_ORDER))
-
-    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start(warehouse, "invoice-folders", clock, load_new_files, every)
+        report_refused_folders(run, books)
 
+    def on_tick(tick: DataFrame, tag: str) -> None:
+        load_arrivals(warehouse, books.reopened(), root, files_per_batch, move)
 
-def _in_arrival_order(files: DataFrame, files_per_batch: int | None) -> Iterator[DataFrame]:
-    arrival, waiting = F.struct(*ARRIVAL_ORDER), files
-    while files_per_batch and waiting.count() > files_per_batch:
-        first = waiting.orderBy(*ARRIVAL_ORDER).limit(files_per_batch)
-        modified_at, file_path = first.agg(F.max(arrival)).first()[0]
-        last = F.struct(
-            wall_clock_literal(modified_at).alias("modified_at"),
-            F.lit(file_path).alias("file_path"),
-        )
-        yield waiting.where(arrival <= last)
-        waiting = files.where(arrival > last)
-    if not waiting.isEmpty():
-        yield waiting
+    clock = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(warehouse, "invoice-folders", clock, on_tick, every)

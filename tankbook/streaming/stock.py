@@ -7,7 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tankbook.frames import no_rows
 from tankbook.operators import catalogue, ledger, rollups
-from tankbook.plans.increments import add_to_ledger, follow_ledger
+from tankbook.period import Period
+from tankbook.plans.increments import follow_ledger
+from tankbook.plans.progress import progress_of, through
+from tankbook.plans.restating import KeptLedger
 from tankbook.schemas import PAIR_DAY
 from tankbook.sources.books import Books
 from tankbook.sources.warehouse import Warehouse
@@ -58,14 +61,25 @@ def follow_alerts(
     """Maintain ``live_inventory`` and ``live_alerts`` over the facts that have arrived so far.
 
     A late invoice changes every later balance, so alerts are also regraded and withdrawn. Each
-    batch's daily sums are kept, so that a pair that turns active later gets its earlier days.
+    batch's daily sums are kept, so that a pair that turns active gets the days that it missed: at
+    the next batch, or when the stream is started again.
     """
     table, sums = warehouse.live_inventory, warehouse.live_movements
+    kept = KeptLedger(table, warehouse.live_pending_days)
+
+    def history(period: Period) -> DataFrame:
+        return rollups.add_up_days(sums.read().where(period.contains()))
+
+    def catch_up() -> None:
+        (done,), latest, now = progress_of(table) or [0], sums.last_number(), books.reopened()
+        kept.add(now, sums.read_between(done, latest), history, through(latest))
+        follow_ledger(warehouse.live_alerts, table, now.stations)
 
     def store(batch: DataFrame, tag: str) -> None:
         sums.append(rollups.sum_by_day(batch), tag)
-        add_to_ledger(table, books, sums.read_writes(tag), sums.read, tag)
-        follow_ledger(warehouse.live_alerts, table, books.stations)
+        catch_up()
 
+    if not sums.is_new():
+        catch_up()
     moved = rollups.movements(sales, purchases).select(*PAIR_DAY, "bought", "sold")
     return start(warehouse, "alerts", moved, store, every)

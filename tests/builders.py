@@ -1,6 +1,7 @@
 """Rows and invoices for the tests. All names, tax ids and identifiers in them are made up."""
 
 import itertools
+import os
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tankbook import schemas
+from tankbook.streaming.batches import landed_rows
 
 TABLES = {
     "stations": ("stations", schemas.STATIONS),
@@ -167,3 +169,30 @@ def write_books(directory, **tables):
 
 def read_rows(data_dir, table):
     return pq.read_table(Path(data_dir) / f"{TABLES[table][0]}.parquet").to_pylist()
+
+
+def lay_out(root, files):
+    for row in files:
+        path = root / row["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(row["content"])
+    return str(root)
+
+
+def contents(root):
+    return {str(p.relative_to(root)): p.read_bytes() for p in Path(root).rglob("*") if p.is_file()}
+
+
+class Landing:
+    """A folder in which rows arrive, and its stream."""
+
+    def __init__(self, spark, folder, schema):
+        folder.mkdir()
+        self.folder, self.schema, self.rows = folder, schema, []
+        self.stream = landed_rows(spark, str(folder), schema, files_per_batch=1)
+
+    def deliver(self, rows, dated=None):
+        path = self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
+        write_rows(path, rows, self.schema)
+        os.utime(path, dated and (dated, dated))
+        self.rows += rows

@@ -59,4 +59,4 @@ def books_of(spark, tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), station_buckets=3, invoice_buckets=4)

@@ -1,5 +1,6 @@
 """Make a job stop at a chosen write, as a crash would, and watch what it reads."""
 
+import os
 from contextlib import contextmanager
 from unittest import mock
 
@@ -30,6 +31,26 @@ def stopped_after(table, method):
         yield
 
 
+@contextmanager
+def unreadable(*paths):
+    """Fill files with zeros for a while, so that reading fails. Their sizes and times stay."""
+    assert paths
+
+    def overwrite(path, content):
+        before = path.stat()
+        path.write_bytes(content)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        overwrite(path, bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            overwrite(path, content)
+
+
 def with_unreadable_facts(books):
     return books.facts_where(F.raise_error("an old fact was read").cast("boolean"))
 

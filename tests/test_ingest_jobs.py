@@ -10,9 +10,9 @@ from tankbook.plans import ingest
 from tankbook.sources import inbox
 from tankbook.sources.books import Books
 from tankbook.sources.inbox import archive
-from tests.builders import file, folder, invoice, line, read_rows, sale
+from tests.builders import contents, file, folder, invoice, lay_out, line, read_rows, sale
 from tests.comparing import assert_same_rows, values
-from tests.faults import stopped_at, with_unreadable_facts
+from tests.faults import stopped_at, unreadable
 from tests.plain_load import plain_load
 
 # The third file is deliberately corrupted for the tests.
@@ -31,18 +31,6 @@ def assert_inbox_is_stored_once(warehouse):
     assert values(warehouse.quarantine.read(), "content") == [INBOX[2]["content"]]
 
 
-def lay_out(root, files):
-    for row in files:
-        path = root / row["file_path"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(row["content"])
-    return str(root)
-
-
-def contents(root):
-    return {str(p.relative_to(root)): p.read_bytes() for p in Path(root).rglob("*") if p.is_file()}
-
-
 def logged(warehouse, process):
     return " ".join(values(warehouse.run_log.read().where(F.col("process") == process), "message"))
 
@@ -182,7 +170,8 @@ def test_a_file_that_cant_be_read_waits_unquarantined(warehouse, books_of, tmp_p
 def test_later_loads_refuse_an_unregistered_invoice_without_reading_the_facts(warehouse, books_of):
     books = books_of(files=INBOX[:2], sales=[sale("2025-01-01", 1, uuid="A")])
     ingest.load_invoices(warehouse, books.replace(files=books.files.limit(0)))
-    load = ingest.load_invoices(warehouse, with_unreadable_facts(books))
+    with unreadable(Path(books.path_of("sales"))):
+        load = ingest.load_invoices(warehouse, books)
     assert values(load, "uuid", "outcome") == [("A", "duplicado"), ("B", "procesado")]
 
 
@@ -191,5 +180,6 @@ def test_overlapping_deliveries_keep_the_first_copy_of_a_line(warehouse, books_o
     first = [sale("2025-01-01", litres, loaded_at=at, uuid="A") for litres, at in copies]
     second = [sale("2025-01-01", 1, uuid="A"), sale("2025-01-01", 5, uuid="a")]
     deliveries = [books_of(sales=rows).sales for rows in (first, second, first)]
-    assert [ingest.append_delivery(warehouse.sales, rows).rows for rows in deliveries] == [1, 1, 0]
+    written = [ingest.append_delivery(warehouse, warehouse.sales, rows) for rows in deliveries]
+    assert [one.rows for one in written] == [1, 1, 0]
     assert values(warehouse.sales.read(), "uuid", "litres") == [("A", 7), ("a", 5)]

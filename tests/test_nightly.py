@@ -14,6 +14,7 @@ from tankbook.queries import anomalies_sql, inventory_sql, reports_sql, runs
 from tankbook.queries.defaults import REPORT_DAY
 from tankbook.sources.books import Books
 from tankbook.sources.tables import Written
+from tankbook.sources.warehouse import Warehouse
 from tests.builders import day, file, invoice, purchase, sale, series, snapshot, station
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, values
 from tests.faults import counted, failing, stopped_after, stopped_at, with_unreadable_facts
@@ -61,7 +62,7 @@ def test_a_later_failure_stops_the_run_unless_told_to_go_on(warehouse, books):
 
     with failing(warehouse.daily_sales, "upsert"):
         run = run_nightly(warehouse, books, skip_ingest=True, continue_on_error=True)
-    assert run.notes == ["rollups failed with OSError: power cut", "inventory done"]
+    assert run.notes == ["rollups failed with OSError: power cut", "inventory done", "notices done"]
     assert warehouse.inventory.read().count() == 2
 
 
@@ -128,7 +129,8 @@ def test_a_ranged_run_carries_its_balances_through_the_later_facts(warehouse, bo
     assert values(warehouse.inventory.read(), "closing") == [-321, -21, -1]
 
 
-def test_a_late_sale_restates_only_its_own_pair(spark, warehouse, books_of):
+def test_a_late_sale_restates_only_its_own_pair(spark, tmp_path, books_of):
+    warehouse = Warehouse(spark, str(tmp_path), station_buckets=63)
     stations = [station(number) for number in range(1, 21)]
     books = books_of(stations=stations, sales=[sale("2025-01-01", 1), sale("2025-03-31", 1)])
     absorb_new_facts(warehouse, books)
@@ -143,7 +145,8 @@ def test_a_late_sale_restates_only_its_own_pair(spark, warehouse, books_of):
     tables = {warehouse.inventory: rebuilt.by_day(), warehouse.alerts: rebuilt.alerts()}
     for table, expected in tables.items():
         assert_same_rows(table.read(), expected)
-        assert spark.read.parquet(f"{table.folder.path}/000002_*/month=*").count() <= 2 * 59
+        rewritten = spark.read.parquet(f"{table.folder.path}/write=000002_*/month=*/bucket=*")
+        assert rewritten.count() <= 2 * 59
 
     absorb_new_facts(warehouse, with_unreadable_facts(books))
     assert [table.last_number() for table in tables] == [2, 2]
@@ -201,3 +204,22 @@ def test_the_views_answer_from_the_stored_tables(spark, warehouse, sample_dir):
         (on_last_day.pending_alerts(), inventory_sql.PENDING_ALERTS),
     ]:
         assert_matches_sql(stored, statement, sample_dir)
+
+
+@pytest.mark.parametrize("run", [run_nightly, run_incremental])
+def test_each_run_queues_the_notices_of_new_and_regraded_alerts(warehouse, books_of, run):
+    readings = [snapshot("2025-01-01", 500)]
+    books = books_of(sales=series([350, 0.5], "2025-01-31"), snapshots=readings)
+
+    def queued_after(*sales):
+        warehouse.sales.append(books_of(sales=list(sales)).sales)
+        before = warehouse.outbox.last_number()
+        run(warehouse, books, skip_ingest=True)
+        notices = warehouse.outbox.read().where(f"run_no > {before}")
+        return [(f"{on:%m-%d}", via) for on, via in values(notices, "business_date", "channel")]
+
+    assert queued_after() == [("01-31", "Log sistema"), ("02-01", "Email")]
+    with stopped_at(warehouse.outbox, "append"):
+        queued_after(sale("2025-02-01", 100))
+    assert queued_after() == [("02-01", "Email"), ("02-01", "SMS")]
+    assert queued_after(sale("2025-02-01", 1)) == []

@@ -5,7 +5,7 @@ import pytest
 from tankbook.period import Period
 from tankbook.plans import models
 from tankbook.plans.nightly import run_nightly
-from tankbook.plans.publish import publish
+from tankbook.plans.publish import publish, publish_monitoring
 from tankbook.queries.runs import database_publish
 from tankbook.sources.database import Database
 from tankbook.sources.tables import Written
@@ -70,7 +70,18 @@ def test_the_query_builds_and_publishes_the_results_and_their_names(spark, books
         ("daily_sales", 60, 0, 60),
         ("forecasts", 90, 0, 90),
         ("fuel_products", 1, 0, 1),
+        ("heartbeats", 2, 0, 2),
         ("inventory", 60, 0, 60),
+        ("run_log", 5, 0, 5),
         ("stations", 2, 0, 2),
         ("weekly_purchases", 0, 0, 0),
     ]
+
+
+def test_the_database_gets_each_run_once_and_the_latest_heartbeats(warehouse, database, books_of):
+    for night in (0, 1):
+        run_nightly(warehouse, books_of(sales=series([100])), skip_ingest=True)
+        written = publish_monitoring(warehouse, database)
+        assert written["run_log"] == Written(inserted=3, updated=3 * night)
+    for name in written:
+        assert_same_rows(getattr(warehouse, name).read(), database.read(name))

@@ -3,7 +3,6 @@
 import re
 import subprocess
 import sys
-from contextlib import contextmanager
 
 import pytest
 from pyspark import cloudpickle
@@ -28,26 +27,7 @@ from tankbook.sources.books import Books
 from tankbook.sources.scratch import materialize
 from tests.builders import file, invoice
 from tests.comparing import assert_same_rows, rows_of, values
-
-NOTHING_IS_SMALL = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-}
-
-
-@contextmanager
-def configured(spark, settings):
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+from tests.settings import NOTHING_IS_SMALL, configured
 
 
 @pytest.fixture
@@ -122,8 +102,7 @@ def test_the_copies_of_one_invoice_are_judged_in_many_tasks(spark, books_of):
     books = books_of(files=[file(f"in/sales/{n:04}.xml", invoice("A")) for n in range(2000)])
     with configured(spark, NOTHING_IS_SMALL):
         waiting = invoices.waiting_files(books.files, books.folders)
-        unregistered = admission.unregistered_uuids(books.registry, books.sales, books.purchases)
-        stored = admission.stored_uuids(books.registry, unregistered)
+        stored = admission.sightings(books.registry, "registry")
         judged = admission.judge(admission.fingerprint(invoices.decode(waiting)), stored)
         rows = rows_of(judged.withColumn("task", F.spark_partition_id()))
     tasks = values(rows, "task")
@@ -149,10 +128,23 @@ def test_the_pairs_are_the_same_when_no_catalogue_is_broadcast(spark, awkward_di
     books = Books(spark, awkward_dir)
     pairs = rows_of(catalogue.active_pairs(books.stations, books.products))
     with configured(spark, NOTHING_IS_SMALL):
-        assert_same_rows(catalogue.active_pairs(books.stations, books.products), pairs)
+        for at_once in (1, 2, catalogue.FUELS_AT_ONCE):
+            assert_same_rows(catalogue.active_pairs(books.stations, books.products, at_once), pairs)
     assert catalogue.active_pairs(books.stations, books.products.limit(0)).isEmpty()
 
 
+def test_stations_fan_out_by_the_catalogue_not_by_the_cluster(
+    spark, awkward_dir, executed_plan, capsys
+):
+    books = Books(spark, awkward_dir)
+    fuels = books.products.where("active").count()
+    with configured(spark, NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": "41"}):
+        short = executed_plan(catalogue.active_pairs(books.stations, books.products))
+        catalogue.active_pairs(books.stations, books.products, fuels - 1).explain(extended=True)
+    assert not re.search("Exchange|Join", short)
+    assert "explode(sequence(0, 1," in capsys.readouterr().out
+
+
 def test_no_xml_is_shuffled_on_its_way_to_the_parser(spark, sample_dir, executed_plan):
     books = Books(spark, sample_dir)
     with configured(spark, NOTHING_IS_SMALL):

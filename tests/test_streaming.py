@@ -16,6 +16,7 @@ from tankbook.streaming.rollups import follow_purchases, follow_sales
 from tankbook.streaming.stock import follow_alerts, follow_stock
 from tests.builders import (
     TABLES,
+    Landing,
     day,
     invoice,
     purchase,
@@ -34,21 +35,6 @@ from tests.plain_load import plain_load
 TWO_YEARS_AGO = time.time() - 2 * 365 * 86_400
 
 
-class Landing:
-    """A folder in which rows arrive, and its stream."""
-
-    def __init__(self, spark, folder, schema):
-        folder.mkdir()
-        self.folder, self.schema, self.rows = folder, schema, []
-        self.stream = landed_rows(spark, str(folder), schema, files_per_batch=1)
-
-    def deliver(self, rows, dated=None):
-        path = self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
-        write_rows(path, rows, self.schema)
-        os.utime(path, dated and (dated, dated))
-        self.rows += rows
-
-
 @pytest.fixture
 def sales(spark, tmp_path):
     return Landing(spark, tmp_path / "sales", schemas.SALES)

@@ -1,5 +1,6 @@
 """Stored tables and scratch storage."""
 
+import re
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -9,12 +10,15 @@ from unittest import mock
 import pytest
 from pyspark import TaskContext
 
-from tankbook.period import NO_DAYS, Period, Slices
+from tankbook.period import NO_DAYS, Period
+from tankbook.sources.books import Books
 from tankbook.sources.folders import Folder
 from tankbook.sources.scratch import materialize, scratch_folder, short_lived_folder
 from tankbook.sources.tables import Written
+from tankbook.sources.warehouse import Warehouse
 from tests.builders import day, dec, sale
-from tests.comparing import values
+from tests.comparing import assert_same_rows, values
+from tests.faults import unreadable
 
 FEBRUARY = Period(day("2025-02-01"), day("2025-02-28"))
 
@@ -35,6 +39,23 @@ def by_day(rows, column="closing"):
     return {f"{on:%m-%d}": value for on, value in values(rows, "business_date", column)}
 
 
+def stored_files(table, pattern="*"):
+    return set(Path(table.folder.path).glob(f"write={pattern}/month=*/**/*.parquet"))
+
+
+def copy_write(table, number, finished=True):
+    root = Path(table.folder.path)
+    newest = max((root / "_finished").iterdir()).name
+    shutil.copytree(root / f"write={newest}", root / f"write={number:06d}_copy{number}")
+    if finished:
+        (root / f"_finished/{number:06d}_copy{number}").mkdir()
+
+
+def partition_filters(rows, capsys):
+    rows.explain("formatted")
+    return " ".join(re.findall("PartitionFilters: .*", capsys.readouterr().out))
+
+
 def test_upsert_inserts_updates_and_stamps(table):
     stamped_before = by_day(table.read_audited(), "computed_at")
     written = table.upsert(balances(table, {"02-01": 2, "02-02": 30, "02-03": 5}))
@@ -49,25 +70,29 @@ def test_upsert_inserts_updates_and_stamps(table):
     assert stamped["01-31"] == stamped_before["01-31"] < stamped["02-01"]
 
 
-def test_a_period_limits_what_is_rewritten_and_read(table):
+def test_a_period_limits_what_is_rewritten_and_read(table, capsys):
+    other_months = [path for path in stored_files(table) if "month=2025-02-01" not in str(path)]
     table.upsert(balances(table, {"02-02": 30}), Period(day("2025-02-02"), day("2025-02-02")))
 
-    assert [Path(path).name for path in table.superseded_folders()] == ["month=2025-02-01"]
-    assert by_day(table.read(FEBRUARY)) == {"02-01": 2, "02-02": 30}
-    assert all("month=2025-02-01" in path for path in table.read(FEBRUARY).inputFiles())
+    assert [Path(path).parent.name for path in table.superseded_folders()] == ["month=2025-02-01"]
+    assert re.search(r"month#\d+ >= 2025-02-01", partition_filters(table.read(FEBRUARY), capsys))
+    with unreadable(*other_months):
+        assert by_day(table.read(FEBRUARY)) == {"02-01": 2, "02-02": 30}
 
 
 def test_months_between_those_with_rows_arent_rewritten(table):
     rows = balances(table, {"01-31": 10, "03-02": 50})
-    table.upsert(rows, Slices.touched_by(rows), "ends")
+    table.upsert(rows, rows, "ends")
 
     stored = sorted(path.name for path in Path(table.folder.path).glob("*_ends/month=*"))
     assert stored == ["month=2025-01-01", "month=2025-03-01"]
     assert values(table.read(), "closing") == [2, 3, 4, 10, 50]
+    assert values(table.written_after(1), "closing") == [10, 50]
+    assert table.span() == Period(day("2025-01-31"), day("2025-03-02"))
 
 
-def test_writes_to_a_few_pairs_leave_the_rest_of_a_month_in_place(spark, warehouse):
-    table, closings = warehouse.balances, {}
+def test_writes_to_a_few_stations_leave_the_other_buckets_in_place(spark, tmp_path):
+    table, closings = Warehouse(spark, str(tmp_path), station_buckets=24).balances, {}
 
     def rows(stations, closing):
         listed = [(station, 1, day("2025-01-01"), dec(closing)) for station in stations]
@@ -75,34 +100,51 @@ def test_writes_to_a_few_pairs_leave_the_rest_of_a_month_in_place(spark, warehou
 
     def rows_written_by(tag, stations):
         changes = rows(stations, len(tag))
-        table.upsert(changes, Slices.touched_by(changes), tag)
+        table.upsert(changes, changes, tag)
         closings.update(dict.fromkeys(stations, len(tag)))
         assert values(table.read(), "station_id", "closing") == sorted(closings.items())
-        return spark.read.parquet(f"{table.folder.path}/*_{tag}/month=*").count()
+        return spark.read.parquet(*map(str, stored_files(table, f"*_{tag}"))).count()
 
     assert rows_written_by("a", range(300)) == 300
-    assert rows_written_by("bb", [7]) < rows_written_by("ccc", [8, 300]) < 30
-    assert [Path(path).name for path in table.superseded_folders()] == ["000002_bb"]
+    assert len(stored_files(table)) == 24
+
+    # The stations keep their buckets although the table is now opened with another number.
+    table = Warehouse(spark, str(tmp_path), station_buckets=5).balances
+    assert rows_written_by("bb", [7]) < 30
+    assert rows_written_by("ccc", [8, 300]) < 60
+    assert table.read_around(rows([7], 0)).count() < 30
 
-    emptied = Slices.touched_by(rows([9], 0))
-    for station in values(table.read(emptied), "station_id"):
-        del closings[station]
-    table.replace(rows([], 0), emptied, "gone")
-    assert 9 not in closings and table.changed_by("gone") == emptied
-    assert rows_written_by("dddd", range(100, 250)) == len(closings)
-    assert len(table.superseded_folders()) == 4
+    table.replace(rows([10], 9), rows([9, 10], 0), "gone")
+    closings |= {10: 9}
+    del closings[9]
+    assert rows_written_by("dddd", [7]) < 30
+
+    replaced = [p for path in table.superseded_folders() for p in Path(path).rglob("*.parquet")]
+    with unreadable(*replaced):
+        assert values(table.read(), "station_id", "closing") == sorted(closings.items())
+    assert len(stored_files(table) - set(replaced)) == 24
+
+
+def test_a_table_is_whole_once_its_superseded_folders_have_expired(spark, warehouse, table):
+    for closing in (30, 31):
+        table.upsert(balances(table, {"02-02": closing}), FEBRUARY)
+    for path in table.superseded_folders():
+        shutil.rmtree(path)
+    reopened = Warehouse(spark, warehouse.root.path).balances
+    reopened.upsert(balances(table, {"03-02": 5}), Period(start=day("2025-03-02")))
+    assert values(reopened.read(), "closing") == [1, 2, 4, 5, 31]
 
 
 def test_reading_and_writing_open_as_many_folders_after_300_writes_as_after_5(table):
     def listings_after(writes):
-        newest = Path(table.folder.path) / table.folder.names()[-1]
         for number in range(table.last_number() + 1, writes + 1):
-            shutil.copytree(newest, newest.with_name(f"{number:06d}_copy{number}"))
+            copy_write(table, number)
         with mock.patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as names:
             table.upsert(balances(table, {"02-02": writes}), FEBRUARY, f"after{writes}")
             assert values(table.read(), "closing") == [1, 2, 4, writes]
-        return names.call_count
+        return names.call_count, len(table.read().inputFiles())
 
+    table.upsert(balances(table, {"02-02": 0}), FEBRUARY)
     assert listings_after(5) == listings_after(300)
 
 
@@ -124,14 +166,14 @@ def test_readers_keep_the_rows_they_opened(table):
 
 def test_a_failed_write_changes_nothing_and_can_be_repeated(table):
     before = by_day(table.read())
-    with pytest.raises(Exception, match="outside the period"):
-        table.replace(balances(table, {"02-05": 5, "03-05": 6}), FEBRUARY, tag="february")
+    for scope in (FEBRUARY, balances(table, {"02-05": 5})):
+        with pytest.raises(Exception, match="outside the period"):
+            table.replace(balances(table, {"02-05": 5, "03-05": 6}), scope, tag="february")
     assert by_day(table.read()) == before
 
     assert table.replace(balances(table, {"02-05": 5}), FEBRUARY, tag="february").rows == 1
     assert table.replace(balances(table, {"02-06": 6}), FEBRUARY, tag="february").rows == 0
-    assert by_day(table.read(FEBRUARY)) == {"02-05": 5}
-    assert list(table.changed_by("february").buckets) == [FEBRUARY.start]
+    assert by_day(table.read(FEBRUARY)) == by_day(table.written_after(1)) == {"02-05": 5}
 
 
 def test_retried_tasks_store_and_count_each_row_once(spark, warehouse):
@@ -147,10 +189,10 @@ def test_retried_tasks_store_and_count_each_row_once(spark, warehouse):
 
 
 def test_a_wholly_replaced_write_is_superseded_as_one_folder(table):
-    (first,) = table.folder.names()
+    (first,) = Path(table.folder.path).glob("write=*")
     table.upsert(balances(table, {"02-02": 30}))
-    assert table.superseded_folders() == [(table.folder / first).path]
-    assert not any(first in path for path in table.read().inputFiles())
+    assert table.superseded_folders() == [str(first)]
+    assert not any(first.name in path for path in table.read().inputFiles())
 
 
 def test_appends_add_up_unless_they_repeat_a_tag(warehouse, books_of):
@@ -160,30 +202,43 @@ def test_appends_add_up_unless_they_repeat_a_tag(warehouse, books_of):
     assert warehouse.sales.tags() == ["a", "b_c"]
     assert values(warehouse.sales.read(FEBRUARY), "litres") == [2, 2]
     assert values(warehouse.sales.read_writes("a"), "litres") == [1, 2]
+    assert values(warehouse.sales.read(FEBRUARY, through=1), "litres") == [2]
 
 
-def test_all_appends_are_listed_together_and_unfinished_ones_left_out(warehouse, books_of):
-    warehouse.sales.append(books_of(sales=[sale("2025-01-31", 1), sale("2025-02-01", 2)]).sales)
-    (first,) = Path(warehouse.sales.folder.path).iterdir()
+def test_appends_are_found_from_one_root_and_unfinished_ones_left_out(warehouse, books_of, capsys):
+    table = warehouse.sales
+    table.append(books_of(sales=[sale("2025-01-31", 1), sale("2025-02-01", 2)]).sales)
     for number in range(2, 22):
-        unfinished = shutil.ignore_patterns("_SUCCESS") if number == 7 else None
-        shutil.copytree(first, first.with_name(f"{number:06d}_copy{number}"), ignore=unfinished)
-    first.with_name("000022_empty").mkdir()
-    first.with_name("notes.txt").touch()
+        copy_write(table, number, finished=number != 7)
+    Path(table.folder.path, "write=000022_empty").mkdir()
 
-    with mock.patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as names:
-        assert values(warehouse.sales.read(FEBRUARY), "litres") == [2] * 20
-    assert names.call_count == 1
+    february = table.read(FEBRUARY)
+    with unreadable(*[path for path in stored_files(table) if "month=2025-01" in str(path)]):
+        assert values(february, "litres") == [2] * 20
+    assert re.search(r"month#\d+ >= 2025-02-01", partition_filters(february, capsys))
+    february.explain()
+    assert "InMemoryFileIndex(1 paths)" in capsys.readouterr().out
 
 
 def test_books_can_be_seen_as_of_a_load_time(books_of):
     books = books_of(sales=[sale("2025-01-01", 1), sale("2025-01-01", 2, loaded_at="2025-02-01")])
     assert values(books.loaded_before(datetime(2025, 2, 1)).sales, "litres") == [1]
-    assert values(books.loaded_since(datetime(2025, 2, 1)).sales, "litres") == [2]
+    assert values(books.loaded_since(datetime(2025, 2, 1)).reopened().sales, "litres") == [2]
     with pytest.raises(TypeError, match="no table called sails"):
         books.replace(sails=books.sales)
 
 
+def test_reopened_books_see_new_files_of_a_partitioned_table(spark, books_of, tmp_path):
+    sales = books_of(sales=[sale("2025-01-31", 1), sale("2025-02-01", 2)]).sales
+    books = Books(spark, str(tmp_path))
+    for litres in (1, 2):
+        writer = sales.where(f"litres = {litres}").write.partitionBy("business_date")
+        writer.mode("append").parquet(books.path_of("sales"))
+        assert values(books.sales, "litres") == [1]
+    assert books.sales.columns == sales.columns
+    assert_same_rows(books.reopened().sales, sales)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     kept = materialize(spark.range(3), "numbers")
