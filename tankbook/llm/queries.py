@@ -6,21 +6,26 @@ from pyspark.sql import functions as F
 from tankbook.llm import (
     decontamination,
     html_extraction,
+    licenses,
+    merkle,
     mixing,
     near_duplicates,
     quality,
     repeated_passages,
     sharding,
+    spelling,
     token_files,
     toxicity,
 )
 from tankbook.llm.corpus import read_table, row_key, text_or_empty
+from tankbook.llm.license_rules import BASE
 from tankbook.llm.tokenizing import TokenizerFile, tokenizer_path
 from tankbook.sources.scratch import materialize, scratch_folder
 
 SHARD_COUNT = 24
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+SHORTEST_VARIANT = 6
 
 _ID_BYTES = 8
 
@@ -132,3 +137,33 @@ def token_file_index(spark: SparkSession, data: str, output: str | None = None)
     token_files.write_token_files(read_table(spark, data, "documents"), output, tokenizer, END_ID)
     written = token_files.read_token_files(spark, output)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def dataset_manifest(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's digest, and the proof that it is part of the dataset with this root."""
+    return merkle.build_manifest(read_table(spark, data, "documents"))
+
+
+def license_report(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's licence labels, and the places of the four most common names of licences.
+
+    Those base phrases count, and keep their labels, even inside a more specific detection.
+    """
+    found = licenses.scan_licenses(read_table(spark, data, "documents"))
+    found = found.withColumn("base", F.filter("detections", lambda one: one["kind"] == BASE))
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(base.label, labels)), ',') AS labels",
+        "score",
+    )
+
+
+def spelling_variants(spark: SparkSession, data: str) -> DataFrame:
+    """Each word with the more frequent spelling that it is a variant of, if any."""
+    words = spelling.words_of(read_table(spark, data, "documents"), SHORTEST_VARIANT)
+    return spelling.group_variants(spelling.vocabulary_of(words, SHORTEST_VARIANT))
