@@ -10,7 +10,6 @@ from tankbook import schemas
 from tankbook.queries import inventory_sql, rollups_sql
 from tankbook.sources.books import Books
 from tankbook.streaming.anomalies import follow_anomalies
-from tankbook.streaming.batches import landed_rows
 from tankbook.streaming.ingest import follow_folders, follow_invoices
 from tankbook.streaming.rollups import follow_purchases, follow_sales
 from tankbook.streaming.stock import follow_alerts, follow_stock
@@ -26,7 +25,6 @@ from tests.builders import (
     snapshot,
     station,
     write_books,
-    write_rows,
 )
 from tests.comparing import assert_matches_sql, assert_same_rows, values
 from tests.faults import counted, stopped_after, stopped_at
