@@ -2,24 +2,36 @@
 
 1. Texts are lowered, stripped of punctuation and cut into overlapping shingles of words. A shingle
    weighs less the more items hold it, so that shared instructions don't count as a leak.
-2. Each window of a document that is as long as some item gets a weighted SimHash. Only shingles
-   that items of that length use take part, and a window with too few of them to reach the
-   threshold is passed over, which loses nothing and leaves almost all of the corpus unshuffled.
+2. Each window of a document that is as long as some item gets a weighted SimHash. Only *hits*, the
+   shingles that items of that length use, take part, so almost all of the corpus stays unshuffled.
 3. A multi-index of fingerprint blocks (Norouzi et al., 2012) finds every item within the radius.
-4. The exact weighted Jaccard similarity of window and item decides.
+4. An exact similarity decides: the weighted share of the item's words that lie in a shingle which
+   the window has too. A changed word thus costs one word, not all the shingles that it is in.
+
+Hits stay rows, and both votes and similarities come from running sums over them, so the work grows
+with the number of hits and not with that times the length of an item.
 
 Everything here is Spark expressions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tankbook.frames import stack
 from tankbook.llm.corpus import look_up_stored, row_key, text_or_empty, without_keys
 from tankbook.partitioning import look_up
 from tankbook.sources.scratch import materialize
 
+# Thai and Lao, Burmese, Khmer, kana and Han have no spaces, so each of their characters is a word.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{M}}\p{{N}}]"
+
 _BLOCK_BITS = 8
 _BLOCKS = 64 // _BLOCK_BITS
 
@@ -32,14 +44,20 @@ _SIEVE_WORDS = 2_000_000
 
 @dataclass(frozen=True)
 class Matching:
-    """At a similarity of 0.8, fingerprints differ in 7 bits on average and hardly ever in 16."""
+    """A leak lies within ``radius`` bits of an item and reaches the similarity ``threshold``.
+
+    A window with 80% of an item's shingles differs from it in 9 bits on average, and one with half
+    of them in 16. Raise ``min_words`` if some items are so short that any text may hold them.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 15
+    min_words: int = 1
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 <= self.radius <= 64:
+        too_short = min(self.shingle_words, self.min_words) < 1
+        if too_short or not 0 < self.threshold <= 1 or not 0 <= self.radius <= 64:
             raise ValueError(f"These settings are out of range: {self}")
 
 
@@ -47,21 +65,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """One row per document and item found in it, from a benchmark of ``item_id`` and ``text``.
 
     A row has the document's ``key``, ``item_id``, and the ``similarity`` and ``first_word`` (from
-    0) of the best window, the earliest on ties. A document shorter than an item is one window.
-    Texts that are null or shorter than a shingle match nothing, on either side. Repeated rows count
-    once, and further columns are ignored.
+    0) of the best window, the earliest on ties. An item shorter than a shingle is one shingle, and
+    must occur whole. Null and wordless texts match nothing, and neither does an empty table on
+    either side. Repeated rows count once, and further columns are ignored. The words of one text
+    are held together, which takes a few times its size in memory.
     """
-    items = materialize(_items(benchmark, matching), "items")
-    windows = materialize(_windows(docs, items, matching), "windows")
-    near = _within_radius(windows.select("size", "fingerprint").distinct(), items, matching.radius)
-    candidates = look_up(windows, near, ["size", "fingerprint"])
-    candidates = look_up(candidates, items.select("item", "shingles"), ["item"])
-    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
+    items = materialize(_item_shingles(benchmark, matching), "items")
+    hits = materialize(_hits(docs, items, matching), "hits")
+    windows = materialize(_windows(hits, matching), "windows")
+    prints = items.groupBy("item", "size").agg(_simhash("sum({})".format).alias("fingerprint"))
+    near = _within_radius(windows.select("size", "fingerprint").distinct(), prints, matching.radius)
+    candidates = materialize(look_up(windows, near, ["size", "fingerprint"]), "candidates")
+
+    best = F.max(F.struct("similarity", (-F.col("at")).alias("earliness")))
     return (
-        candidates.withColumn("similarity", _similarity())
+        _similarities(candidates, hits, items, matching)
+        .where(F.col("similarity") >= matching.threshold)
         .groupBy("key", F.col("item.id").alias("item_id"))
         .agg(best["similarity"].alias("similarity"), (-best["earliness"]).alias("first_word"))
-        .where(F.col("similarity") >= matching.threshold)
     )
 
 
@@ -98,72 +119,64 @@ def drop_contaminated(
     return without_keys(docs, row_key(docs), materialize(leaks, "leaks"))
 
 
-def _shingles(texts: DataFrame, id_column: str, matching: Matching) -> DataFrame:
-    """A row per shingle: the text's ``key`` and ``length`` in shingles, ``at`` and ``shingle``."""
-    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    split = texts.select(row_key(texts, id_column).alias("key"), words.alias("words"))
-    length = F.size("words") - (matching.shingle_words - 1)
-    starts = F.explode(F.when(length > 0, F.sequence(F.lit(0), length - 1))).alias("at")
-    parts = [F.col("words")[F.col("at") + n] for n in range(matching.shingle_words)]
-    return split.select("key", "words", starts).select(
-        "key", length.alias("length"), "at", F.xxhash64(*parts).alias("shingle")
-    )
+def _words(texts: DataFrame, id_column: str) -> DataFrame:
+    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
+    return texts.select(row_key(texts, id_column).alias("key"), words.alias("words"))
 
 
-def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each item with its ``size``, its weighted and counted ``shingles`` and its fingerprint."""
-    counted = (
-        _shingles(benchmark.select("item_id", "text").distinct(), "item_id", matching)
-        .groupBy(F.col("key").alias("item"), F.col("length").alias("size"), "shingle")
-        .agg(F.count("*").alias("times"))
-    )
-    weight = F.round(_FULL_WEIGHT / (1 + F.log(F.count("*")))).cast("long")
-    weights = counted.groupBy("shingle").agg(weight.alias("weight"))
-    return (
-        look_up(counted, weights, ["shingle"])
-        .groupBy("item", "size")
-        .agg(F.collect_list(F.struct("shingle", "weight", "times")).alias("shingles"))
-        .withColumn("fingerprint", _simhash("shingles", "s.weight * s.times"))
+def _shingle(length: int) -> Column:
+    """The hash of so many words from ``at`` on, or of as many as there are."""
+    return F.xxhash64(*[F.get("words", F.col("at") + n) for n in range(length)])
+
+
+def _span(matching: Matching) -> Column:
+    """The number of shingles in an item or a window of ``size`` words."""
+    return F.greatest(F.col("size") - (matching.shingle_words - 1), F.lit(1))
+
+
+def _item_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """A row per shingle of the benchmark: ``item``, ``size``, ``at``, ``shingle``, ``weight``."""
+    items = _words(benchmark.select("item_id", "text").distinct(), "item_id")
+    items = items.withColumn("size", F.size("words")).where(F.col("size") >= matching.min_words)
+    shingles = items.withColumn("at", F.explode(F.sequence(F.lit(0), _span(matching) - 1))).select(
+        F.col("key").alias("item"), "size", "at", _shingle(matching.shingle_words).alias("shingle")
     )
+    weight = F.round(_FULL_WEIGHT / (1 + F.log(F.count_distinct("item")))).cast("long")
+    return look_up(shingles, shingles.groupBy("shingle").agg(weight.alias("weight")), ["shingle"])
+
 
+def _hits(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Each place ``at`` which a document has a shingle of the items of some ``size``."""
+    vocabulary = materialize(items.select("size", "shingle", "weight").distinct(), "vocabulary")
+    used = F.collect_set(F.least("size", F.lit(matching.shingle_words)))
+    lengths = vocabulary.agg(used).first()[0] or [matching.shingle_words]
 
-def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The item-sized windows that could reach the threshold, with their ``hits`` and fingerprint.
+    last = F.size("words") - min(lengths)
+    places = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at")
+    first, *others = map(_shingle, lengths)
+    shingle = F.explode(F.array(first, *others)) if others else first
+    shingles = _words(docs, "doc_id").select("*", places)
+    shingles = _sieved(shingles.select("key", "at", shingle.alias("shingle")), vocabulary)
+    return look_up_stored(shingles, vocabulary, ["shingle"]).distinct()
 
-    Windows begin at a hit. Moving a window on to its first hit never lowers its similarity.
-    A hit never weighs more than a shingle that the item lacks, so the similarity is at most the
-    hits' share of the window's ``width``: the item's size, or the length of a shorter document.
+
+def _windows(hits: DataFrame, matching: Matching) -> DataFrame:
+    """The ``fingerprint`` of the window of ``size`` words that begins ``at`` each hit.
+
+    Moving any other window on to its first hit never lowers its similarity. A document is divided
+    into stretches of one window each, and ``stretch`` is the one in which a window begins.
     """
-    vocabulary = items.select("size", F.inline("shingles")).drop("times").distinct()
-    vocabulary = materialize(vocabulary, "vocabulary")
-    shingles = _sieved(_shingles(docs, "doc_id", matching), vocabulary)
-    found = (
-        look_up_stored(shingles, vocabulary, ["shingle"])
-        .groupBy("key", "length", "size")
-        .agg(F.sort_array(F.collect_set(F.struct("at", "shingle", "weight"))).alias("found"))
-    )
-    hits, size, width = F.col("found"), F.col("size"), F.least("size", "length")
-    needed = F.ceil(width * matching.threshold - 1e-9).cast("int")
-
-    def window_from(first: Column, index: Column) -> Column:
-        end = first["at"] + size
-        inside = F.filter(F.slice(hits, index + 1, size), lambda hit: hit["at"] < end)
-        return F.when(F.get(hits, index + needed - 1)["at"] < end, inside)
-
-    windows = found.select(
-        "key",
-        "size",
-        width.alias("width"),
-        F.explode(F.array_compact(F.transform(hits, window_from))).alias("window"),
-    )
-    return windows.select(
-        "key",
-        "size",
-        "width",
-        F.col("window")[0]["at"].alias("first_word"),
-        F.col("window.shingle").alias("hits"),
-        _simhash("window", "s.weight").alias("fingerprint"),
-    )
+    # A frame's bounds must be constants. On this scale, windows of all sizes are equally long.
+    scale, span = 1 << 32, _span(matching)
+    hits = hits.withColumn("stretch", F.floor(F.col("at") / span))
+    hits = hits.withColumn("place", F.col("stretch") * scale + F.col("at") % span)
+    so_far = "PARTITION BY key, size ORDER BY place RANGE BETWEEN UNBOUNDED PRECEDING AND"
+
+    def within_window(vote: str) -> str:
+        through_end = f"sum({vote}) OVER ({so_far} {scale - 1} FOLLOWING)"
+        return f"{through_end} - coalesce(sum({vote}) OVER ({so_far} 1 PRECEDING), 0)"
+
+    return hits.select("key", "size", "stretch", "at", _simhash(within_window).alias("fingerprint"))
 
 
 def _sieved(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -178,10 +191,14 @@ def _sieved(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return shingles.join(F.broadcast(sieve), passes, "left_semi")
 
 
-def _simhash(shingles: str, weight: str) -> Column:
-    vote = f"aggregate({shingles}, 0L, (sum, s) -> sum + {weight} * (2 * getbit(s.shingle, n) - 1))"
-    bit = f"shiftleft(bigint({vote} > 0), n)"
-    return F.expr(f"aggregate(sequence(0, 63), 0L, (bits, n) -> bits | {bit})")
+def _simhash(total: Callable[[str], str]) -> Column:
+    """The bits whose votes are positive, given the SQL that adds up a vote over the right rows."""
+    votes = [total(f"weight * (2 * getbit(shingle, {n}) - 1)") for n in range(64)]
+    bits = [f"shiftleft(bigint({vote} > 0), {n})" for n, vote in enumerate(votes)]
+    # As a balanced tree, the expression is shallow enough for Spark to analyse in a few passes.
+    while len(bits) > 1:
+        bits = [f"({low} | {high})" for low, high in zip(bits[0::2], bits[1::2])]
+    return F.expr(bits[0])
 
 
 def _within_radius(prints: DataFrame, items: DataFrame, radius: int) -> DataFrame:
@@ -209,14 +226,44 @@ def _within_radius(prints: DataFrame, items: DataFrame, radius: int) -> DataFram
     )
 
 
-def _similarity() -> Column:
-    """Weighted Jaccard similarity of two bags. Shingles that the item lacks have full weight."""
-    seen = "size(filter(hits, hit -> hit = s.shingle))"
-    counts = f"transform(shingles, s -> struct(s.weight AS w, s.times AS times, {seen} AS seen))"
-
-    def total(part: str) -> Column:
-        return F.expr(f"aggregate({counts}, 0L, (sum, s) -> sum + {part})")
+def _similarities(
+    candidates: DataFrame, hits: DataFrame, items: DataFrame, matching: Matching
+) -> DataFrame:
+    """Each candidate window with its ``similarity`` to its ``item``.
 
-    shared = total("s.w * least(s.times, s.seen)")
-    either = total(f"s.w * greatest(s.times, s.seen) - {_FULL_WEIGHT}L * s.seen")
-    return shared / (either + F.col("width").cast("long") * _FULL_WEIGHT)
+    A hit covers some words of the item for all windows that hold it. So a word's weight is added
+    where those windows begin and taken off where they end, and a running sum gives each its share.
+    """
+    group, at = ["key", "item", "stretch"], F.col("at")
+    own = F.floor(at / _span(matching))
+    in_reach = hits.drop("weight").withColumn("stretch", F.explode(F.array(own - 1, own)))
+    compared = candidates.select(*group, "size").distinct()
+    covers = look_up(in_reach, compared, ["key", "size", "stretch"])
+    covers = look_up(covers, _covered_words(items, matching), ["item", "shingle"])
+
+    previous = F.lag("at").over(Window.partitionBy(*group, "word").orderBy("at"))
+    covers = covers.withColumn("from", F.greatest(at - _span(matching), previous) + 1)
+    changes = "stack(2, `from`, weight, at + 1, -weight) AS (at, change)"
+    events = stack(covers.selectExpr(*group, "whole", changes), candidates.select(*group, "at"))
+    so_far = Window.partitionBy(*group).orderBy("at")
+    share = F.sum("change").over(so_far) / F.max("whole").over(so_far)
+    return events.withColumn("similarity", share).where("change IS NULL")
+
+
+def _covered_words(items: DataFrame, matching: Matching) -> DataFrame:
+    """The ``word`` and ``weight`` of all that each shingle covers, and its item's ``whole`` weight.
+
+    A word weighs as much as the lightest shingle that it is in. Words that are in the same
+    shingles, as in a refrain, are one word of their joint weight.
+    """
+    last = F.least(F.col("at") + matching.shingle_words, "size") - 1
+    return (
+        items.withColumn("word", F.explode(F.sequence("at", last)))
+        .repartition("item")
+        .groupBy("item", "word")
+        .agg(F.sort_array(F.collect_set("shingle")).alias("shingles"), F.min("weight").alias("own"))
+        .groupBy("item", "shingles")
+        .agg(F.min("word").alias("word"), F.sum("own").alias("weight"))
+        .withColumn("whole", F.sum("weight").over(Window.partitionBy("item")))
+        .select("item", "word", "weight", "whole", F.explode("shingles").alias("shingle"))
+    )

@@ -19,6 +19,9 @@ ITEMS = {
     3: "round and round it goes again " * 4,
     4: "too short",
     5: None,
+    6: "Who wrote Don Quixote?",
+    7: "Xylophone",
+    8: "下列哪一项是中国历史上最早的朝代？",
     **{n: f"{INSTRUCTIONS} {prose(n, 6)}" for n in range(10, 30)},
 }
 
@@ -45,33 +48,41 @@ DOCS = [
     doc(9007, around(111, ITEMS[1])),
     doc(12, prose(112, 9000) + " " + ITEMS[1]),
     doc(13, " ".join(ITEMS[17].split()[-52:])),
+    doc(14, around(114, edited(ITEMS[2], *range(10, 50, 4)))),
+    doc(15, "who wrote don quixote"),
+    doc(16, around(116, "a xylophone, too short")),
+    doc(17, "请回答：下列哪一项是中国历史上最早的朝代。谢谢"),
+    doc(18, "Who wrote Don Juan? Xylophones are too long. 下列哪一项是错的"),
+    doc(19, around(119, edited(ITEMS[2], 20, 60))),
 ]
-CLEAN = [DOCS[3], DOCS[6], *odd_rows()]
+CLEAN = [DOCS[6], DOCS[13], DOCS[17], *odd_rows()]
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+def words_of(text):
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").lower())
 
 
-def plain_leaks(docs, threshold):
-    """Every window of every document against every item."""
-    bags = {item_id: Counter(shingles(text)) for item_id, text in ITEMS.items()}
-    holders = Counter(shingle for bag in bags.values() for shingle in bag)
+def shingles(words, length):
+    return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
 
-    def similarity(bag, window):
-        weights = {s: round(1000 / (1 + math.log(holders[s]))) for s in bag}
-        shared, either = (bag & window).elements(), (bag | window).elements()
-        return sum(map(weights.get, shared)) / sum(weights.get(s, 1000) for s in either)
 
-    for row in docs:
-        found = shingles(row["text"])
-        for item_id, bag in bags.items():
-            if bag.keys() & found:
-                starts = range(max(len(found) - bag.total(), 0) + 1)
-                best = max(similarity(bag, Counter(found[n : n + bag.total()])) for n in starts)
-                if best >= threshold:
-                    yield {"id": row["doc_id"], "item_id": item_id, "similarity": best}
+def plain_leaks(docs, threshold):
+    """Every window of every document against every item."""
+    items = {item_id: words_of(text) for item_id, text in ITEMS.items() if text}
+    own = {item_id: shingles(words, min(5, len(words))) for item_id, words in items.items()}
+    holders = Counter(shingle for found in own.values() for shingle in set(found))
+
+    for item_id, wanted in own.items():
+        length, span = len(wanted[0]), len(wanted)
+        covers = [set(wanted[max(at - length + 1, 0) : at + 1]) for at in range(span + length - 1)]
+        weights = [min(round(1000 / (1 + math.log(holders[s]))) for s in c) for c in covers]
+        for row in docs:
+            found = shingles(words_of(row["text"]), length)
+            if set(wanted) & set(found):
+                windows = (set(found[at : at + span]) for at in range(len(found)))
+                best = max(sum(w for w, c in zip(weights, covers) if c & seen) for seen in windows)
+                if (similarity := best / sum(weights)) >= threshold:
+                    yield {"id": row["doc_id"], "item_id": item_id, "similarity": similarity}
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +102,7 @@ def test_leaks_equal_a_comparison_of_all_windows(spark, items, matching):
 def test_a_short_document_leaks_without_some_of_the_shared_wording(spark, items):
     docs = [doc(n, " ".join(ITEMS[17].split()[-n:])) for n in range(5, 67)]
     wanted = list(plain_leaks(docs, 0.8))
-    assert {"id": 52, "item_id": 17, "similarity": 0.825} in wanted
+    assert {"id": 52, "item_id": 17, "similarity": 17_500 / 21_000} in wanted
     leaks = decontamination.find_leaks(frame(spark, docs), items)
     assert_same_rows(leaks.select("key.id", "item_id", "similarity"), wanted)
 
@@ -131,6 +142,24 @@ def test_empty_tables_have_no_leaks(spark, items):
     assert kept.count() == len(DOCS)
 
 
+def test_a_long_document_that_repeats_a_long_item_is_one_leak(spark):
+    texts = [prose("chapter", 1000), "ha " * 1000]
+    items = [{"item_id": n, "text": text} for n, text in enumerate(texts)]
+    docs = [doc(n, f"Once more: {f'{text} ' * 20}") for n, text in enumerate(texts)]
+    flags = decontamination.flag_contaminated(frame(spark, docs), frame(spark, items, ITEM_COLUMNS))
+    assert values(flags, "item_id", "similarity", "first_word") == [(0, 1, 2), (1, 1, 2)]
+
+
+def test_nearly_every_item_is_found_with_its_middle_word_changed(spark, sample_dir):
+    items = pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()
+    docs = [
+        doc(n, around(n + 1, edited(item["text"], len(item["text"].split()) // 2)))
+        for n, item in enumerate(items)
+    ]
+    flags = decontamination.flag_contaminated(frame(spark, docs), frame(spark, items, ITEM_COLUMNS))
+    assert flags.where("contaminated").count() >= 0.9 * len(items)
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     texts = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
