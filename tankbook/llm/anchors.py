@@ -2,10 +2,14 @@
 
 The *anchor* of a window is the smallest hash among its substrings of a fixed length, its minimizer
 (Roberts et al., 2004). It depends on the window's bytes alone, and neighbouring windows mostly
-share it. A *piece* covers a run of windows with one anchor.
+share it. A *piece* covers a run of windows with one anchor. Each window lies in one piece only.
+
+Windows of at most half the length can be cut along with them. A run of those moves into the longer
+piece around the same anchor, if there is one, as the piece's *inner* part. Short windows elsewhere
+in that piece belong to other pieces.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +24,10 @@ ship_with_tasks(__name__)
 _BASE = 0x9E3779B97F4A7C15
 _WINDOWS_AT_ONCE = 1 << 15
 _BATCH_BYTES = 1 << 20
-_COLUMNS = ("start", "length", "anchor", "sightings")
+_COLUMNS = ("start", "length", "anchor", "inner_start", "inner_end", "sightings")
 
 
-def cut_pieces(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
+def cut_pieces(texts: DataFrame, windows: Sequence[int], anchor_length: int) -> DataFrame:
     """From ``key``, ``bytes`` and ``copies``, a row per piece: ``key``, ``start`` and ``length``.
 
     Its ``anchor`` comes with ``sightings``, which is above 1 if the text has copies or shows that
@@ -35,10 +39,10 @@ def cut_pieces(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
             data, offsets = raw_bytes(batch["bytes"])
             rows, found = [], []
             for row, text in enumerate(np.split(data, offsets[1:-1])):
-                for start in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
-                    stretch = text[start : start + _WINDOWS_AT_ONCE + window - 1]
+                for start in range(0, len(text) - min(windows) + 1, _WINDOWS_AT_ONCE):
+                    stretch = text[start : start + _WINDOWS_AT_ONCE + max(windows) - 1]
                     rows.append(row)
-                    found.append(_pieces(stretch, start, window, anchor_length))
+                    found.append(_pieces(stretch, start, windows, anchor_length))
             if found:
                 rows = np.repeat(rows, [len(pieces[0]) for pieces in found])
                 columns = dict(zip(_COLUMNS, map(np.concatenate, zip(*found))))
@@ -51,33 +55,46 @@ def cut_pieces(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
     return texts.select("key", "bytes", "copies").mapInArrow(cut, schema)
 
 
-def _pieces(text: np.ndarray, origin: int, window: int, anchor_length: int) -> tuple:
+def _pieces(text: np.ndarray, origin: int, windows: Sequence[int], anchor_length: int) -> tuple:
     hashes = text * np.uint64(_BASE)
     for step in _doubling_steps(anchor_length):
         hashes = hashes[:-step] * np.uint64(pow(_BASE, step, 1 << 64)) + hashes[step:]
     smallest = hashes = hashes.view(np.int64)
-    reach = window - anchor_length + 1
-    for step in _doubling_steps(reach):
-        smallest = np.minimum(smallest[:-step], smallest[step:])
-
-    changes = np.flatnonzero(smallest[1:] != smallest[:-1]) + 1
-    bounds = np.concatenate([[0], changes, [len(smallest)]])
-    starts, windows = bounds[:-1], bounds[1:] - bounds[:-1]
-    if windows.max() > reach:
-        # Only periodic text keeps an anchor this long. Cutting it bounds the size of a piece.
-        parts = -(-windows // reach)
-        starts = np.repeat(starts, parts) + count_within(parts) * reach
-        windows = np.diff(starts, append=len(smallest))
 
-    anchors = smallest[starts]
-    rivals = np.sort(hashes[hashes <= anchors.max()])
-    sightings = rivals.searchsorted(anchors, "right") - rivals.searchsorted(anchors)
-    return origin + starts, windows + (window - 1), anchors, sightings
+    runs, reach = [], 1
+    for window in sorted(window for window in windows if window <= len(text)):
+        for step in _doubling_steps(window - anchor_length + 1, reach):
+            smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
+        starts, counts = _runs(smallest[:_WINDOWS_AT_ONCE], reach)
+        runs.append(np.stack([counts + (window - 1), starts, smallest[starts]]))
+    runs = np.concatenate(runs, axis=1)
+    lengths, starts, anchors = runs[:, np.lexsort((-runs[0], *runs[1:]))]
+
+    ends, is_long = starts + lengths, lengths >= 2 * min(windows)
+    inner = np.stack([starts, np.where(is_long, starts, ends)])
+    hosts = np.flatnonzero((anchors[1:] == anchors[:-1]) & (ends[1:] <= ends[:-1]))
+    inner[:, hosts] = inner[:, hosts + 1]
+    pieces = np.delete([origin + starts, lengths, anchors, *(inner - starts)], hosts + 1, axis=1)
+
+    rivals = np.sort(hashes[hashes <= anchors[-1]])
+    return *pieces, rivals.searchsorted(pieces[2], "right") - rivals.searchsorted(pieces[2])
+
+
+def _runs(anchors: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of windows with one anchor starts, and how many it has."""
+    changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+    bounds = np.concatenate([[0], changes, [len(anchors)]])
+    starts, counts = bounds[:-1], bounds[1:] - bounds[:-1]
+    if counts.max() > longest:
+        # Only periodic text keeps an anchor this long. Cutting it bounds the size of a piece.
+        parts = -(-counts // longest)
+        starts = np.repeat(starts, parts) + count_within(parts) * longest
+        counts = np.diff(starts, append=len(anchors))
+    return starts, counts
 
 
-def _doubling_steps(length: int) -> Iterator[int]:
-    """Shifts by which a value for one byte grows into one for ``length`` bytes."""
-    covered = 1
+def _doubling_steps(length: int, covered: int = 1) -> Iterator[int]:
+    """Shifts by which a value for ``covered`` places grows into one for ``length`` places."""
     while covered < length:
         step = min(covered, length - covered)
         covered += step

@@ -8,12 +8,12 @@ already in order, so a pass only merges. The stride doubles, so 400 bytes take n
 passes' blocks also give the common prefix of neighbouring rows (Egidi and Manzini, 2017).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from tankbook.llm.batches import offsets_of
+from tankbook.llm.batches import count_within, offsets_of
 from tankbook.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,6 +24,9 @@ MOST_SHARD_SYMBOLS = 1 << (_RANK_BITS - 1)
 
 _END = 0
 
+# Where a part of each string starts, and where it ends.
+Parts = tuple[np.ndarray, np.ndarray]
+
 
 class Transform(NamedTuple):
     """For each suffix of a shard in sorted order, the symbol before it and where it starts."""
@@ -84,32 +87,37 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
 
 
 def repeated_spans(
-    strings: Sequence[bytes], copies: Sequence[int], length: int, shards: int = 4
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The string, start and end of each run of windows of ``length`` bytes that occur again.
+    strings: Sequence[bytes], copies: Sequence[int], parts: Mapping[int, Parts], shards: int = 4
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length in ``parts``, the string, start and end of each run of repeated windows.
 
-    ``copies`` says how many equal strings each one stands for.
+    Only the windows within each string's part count, and places are given from its start.
+    ``copies`` says how many equal strings each one stands for. One merge serves all lengths.
     """
     dealt = [np.arange(first, len(strings), shards) for first in range(min(shards, len(strings)))]
     transforms = [transform([strings[n] for n in hand]) for hand in dealt]
-    interleave, common = merge([shard.symbols for shard in transforms], length)
+    interleave, common = merge([shard.symbols for shard in transforms], max(parts))
 
     dealt = np.concatenate(dealt)
-    sizes = np.array([len(strings[n]) + 1 for n in dealt])
-    offsets = offsets_of(sizes)
-    room = np.repeat(offsets[1:] - 1, sizes) - np.arange(offsets[-1])
-    repeats = np.repeat(np.asarray(copies)[dealt] > 1, sizes) & (room >= length)
-
+    offsets = offsets_of([len(strings[n]) + 1 for n in dealt])
     bases = offsets_of([len(shard.positions) for shard in transforms])
     positions = np.concatenate([shard.positions + n for shard, n in zip(transforms, bases)])
-    in_interval = np.flatnonzero(common >= length)
-    repeats[positions[interleave[in_interval]]] = True
-    repeats[positions[interleave[in_interval + 1]]] = True
-
-    edges = np.flatnonzero(np.diff(repeats, prepend=False))
-    first, beyond = edges[0::2], edges[1::2]
-    owner = offsets.searchsorted(first, "right") - 1
-    return dealt[owner], first - offsets[owner], beyond - offsets[owner] + length - 1
+    merged_row = np.empty_like(positions)
+    merged_row[positions[interleave]] = np.arange(len(positions))
+
+    for length, (starts, ends) in parts.items():
+        origins = offsets[:-1] + starts[dealt]
+        counts = np.maximum((ends - starts)[dealt] - length + 1, 0)
+        windows = np.repeat(origins, counts) + count_within(counts)
+        intervals = offsets_of(common < length)[merged_row[windows]]
+        sightings = np.bincount(intervals, np.repeat(np.asarray(copies)[dealt], counts))
+        repeats = np.zeros(len(positions), bool)
+        repeats[windows] = sightings[intervals] > 1
+
+        edges = np.flatnonzero(np.diff(repeats, prepend=False))
+        first, beyond = edges[0::2], edges[1::2]
+        owner = offsets.searchsorted(first, "right") - 1
+        yield dealt[owner], first - origins[owner], beyond - origins[owner] + length - 1
 
 
 def _first_blocks(symbols: np.ndarray) -> np.ndarray:

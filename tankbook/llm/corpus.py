@@ -1,5 +1,8 @@
 """What the corpus operators share: their tables, the identity of a row, and safe lookups."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 500_000
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
@@ -63,3 +67,14 @@ def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame
     """The rows, unchanged, whose ``key`` is not in the ``key`` column of a stored table."""
     unwanted = broadcast_if_small(unwanted.select("key"))
     return rows.join(unwanted, key == unwanted["key"], "left_anti")
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle files when it ends, for jobs whose results are stored."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)

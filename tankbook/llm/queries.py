@@ -26,6 +26,8 @@ SHARD_COUNT = 24
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SHORTEST_VARIANT = 6
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 4 * PASSAGE_WORDS
 
 _ID_BYTES = 8
 
@@ -91,15 +93,24 @@ def quality_verdicts(spark: SparkSession, data: str) -> DataFrame:
 
 
 def passage_removal(spark: SparkSession, data: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of what remains."""
+    """How much of each document lies in repeats of 400 bytes, and a digest of what remains.
+
+    A passage of 50 short words has fewer bytes, and stays. So ``n_repeated`` also counts the bytes
+    in repeats of 200, and ``repeats_passage`` says whether one of those has over 50 words.
+    """
     docs = read_table(spark, data, "documents")
     whole = docs.select(
         row_key(docs).alias("key"),
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
         F.sha2(text_or_empty(), 256).alias("whole_sha256"),
     )
-    cut = repeated_passages.find_repeats(docs).selectExpr(
-        "key", "length(kept) AS n_kept", "size(spans) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    cut = repeated_passages.find_repeats(docs, reported_bytes=PASSAGE_BYTES).selectExpr(
+        "key",
+        "length(kept) AS n_kept",
+        "size(spans) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+        "array_max(reported.n_words) AS most_words",
+        "aggregate(reported, 0L, (n, span) -> n + span.end - span.start) AS n_repeated",
     )
     return whole.join(cut, "key", "left").selectExpr(
         "key.id AS doc_id",
@@ -107,6 +118,8 @@ def passage_removal(spark: SparkSession, data: str) -> DataFrame:
         "coalesce(n_bytes - n_kept, 0) AS n_removed",
         "coalesce(n_spans, 0L) AS n_spans",
         "coalesce(kept_sha256, whole_sha256) AS kept_sha256",
+        f"coalesce(most_words > {PASSAGE_WORDS}, false) AS repeats_passage",
+        "coalesce(n_repeated, 0) AS n_repeated",
     )
 
 

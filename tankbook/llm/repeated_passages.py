@@ -8,23 +8,28 @@ transforms and reads off the repeated intervals. Hashes only route; bytes decide
 A passage that very many documents share gives its anchors too many pieces for one task. Those
 pieces are cut again with longer anchors, and at last with anchors as long as the window, which
 leaves one distinct piece to each. So every group is bounded, and no window is left out.
+
+Shorter repeats can be reported as well. They are read off the same merged transforms.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, starmap
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tankbook.frames import stack
 from tankbook.llm import bwt
 from tankbook.llm.anchors import cut_pieces
 from tankbook.llm.batches import bounded
-from tankbook.llm.corpus import broadcast_if_small, row_key, text_or_empty
+from tankbook.llm.corpus import broadcast_if_small, row_key, shuffles_released, text_or_empty
 from tankbook.partitioning import look_up, spread_evenly
+from tankbook.schemas import columns
 from tankbook.shipping import ship_with_tasks
 from tankbook.sources.scratch import materialize, short_lived_folder
 
@@ -32,30 +37,57 @@ ship_with_tasks(__name__)
 
 _MERGED_AT_ONCE = 1 << 15
 _BATCH_BYTES = 4 << 20
-
-
-def find_repeats(docs: DataFrame, min_bytes: int = 400, group_bytes: int = 1 << 19) -> DataFrame:
-    """One row for each document with repeats: its ``key``, ``spans`` and the ``kept`` bytes.
+_INNER = ["inner_start", "inner_end"]
+_SPAN = {"start": pa.int64(), "end": pa.int64()}
+_RESULT = pa.schema(
+    {
+        "kept": pa.binary(),
+        "spans": pa.list_(pa.struct(_SPAN)),
+        "reported": pa.list_(pa.struct(_SPAN | {"n_words": pa.int64()})),
+    }
+)
+
+
+def find_repeats(
+    docs: DataFrame,
+    min_bytes: int = 400,
+    group_bytes: int = 1 << 19,
+    reported_bytes: int | None = None,
+) -> DataFrame:
+    """One row for each document with repeats: ``key``, the ``kept`` bytes, ``spans``, ``reported``.
 
     A byte of the UTF-8 text is removed if ``min_bytes`` around it also start anywhere else, in the
     same document or another, so the first occurrence goes as well. ``spans`` are the maximal
-    removed runs, as ``start`` and exclusive ``end``. Null, empty and short texts have none. A
-    repeated row is a repeat of itself and is listed once. Further columns are ignored.
-    ``group_bytes`` bounds the distinct pieces of one anchor and doesn't change the result.
+    removed runs, as ``start`` and exclusive ``end``. ``reported`` are the runs, with ``n_words``,
+    that a length of ``reported_bytes``, at most half as much, would remove. They stay in the text.
+
+    Null, empty and short texts have no repeats, nor has an empty table. A repeated row is a repeat
+    of itself and is listed once. Further columns are ignored. A text takes about four times its
+    size in memory. ``group_bytes`` bounds the distinct pieces of one anchor and doesn't change the
+    result.
     """
     if not 1 <= min_bytes <= _MERGED_AT_ONCE or group_bytes > bwt.MOST_SHARD_SYMBOLS:
         raise ValueError("The passage length or the group size is out of range.")
+    if reported_bytes is not None and not 1 <= reported_bytes <= min_bytes / 2:
+        raise ValueError("Reported repeats can be at most half as long as removed ones.")
+    windows = [reported_bytes, min_bytes] if reported_bytes else [min_bytes]
     texts = docs.select(
         row_key(docs).alias("key"),
         text_or_empty().cast("binary").alias("bytes"),
         F.lit(1).cast("long").alias("copies"),
     )
-    anchor_lengths = sorted({-(-min_bytes // 4), min_bytes - min_bytes // 12, min_bytes})
-    suspects, spans = _search(texts, min_bytes, anchor_lengths, group_bytes)
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    marked = suspects.select("key", "bytes").join(spans.groupBy("key").agg(in_order), "key")
-    result = marked.withColumnRenamed("bytes", "kept").schema
-    return marked.dropDuplicates(["key"]).mapInArrow(_cut_out, result)
+    with shuffles_released(docs.sparkSession):
+        suspects, spans = _search(texts, windows, -(-windows[0] // 4), group_bytes)
+
+    def in_order(window: int) -> Column:
+        span = F.when(F.col("window") == window, F.struct("start", "end"))
+        return F.sort_array(F.collect_set(span))
+
+    spans = spans.groupBy("key")
+    spans = spans.agg(in_order(min_bytes).alias("spans"), in_order(windows[0]).alias("reported"))
+    marked = suspects.select("key", "bytes").join(spans, "key").dropDuplicates(["key"])
+    result = columns(texts.select("key").schema, from_arrow_schema(_RESULT))
+    return marked.mapInArrow(_cut_out, result)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -67,85 +99,120 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
 
 def _search(
-    texts: DataFrame, window: int, anchor_lengths: list[int], group_bytes: int
+    texts: DataFrame, windows: list[int], anchor_length: int, group_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The texts that may hold repeats, and ``key``, ``start`` and ``end`` of overlapping spans."""
-    suspects = _suspects(texts, window, anchor_lengths[0])
+    """The texts that may hold repeats, and their overlapping spans for each ``window``."""
+    suspects = _suspects(texts, windows, anchor_length)
     piece = F.substring("bytes", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
-    digest = F.substring(F.unhex(F.sha2("bytes", 256)), 1, 16)
+    labelled = F.concat(F.concat_ws(" ", *_INNER, F.lit("")).cast("binary"), "bytes")
+    digest = F.substring(F.unhex(F.sha2(labelled, 256)), 1, 16)
     pieces = suspects.select("*", F.inline("pieces")).withColumn("bytes", piece)
-    distinct = pieces.groupBy("anchor", "bytes").agg(F.sum("copies").alias("copies"))
+    distinct = pieces.groupBy("anchor", "bytes", *_INNER).agg(F.sum("copies").alias("copies"))
     distinct = materialize(distinct.withColumn("key", digest), "pieces")
 
     found = []
-    if len(anchor_lengths) > 1:
+    if anchor_length < windows[-1]:
         sizes = distinct.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size"))
         crowded = materialize(sizes.where(F.col("size") > group_bytes), "crowded")
         if not crowded.isEmpty():
             crowded = broadcast_if_small(crowded)
             too_many = distinct.join(crowded, "anchor", "left_semi").drop("anchor")
+            too_many = materialize(too_many, "pieces")
             distinct = distinct.join(crowded, "anchor", "left_anti")
-            found.append(_search(too_many, window, anchor_lengths[1:], group_bytes)[1])
-    found.append(materialize(_merge_groups(distinct, window), "spans"))
-
-    # A piece is shorter than two windows, so its spans overlap and make one.
-    extent = [F.min("start").alias("start"), F.max("end").alias("end")]
-    in_piece = stack(*found).groupBy(F.col("key").alias("piece")).agg(*extent)
-    places = pieces.select("key", F.col("start").alias("origin"), digest.alias("piece"))
-    spans = look_up(places, in_piece, ["piece"])
-    return suspects, spans.selectExpr("key", "origin + start AS start", "origin + end AS end")
-
-
-def _suspects(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
+            inner = F.expr("substring(bytes, int(inner_start) + 1, int(inner_end - inner_start))")
+            for window, part in zip(windows, [inner, F.col("bytes")]):
+                nearly_whole = window - window // 12
+                longer = nearly_whole if nearly_whole > anchor_length else window
+                parts = too_many.select("key", part.alias("bytes"), "copies")
+                found.append(_search(parts, [window], longer, group_bytes)[1])
+    found.append(materialize(_merge_groups(distinct, windows), "spans"))
+
+    # Spans that start less than a window apart overlap, and make one.
+    in_piece = stack(*found).withColumn("stretch", F.expr("start div window"))
+    in_piece = in_piece.groupBy(F.col("key").alias("piece"), "window", "stretch")
+    in_piece = in_piece.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    places = pieces.withColumn("piece", digest)
+    places = places.selectExpr("key", "piece", "start AS origin", "inner_start")
+    origin = f"origin + if(window = {windows[0]}, inner_start, 0)"
+    moved = [f"{origin} + {bound} AS {bound}" for bound in _SPAN]
+    return suspects, look_up(places, in_piece, ["piece"]).selectExpr("key", "window", *moved)
+
+
+def _suspects(texts: DataFrame, windows: list[int], anchor_length: int) -> DataFrame:
     """The texts with ``pieces`` whose anchor is seen more than once."""
-    pieces = F.collect_set(F.struct("start", "length", "anchor")).alias("pieces")
+    pieces = F.collect_set(F.struct("start", "length", "anchor", *_INNER)).alias("pieces")
     with short_lived_folder(texts.sparkSession, "anchors") as scratch:
-        cuts = materialize(cut_pieces(texts, window, anchor_length), "cuts", scratch)
+        cuts = materialize(cut_pieces(texts, windows, anchor_length), "cuts", scratch)
         shared = cuts.groupBy("anchor").agg(F.sum("sightings").alias("n")).where("n > 1")
         wanted = cuts.join(materialize(shared, "shared", scratch), "anchor", "left_semi")
-        return materialize(texts.join(wanted.groupBy("key").agg(pieces), "key"), "suspects")
+        wanted = materialize(wanted.groupBy("key").agg(pieces), "wanted")
+    return materialize(texts.join(wanted.hint("merge"), "key"), "suspects")
 
 
-def _merge_groups(pieces: DataFrame, window: int) -> DataFrame:
+def _merge_groups(pieces: DataFrame, windows: list[int]) -> DataFrame:
     """The repeated spans within pieces, from one merge for every few whole anchor groups."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
-            _, keys, strings, copies = zip(*rows)
-            owner, start, end = bwt.repeated_spans(strings, copies, window)
-            yield pa.record_batch({"key": pa.array(keys).take(owner), "start": start, "end": end})
-
-    grouped = spread_evenly(pieces.select("anchor", "key", "bytes", "copies"), "anchor")
+            _, keys, strings, *inner, copies = zip(*rows)
+            whole = np.array([[0] * len(strings), [*map(len, strings)]])
+            parts = dict(zip(windows, [np.array(inner), whole]))
+            if min(copies) > 1:
+                found = starmap(_whole_parts, parts.items())
+            else:
+                found = bwt.repeated_spans(strings, copies, parts)
+            for window, (owner, *span) in zip(windows, found):
+                values = [pa.array(keys).take(owner), np.full(len(owner), window), *span]
+                yield pa.record_batch(values, names=["key", "window", *_SPAN])
+
+    grouped = spread_evenly(pieces.select("anchor", "key", "bytes", *_INNER, "copies"), "anchor")
     return grouped.sortWithinPartitions("anchor").mapInArrow(
-        search, "key binary, start long, end long"
+        search, "key binary, window long, start long, end long"
     )
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """A few groups at a time. Those whose pieces all have copies come apart, needing no merge."""
     batches = bounded(batches, "bytes", _BATCH_BYTES)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    gathered, size = [], 0
-    for _, group in groupby(rows, itemgetter(0)):
-        for row in group:
-            gathered.append(row)
-            size += len(row[2])
-        if size >= _MERGED_AT_ONCE:
-            yield gathered
-            gathered, size = [], 0
-    if gathered:
-        yield gathered
+    gathered, sizes = defaultdict(list), Counter()
+    for _, members in groupby(rows, itemgetter(0)):
+        group = list(members)
+        all_copied = all(copies > 1 for *_, copies in group)
+        gathered[all_copied] += group
+        sizes[all_copied] += sum(len(row[2]) for row in group)
+        if sizes[all_copied] >= _MERGED_AT_ONCE:
+            del sizes[all_copied]
+            yield gathered.pop(all_copied)
+    yield from gathered.values()
+
+
+def _whole_parts(window: int, parts: bwt.Parts) -> tuple[np.ndarray, ...]:
+    sizes = parts[1] - parts[0]
+    owner = np.flatnonzero(sizes >= window)
+    return owner, np.zeros_like(owner), sizes[owner]
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each text's sorted spans where they overlap or touch, and keep what lies between."""
+    """Keep what lies between each text's spans, and count the words of the reported ones."""
+
+    def result(text: bytes, spans: pa.Scalar, reported: pa.Scalar) -> tuple:
+        starts, ends = _joined(spans)
+        kept = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
+        counted = [(a, b, len(text[a:b].split())) for a, b in zip(*_joined(reported))]
+        return kept, list(zip(starts, ends)), counted
+
     for batch in bounded(batches, "bytes", _BATCH_BYTES):
-        joined, kept = [], []
-        for text, spans in zip(batch["bytes"].to_pylist(), batch["spans"]):
-            starts, ends = (column.to_numpy() for column in spans.values.flatten())
-            ends = np.maximum.accumulate(ends)
-            gaps = np.flatnonzero(starts[1:] > ends[:-1])
-            starts, ends = starts[[0, *(gaps + 1)]].tolist(), ends[[*gaps, -1]].tolist()
-            joined.append(list(zip(starts, ends)))
-            kept.append(b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])))
-        joined = pa.array(joined, batch["spans"].type)
-        yield pa.record_batch({"key": batch["key"], "kept": kept, "spans": joined})
+        schema = _RESULT.insert(0, batch.schema.field("key"))
+        results = map(result, batch["bytes"].to_pylist(), batch["spans"], batch["reported"])
+        yield pa.record_batch([batch["key"], *zip(*results)], schema=schema)
+
+
+def _joined(spans: pa.Scalar) -> tuple[list[int], list[int]]:
+    """The starts and ends of sorted spans, once those that overlap or touch are joined."""
+    if not len(spans):
+        return [], []
+    starts, ends = (column.to_numpy() for column in spans.values.flatten())
+    ends = np.maximum.accumulate(ends)
+    gaps = np.flatnonzero(starts[1:] > ends[:-1])
+    return starts[[0, *(gaps + 1)]].tolist(), ends[[*gaps, -1]].tolist()

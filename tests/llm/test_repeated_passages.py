@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tankbook.llm import bwt, queries, repeated_passages
+from tankbook.llm import anchors, bwt, queries, repeated_passages
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import COLUMNS, doc, frame, odd_rows, prose, with_clashes
 
@@ -35,7 +35,9 @@ def plain_removal(rows, length):
         kept = bytearray(text)
         for start, end in reversed(spans):
             del kept[start:end]
-        yield {"id": row["doc_id"], "size": len(text), "spans": spans, "kept": bytes(kept)}
+        words = max((len(text[start:end].split()) for start, end in spans), default=0)
+        sizes = {"size": len(text), "most_words": words}
+        yield {"id": row["doc_id"], "spans": spans, "kept": bytes(kept), **sizes}
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +47,9 @@ def corpus():
     texts += [f"1{letters[:400]}2", f"3{letters[:400]}4", f"5{letters[400:799]}", letters[400:799]]
     texts += [f"{letters[800:1250]} within {letters[800:1250]}", "z" * 401, "y" * 400]
     texts += ["ha " * 15_000, f"é{letters[1300:1700]}é", f"©{letters[1300:1700]}è"]
+    many_words = " ".join(letters[at : at + 3] for at in range(1800, 1965, 3))
+    for n, short in enumerate([many_words, letters[2000:2200]] * 2, 1):
+        texts.append(f"{prose(-n, 40)} {short} {prose(-n - 0.5, 40)}")
     return [doc(n, text) for n, text in enumerate(texts)] + odd_rows()
 
 
@@ -66,13 +71,24 @@ def test_merged_transforms_give_the_sorted_suffixes_and_their_common_prefixes(fi
 @given(STRINGS, st.integers(1, 9), st.booleans())
 def test_spans_within_a_group_cover_the_repeated_windows(strings, length, first_twice):
     copies = [1 + first_twice] + [1] * (len(strings) - 1)
-    found = zip(*bwt.repeated_spans(strings, copies, length))
+    whole = np.array([(0, len(string)) for string in strings]).T
+    found = zip(*next(bwt.repeated_spans(strings, copies, {length: whole, 2 * length: whole})))
     wanted = zip(range(len(strings)), plain_spans(strings + strings[:first_twice], length))
     assert {(n, at) for n, start, end in found for at in range(start, end)} == {
         (n, at) for n, spans in wanted for span in spans for at in range(*span)
     }
 
 
+@given(st.text("abc", min_size=8, max_size=120).map(str.encode))
+def test_each_window_of_either_length_belongs_to_exactly_one_piece(text):
+    long, short = [], []
+    pieces = anchors._pieces(np.frombuffer(text, np.uint8), 0, [8, 16], 2)
+    for start, length, _, inner_start, inner_end, _ in zip(*pieces):
+        long += range(start, start + length - 15)
+        short += range(start + inner_start, start + inner_end - 7)
+    assert (sorted(long), sorted(short)) == ([*range(len(text) - 15)], [*range(len(text) - 7)])
+
+
 @pytest.mark.parametrize("length, group_bytes", [(400, 1500), (23, 1 << 19)])
 def test_repeats_equal_a_count_of_all_windows(spark, corpus, length, group_bytes):
     repeats = repeated_passages.find_repeats(frame(spark, corpus), length, group_bytes)
@@ -84,6 +100,13 @@ def test_repeats_equal_a_count_of_all_windows(spark, corpus, length, group_bytes
     assert Counter(found) == Counter(row for row in wanted if row[1])
 
 
+def test_shorter_repeats_equal_a_count_of_their_own_in_crowded_groups_too(spark, corpus):
+    repeats = rows_of(repeated_passages.find_repeats(frame(spark, corpus), 400, 1500, 200))
+    for column, length in {"spans": 400, "reported": 200}.items():
+        found = {(r["key"]["id"], s["start"], s["end"]) for r in repeats for s in r[column]}
+        assert found == {(r["id"], *s) for r in plain_removal(corpus, length) for s in r["spans"]}
+
+
 def test_removal_keeps_all_rows_and_columns(spark):
     passage = prose("shared", 80)
     rows = [doc(1, f"ab{passage}é"), doc(2, f"{passage}èz"), doc(3, None), doc(4, "short")]
@@ -104,7 +127,11 @@ def test_the_query_digests_what_remains_of_every_document(spark, corpus, tmp_pat
             "n_removed": row["size"] - len(row["kept"]),
             "n_spans": len(row["spans"]),
             "kept_sha256": hashlib.sha256(row["kept"]).hexdigest(),
+            "repeats_passage": short["most_words"] > 50,
+            "n_repeated": short["size"] - len(short["kept"]),
         }
-        for row in plain_removal(corpus, 400)
+        for row, short in zip(plain_removal(corpus, 400), plain_removal(corpus, 200))
     ]
+    only_short = [row for row in wanted if row["n_repeated"] and not row["n_removed"]]
+    assert {row["repeats_passage"] for row in only_short} == {False, True}
     assert_same_rows(queries.passage_removal(spark, str(tmp_path)), wanted)
