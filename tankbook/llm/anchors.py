@@ -33,19 +33,19 @@ def cut_pieces(texts: DataFrame, windows: Sequence[int], anchor_length: int) ->
     Its ``anchor`` comes with ``sightings``, which is above 1 if the text has copies or shows that
     anchor again. A window can only be a repeat if its anchor's sightings add up to more than 1.
     """
+    sizes = windows, anchor_length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "bytes", _BATCH_BYTES):
             data, offsets = raw_bytes(batch["bytes"])
-            rows, found = [], []
-            for row, text in enumerate(np.split(data, offsets[1:-1])):
-                for start in range(0, len(text) - min(windows) + 1, _WINDOWS_AT_ONCE):
-                    stretch = text[start : start + _WINDOWS_AT_ONCE + max(windows) - 1]
-                    rows.append(row)
-                    found.append(_pieces(stretch, start, windows, anchor_length))
+            found = [
+                _pieces(data[at : at + _WINDOWS_AT_ONCE + max(windows) - 1], at, offsets, *sizes)
+                for at in range(0, len(data) - min(windows) + 1, _WINDOWS_AT_ONCE)
+            ]
             if found:
-                rows = np.repeat(rows, [len(pieces[0]) for pieces in found])
                 columns = dict(zip(_COLUMNS, map(np.concatenate, zip(*found))))
+                rows = offsets.searchsorted(columns["start"], "right") - 1
+                columns["start"] -= offsets[rows]
                 columns["sightings"] *= batch["copies"].to_numpy()[rows]
                 yield pa.record_batch({"key": batch["key"].take(rows), **columns})
 
@@ -55,7 +55,10 @@ def cut_pieces(texts: DataFrame, windows: Sequence[int], anchor_length: int) ->
     return texts.select("key", "bytes", "copies").mapInArrow(cut, schema)
 
 
-def _pieces(text: np.ndarray, origin: int, windows: Sequence[int], anchor_length: int) -> tuple:
+def _pieces(
+    text: np.ndarray, origin: int, offsets: np.ndarray, windows: Sequence[int], anchor_length: int
+) -> tuple:
+    """The columns for a stretch that begins at ``origin`` in texts which meet at ``offsets``."""
     hashes = text * np.uint64(_BASE)
     for step in _doubling_steps(anchor_length):
         hashes = hashes[:-step] * np.uint64(pow(_BASE, step, 1 << 64)) + hashes[step:]
@@ -65,7 +68,7 @@ def _pieces(text: np.ndarray, origin: int, windows: Sequence[int], anchor_length
     for window in sorted(window for window in windows if window <= len(text)):
         for step in _doubling_steps(window - anchor_length + 1, reach):
             smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
-        starts, counts = _runs(smallest[:_WINDOWS_AT_ONCE], reach)
+        starts, counts = _runs(smallest[:_WINDOWS_AT_ONCE], offsets - origin, window, reach)
         runs.append(np.stack([counts + (window - 1), starts, smallest[starts]]))
     runs = np.concatenate(runs, axis=1)
     lengths, starts, anchors = runs[:, np.lexsort((-runs[0], *runs[1:]))]
@@ -76,21 +79,28 @@ def _pieces(text: np.ndarray, origin: int, windows: Sequence[int], anchor_length
     inner[:, hosts] = inner[:, hosts + 1]
     pieces = np.delete([origin + starts, lengths, anchors, *(inner - starts)], hosts + 1, axis=1)
 
-    rivals = np.sort(hashes[hashes <= anchors[-1]])
+    # Only a hash that ends like some anchor can equal one.
+    is_ending = np.zeros(1 << 16, bool)
+    is_ending[anchors.astype(np.uint16)] = True
+    rivals = np.sort(hashes[is_ending.take(hashes.astype(np.uint16))])
     return *pieces, rivals.searchsorted(pieces[2], "right") - rivals.searchsorted(pieces[2])
 
 
-def _runs(anchors: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of windows with one anchor starts, and how many it has."""
-    changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-    bounds = np.concatenate([[0], changes, [len(anchors)]])
-    starts, counts = bounds[:-1], bounds[1:] - bounds[:-1]
-    if counts.max() > longest:
-        # Only periodic text keeps an anchor this long. Cutting it bounds the size of a piece.
-        parts = -(-counts // longest)
-        starts = np.repeat(starts, parts) + count_within(parts) * longest
-        counts = np.diff(starts, append=len(anchors))
-    return starts, counts
+def _runs(
+    anchors: np.ndarray, offsets: np.ndarray, window: int, longest: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of one text's windows with one anchor starts, and how many it has."""
+    is_start = np.concatenate([[True], anchors[1:] != anchors[:-1]])
+    edges = np.concatenate([offsets, offsets - (window - 1)])
+    is_start[edges[(edges >= 0) & (edges < len(anchors))]] = True
+    starts = np.flatnonzero(is_start)
+    fits = starts + window <= offsets[offsets.searchsorted(starts, "right")]
+    starts, counts = starts[fits], np.diff(starts, append=len(anchors))[fits]
+
+    # Only periodic text keeps an anchor for longer. Cutting it bounds the size of a piece.
+    parts = -(-counts // longest)
+    passed = count_within(parts) * longest
+    return np.repeat(starts, parts) + passed, np.minimum(np.repeat(counts, parts) - passed, longest)
 
 
 def _doubling_steps(length: int, covered: int = 1) -> Iterator[int]:

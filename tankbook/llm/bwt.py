@@ -18,9 +18,9 @@ from tankbook.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Two ranks and a position are sorted as one 64-bit number.
-_RANK_BITS = 21
-MOST_SHARD_SYMBOLS = 1 << (_RANK_BITS - 1)
+# A position and at least two ranks are sorted as one 64-bit number.
+_KEY_BITS = 63
+MOST_SHARD_SYMBOLS = 1 << (_KEY_BITS // 3 - 1)
 
 _END = 0
 
@@ -42,41 +42,50 @@ def transform(strings: Sequence[bytes]) -> Transform:
     if len(symbols) > MOST_SHARD_SYMBOLS:
         raise ValueError("These strings are too long for one shard.")
 
-    rank, position, stride = _first_blocks(symbols), np.arange(len(symbols)), 1
-    while True:
-        keys = rank << 2 * _RANK_BITS | position
-        keys[:-stride] |= rank[stride:] << _RANK_BITS
-        keys.sort()
-        order, numbers = keys & (1 << _RANK_BITS) - 1, _number_runs(keys >> _RANK_BITS)
-        if numbers[-1] == len(symbols) - 1:
-            return Transform(symbols[order - 1], order)
-        rank[order] = numbers
-        stride *= 2
-
-
-def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    # Prefix doubling, on only those rows that are still tied (Larsson and Sadakane, 2007).
+    rank, order, stride = _first_blocks(symbols), np.arange(len(symbols)), 1
+    tied, bits = order.copy(), max(len(symbols), int(rank.max())).bit_length()
+    while len(tied):
+        suffixes = order[tied]
+        keys = rank[suffixes]
+        for step in range(1, _KEY_BITS // bits - 1):
+            keys = keys << bits | rank.take(suffixes + step * stride, mode="clip")
+        keys, stride = np.sort(keys << bits | suffixes), stride * (_KEY_BITS // bits - 1)
+        order[tied] = suffixes = keys & (1 << bits) - 1
+        keys >>= bits
+        is_border = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
+        rank[suffixes] = np.maximum.accumulate(tied * is_border[:-1])
+        tied = tied[~(is_border[:-1] & is_border[1:])]
+    return Transform(symbols[order - 1], order)
+
+
+def merge(
+    transforms: Sequence[np.ndarray], depth: int, shortest: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
     """Interleave transforms until their rows are in order of at least ``depth`` symbols.
 
     Rows are numbered through all transforms. Returns them in merged order, and the length of the
-    common prefix of each with the next, up to ``depth``.
+    common prefix of each with the next, up to ``depth``. One below ``shortest`` may be given as 0.
     """
     # Sorting a transform gives each row's first symbol and the row of the suffix after it.
     starts = offsets_of([len(symbols) for symbols in transforms])
     ahead = np.concatenate([s.argsort(kind="stable") + n for s, n in zip(transforms, starts)])
     block = _first_blocks(np.concatenate(transforms)[ahead])
 
-    passes = []
+    passes, bound = [], int(block.max()) + 1
     while not passes or 1 << len(passes) < depth:
-        passes.append((block.astype(np.int32), ahead.astype(np.int32)))
-        keys = block << 32 | block[ahead]
-        # The keys are one ascending run per shard, which a stable sort does nothing but merge.
-        interleave = keys.argsort(kind="stable")
-        numbers = _number_runs(keys[interleave])
-        block[interleave] = numbers
-        ahead = ahead[ahead]
-
-    common = np.full(len(interleave) - 1, depth)
-    borders = np.flatnonzero(np.diff(numbers))
+        passes.append((block, ahead))
+        block, ahead, bound = block * bound + block.take(ahead), ahead.take(ahead), bound**2
+        # Block numbers are only made consecutive when the next pass has no room for them.
+        if bound**2 >> _KEY_BITS or 1 << len(passes) >= depth:
+            # They are one ascending run per shard, which a stable sort does nothing but merge.
+            interleave = block.argsort(kind="stable")
+            block[interleave] = numbers = _number_runs(block.take(interleave))
+            bound = int(numbers[-1]) + 1
+
+    common = np.where(numbers[1:] == numbers[:-1], depth, 0)
+    coarse = passes[: shortest.bit_length()][-1][0].take(interleave)
+    borders = np.flatnonzero((coarse[1:] == coarse[:-1]) & (common == 0))
     a, b, matched = interleave[borders], interleave[borders + 1], np.zeros(len(borders), int)
     for level, (block, ahead) in reversed(list(enumerate(passes))):
         alike = np.flatnonzero(block[a] == block[b])
@@ -96,7 +105,7 @@ def repeated_spans(
     """
     dealt = [np.arange(first, len(strings), shards) for first in range(min(shards, len(strings)))]
     transforms = [transform([strings[n] for n in hand]) for hand in dealt]
-    interleave, common = merge([shard.symbols for shard in transforms], max(parts))
+    interleave, common = merge([shard.symbols for shard in transforms], max(parts), min(parts))
 
     dealt = np.concatenate(dealt)
     offsets = offsets_of([len(strings[n]) + 1 for n in dealt])

@@ -35,7 +35,8 @@ from tankbook.sources.scratch import materialize, short_lived_folder
 
 ship_with_tasks(__name__)
 
-_MERGED_AT_ONCE = 1 << 15
+_LONGEST_WINDOW = 1 << 15
+_MERGED_AT_ONCE = 1 << 13
 _BATCH_BYTES = 4 << 20
 _INNER = ["inner_start", "inner_end"]
 _SPAN = {"start": pa.int64(), "end": pa.int64()}
@@ -66,7 +67,7 @@ def find_repeats(
     size in memory. ``group_bytes`` bounds the distinct pieces of one anchor and doesn't change the
     result.
     """
-    if not 1 <= min_bytes <= _MERGED_AT_ONCE or group_bytes > bwt.MOST_SHARD_SYMBOLS:
+    if not 1 <= min_bytes <= _LONGEST_WINDOW or group_bytes > bwt.MOST_SHARD_SYMBOLS:
         raise ValueError("The passage length or the group size is out of range.")
     if reported_bytes is not None and not 1 <= reported_bytes <= min_bytes / 2:
         raise ValueError("Reported repeats can be at most half as long as removed ones.")

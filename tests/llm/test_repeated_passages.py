@@ -82,7 +82,8 @@ def test_spans_within_a_group_cover_the_repeated_windows(strings, length, first_
 @given(st.text("abc", min_size=8, max_size=120).map(str.encode))
 def test_each_window_of_either_length_belongs_to_exactly_one_piece(text):
     long, short = [], []
-    pieces = anchors._pieces(np.frombuffer(text, np.uint8), 0, [8, 16], 2)
+    data, offsets = np.frombuffer(text, np.uint8), np.array([0, len(text)])
+    pieces = anchors._pieces(data, 0, offsets, [8, 16], 2)
     for start, length, _, inner_start, inner_end, _ in zip(*pieces):
         long += range(start, start + length - 15)
         short += range(start + inner_start, start + inner_end - 7)
