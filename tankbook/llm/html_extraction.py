@@ -6,9 +6,9 @@ changes from page to page, such as adverts and comments, so lines that the marku
 from the article go as well.
 
 Only hashes of lines are sorted and compared, in blocks of a fixed number of pages, so a huge host
-is spread like any other. Equal pages are compared once, and a page amid near copies of itself
-searches on, block by block, until it has its partners or the host ends. The pages are read a second
-time to apply the deletions.
+is spread like any other. Equal pages are compared once, and a run of near copies takes one place in
+the order. A page that still sees only copies of itself searches on, block by block, until it has
+its partners or the host ends. The pages are read a second time to apply the deletions.
 """
 
 import heapq
@@ -26,7 +26,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tankbook.llm.alignment import common_subsequence
 from tankbook.llm.batches import bounded
 from tankbook.llm.corpus import BROADCAST_ROWS, row_key
-from tankbook.llm.html_lines import Line, Zone, visible_lines
+from tankbook.llm.html_lines import Line, visible_lines
+from tankbook.llm.html_zones import Zone
 from tankbook.partitioning import look_up
 from tankbook.shipping import ship_with_tasks
 from tankbook.sources.scratch import materialize
@@ -37,6 +38,7 @@ ship_with_tasks(__name__)
 _URL = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _PAGES_PER_BLOCK = 200
 _BATCH_BYTES = 2 << 20
+_WEIGHT_BITS = 24
 _SKETCH = pa.schema(
     {
         "hashes": pa.list_(pa.int64()),
@@ -60,10 +62,12 @@ def extract_main_text(pages: DataFrame, neighbours: int = 6) -> DataFrame:
     every page within twice that reach must share it, and there must be ``neighbours`` of them.
 
     Copies take up none of the reach, however many there are. Equal pages of a host count as one, at
-    the first of their paths, and get equal results. A path has one vote, that of its fullest page.
+    the first of their paths, and get equal results. A path has one vote, that of its fullest page,
+    and so has a run of paths that share their headline and most of their text.
 
     Null, empty and textless html give an empty text. A page without a URL, or alone on its host,
-    is judged by its markup. Repeated rows get equal results, and further columns are ignored.
+    is judged by its markup. Repeated rows get equal results, further columns are ignored, and an
+    empty table gives no rows. A page is parsed whole, in about ten times its size in memory.
     """
     if not 1 <= neighbours <= _PAGES_PER_BLOCK:
         raise ValueError(f"Between 1 and {_PAGES_PER_BLOCK} neighbours can be compared.")
@@ -132,11 +136,12 @@ def _template_lines(sketches: DataFrame, neighbours: int) -> DataFrame:
     """The ``key`` and the ``shared`` line numbers of the pages that lose candidates."""
     pages = sketches.groupBy(*_PAGE, *_SKETCH.names).agg(F.min("path").alias("path"))
     pages = materialize(pages, "pages")
-    fullest = F.max_by(F.struct("hashes", "headline"), F.struct(F.size("hashes"), "digest"))
+    fullest = F.max_by(F.struct(*_SKETCH.names), F.struct(F.size("hashes"), "digest"))
     paths = pages.groupBy("host", "path").agg(fullest.alias("fullest"))
-    paths = _numbered(paths.select("host", "path", "fullest.*"), "host", "path")
+    paths = _numbered(paths.select("host", "path", "fullest.*"))
     pages = pages.where(F.array_max("weights") > 0)
     pages = look_up(pages, paths.select("host", "path", "position"), ["host", "path"])
+    paths = paths.where("starts_run").drop("starts_run")
 
     verdicts = materialize(_near_verdicts(pages, paths, neighbours), "verdicts")
     undecided = verdicts.where("shared IS NULL")
@@ -257,16 +262,39 @@ def _by_block(
     return blocks.applyInArrow(run, from_arrow_schema(schema))
 
 
-def _numbered(rows: DataFrame, *order: str) -> DataFrame:
-    """Add each row's ``position`` in a total order, counted range by range."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    ranges = materialize(ranges.withColumns(marks), "ranges")
-    sizes = ranges.groupBy("range").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
-    before = F.sum("n").over(Window.orderBy("range")) - F.col("n")
+def _numbered(paths: DataFrame) -> DataFrame:
+    """Add each path's ``position`` in order, counted range by range, and whether it ``starts_run``.
+
+    A path that is a near copy of the one before it continues that one's run, at the same position.
+    """
+    # With a line's weight in the low bits of its hash, an intersection of sets can be weighed.
+    mask = (1 << _WEIGHT_BITS) - 1
+    lines = f"zip_with(hashes, weights, (h, w) -> shiftleft(h, {_WEIGHT_BITS}) | least(w, {mask}))"
+    in_order = Window.partitionBy("range").orderBy("host", "path")
+
+    def before(name: str) -> Column:
+        return F.lag(name).over(in_order)
+
+    def weight(lines: Column | str) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda n, line: n + line.bitwiseAND(mask))
+
+    same_story = (F.col("host") == before("host")) & (F.col("headline") == before("headline"))
+    shared = weight(F.array_intersect("earlier", "lines"))
+    is_copy = 2 * shared > F.greatest(weight("earlier"), weight("lines"))
+    kept = ["host", "path", "hashes", "headline", "starts_run"]
+    ranges = (
+        paths.repartitionByRange("host", "path")
+        .withColumns({"range": F.spark_partition_id(), "lines": F.expr(lines)})
+        .withColumn("earlier", F.when(same_story, before("lines")))
+        .withColumn("starts_run", ~is_copy.eqNullSafe(True))
+        .select(*kept, "range", F.count_if("starts_run").over(in_order).alias("run"))
+    )
+    ranges = materialize(ranges, "ranges")
+    sizes = ranges.groupBy("range").agg(F.max("run").alias("n"))
+    shift = F.sum("n").over(Window.orderBy("range")) - F.col("n") - 1
     # There is one range for each task that sorted.
-    shifts = F.broadcast(sizes.select("range", (before - F.col("first")).alias("shift")))
-    return ranges.join(shifts, "range").selectExpr(*rows.columns, "serial + shift AS position")
+    shifts = F.broadcast(sizes.select("range", shift.alias("shift")))
+    return ranges.join(shifts, "range").selectExpr(*kept, "run + shift AS position")
 
 
 def _by_nearness(page: dict, sides: Sequence[Sequence[dict]]) -> Iterator[dict]:

@@ -2,34 +2,22 @@
 
 import re
 from collections import Counter
-from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
+from tankbook.llm.html_zones import HEADINGS, Block, Part, Zone, assign_zones, part_for
 from tankbook.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Elements that end a block of text, that have no end tag, and that hold no part of an article.
+# Elements that end a block of text, and those that have no end tag.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p "
     "pre section summary table td th tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
-)
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-
-# Words by which a class, id or role announces page furniture, unless it says "has-" or the like.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
-    r"|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo"
-    r"|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
-)
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?"
@@ -39,15 +27,6 @@ _MARKUP = re.compile(
 )
 
 
-class Zone(IntEnum):
-    """What the markup says about a line, from least to most likely to be the article."""
-
-    FURNITURE = 0
-    UNMARKED = 1
-    MAIN = 2
-    ARTICLE = 3
-
-
 class Line(NamedTuple):
     text: str
     zone: Zone
@@ -69,30 +48,38 @@ def visible_lines(html: str) -> list[Line]:
             reader.open(name.lower(), attributes.lower())
     reader.text(html[position:])
     reader.end_block()
-    return reader.lines
+    assign_zones(reader.parts, reader.blocks)
+    return [Line(b.text, _zone(b), b.element, b.only_links) for b in reader.blocks]
+
+
+def _zone(block: Block) -> Zone:
+    """Of a header, only an article's own headings and paragraphs belong to it."""
+    zone, is_prose = block.part.zone, block.element == "p" or block.element in HEADINGS
+    return Zone.FURNITURE if block.in_header and not (is_prose and zone > Zone.UNMARKED) else zone
 
 
 class _Element(NamedTuple):
-    """An open element, its zone, and the name and zone of the block that it is part of."""
+    """An open element, its part of the page, and the name and part of the block that it is in."""
 
     name: str
-    zone: Zone
+    part: Part
     block: str
-    block_zone: Zone
+    block_part: Part
 
 
 class _Reader:
     def __init__(self):
-        self.lines: list[Line] = []
-        self._open = [_Element("", Zone.UNMARKED, "", Zone.UNMARKED)]
+        self.blocks: list[Block] = []
+        self.parts = [page := Part()]
+        self._open = [_Element("", page, "", page)]
         self._depth: Counter[str] = Counter()
-        self._parts: list[str] = []
+        self._texts: list[str] = []
         self._words_in_links: set[bool] = set()
 
     def text(self, raw: str) -> None:
         inner = self._open[-1]
-        if inner.zone >= inner.block_zone:
-            self._parts.append(text := unescape(raw))
+        if inner.part.region is inner.block_part.region:
+            self._texts.append(text := unescape(raw))
             if any(map(str.isalnum, text)):
                 self._words_in_links.add(self._depth["a"] > 0)
 
@@ -106,9 +93,11 @@ class _Reader:
         if name in _VOID or (name == "svg" and attributes.endswith("/")):
             return
         outer = self._open[-1]
-        zone = _zone(name, attributes, outer.zone)
-        block = (name, zone) if name in _BLOCKS else (outer.block, outer.block_zone)
-        self._open.append(_Element(name, zone, *block))
+        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        if (part := part_for(name, values, outer.part)) is not outer.part:
+            self.parts.append(part)
+        block = (name, part) if name in _BLOCKS else (outer.block, outer.block_part)
+        self._open.append(_Element(name, part, *block))
         self._depth[name] += 1
 
     def close(self, name: str) -> None:
@@ -123,28 +112,10 @@ class _Reader:
                 break
 
     def end_block(self) -> None:
-        if not self._parts:
+        if not self._texts:
             return
-        if text := " ".join("".join(self._parts).split()):
-            _, _, block, zone = self._open[-1]
-            if self._depth["header"] and not (block in _HEADINGS and zone > Zone.UNMARKED):
-                zone = Zone.FURNITURE
-            self.lines.append(Line(text, zone, block, self._words_in_links == {True}))
-        self._parts, self._words_in_links = [], set()
-
-
-def _zone(name: str, attributes: str, outer: Zone) -> Zone:
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")):
-        return Zone.FURNITURE
-    if name == "main" or values.get("role") == "main":
-        return max(outer, Zone.MAIN)
-    if outer == Zone.FURNITURE or name in _FURNITURE:
-        return Zone.FURNITURE
-    if values and name not in ("html", "body"):
-        if _FURNITURE_NAME.search(" ".join(values.get(key, "") for key in ("class", "id", "role"))):
-            return Zone.FURNITURE
-    if name == "article":
-        # An article inside another is a comment on it.
-        return Zone.FURNITURE if outer == Zone.ARTICLE else Zone.ARTICLE
-    return outer
+        if text := " ".join("".join(self._texts).split()):
+            _, _, element, part = self._open[-1]
+            only_links, in_header = self._words_in_links == {True}, self._depth["header"] > 0
+            self.blocks.append(Block(text, part, element, only_links, in_header))
+        self._texts, self._words_in_links = [], set()

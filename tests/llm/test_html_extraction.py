@@ -1,6 +1,8 @@
 import html
+import random
 import re
 from functools import cache
+from os.path import commonprefix
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -29,6 +31,16 @@ MARKED_UP = {
     '<div class="has-sidebar read">Text<p hidden>No</p><div id="comments"><p>Me too</div>': "Text",
     "<table><tr><td class=menu>Menu<td>Cell<td>Next</table>": "Cell\n\nNext",
     "<article><p><a href=/>A link alone</a><p>&lt;b&gt; &amp;amp;": "A link alone\n\n<b> &amp;",
+    'Stray<article class="post comments-open"><h1>Title</h1><p>Body</article>': "Title\n\nBody",
+    '<div class="content-sidebar-wrap"><article>Body</article><div class=sidebar>Side': "Body",
+    '<div class="content-sidebar-wrap"><h2>Title</h2><p>Body<div class=sidebar>': "Title\n\nBody",
+    "<form><nav>Menu</nav><p>Body<div class=ad>Buy this and that</div></form>": "Body",
+    '<form><label>Name</label></form><div class="ad"><p>Buy</div>': "",
+    '<article><section id="market-share">A</section><h2 id="social-history">B</h2>': "A\n\nB",
+    "<article><header><h1>Title</h1><p>Lead</header>Body</article>": "Title\n\nLead\n\nBody",
+    "<main><h1>Title</h1><p>The body</main><article>Teaser</article>": "Title\n\nThe body",
+    "<article><h1>Title</h1>The body</article><article>Teaser</article>": "Title\n\nThe body",
+    '<h1>T</h1><p>Body<div id="comments"><article>A long reply</article></div>': "T\n\nBody",
     "<div>" * 20_000 + "Deep": "Deep",
     "": "",
     None: "",
@@ -116,7 +128,8 @@ def near_copy(n):
     return templated(f"<h1>{lines[0]}</h1>", *lines[1:]), "\n\n".join(lines)
 
 
-def test_every_page_in_a_long_run_of_copies_loses_the_template(spark):
+def test_every_page_in_a_long_run_of_copies_loses_the_template(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "_far_verdicts", None)
     story = prose("story", 30)
     runs = {
         "refetched": [("/m", templated(story), story)] * 40,
@@ -135,9 +148,29 @@ def test_partners_are_sought_past_near_copies_to_the_end_of_the_host(spark, monk
         page, _ = near_copy(n)
         everything = "\n\n".join(line.text for line in visible_lines(page))
         cases.append((f"http://only-copies.example/m?{n}", page, everything))
+    story = prose("quoted", 30)
+    cases += [(f"http://q.example/m{n}", templated(story, f"#{n}"), f"#{n}") for n in range(60)]
+    cases += [(f"http://q.example/{p}", templated(t), t) for p, t in [("a", story), ("z", "Other")]]
     check(spark, cases)
 
 
+def test_deletions_equal_those_of_a_plain_pairing(spark):
+    chance, pool = random.Random(5), [prose(n, 4) for n in range(12)]
+    paths = sorted({"/" + "".join(chance.choices("ab/", k=6)) for _ in range(260)})
+    pages = [[line for line in pool if chance.random() < 0.45] + [prose(p, 9)] for p in paths]
+
+    def article(at):
+        def distance(other):
+            return -len(commonprefix([paths[at], paths[other]])), abs(other - at), other
+
+        nearest = sorted(set(range(len(paths))) - {at}, key=distance)[:6]
+        kept = [line for line in pages[at] if sum(line in pages[n] for n in nearest) < 3]
+        return "\n\n".join(kept)
+
+    urls = [f"http://a.example{path}" for path in paths]
+    check(spark, [(url, templated(*pages[at]), article(at)) for at, url in enumerate(urls)])
+
+
 def test_an_empty_table_has_no_articles(spark):
     assert extract_main_text(frame(spark, [], PAGE_COLUMNS)).count() == 0
 
