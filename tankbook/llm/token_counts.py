@@ -2,7 +2,8 @@
 
 Every change is a signed entry: an insert adds a document's count, a delete takes it away, and a
 revision does both. A batch's totals are the previous totals plus its own entries, so no text is
-read or tokenized twice.
+read or tokenized twice. Entries are partitioned by a hash of the id and sorted by it, so looking up
+a few documents' old counts reads only a few pages of their own partitions.
 """
 
 import uuid
@@ -10,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,7 @@ from tankbook.frames import no_rows, stack
 from tankbook.llm.batches import bounded
 from tankbook.llm.corpus import text_or_empty
 from tankbook.llm.tokenizing import BATCH_BYTES, Encoder, TokenizerFile
+from tankbook.partitioning import bucket_of, scan_filter
 from tankbook.shipping import ship_with_tasks
 from tankbook.sources.folders import Folder
 
@@ -55,27 +57,29 @@ class TokenLedger:
 
     Each attempt at a batch writes to a new folder and counts only once its marker exists. After a
     failure, commit the batch again: it is applied if it wasn't, and skipped if it was. A null
-    source or language is a group of its own, and groups that have been emptied disappear.
+    source or language is a group of its own, and groups that have been emptied disappear. A ledger
+    without entries has no totals. The first batch fixes the number of ``buckets``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._batches = Folder(spark, path) / "batches"
-        self._markers = Folder(spark, path) / "committed"
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
+        self._spark, self._home, self._buckets = spark, Folder(spark, path), buckets
+        self._batches, self._markers = self._home / "batches", self._home / "committed"
 
     def totals(self) -> DataFrame:
         """``n_docs`` and ``n_tokens`` per source, language and tokenizer version."""
-        return self._read("totals", _TOTALS, self._markers.names()[-1:])
+        return self._read(_TOTALS, [f"{name}/totals" for name in self._markers.names()[-1:]])
 
     def commit(self, batch_id: str, entries: DataFrame) -> bool:
         """Apply signed entries, reading no earlier ones. False if the batch was applied before."""
-        committed, tag = self._markers.names(), uuid.uuid5(uuid.NAMESPACE_OID, batch_id).hex
-        if any(name.split("-")[1] == tag for name in committed):
+        committed = self._markers.names()
+        if _is_among(batch_id, committed):
             return False
-        name = f"{len(committed):09d}-{tag}-{uuid.uuid4().hex}"
-        entries.to(StructType.fromDDL(_ENTRIES)).write.parquet(self._path(name, "entries"))
-        totals = stack(self.totals(), self._read("entries", _ENTRIES, [name]))
-        _net(totals, GROUP).write.parquet(self._path(name, "totals"))
+        name = f"{len(committed):09d}-{_tag(batch_id)}-{uuid.uuid4().hex}"
+        placed = entries.to(StructType.fromDDL(_ENTRIES)).withColumn("bucket", self._bucket())
+        placed = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "doc_id")
+        placed.write.partitionBy("bucket").parquet((self._batches / name / "entries").path)
+        totals = stack(self.totals(), self._read(_ENTRIES, [f"{name}/entries"]))
+        _net(totals, GROUP).write.parquet((self._batches / name / "totals").path)
         (self._markers / name).create()
         return True
 
@@ -87,9 +91,11 @@ class TokenLedger:
         ``counts`` replace whatever their ids had under the same tokenizer, even in another source
         or language; rows of one id in a batch all count. The ids in ``deleted`` lose their earlier
         counts under every tokenizer, and unknown ones are ignored. Null is an id like any other.
-        ``counts`` are read twice, so store them first if they are costly.
+        ``counts`` are read more than once, so store them first if they are costly.
         """
-        nothing = self._read("entries", _ENTRIES, [])
+        if _is_among(batch_id, self._markers.names()):
+            return False
+        nothing = self._read(_ENTRIES, [])
         counts = nothing if counts is None else counts.select(*nothing.columns)
         deleted = nothing if deleted is None else deleted
         same_id = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id")
@@ -99,17 +105,37 @@ class TokenLedger:
         touched = touched.groupBy("id").agg(
             F.collect_set("tokenizer").alias("recounted"), F.max("gone").alias("gone")
         )
-        earlier = self._read("entries", _ENTRIES, self._markers.names()).select("*", same_id)
+        ids = stack(counts.select("doc_id"), deleted.select("doc_id"))
+        earlier = self._entries_near(ids).select("*", same_id)
         earlier = earlier.join(touched, "id").where("gone OR array_contains(recounted, tokenizer)")
         return self.commit(batch_id, stack(counts, retract(_net(earlier, ["doc_id", *GROUP]))))
 
-    def _path(self, batch: str, table: str) -> str:
-        return (self._batches / batch / table).path
-
-    def _read(self, table: str, schema: str, batches: list[str]) -> DataFrame:
-        if not batches:
+    def _bucket(self) -> Column:
+        return bucket_of("doc_id", self._home.settle("buckets", self._buckets))
+
+    def _entries_near(self, ids: DataFrame) -> DataFrame:
+        """All entries of these documents, maybe among others from the same buckets."""
+        wanted = {f"bucket={row[0]}" for row in ids.select(self._bucket()).distinct().collect()}
+        folders = [
+            f"{name}/entries/{bucket}"
+            for name in self._markers.names()
+            for bucket in wanted.intersection((self._batches / name / "entries").names())
+        ]
+        return self._read(_ENTRIES, folders).where(scan_filter(ids) | F.isnull("doc_id"))
+
+    def _read(self, schema: str, folders: list[str]) -> DataFrame:
+        if not folders:
             return no_rows(self._spark, StructType.fromDDL(schema))
-        return self._spark.read.schema(schema).parquet(*[self._path(b, table) for b in batches])
+        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[(self._batches / folder).path for folder in folders])
+
+
+def _tag(batch_id: str) -> str:
+    return uuid.uuid5(uuid.NAMESPACE_OID, batch_id).hex
+
+
+def _is_among(batch_id: str, markers: list[str]) -> bool:
+    return _tag(batch_id) in (name.split("-")[1] for name in markers)
 
 
 def _net(entries: DataFrame, keys: list[str]) -> DataFrame:
