@@ -3,13 +3,14 @@
 Tokens are summed per *cell*, a combination of one value of each dimension. Iterative proportional
 fitting (Deming and Stephan, 1940) then scales the cells to one dimension's targets after another
 until all hold. A cell's scale, capped at 1, is the probability with which its documents are drawn.
-Everything here is Spark expressions, and only the cell sums are shuffled.
+Everything here is Spark expressions, and only the cell sums are shuffled. A value's cells meet in
+one task only after a count has shown them to be few; otherwise they are summed where they are.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,6 +61,12 @@ def topic_of(phrases: Mapping[str, tuple[str, ...]] = TOPIC_PHRASES) -> Column:
     return F.transform(F.array(F.lower(text_or_empty())), first_found)[0]
 
 
+def dimensions_of(docs: DataFrame, names: Iterable[str] = TARGETS) -> dict[str, Column]:
+    """The columns of these names. If there is no ``topic``, one is found by phrase."""
+    tagged = {} if "topic" in docs.columns else {"topic": topic_of()}
+    return {name: tagged.get(name, F.col(name)) for name in names}
+
+
 def calibrate(
     docs: DataFrame,
     tokens: Column,
@@ -71,57 +78,72 @@ def calibrate(
 ) -> DataFrame:
     """One row per cell: ``cell`` (a struct of the dimensions), ``tokens`` and ``probability``.
 
+    For each dimension, ``target_<name>`` is the share of the sample due to the cell's value, and
+    ``reached_<name>`` the share that it can expect.
+
     The sample is to hold ``share`` of all tokens. A target is ``Tempered``, or weights by value,
     where values not listed weigh nothing. Null is a value like any other, and null tokens are 0.
     No document is repeated: a value with too few tokens for its target gives all that it has, and
     the others make up for it in proportion. If the targets contradict each other, the last
-    dimension's are favoured and the remaining gap is logged.
+    dimension's are favoured and the remaining gap is logged. An empty table has no cells.
     """
     if not 0 < share <= 1:
         raise ValueError("The share of tokens to keep must be above 0 and at most 1.")
     sums = docs.select(_cell(dimensions).alias("cell"), tokens.alias("tokens"))
     sums = sums.groupBy("cell").agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"))
     sums = materialize(sums, "cells")
-    tasks = 1 + sums.count() // _CELLS_PER_TASK
+    count, held = sums.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    tasks, budget = 1 + count // _CELLS_PER_TASK, share * held
+    crowded = {name for name in dimensions if tasks > 1 and _has_crowded_value(sums, name)}
 
     cells = sums.withColumn("scale", F.lit(float(share)))
     for name in dimensions:
-        cells = cells.withColumn("value", F.struct(F.col("cell")[name].alias(name)))
-        cells = look_up(cells, _quotas(sums, name, targets[name], share), ["value"]).drop("value")
+        quotas = _quotas(sums, name, targets[name], budget)
+        cells = look_up(cells.withColumn("value", _value(name)), quotas, ["value"]).drop("value")
 
-    sweep, gap = [_raked_scale(name) for name in dimensions], float("inf")
+    gap = float("inf")
     for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
         cells = cells.repartition(tasks)
-        for scale in sweep * _SWEEPS_PER_JOB:
-            cells = cells.withColumn("scale", scale)
+        for name in [*dimensions] * _SWEEPS_PER_JOB:
+            cells = _raked(_with_sums(cells, name, name in crowded), name)
+        for name in dimensions:
+            cells = _with_sums(cells, name, name in crowded)
         cells = materialize(cells, "raked")
         previous, gap = gap, _largest_gap(cells, dimensions)
         if gap <= tolerance or previous - gap <= tolerance / 100:
             break
     if gap > tolerance:
         log.warning("The mix misses its targets by %.3g of the sample's tokens.", gap)
-    return cells.select("cell", "tokens", _probability().alias("probability"))
+
+    (sampled,) = cells.agg(F.sum(_expected())).first()
+    shares = [
+        F.try_divide(f"{tokens}_{name}", F.lit(whole)).alias(f"{label}_{name}")
+        for name in dimensions
+        for label, tokens, whole in [("target", "quota", budget), ("reached", "expected", sampled)]
+    ]
+    return cells.select("cell", "tokens", _probability().alias("probability"), *shares)
 
 
 def draw(
     docs: DataFrame, dimensions: Mapping[str, Column], cells: DataFrame, seed: int = 0
 ) -> DataFrame:
-    """Every row with its cell's ``probability`` and whether it is ``sampled``.
+    """Every row with its cell's ``probability``, whether it is ``sampled``, and the cell's shares.
 
     The draw is a hash of ``doc_id``, so rows with equal or null ids in one cell share their fate.
-    Columns that already have those two names are replaced.
+    Columns that already have those names are replaced.
     """
-    docs = docs.drop("probability", "sampled")
+    shares = cells.drop("cell", "tokens", "probability").columns
+    docs = docs.drop("probability", "sampled", *shares)
     matched = docs.join(broadcast_if_small(cells), _cell(dimensions) == cells["cell"])
     sampled = _is_drawn(docs, cells, seed).alias("sampled")
-    return matched.select(docs["*"], cells["probability"], sampled)
+    return matched.select(docs["*"], cells["probability"], sampled, *[cells[n] for n in shares])
 
 
 def mix(
     docs: DataFrame, targets: Mapping[str, Target] = TARGETS, share: float = 0.5, seed: int = 0
 ) -> DataFrame:
-    """The sampled documents, unchanged, counting words as tokens and finding topics by phrase."""
-    dimensions = {name: topic_of() if name == "topic" else F.col(name) for name in targets}
+    """The sampled documents, unchanged, counting words as tokens."""
+    dimensions = dimensions_of(docs, targets)
     cells = calibrate(docs, word_count(), dimensions, targets, share)
     drawn = (_cell(dimensions) == cells["cell"]) & _is_drawn(docs, cells, seed)
     return docs.join(broadcast_if_small(cells), drawn, "left_semi")
@@ -139,26 +161,37 @@ def _probability() -> Column:
     return F.least("scale", F.lit(1.0))
 
 
-def _quotas(sums: DataFrame, name: str, target: Target, share: float) -> DataFrame:
+def _expected() -> Column:
+    return F.col("tokens") * _probability()
+
+
+def _value(name: str) -> Column:
+    return F.struct(F.col("cell")[name].alias(name))
+
+
+def _has_crowded_value(cells: DataFrame, name: str) -> bool:
+    return not cells.groupBy(_value(name)).count().where(f"count > {_CELLS_PER_TASK}").isEmpty()
+
+
+def _quotas(sums: DataFrame, name: str, target: Target, budget: float) -> DataFrame:
     """The tokens due to each value of a dimension: a common level times its weight, or all it has.
 
-    Each value proposes the level that would hold if all scarcer values gave all their tokens and no
-    other did. Every proposal but the true one is too low, so the highest is taken.
+    The level starts at 0. Each step raises it to where the budget would be met if no further value
+    ran out of tokens, until none does.
     """
-    values = sums.groupBy(F.struct(F.col("cell")[name].alias(name)).alias("value"))
-    values = values.agg(F.sum("tokens").alias("held"))
-    held, weight = F.col("held"), F.col("weight")
-    values = values.withColumn("weight", _weight(F.col("value")[name], held, target))
-
-    by_scarcity = Window.orderBy(F.try_divide(held, weight).asc_nulls_last(), "value")
-    scarcer = by_scarcity.rowsBetween(Window.unboundedPreceding, -1)
-    every = by_scarcity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    given = F.coalesce(F.sum(held).over(scarcer), F.lit(0))
-    open_weight = F.sum(weight).over(every) - F.coalesce(F.sum(weight).over(scarcer), F.lit(0))
-    level = F.try_divide(share * F.sum(held).over(every) - given, open_weight)
-    values = values.withColumn("level", F.when(weight > 0, level).otherwise(0))
-    quota = F.least(held, weight * F.max("level").over(every))
-    return values.select("value", quota.alias(f"quota_{name}"))
+    values = sums.groupBy(_value(name).alias("value")).agg(F.sum("tokens").alias("held"))
+    held = F.col("held")
+    weight, level = _weight(F.col("value")[name], held, target), 0.0
+    while True:
+        has_more = (held > level * weight) & (weight > 0)
+        given, open_weight, next_to_run_out = values.agg(
+            F.sum(F.least(held, level * weight)),
+            F.sum(F.when(has_more, weight)),
+            F.min(F.when(has_more, held / weight)),
+        ).first()
+        previous, level = level, level + (budget - given) / open_weight if open_weight else level
+        if level <= previous or level <= next_to_run_out:
+            return values.select("value", F.least(held, level * weight).alias(f"quota_{name}"))
 
 
 def _weight(value: Column, tokens: Column, target: Target) -> Column:
@@ -170,22 +203,30 @@ def _weight(value: Column, tokens: Column, target: Target) -> Column:
     return F.coalesce(*listed, F.lit(0.0))
 
 
-def _raked_scale(name: str) -> Column:
+def _with_sums(cells: DataFrame, name: str, is_crowded: bool) -> DataFrame:
+    """Add the ``expected_<name>`` tokens of each cell's value, and the ``adjustable`` ones."""
+    sums = {
+        f"expected_{name}": F.sum(_expected()),
+        "adjustable": F.sum(F.when(F.col("scale") < 1, _expected())),
+    }
+    if not is_crowded:
+        same_value = Window.partitionBy(F.col("cell")[name])
+        return cells.withColumns({label: total.over(same_value) for label, total in sums.items()})
+    cells = materialize(cells.drop(*sums).withColumn("value", _value(name)), "cells")
+    totals = cells.groupBy("value").agg(*[total.alias(label) for label, total in sums.items()])
+    return look_up(cells, totals, ["value"]).drop("value")
+
+
+def _raked(cells: DataFrame, name: str) -> DataFrame:
     """Scale each value's cells to its quota. Only cells that aren't taken whole can give more."""
-    same_value = Window.partitionBy(F.col("cell")[name])
-    tokens, quota = F.col("tokens") * _probability(), F.col(f"quota_{name}")
-    expected = F.sum(tokens).over(same_value)
-    adjustable = F.sum(F.when(F.col("scale") < 1, tokens)).over(same_value)
-    step = F.try_divide(quota - expected, F.when(quota > expected, adjustable).otherwise(expected))
-    return F.col("scale") * (1 + F.coalesce(step, F.lit(0.0)))
+    quota, expected = F.col(f"quota_{name}"), F.col(f"expected_{name}")
+    base = F.when(quota > expected, F.col("adjustable")).otherwise(expected)
+    step = F.coalesce(F.try_divide(quota - expected, base), F.lit(0.0))
+    return cells.withColumn("scale", F.col("scale") * (1 + step))
 
 
-def _largest_gap(cells: DataFrame, dimensions: Mapping[str, Column]) -> float:
+def _largest_gap(cells: DataFrame, names: Iterable[str]) -> float:
     """The largest difference of a value's expected tokens from its quota, as a share of all."""
-    tokens = F.col("tokens") * _probability()
-    gaps = [
-        F.abs(F.sum(tokens).over(Window.partitionBy(F.col("cell")[name])) - F.col(f"quota_{name}"))
-        for name in dimensions
-    ]
-    gaps = cells.select(F.greatest(*gaps, F.lit(0.0)).alias("gap"), tokens.alias("expected"))
-    return gaps.agg(F.try_divide(F.max("gap"), F.sum("expected"))).first()[0] or 0.0
+    gaps = [F.abs(F.col(f"expected_{name}") - F.col(f"quota_{name}")) for name in names]
+    largest = F.max(F.greatest(*gaps, F.lit(0.0)))
+    return cells.agg(F.try_divide(largest, F.sum(_expected()))).first()[0] or 0.0

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tankbook.llm import mixing
+from tankbook.llm import mixing, queries
 from tankbook.llm.mixing import Tempered
 from tests.comparing import assert_same_rows, rows_of, values
 from tests.llm.corpora import assert_runs_no_python, doc, frame, odd_rows, with_clashes
@@ -30,7 +30,7 @@ def skewed():
 
 
 def calibrated(docs, targets, share):
-    dimensions = {name: mixing.topic_of() if name == "topic" else F.col(name) for name in targets}
+    dimensions = mixing.dimensions_of(docs, targets)
     return rows_of(mixing.calibrate(docs, mixing.word_count(), dimensions, targets, share))
 
 
@@ -77,7 +77,8 @@ def test_a_scarce_source_gives_all_it_has_and_an_unlisted_one_nothing(spark):
     assert expected_tokens(cells, "source") == pytest.approx(wanted)
 
 
-def test_many_sources_of_one_language_are_levelled(spark):
+def test_many_sources_of_one_language_are_levelled_without_meeting(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", 5000)
     sizes = np.arange(1, 20_001) ** 2
     docs = spark.range(1, 20_001).selectExpr("id AS source", "'en' AS lang", "id * id AS size")
     targets = {"source": Tempered(0), "lang": {"en": 1}}
@@ -119,3 +120,27 @@ def test_the_first_topic_with_a_phrase_counts(spark):
     assert dict(topics) == dict(
         enumerate(["legal", "technical", "correspondence", "general", "general"])
     )
+
+
+def test_a_given_topic_is_used_and_every_odd_row_gets_a_draw(spark):
+    docs = frame(spark, odd_rows()).withColumns(dict.fromkeys(["topic", "probability"], F.lit("x")))
+    dimensions = mixing.dimensions_of(docs)
+    cells = mixing.calibrate(docs, mixing.word_count(), dimensions)
+    assert values(cells.select("cell.topic").distinct(), "topic") == ["x"]
+
+    drawn = mixing.draw(docs, dimensions, cells)
+    assert values(drawn, "doc_id") == values(odd_rows(), "doc_id")
+    assert len(set(values(drawn.where("doc_id = 9006"), "probability", "sampled"))) == 1
+    assert mixing.draw(docs.limit(0), dimensions, cells).count() == 0
+
+
+def test_the_query_reports_the_shares_that_its_probabilities_give(spark, sample_dir):
+    rows = rows_of(queries.source_mix(spark, sample_dir))
+    for name in DIMENSIONS:
+        expected = Counter()
+        for row in rows:
+            expected[row[name]] += row["n_tokens"] * row["probability"]
+        reached = {value: tokens / expected.total() for value, tokens in expected.items()}
+        assert {row[name]: row[f"reached_{name}"] for row in rows} == pytest.approx(reached)
+        targets = {row[name]: row[f"target_{name}"] for row in rows}
+        assert targets == pytest.approx(reached, abs=2e-3)
