@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tankbook.llm import decontamination, mixing, near_duplicates, quality, sharding
 from tankbook.llm.corpus import read_table
 from tankbook.llm.queries import SHARD_COUNT
-from tankbook.sources.scratch import materialize
+from tankbook.sources.folders import Folder
+from tankbook.sources.scratch import scratch_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +48,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet and reading it back.
+
+    The results go to a scratch folder, or to ``output``. A run that is given the ``output`` of one
+    that stopped skips the stages which that one finished, so use a new folder for new input.
+    """
+    home = Folder(spark, output) if output else scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        attempts = [home / name / attempt for attempt in (home / name).names()]
+        result = next((folder for folder in attempts if "_SUCCESS" in folder.names()), None)
+        if result is None:
+            result = home / name / f"attempt-{len(attempts) + 1}"
+            stage(spark, docs, sf_dir).write.parquet(result.path)
+        docs = spark.read.parquet(result.path)
     return docs

@@ -39,3 +39,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
 
 def test_an_empty_corpus_passes_through(spark, folder):
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_a_run_resumes_after_the_last_finished_stage(spark, sample_dir, tmp_path, monkeypatch):
+    def keeping(condition):
+        return lambda spark, docs, folder: docs.where(condition)
+
+    def run(first, second):
+        stages = [("first", keeping(first)), ("second", keeping(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, sample_dir, str(tmp_path / "stages"))
+
+    with pytest.raises(Exception, match="power cut"):
+        run("doc_id < 5", "boolean(raise_error('power cut'))")
+    assert values(run("boolean(raise_error('run again'))", "doc_id > 2"), "doc_id") == [3, 4]
