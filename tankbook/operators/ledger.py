@@ -99,7 +99,7 @@ def resumed_ledger(
 
 
 def days_due(
-    active: DataFrame,
+    openings: DataFrame,
     current: DataFrame,
     pending: DataFrame,
     arrived: DataFrame,
@@ -108,27 +108,33 @@ def days_due(
 ) -> DataFrame:
     """Each pair whose rows are out of date from a ``first_day`` on, as ``span`` grows to ``days``.
 
-    ``current`` has the pairs on the last day of ``span``, ``pending`` the days noted as missed
-    before, and ``arrived`` the new movements. A pair is ``active`` or not, and ``is_behind`` if its
-    stored rows lack more than what has just arrived.
+    ``openings`` has the active pairs, ``current`` those on the last day of ``span``, ``pending``
+    the days noted as missed before, and ``arrived`` the new movements. A pair is ``active`` or not,
+    and ``is_behind`` if its stored rows lack more than what has just arrived. Its ``basis`` is a
+    digest of its capacity and opening; if that ``is_rebased``, all its days are due.
     """
-    yes = F.lit(True)
+    digest = F.xxhash64(F.to_json(F.struct("capacity", "opening")))
+    noted = ["first_day AS noted_from", "last_day AS noted_to", "basis AS noted_basis"]
     known = stack(
-        active.select(*PAIR, "capacity", yes.alias("active")),
-        current.select(*PAIR, yes.alias("is_current")),
-        pending.selectExpr(*PAIR, "first_day AS noted_from", "last_day AS noted_to"),
+        openings.select(*PAIR, "capacity", "opening", digest.alias("basis")),
+        current.selectExpr(*PAIR, "true AS is_current"),
+        pending.selectExpr(*PAIR, *noted),
         arrived.selectExpr(*PAIR, "business_date AS arrived_from"),
     )
     pairs = known.groupBy(*PAIR).agg(*[F.min(n).alias(n) for n in known.columns if n not in PAIR])
 
+    active = F.isnotnull("basis")
+    is_rebased = active & ~F.col("basis").eqNullSafe(F.col("noted_basis"))
     is_new = F.isnull("is_current") & F.isnull("noted_from")
     first_added = day_literal(add_days(span.end, 1)) if days.end > span.end else F.lit(None)
     # An earlier first day changes the reading that each pair opens from.
-    first_day = F.when(is_new | (days.start < span.start), day_literal(days.start))
+    first_day = F.when(is_new | is_rebased | (days.start < span.start), day_literal(days.start))
     derived = {
         "first_day": first_day.otherwise(F.least("noted_from", "arrived_from", first_added)),
-        "active": F.isnotnull("active"),
+        "active": active,
         "is_behind": F.isnull("is_current") | F.isnotnull("noted_from"),
+        "is_rebased": is_rebased,
+        "basis": F.coalesce("basis", "noted_basis"),
     }
     return pairs.withColumns(derived).where("first_day IS NOT NULL")
 

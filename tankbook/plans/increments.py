@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
+from tankbook.frames import stack
 from tankbook.operators import alerts, catalogue, rollups
 from tankbook.period import ALL_TIME, Period
 from tankbook.plans.progress import follow, progress_of, through
@@ -16,6 +17,7 @@ from tankbook.plans.restating import KeptLedger
 from tankbook.plans.runs import logged_run, side_by_side
 from tankbook.schemas import COUNT, PRICE, TOTAL
 from tankbook.sources.books import Books
+from tankbook.sources.input_files import with_file_id
 from tankbook.sources.scratch import materialize, short_lived_folder
 from tankbook.sources.tables import KeyedTable, Written
 from tankbook.sources.warehouse import Warehouse
@@ -51,18 +53,18 @@ def follow_ledger(table: KeyedTable, stored_ledger: KeyedTable, stations: DataFr
 
 
 def absorb_new_facts(warehouse: Warehouse, books: Books) -> None:
-    """Bring both rollups, the ledger and its alerts up to date with the warehouse's loads.
+    """Bring both rollups, the ledger and its alerts up to date with all stored facts.
 
-    A table that is new, or that another job wrote last, is built from all facts instead. The books'
-    own facts, readings and capacities are taken to be the same as the last time. Which stations and
-    fuels are active may change freely.
+    New facts are the warehouse's appends and the files added to the books' fact tables. A table is
+    built from all facts instead if it is new, if another job wrote it last, or if a file of facts
+    was changed or removed. Facts that replace the books' files are taken to be the same as before.
     """
     backlog = _Backlog(warehouse, books)
 
     def roll_up(table: KeyedTable, sums_of: Callable[[Books], DataFrame]) -> Written:
         new = backlog.new_for(table)
         if new is None:
-            return table.upsert(sums_of(backlog.everything()), tag=backlog.tag)
+            return table.replace(sums_of(backlog.everything()), tag=backlog.tag)
         return add_to_sums(table, sums_of(new), backlog.tag)
 
     def history(period: Period) -> DataFrame:
@@ -93,27 +95,43 @@ def _daily_movements(facts: Books) -> DataFrame:
 
 
 class _Backlog:
-    """The appends to the fact tables so far. A result's tag names the last that it includes."""
+    """The facts so far, as the last append to each table and a version of the books' files.
+
+    A result's tag names those that it includes. Version 0 stands for facts that aren't files.
+    """
 
     def __init__(self, warehouse: Warehouse, books: Books):
-        self._books, self._tables = books, (warehouse.sales, warehouse.purchases)
+        self._tables, self._files = (warehouse.sales, warehouse.purchases), warehouse.absorbed_files
+        paths = [books.path_of(table.name) for table in self._tables]
+        self._version = self._files.look(paths) if all(paths) else 0
+        self._books = books.reopened()
         self._latest = [table.last_number() for table in self._tables]
-        self.tag = through(*self._latest)
+        self.tag = through(self._version, *self._latest)
 
     def new_for(self, result: KeyedTable) -> Books | None:
-        """The facts that ``result`` lacks, or None if its last write doesn't tell."""
+        """The facts that ``result`` lacks, or None if adding some wouldn't put it right."""
         included = progress_of(result)
         if included is None:
             return None
-        sales, purchases = (
-            table.read_between(done, latest)
-            for table, done, latest in zip(self._tables, included, self._latest)
-        )
-        return self._books.replace(sales=sales, purchases=purchases)
+        version, *appends = included
+        files_changed = version < self._version
+        if files_changed and (not version or self._files.any_gone(version, self._version)):
+            return None
+        facts = {}
+        for table, done, latest in zip(self._tables, appends, self._latest):
+            given = [self._given(table.name, version)] if files_changed else []
+            facts[table.name] = stack(table.read_between(done, latest), *given)
+        return self._books.replace(**facts)
 
     def everything(self, period: Period = ALL_TIME) -> Books:
-        given = self._books.facts_where(period.contains())
-        sales, purchases = (table.read(period, n) for table, n in zip(self._tables, self._latest))
-        return given.replace(
-            sales=given.sales.unionByName(sales), purchases=given.purchases.unionByName(purchases)
-        )
+        facts = {}
+        for table, latest in zip(self._tables, self._latest):
+            given = self._given(table.name, 0).where(period.contains())
+            facts[table.name] = stack(table.read(period, latest), given)
+        return self._books.replace(**facts)
+
+    def _given(self, name: str, after: int) -> DataFrame:
+        rows = getattr(self._books, name)
+        if not self._version:
+            return rows
+        return self._files.added_rows(with_file_id(rows), after, self._version).drop("file_id")

@@ -188,7 +188,7 @@ def append_delivery(warehouse: Warehouse, table: AppendTable, delivery: DataFram
         keys, _ = side_by_side(
             warehouse.spark,
             lambda: materialize(delivery.select(*facts.LINE_KEY).distinct(), "keys", scratch),
-            index.take_appends,
+            index.catch_up,
         )
         is_own = F.col("in_warehouse") & (F.col("seen_in") == table.name)
         stored = index.entries_near(keys).where(is_own).join(keys, facts.LINE_KEY, "left_semi")

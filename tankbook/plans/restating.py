@@ -2,7 +2,8 @@
 
 An inactive pair's rows are left alone. The days that it misses meanwhile, through its own late
 facts or because the ledger grows, are noted in a second table, and are restated when it is active
-again. That note is stored before the ledger moves on and cleared only afterwards, so a stop in
+again. That table also tells when a pair's capacity or opening reading has changed, which affects
+all its days. A note is stored before the ledger moves on and cleared only afterwards, so a stop in
 between restates some days twice, which changes nothing.
 """
 
@@ -25,10 +26,13 @@ from tankbook.sources.tables import KeyedTable, Written
 # The daily movements of all facts within a period, the newest included.
 History = Callable[[Period], DataFrame]
 
+_TO_NOTE = "is_rebased OR NOT (active OR noted_from <=> first_day AND noted_to <=> last_day)"
+_TO_CLEAR = "is_rebased OR active AND noted_from IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class KeptLedger:
-    """A stored ledger, and the ``pending`` days of its inactive pairs."""
+    """A stored ledger, and a row per pair with any days that are ``pending`` for it."""
 
     table: KeyedTable
     pending: KeyedTable
@@ -77,20 +81,19 @@ class KeptLedger:
         if not span.is_empty:
             current = self.table.read(Period(span.end, span.end))
         pairs = catalogue.active_pairs(books.stations, books.products)
-        due = ledger.days_due(pairs, current, self.pending.read(), arrived, trusted, days)
-        due = ledger.opening_stock(due, days.start, books.snapshots)
+        openings = ledger.opening_stock(pairs, days.start, books.snapshots)
+        due = ledger.days_due(openings, current, self.pending.read(), arrived, trusted, days)
 
         with short_lived_folder(spark, "restating") as scratch:
             due = materialize(due.withColumn("last_day", day_literal(days.end)), "due", scratch)
-            is_noted = "noted_from <=> first_day AND noted_to <=> last_day"
             summary = due.agg(
                 F.expr("min(first_day) FILTER (WHERE active) AS first_day"),
                 F.expr("min(first_day) FILTER (WHERE active AND is_behind) AS first_missed"),
-                F.expr(f"any(NOT active AND NOT ({is_noted})) AS any_unnoted"),
-                F.expr("any(active AND noted_from IS NOT NULL) AS any_back"),
+                F.expr(f"any({_TO_NOTE}) AS any_to_note"),
+                F.expr(f"any({_TO_CLEAR}) AS any_to_clear"),
             ).first()
-            if summary.any_unnoted:
-                self.pending.upsert(due.where("NOT active"))
+            if summary.any_to_note:
+                self.pending.upsert(due.where(_TO_NOTE))
             yield due.where("active"), summary
-            if summary.any_back:
-                self.pending.replace(due.where("NOT active"))
+            if summary.any_to_clear:
+                self.pending.upsert(due.where(_TO_CLEAR).drop("first_day", "last_day"))

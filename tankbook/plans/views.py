@@ -47,7 +47,7 @@ class Views:
 
     def pending_days(self) -> DataFrame:
         """The days that incremental runs will restate for each inactive pair when it returns."""
-        return self._warehouse.pending_days.read()
+        return self._warehouse.pending_days.read().where("first_day IS NOT NULL").drop("basis")
 
     def run_history(self) -> DataFrame:
         return self._warehouse.run_log.read().orderBy(F.desc("finished_at"))

@@ -162,7 +162,7 @@ BALANCES = columns(_PAIR_DAY, closing=TOTAL)
 LEDGER = columns(
     _PAIR_DAY, opening=TOTAL, bought=TOTAL, sold=TOTAL, closing=TOTAL, fill_pct=PERCENT, status=TEXT
 )
-PENDING_DAYS = columns(_PAIR, first_day=DAY, last_day=DAY)
+PENDING_DAYS = columns(_PAIR, first_day=DAY, last_day=DAY, basis=ID)
 ALERTS = columns(_PAIR_DAY, closing=TOTAL, fill_pct=PERCENT, severity=TEXT, response_hours=SMALL)
 NOTICES = columns(
     _PAIR_DAY, severity=TEXT, channel=TEXT, run_no=SMALL, closing=TOTAL, response_hours=SMALL

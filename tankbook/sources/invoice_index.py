@@ -5,7 +5,8 @@ entry per registry row and invoice line, and takes in each input file and each o
 appends once. Other programs may therefore write facts without telling anyone.
 
 Every entry is true by itself, and progress is noted only after the entries are stored. A job that
-stops halfway thus leaves at worst some repeats, which change no answer.
+stops halfway thus leaves at worst some repeats, which change no answer. Nothing is kept only here:
+if the folder is gone, the next load builds it again.
 """
 
 from collections.abc import Mapping
@@ -15,16 +16,13 @@ from pyspark.sql import functions as F
 
 from tankbook import schemas
 from tankbook.frames import no_rows, stack
-from tankbook.partitioning import bucket_of, scan_filter, task_count
+from tankbook.partitioning import bucket_of, scan_filter
 from tankbook.sources.folders import Folder
-from tankbook.sources.tables import AppendTable, KeyedTable
+from tankbook.sources.input_files import InputFiles, with_file_id
+from tankbook.sources.tables import AppendTable
 
 _LINE = schemas.columns(uuid=schemas.TEXT, line_no=schemas.SMALL)
 _ENTRIES = schemas.columns(_LINE, seen_in=schemas.TEXT, file_id=schemas.ID)
-_FILES = schemas.columns(file_id=schemas.ID, file_path=schemas.TEXT)
-
-# A file that is written again under its old name is another file.
-_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
 class InvoiceIndex:
@@ -34,47 +32,27 @@ class InvoiceIndex:
     """
 
     def __init__(self, folder: Folder, tables: list[AppendTable], buckets: int):
-        self.spark, self.folder = folder.spark, folder
-        self.files = KeyedTable(folder / "files", _FILES, ["file_id"])
+        self.spark, self.folder, self.files = folder.spark, folder, InputFiles(folder / "files")
         self._tables, self._buckets, self._entries = tables, buckets, folder / "entries"
 
-    def catch_up(self, paths: Mapping[str, str]) -> None:
-        """Take in all that is new. The two steps share a folder, so they can't run together."""
-        self.take_appends()
-        self.take_files(paths)
-
-    def take_appends(self) -> None:
-        """Take in what was appended to the warehouse's tables since the last time."""
-        new, notes = [], []
-        for table in self._tables:
-            taken, last = self.folder / "taken" / table.name, table.last_number()
-            done = max(map(int, taken.names()), default=0)
-            if done < last:
-                new.append(table.read_between(done, last).withColumn("seen_in", F.lit(table.name)))
-                notes.append(taken / str(last))
-        if new:
-            self._store(stack(*[rows.to(_ENTRIES) for rows in new]))
-        for note in notes:
-            note.create()
-
-    def take_files(self, paths: Mapping[str, str]) -> None:
-        """Take in the new and changed files of the Parquet tables at ``paths``, by table name.
+    def catch_up(self, paths: Mapping[str, str] | None = None) -> None:
+        """Take in the new appends, and the new files of the input tables at ``paths``, by name.
 
         The other files are listed but not opened. Those that are gone no longer count.
         """
-        listing = stack(no_rows(self.spark, _FILES), *map(self._list, paths.values()))
-        both = listing.join(self.files.read().toDF("file_id", "known_path"), "file_id", "full")
-        any_new, any_gone = both.agg(
-            F.bool_or(F.isnull("known_path")), F.bool_or(F.isnull("file_path"))
-        ).first()
-        if any_new:
-            new = both.where("known_path IS NULL").select("file_id")
-            entries = stack(*[self._lines(name, path) for name, path in paths.items()])
-            if not self.files.is_new():
-                entries = entries.where(scan_filter(new)).join(new, "file_id", "left_semi")
-            self._store(entries)
-        if any_new or any_gone:
-            self.files.replace(listing)
+        new, reached = [], {table.name: table.last_number() for table in self._tables}
+        for table in self._tables:
+            if (done := self._taken(table.name)) < reached[table.name]:
+                new.append(_named(table.read_between(done, reached[table.name]), table.name))
+        if paths is not None:
+            reached["files"] = version = self.files.look(paths.values())
+            if (done := self._taken("files")) < version and paths:
+                lines = stack(*[_named(self._lines(path), name) for name, path in paths.items()])
+                new.append(self.files.added_rows(lines, done, version))
+        if new:
+            self._store(stack(*new))
+            for source, number in reached.items():
+                (self.folder / f"taken/{source}/{number}").create()
 
     def entries_near(self, invoices: DataFrame) -> DataFrame:
         """All entries for the uuids of a stored table, maybe among others from the same buckets.
@@ -87,21 +65,18 @@ class InvoiceIndex:
         entries = no_rows(self.spark, _ENTRIES)
         if folders:
             entries = self.spark.read.schema(_ENTRIES).parquet(*folders).where(scan_filter(uuids))
+        present = self.files.added(0, self.files.log.last_number())
         return (
-            entries.join(self.files.read(), "file_id", "left")
-            .where("file_id IS NULL OR file_path IS NOT NULL")
+            entries.join(present.withColumn("is_present", F.lit(True)), "file_id", "left")
+            .where("file_id IS NULL OR is_present")
             .select(*_LINE.names, "seen_in", F.isnull("file_id").alias("in_warehouse"))
         )
 
-    def _list(self, path: str) -> DataFrame:
-        files = self.spark.read.format("binaryFile").load(path)
-        files = files.selectExpr(f"{_FILE_ID} AS file_id", "_metadata.file_path")
-        # Spark would size the tasks by the bytes of files that aren't going to be read.
-        return files.coalesce(task_count(files))
+    def _taken(self, source: str) -> int:
+        return max(map(int, (self.folder / f"taken/{source}").names()), default=0)
 
-    def _lines(self, name: str, path: str) -> DataFrame:
-        lines = self.spark.read.schema(_LINE).parquet(path)
-        return lines.selectExpr(*_LINE.names, f"'{name}' AS seen_in", f"{_FILE_ID} AS file_id")
+    def _lines(self, path: str) -> DataFrame:
+        return with_file_id(self.spark.read.schema(_LINE).parquet(path))
 
     def _bucket(self) -> Column:
         return bucket_of("uuid", self.folder.settle("buckets", self._buckets))
@@ -110,3 +85,7 @@ class InvoiceIndex:
         placed = entries.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
         writer = placed.sortWithinPartitions("bucket", "uuid").write.partitionBy("bucket")
         writer.mode("append").parquet(self._entries.path)
+
+
+def _named(rows: DataFrame, table: str) -> DataFrame:
+    return rows.withColumn("seen_in", F.lit(table)).to(_ENTRIES)

@@ -10,6 +10,7 @@ from tankbook.period import ALL_TIME, Period
 from tankbook.schemas import PAIR, PAIR_DAY, PAIR_WEEK
 from tankbook.sources.books import Books
 from tankbook.sources.folders import Folder
+from tankbook.sources.input_files import InputFiles
 from tankbook.sources.invoice_index import InvoiceIndex
 from tankbook.sources.scratch import scratch_folder
 from tankbook.sources.tables import AppendTable, KeyedTable
@@ -55,6 +56,7 @@ class Warehouse:
         self.sweep_counts = KeyedTable(folder / "sweep_counts", schemas.SWEEP_COUNTS, ["folder"])
         self.handled_files = KeyedTable(folder / "handled", schemas.HANDLED_FILES, ["file_path"])
 
+        self.absorbed_files = InputFiles(folder / "absorbed_files")
         self.daily_sales = daily("daily_sales", schemas.DAILY_SALES)
         self.weekly_purchases = weekly("weekly_purchases", schemas.WEEKLY_PURCHASES)
         self.inventory = daily("inventory", schemas.LEDGER)

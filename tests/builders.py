@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tankbook import schemas
+from tankbook.sources.books import Books
 from tankbook.streaming.batches import landed_rows
 
 TABLES = {
@@ -167,6 +168,22 @@ def write_books(directory, **tables):
     return str(directory)
 
 
+def growing_books(spark, directory):
+    """Books with the default rows, whose tables are folders to which files can be added."""
+    books = Books(spark, str(directory))
+    for table in TABLES:
+        Path(books.path_of(table)).mkdir(parents=True)
+    for table, rows in DEFAULT_ROWS.items():
+        add_file(books, table, "all", rows)
+    return books
+
+
+def add_file(books, table, name, rows):
+    path = Path(books.path_of(table), f"{name}.parquet")
+    write_rows(path, list(rows), TABLES[table][1])
+    return path
+
+
 def read_rows(data_dir, table):
     return pq.read_table(Path(data_dir) / f"{TABLES[table][0]}.parquet").to_pylist()
 

@@ -1,35 +1,29 @@
 """Loads and deliveries know every stored invoice, whoever stored it, without rereading history."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
 from tankbook import schemas
 from tankbook.plans import ingest
-from tankbook.sources.books import Books
 from tankbook.sources.scratch import materialize
 from tankbook.sources.warehouse import Warehouse
-from tests.builders import TABLES, file, invoice, purchase, registered, sale, write_rows
+from tests.builders import add_file, file, growing_books, invoice, purchase, registered, sale
 from tests.comparing import values
-from tests.faults import stopped_at, unreadable
+from tests.faults import stopped_after, stopped_at, unreadable
 from tests.settings import NOTHING_IS_SMALL, configured
 
 
 class Chain:
     """Books whose registry and facts are folders to which another program adds files."""
 
-    def __init__(self, warehouse, catalogues, folder):
-        self.warehouse = warehouse
-        self.books = Books(warehouse.spark, str(folder))
-        self.books = self.books.replace(folders=catalogues.folders, products=catalogues.products)
-        for table in ("registry", "sales", "purchases"):
-            Path(self.books.path_of(table)).mkdir(parents=True)
+    def __init__(self, warehouse, folder):
+        self.warehouse, self.books = warehouse, growing_books(warehouse.spark, folder)
 
     def store(self, table, name, *rows):
-        path = Path(self.books.path_of(table), f"{name}.parquet")
-        write_rows(path, list(rows), TABLES[table][1])
-        return path
+        return add_file(self.books, table, name, rows)
 
     def offer(self, *uuids):
         """Load these invoices, and return where each was seen before."""
@@ -40,8 +34,8 @@ class Chain:
 
 
 @pytest.fixture
-def chain(warehouse, books_of, tmp_path):
-    return Chain(warehouse, books_of(), tmp_path / "libros año 1")
+def chain(warehouse, tmp_path):
+    return Chain(warehouse, tmp_path / "libros año 1")
 
 
 def index_files(warehouse):
@@ -92,13 +86,21 @@ def test_a_table_that_isnt_files_is_searched_on_every_load(chain, books_of):
         assert chain.offer(uuid) == {uuid: "sales"}
 
 
-def test_a_stop_before_the_index_notes_its_progress_loses_nothing(chain, warehouse):
+@pytest.mark.parametrize("stop", [stopped_at, stopped_after])
+def test_a_stop_before_the_index_notes_its_progress_loses_nothing(chain, warehouse, stop):
     chain.store("sales", "first", sale("2025-01-01", 1, uuid="A"))
-    with stopped_at(warehouse.invoice_index.files, "replace"):
+    with stop(warehouse.invoice_index, "_store"):
         chain.offer("A", "B")
     assert chain.offer("A", "B") == {"A": "sales", "B": None}
 
 
+def test_an_index_that_has_expired_is_built_again(chain, warehouse):
+    chain.store("sales", "first", sale("2025-01-01", 1, uuid="A"))
+    chain.offer("B")
+    shutil.rmtree(warehouse.invoice_index.folder.path)
+    assert chain.offer("A", "B") == {"A": "sales", "B": "registry"}
+
+
 def test_a_small_load_reads_only_its_own_bucket(spark, chain, warehouse):
     chain.store("registry", "all", *[registered(f"invoice-{n}") for n in range(500)])
     chain.offer()
@@ -116,7 +118,7 @@ def test_the_keys_of_a_small_delivery_reach_the_scan(spark, warehouse, books_of,
     lines = [sale("2025-01-01", 1, uuid=f"invoice-{n}") for n in range(3000)]
     stored = books_of(sales=lines).sales
     ingest.append_delivery(warehouse, warehouse.sales, stored)
-    warehouse.invoice_index.take_appends()
+    warehouse.invoice_index.catch_up()
 
     delivery = books_of(sales=[lines[7], lines[7] | {"line_no": 2}]).sales
     entries = warehouse.invoice_index.entries_near(materialize(delivery, "keys"))

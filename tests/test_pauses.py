@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -13,9 +14,19 @@ from tankbook.plans.inventory import Stock
 from tankbook.plans.nightly import run_incremental, run_nightly
 from tankbook.plans.views import Views
 from tankbook.streaming.stock import follow_alerts
-from tests.builders import Landing, day, product, purchase, sale, snapshot, station
+from tests.builders import (
+    Landing,
+    add_file,
+    day,
+    growing_books,
+    product,
+    purchase,
+    sale,
+    snapshot,
+    station,
+)
 from tests.comparing import assert_same_rows, rows_of, values
-from tests.faults import counted, stopped_after, stopped_at
+from tests.faults import stopped_after, stopped_at, unreadable
 
 READINGS = [snapshot("2024-12-31", 500, station_id=number) for number in (1, 2)]
 HISTORY = [sale("2025-01-01", 10, station_id=2), sale("2025-03-10", 1)]
@@ -24,9 +35,11 @@ LATE = [sale("2025-03-05", 450, station_id=2), sale("2025-03-06", 1)]
 
 @pytest.fixture
 def books_with(books_of):
-    def books(*paused):
-        stations = [station(number, active=number not in paused) for number in (1, 2)]
-        return books_of(stations=stations, sales=HISTORY, snapshots=READINGS)
+    unchanged = books_of(sales=HISTORY, snapshots=READINGS)
+
+    def books(*paused, capacity=1000):
+        stations = [station(1, active=1 not in paused), station(2, capacity, 2 not in paused)]
+        return unchanged.replace(stations=books_of(stations=stations).stations)
 
     return books
 
@@ -49,11 +62,10 @@ def test_a_returning_station_gets_its_late_sale_from_that_day_on(warehouse, book
     assert last_balance(warehouse.inventory) == (40, "Alerta")
     assert values(warehouse.inventory.written_after(before), "station_id") == [2] * 6
     assert Counter(values(warehouse.outbox.read(), "channel")) == {"Email": 6, "SMS": 6}
-    assert warehouse.pending_days.read().isEmpty()
 
-    sales, reads = counted(books_with().sales)
-    absorb_new_facts(warehouse, books_with().replace(sales=sales))
-    assert (reads.value, warehouse.inventory.last_number()) == (0, before + 1)
+    with unreadable(Path(books_with().path_of("sales"))):
+        absorb_new_facts(warehouse, books_with())
+    assert warehouse.inventory.last_number() == before + 1
 
 
 def test_a_sale_that_a_nightly_run_met_during_the_pause_isnt_lost(warehouse, books_of, books_with):
@@ -88,13 +100,42 @@ def test_days_that_came_while_every_station_was_closed_count(warehouse, books_of
     assert warehouse.inventory.span().end == day("2025-04-02")
 
 
+def test_a_new_capacity_regrades_its_own_station_without_reading_a_fact(warehouse, books_with):
+    absorb_new_facts(warehouse, books_with())
+    with unreadable(Path(books_with().path_of("sales"))), stopped_at(warehouse.alerts, "replace"):
+        absorb_new_facts(warehouse, books_with(capacity=5000))
+    assert last_balance(warehouse.inventory) == (490, "Alerta")
+    assert set(values(warehouse.inventory.written_after(1), "station_id")) == {2}
+
+    # A change that is taken back after a stop must not stay in the ledger.
+    with stopped_after(warehouse.inventory, "upsert"):
+        absorb_new_facts(warehouse, books_with(capacity=None))
+    absorb_new_facts(warehouse, books_with(capacity=5000))
+    assert_same_rows(warehouse.alerts.read(), Stock(books_with(capacity=5000)).alerts())
+
+
+def test_another_writers_files_are_added_and_its_corrections_rebuilt(spark, warehouse, tmp_path):
+    def totals():
+        absorb_new_facts(warehouse, books)
+        litres = values(warehouse.daily_sales.read(), "litres")
+        return litres, last_balance(warehouse.inventory, 1)[0]
+
+    books = growing_books(spark, tmp_path / "books")
+    first = add_file(books, "sales", "first", [sale("2025-01-01", 1), sale("2025-01-09", 2)])
+    assert totals() == ([1, 2], -3)
+    add_file(books, "sales", "second", [sale("2025-01-01", 10)])
+    with unreadable(first):
+        assert totals() == ([2, 11], -13)
+    add_file(books, "sales", "first", [sale("2025-01-01", 5)])
+    assert totals() == ([15], -15)
+
+
 class Story:
-    """Random nights. Each brings some facts, early or late, and closes some stations and fuels."""
+    """Random nights. Each brings facts, early or late, and may change any catalogue or reading."""
 
-    def __init__(self, seed, books_of):
-        self.chance, self.books_of = random.Random(seed), books_of
-        self.sales, self.purchases = [], []
-        self.readings = [snapshot(self._day(70), 400 * n, station_id=n % 3 + 1) for n in range(3)]
+    def __init__(self, seed, books, books_of):
+        self.chance, self.books, self.books_of = random.Random(seed), books, books_of
+        self.sales, self.purchases, self.readings = [], [], {}
 
     def nights(self, count):
         for night in range(count):
@@ -104,10 +145,13 @@ class Story:
             purchases = [] if quiet else self._facts(purchase, self.chance.randrange(2), reach)
             self.sales += sales
             self.purchases += purchases
-            yield sales, purchases, self._catalogues(all_open=night in (0, count - 1))
+            self.catalogues = self._catalogues(all_open=night in (0, count - 1))
+            for table, rows in self.catalogues.items():
+                add_file(self.books, table, "all", rows)
+            yield sales, purchases
 
-    def assert_rebuilt(self, catalogues, ledger, alerts):
-        books = self.books_of(sales=self.sales, purchases=self.purchases, **catalogues)
+    def assert_rebuilt(self, ledger, alerts):
+        books = self.books_of(sales=self.sales, purchases=self.purchases, **self.catalogues)
         for table, expected in [(ledger, Stock(books).by_day()), (alerts, Stock(books).alerts())]:
             stored = only_active(table.read(), books.stations, books.products)
             assert_same_rows(rows_of(stored), expected)
@@ -126,22 +170,26 @@ class Story:
         def is_open(odds):
             return all_open or self.chance.random() < odds
 
+        read_on, pick = self._day(70), self.chance.randint
+        self.readings[read_on] = snapshot(read_on, pick(0, 900), station_id=pick(1, 3))
+        capacities = {1: 1000, 2: 1000, 3: self.chance.choice([1000, 3000, None])}
         return {
-            "stations": [station(number, active=is_open(0.5)) for number in (1, 2, 3)],
+            "stations": [station(*site, active=is_open(0.5)) for site in capacities.items()],
             "products": [product(1, "Regular"), product(2, "Diesel", is_open(0.7))],
-            "snapshots": self.readings,
+            "snapshots": list(self.readings.values()),
         }
 
 
 @pytest.mark.parametrize("seed", range(2))
-def test_increments_equal_a_rebuild_after_every_night(warehouse, books_of, seed):
-    story = Story(seed, books_of)
-    for sales, purchases, catalogues in story.nights(6):
-        new = books_of(sales=sales, purchases=purchases)
+def test_increments_equal_a_rebuild_after_every_night(spark, warehouse, books_of, tmp_path, seed):
+    story = Story(seed, growing_books(spark, tmp_path / "books"), books_of)
+    for night, (sales, purchases) in enumerate(story.nights(6)):
+        add_file(story.books, "sales", night, sales[:1])
+        new = books_of(sales=sales[1:], purchases=purchases)
         warehouse.sales.append(new.sales)
         warehouse.purchases.append(new.purchases)
-        absorb_new_facts(warehouse, books_of(**catalogues))
-        story.assert_rebuilt(catalogues, warehouse.inventory, warehouse.alerts)
+        absorb_new_facts(warehouse, story.books.reopened())
+        story.assert_rebuilt(warehouse.inventory, warehouse.alerts)
 
 
 @pytest.mark.parametrize("seed", range(2, 4))
@@ -150,11 +198,10 @@ def test_the_live_ledger_equals_a_rebuild_after_every_start(
 ):
     sold = Landing(spark, tmp_path / "sales", schemas.SALES)
     bought = Landing(spark, tmp_path / "purchases", schemas.PURCHASES)
-    story = Story(seed, books_of)
-    for sales, purchases, catalogues in story.nights(5):
+    story = Story(seed, growing_books(spark, tmp_path / "books"), books_of)
+    for sales, purchases in story.nights(5):
         if sales:
             sold.deliver(sales)
             bought.deliver(purchases)
-        books = books_of(**catalogues)
-        follow_alerts(warehouse, books, sold.stream, bought.stream).awaitTermination()
-        story.assert_rebuilt(catalogues, warehouse.live_inventory, warehouse.live_alerts)
+        follow_alerts(warehouse, story.books, sold.stream, bought.stream).awaitTermination()
+        story.assert_rebuilt(warehouse.live_inventory, warehouse.live_alerts)
