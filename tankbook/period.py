@@ -38,6 +38,10 @@ class Period:
             inside &= F.col(column) <= day_literal(self.end)
         return inside
 
+    def widened_to(self, other: Period) -> Period:
+        """The shortest period that holds both. Neither may be open."""
+        return Period(min(self.start, other.start), max(self.end, other.end))
+
     def whole_weeks(self) -> Period:
         """Widened to the Monday on or before the start and the Sunday on or after the end."""
         if self.is_empty:

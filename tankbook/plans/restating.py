@@ -45,8 +45,7 @@ class KeptLedger:
         """
         span = self.table.span()
         owed = self.pending.read().selectExpr("explode(array(first_day, last_day))")
-        reach = Period.spanning(arrived.select("business_date").union(owed))
-        days = Period(min(span.start, reach.start), max(span.end, reach.end))
+        days = span.widened_to(Period.spanning(arrived.select("business_date").union(owed)))
         if days.is_empty:
             return Written()
 
@@ -63,9 +62,9 @@ class KeptLedger:
             return self.table.upsert(rows, ledger.months_from(starts, days.end), tag)
 
     def rebuild(self, books: Books, moved: DataFrame, tag: str) -> Written:
-        """Recompute from a stored table of all daily movements, through the last stored day."""
-        span, reach = self.table.span(), Period.spanning(moved)
-        days = Period(reach.start, max(reach.end, span.end))
+        """Recompute all days, stored or new, from a stored table of all daily movements."""
+        span = self.table.span()
+        days = span.widened_to(Period.spanning(moved))
         if days.is_empty:
             return Written()
         with self._restating(books, moved, span, NO_DAYS, days) as (starts, _):
