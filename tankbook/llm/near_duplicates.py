@@ -63,7 +63,8 @@ def group_near_duplicates(
     Fingerprints link at ``max_distance`` differing bits or fewer, and ``component_id`` is the
     smallest id that links reach, the row's own included. Null and blank texts have the fingerprint
     0, which links like any other. A null id names no component, so ``component_id`` is null only
-    where all ids are. Repeated rows get equal results, and further columns are ignored.
+    where all ids are. Repeated rows get equal results, and further columns are ignored. An empty
+    table gives no rows. A text is split whole, which takes about ten times its size in memory.
     """
     prints, classes, leaders = _components(docs, shingle_words, max_distance)
     labels = look_up(classes, leaders, ["root"]).select("fingerprint", "leader")

@@ -43,7 +43,8 @@ def judge_quality(
     the norm. A language and source with fewer than ``min_group`` of them is judged by its
     language, or else by the whole corpus; where that too has fewer, the base rules alone decide
     and ``distance`` is null. A null language or source is a value like any other. Repeated rows
-    get equal verdicts, and further columns are ignored.
+    get equal verdicts, further columns are ignored, and an empty table gives no rows. The windows
+    of one text are held together, which takes about ten times its size in memory.
     """
     counts = measure(docs, key=_key(docs), origin=F.struct("lang", "source"))
     counts = materialize(counts, "counts").withColumn("base_failed", _base_failed())

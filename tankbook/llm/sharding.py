@@ -77,6 +77,8 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard], seed: int = 0) -> Data
     Slots follow a hash of the id, which shuffles a shard for training. Every row is kept, whatever
     its text; rows with one id get neighbouring slots. A shard is numbered in blocks of its hash
     range, so no task holds a whole shard, and the number of blocks doesn't change the result.
+
+    A ``slot`` that the documents already have is replaced. An empty table gives no rows.
     """
     block, offset = unused_name(docs, "block"), unused_name(docs, "offset")
     order = F.xxhash64("doc_id", F.lit(seed), F.lit("slot"))

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,20 @@ def test_estimates_ignore_a_cluster_of_outliers(spark):
     assert estimates["spoilt"]["centre"] == pytest.approx(centre, abs=0.02)
 
 
+def test_the_estimate_rests_on_the_best_of_all_subsets(spark):
+    cloud = np.random.default_rng(1).normal(size=(12, 2))
+    cloud[:3] += [[9, 0], [7, 8], [0, -10]]
+    subsets = [cloud[list(chosen)] for chosen in combinations(range(12), 9)]
+    best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+
+    points = spark.createDataFrame(pa.table({"group": [0] * 12, "point": cloud.tolist()}))
+    (estimate,) = rows_of(robust_fit.fit(points, [1e-4] * 2))
+    assert estimate["centre"] == pytest.approx(best.mean(axis=0))
+    whitener = np.array([[*estimate["whitener"][0], 0], estimate["whitener"][1]])
+    whitened = whitener @ np.cov(best.T) @ whitener.T
+    assert whitened / whitened[0, 0] == pytest.approx(np.eye(2), abs=1e-4)
+
+
 def test_each_source_is_held_to_its_own_norm(spark):
     clean = [doc(n, prose(n, 30 + 5 * n)) for n in range(120)]
     clean += [doc(200 + n, tabular(n), source="tables") for n in range(32)]

@@ -105,3 +105,27 @@ def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, sample_dir,
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), tmp_path / "documents.parquet")
     assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)).drop("score"), scores)
+
+
+def test_the_network_equals_a_plain_pass_over_one_window_at_a_time():
+    chance, hidden = np.random.default_rng(4), 3
+    shapes = gru.initial_weights(5, hidden, chance)
+    weights = {name: chance.normal(size=start.shape) for name, start in shapes.items()}
+    inputs, lengths = chance.normal(size=(6, 5, 3)), np.array([6, 4, 1])
+
+    def states(steps, way):
+        state = np.zeros(hidden)
+        for step in steps:
+            given = np.split(weights["input"][way] @ step + weights["bias"][way, :, 0], 3)
+            recalled = np.split(weights["state"][way] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-given[n] - recalled[n])) for n in (0, 1))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            yield state
+
+    def logit(steps, length):
+        both = np.hstack([list(states(steps, 0)), list(states(steps[::-1], 1))[::-1]])[:length]
+        attend, judge = np.hstack(weights["heads"])
+        return np.average(both, 0, np.exp(both @ attend)) @ judge + weights["intercept"][0]
+
+    found = gru.forward(weights, inputs, np.arange(6)[:, None] < lengths).logits
+    assert found == pytest.approx([logit(inputs[:, :, n], lengths[n]) for n in range(3)])
