@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 
 from tankbook.period import Period
-from tankbook.plans import inventory
+from tankbook.plans import inventory, notices
 from tankbook.queries import inventory as queries
 from tankbook.queries import inventory_sql
 from tankbook.queries.defaults import QUARTER_CLOSE
@@ -98,7 +98,7 @@ def test_repeating_a_backfill_changes_no_balance(spark, warehouse, awkward_dir):
 def test_a_notice_is_queued_once_per_level_and_channel(warehouse, books_of):
     def queue(*litres):
         books = books_of(purchases=[purchase(f"2025-01-0{n}", x) for n, x in enumerate(litres, 1)])
-        return inventory.queue_notices(warehouse, inventory.Stock(books).alerts()).rows
+        return notices.queue_notices(warehouse, inventory.Stock(books).alerts()).rows
 
     assert [queue(120, 60), queue(50, 140), queue(120, 60), queue(900, 1)] == [2, 2, 0, 0]
     assert values(warehouse.outbox.read(), "run_no", "closing", "severity", "channel") == [

@@ -83,7 +83,7 @@ def test_stops_around_the_pending_days_neither_lose_nor_repeat(warehouse, books_
     for table in (warehouse.pending_days, warehouse.inventory):
         with stopped_after(table, "upsert"):
             absorb_new_facts(warehouse, books_with(2))
-    with stopped_at(warehouse.pending_days, "replace"):
+    with stopped_at(warehouse.pending_days, "upsert"):
         absorb_new_facts(warehouse, books_with())
     absorb_new_facts(warehouse, books_with())
 
