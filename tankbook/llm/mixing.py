@@ -10,39 +10,38 @@ one task only after a count has shown them to be few; otherwise they are summed
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankbook.llm.corpus import WORD, broadcast_if_small, text_or_empty, uniform
+from tankbook.llm.topics import Topics, features_of
 from tankbook.partitioning import look_up
 from tankbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Lower-case phrases that mark a topic, for corpora that have none. The first topic found counts.
-TOPIC_PHRASES = {
-    "legal": ("license", "licence", "copyright", "all rights reserved"),
-    "technical": ("http://", "https://", "api_key", "password", "token"),
-    "correspondence": ("@", "dear ", "regards"),
-}
-
 _CELLS_PER_TASK = 200_000
 _SWEEPS_PER_JOB = 5
 
 
 @dataclass(frozen=True)
 class Tempered:
-    """Shares in proportion to each value's tokens to a power: 1 keeps the mix, 0 evens it out."""
+    """Shares in proportion to each value's tokens to a power: 1 keeps the mix, 0 evens it out.
+
+    With ``within``, each value of that earlier dimension shares out its own tokens in this way. So
+    topics can be evened out without contradicting the targets of the languages that they belong to.
+    """
 
     exponent: float
+    within: str | None = None
 
 
 Target = Tempered | Mapping[object, float]
 
-TARGETS = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(1.0)}
+TARGETS = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.7, within="lang")}
 
 
 def word_count() -> Column:
@@ -50,21 +49,24 @@ def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
 
 
-def topic_of(phrases: Mapping[str, tuple[str, ...]] = TOPIC_PHRASES) -> Column:
-    """The first topic with a phrase in ``text``, or ``general``."""
-
-    def first_found(text: Column) -> Column:
-        found = [F.when(text.contains(p), topic) for topic in phrases for p in phrases[topic]]
-        return F.coalesce(*found, F.lit("general"))
+def profile(docs: DataFrame, names: Collection[str] = TARGETS) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``doc_id``, named columns and ``n_tokens``; and the documents with those.
 
-    # As the argument of a lambda, the text is lowered once rather than once per phrase.
-    return F.transform(F.array(F.lower(text_or_empty())), first_found)[0]
+    If ``topic`` is named and the documents have none, topics are learned from all their texts.
+    """
+    given = [name for name in names if name != "topic" or name in docs.columns]
+    narrow = ["doc_id", *given, word_count().alias("n_tokens")]
+    if len(given) == len(names):
+        return docs.select(*narrow), docs
+    stored = materialize(docs.select(*narrow, features_of().alias("features")), "features")
+    topics = Topics.learn(stored)
+    profiles = topics.tag(stored, F.col("features")).select("doc_id", *names, "n_tokens")
+    return profiles, topics.tag(docs)
 
 
-def dimensions_of(docs: DataFrame, names: Iterable[str] = TARGETS) -> dict[str, Column]:
-    """The columns of these names. If there is no ``topic``, one is found by phrase."""
-    tagged = {} if "topic" in docs.columns else {"topic": topic_of()}
-    return {name: tagged.get(name, F.col(name)) for name in names}
+def dimensions_of(names: Iterable[str] = TARGETS) -> dict[str, Column]:
+    """The columns of these names."""
+    return {name: F.col(name) for name in names}
 
 
 def calibrate(
@@ -98,7 +100,10 @@ def calibrate(
 
     cells = sums.withColumn("scale", F.lit(float(share)))
     for name in dimensions:
-        quotas = _quotas(sums, name, targets[name], budget)
+        if isinstance(targets[name], Tempered) and targets[name].within:
+            quotas = _nested_quotas(cells, name, targets[name])
+        else:
+            quotas = _quotas(sums, name, targets[name], budget)
         cells = look_up(cells.withColumn("value", _value(name)), quotas, ["value"]).drop("value")
 
     gap = float("inf")
@@ -142,11 +147,12 @@ def draw(
 def mix(
     docs: DataFrame, targets: Mapping[str, Target] = TARGETS, share: float = 0.5, seed: int = 0
 ) -> DataFrame:
-    """The sampled documents, unchanged, counting words as tokens."""
-    dimensions = dimensions_of(docs, targets)
-    cells = calibrate(docs, word_count(), dimensions, targets, share)
-    drawn = (_cell(dimensions) == cells["cell"]) & _is_drawn(docs, cells, seed)
-    return docs.join(broadcast_if_small(cells), drawn, "left_semi")
+    """The sampled documents, unchanged. ``profile`` says what their tokens and topics are."""
+    (profiles, tagged), dimensions = profile(docs, targets), dimensions_of(targets)
+    cells = calibrate(profiles, F.col("n_tokens"), dimensions, targets, share)
+    drawn = (_cell(dimensions) == cells["cell"]) & _is_drawn(tagged, cells, seed)
+    sample = tagged.join(broadcast_if_small(cells), drawn, "left_semi")
+    return sample if "topic" in docs.columns else sample.drop("topic")
 
 
 def _cell(dimensions: Mapping[str, Column]) -> Column:
@@ -194,6 +200,25 @@ def _quotas(sums: DataFrame, name: str, target: Target, budget: float) -> DataFr
             return values.select("value", F.least(held, level * weight).alias(f"quota_{name}"))
 
 
+def _nested_quotas(cells: DataFrame, name: str, target: Tempered) -> DataFrame:
+    """The same with a level per value of the enclosing dimension, whose quota it shares out."""
+    if f"quota_{target.within}" not in cells.columns:
+        raise ValueError(f"{name} is shared out within {target.within}, which must come before it.")
+    parts = cells.groupBy(_value(target.within).alias("group"), _value(name).alias("value"))
+    parts = parts.agg(F.sum("tokens").alias("held"), F.max(f"quota_{target.within}").alias("due"))
+    parts = materialize(parts.withColumn("level", F.lit(0.0)), "parts")
+    held, level, weight = F.col("held"), F.col("level"), F.pow("held", F.lit(target.exponent))
+    given, has_more = F.sum(F.least(held, level * weight)), held > level * weight
+    rise = F.try_divide(F.max("due") - given, F.sum(F.when(has_more, weight)))
+    while True:
+        rises = parts.groupBy("group").agg(F.greatest(rise, F.lit(0.0)).alias("rise"))
+        parts = look_up(parts, rises, ["group"])
+        parts = parts.withColumns({"had_more": has_more, "level": level + F.col("rise")})
+        parts = materialize(parts.drop("rise"), "parts")
+        if parts.where(F.col("had_more") & ~has_more).isEmpty():
+            return parts.groupBy("value").agg(given.alias(f"quota_{name}"))
+
+
 def _weight(value: Column, tokens: Column, target: Target) -> Column:
     if isinstance(target, Tempered):
         return F.pow(tokens, F.lit(target.exponent))

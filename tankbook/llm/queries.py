@@ -51,11 +51,8 @@ def shard_placement(spark: SparkSession, data: str, shards: int = SHARD_COUNT) -
 
 def source_mix(spark: SparkSession, data: str) -> DataFrame:
     """Each document's chance of being in the balanced mix, whether it is, and the mix's shares."""
-    docs = read_table(spark, data, "documents")
-    classes = [value.alias(name) for name, value in mixing.dimensions_of(docs).items()]
-    profiles = docs.select("doc_id", *classes, mixing.word_count().alias("n_tokens"))
-    profiles = materialize(profiles, "profiles")
-    dimensions = {name: F.col(name) for name in mixing.TARGETS}
+    profiles, _ = mixing.profile(read_table(spark, data, "documents"))
+    profiles, dimensions = materialize(profiles, "profiles"), mixing.dimensions_of()
     cells = mixing.calibrate(profiles, F.col("n_tokens"), dimensions)
     return mixing.draw(profiles, dimensions, cells)
 

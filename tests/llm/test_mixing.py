@@ -2,14 +2,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tankbook.llm import mixing, queries
 from tankbook.llm.mixing import Tempered
 from tests.comparing import assert_same_rows, rows_of, values
-from tests.llm.corpora import assert_runs_no_python, doc, frame, odd_rows, with_clashes
+from tests.llm.corpora import COLUMNS, assert_runs_no_python, doc, frame, odd_rows, with_clashes
 
+WITH_TOPIC = COLUMNS.append(pa.field("topic", "string"))
 DIMENSIONS = ("source", "lang", "topic")
 TARGETS = {
     "source": {"web": 2, "books": 1, None: 1},
@@ -24,13 +26,13 @@ def skewed():
     for n in range(8000):
         source = chance.choices(["web", "books", None], [7, 2, 1])[0]
         lang = chance.choices(["en", "fr"], [4, 1] if source == "web" else [1, 1])[0]
-        first = chance.choices(["Story", "LICENSE"], [2, 1])[0]
-        rows.append(doc(n, first + " word" * chance.randrange(20), lang, source))
+        topic = chance.choices(["general", "legal"], [2, 1])[0]
+        rows.append(doc(n, "A" + " word" * chance.randrange(20), lang, source) | {"topic": topic})
     return rows
 
 
 def calibrated(docs, targets, share):
-    dimensions = mixing.dimensions_of(docs, targets)
+    dimensions = mixing.dimensions_of(targets)
     return rows_of(mixing.calibrate(docs, mixing.word_count(), dimensions, targets, share))
 
 
@@ -44,8 +46,7 @@ def expected_tokens(cells, name):
 def test_probabilities_are_those_of_plain_raking(spark, skewed):
     held = Counter()
     for row in skewed:
-        topic = "legal" if "LICENSE" in row["text"] else "general"
-        held[row["source"], row["lang"], topic] += len(row["text"].split())
+        held[row["source"], row["lang"], row["topic"]] += len(row["text"].split())
     raked, budget = dict(held), 0.2 * held.total()
     for at, name in list(enumerate(DIMENSIONS)) * 200:
         for value, weight in TARGETS[name].items():
@@ -53,13 +54,13 @@ def test_probabilities_are_those_of_plain_raking(spark, skewed):
             factor = budget * weight / sum(TARGETS[name].values()) / sum(map(raked.get, cells))
             raked |= {cell: raked[cell] * factor for cell in cells}
 
-    cells = calibrated(frame(spark, skewed), TARGETS, 0.2)
+    cells = calibrated(frame(spark, skewed, WITH_TOPIC), TARGETS, 0.2)
     found = {tuple(cell["cell"].values()): cell["probability"] for cell in cells}
     assert found == pytest.approx({cell: raked[cell] / held[cell] for cell in held}, rel=2e-3)
 
 
 def test_the_sample_has_the_target_shares(spark, skewed):
-    sample = mixing.mix(frame(spark, skewed), TARGETS, share=0.3)
+    sample = mixing.mix(frame(spark, skewed, WITH_TOPIC), TARGETS, share=0.3)
     assert_runs_no_python(sample)
     rows = rows_of(sample)
     whole = sum(len(row["text"].split()) for row in rows)
@@ -113,19 +114,24 @@ def test_an_empty_table_gives_an_empty_sample(spark):
     assert mixing.mix(frame(spark, [])).count() == 0
 
 
-def test_the_first_topic_with_a_phrase_counts(spark):
-    texts = ["See https://a.example, Copyright", "https://a.example", "Dear Sam", "plain", None]
-    docs = frame(spark, [doc(n, text) for n, text in enumerate(texts)])
-    topics = values(docs.withColumn("topic", mixing.topic_of()), "doc_id", "topic")
-    assert dict(topics) == dict(
-        enumerate(["legal", "technical", "correspondence", "general", "general"])
-    )
+def test_each_language_shares_its_own_quota_out_among_its_topics(spark):
+    sizes = {("en", "news"): 900, ("en", "law"): 280, ("en", "art"): 20}
+    sizes |= {("fr", "news"): 500, ("fr", "food"): 300}
+    rows = [doc(0, "word " * n, lang) | {"topic": topic} for (lang, topic), n in sizes.items()]
+    docs, even = frame(spark, rows, WITH_TOPIC), Tempered(0, within="lang")
+    cells = calibrated(docs, {"lang": {"en": 1, "fr": 1}, "topic": even}, 0.2)
+    wanted = {"news": 90 + 100, "law": 90, "art": 20, "food": 100}
+    assert expected_tokens(cells, "topic") == pytest.approx(wanted, rel=2e-3)
+    assert expected_tokens(cells, "lang") == pytest.approx({"en": 200, "fr": 200}, rel=2e-3)
+
+    with pytest.raises(ValueError, match="must come before"):
+        calibrated(docs, {"topic": even}, 0.2)
 
 
 def test_a_given_topic_is_used_and_every_odd_row_gets_a_draw(spark):
     docs = frame(spark, odd_rows()).withColumns(dict.fromkeys(["topic", "probability"], F.lit("x")))
-    dimensions = mixing.dimensions_of(docs)
-    cells = mixing.calibrate(docs, mixing.word_count(), dimensions)
+    (profiles, _), dimensions = mixing.profile(docs), mixing.dimensions_of()
+    cells = mixing.calibrate(profiles, F.col("n_tokens"), dimensions)
     assert values(cells.select("cell.topic").distinct(), "topic") == ["x"]
 
     drawn = mixing.draw(docs, dimensions, cells)
@@ -134,8 +140,21 @@ def test_a_given_topic_is_used_and_every_odd_row_gets_a_draw(spark):
     assert mixing.draw(docs.limit(0), dimensions, cells).count() == 0
 
 
-def test_the_query_reports_the_shares_that_its_probabilities_give(spark, sample_dir):
-    rows = rows_of(queries.source_mix(spark, sample_dir))
+@pytest.fixture(scope="module")
+def sample_mix(spark, sample_dir):
+    return rows_of(queries.source_mix(spark, sample_dir))
+
+
+def test_the_mix_is_the_documents_that_the_query_draws(spark, sample_dir, sample_mix):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    sample = mixing.mix(docs)
+    assert_runs_no_python(sample)
+    assert sample.columns == docs.columns
+    assert values(sample, "doc_id") == values([r for r in sample_mix if r["sampled"]], "doc_id")
+
+
+def test_the_query_reports_the_shares_that_its_probabilities_give(sample_mix):
+    rows = sample_mix
     for name in DIMENSIONS:
         expected = Counter()
         for row in rows:
