@@ -17,6 +17,9 @@ from tankbook.sources.scratch import materialize
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
+# What an estimate can rest on, narrowest first.
+SCOPES = ("source", "language", "corpus")
+
 # Each statistic, with the least spread that counts as natural. Square roots even out the variance
 # of shares. The floors keep one stray symbol from being an outlier where most texts have none, and
 # the ten extra lines do the same for one repeated line in a text of three.
@@ -42,9 +45,11 @@ def judge_quality(
     Estimates rest on all distinct texts that pass the base rules, so a flood of copies can't set
     the norm. A language and source with fewer than ``min_group`` of them is judged by its
     language, or else by the whole corpus; where that too has fewer, the base rules alone decide
-    and ``distance`` is null. A null language or source is a value like any other. Repeated rows
-    get equal verdicts, further columns are ignored, and an empty table gives no rows. The windows
-    of one text are held together, which takes about ten times its size in memory.
+    and ``distance`` is null. ``judged_by`` says which: one of ``SCOPES``, or ``base rules``.
+
+    A null language or source is a value like any other. Repeated rows get equal verdicts, further
+    columns are ignored, and an empty table gives no rows. The windows of one text are held
+    together, which takes about ten times its size in memory.
     """
     counts = measure(docs, key=_key(docs), origin=F.struct("lang", "source"))
     counts = materialize(counts, "counts").withColumn("base_failed", _base_failed())
@@ -62,11 +67,13 @@ def judge_quality(
     judged = robust_fit.with_distance(grouped, estimates, len(STATISTICS), "left")
     cutoff = robust_fit.chi_squared_quantile(confidence, len(STATISTICS))
     usual = F.coalesce(F.col("squared_distance") <= cutoff, F.lit(True))
+    scope = F.when(F.isnotnull("squared_distance"), F.lit([*SCOPES])[F.col("group.width")])
     return judged.select(
         F.col("key.id").alias("doc_id"),
         *counts.drop("origin", "point").columns,
         F.sqrt("squared_distance").alias("distance"),
         (usual & ~F.col("base_failed")).alias("kept"),
+        F.coalesce(scope, F.lit("base rules")).alias("judged_by"),
     )
 
 

@@ -82,6 +82,7 @@ def quality_verdicts(spark: SparkSession, data: str) -> DataFrame:
         "base_failed",
         "kept",
         "distance",
+        "judged_by",
     )
 
 

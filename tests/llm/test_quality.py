@@ -107,6 +107,14 @@ def test_each_source_is_held_to_its_own_norm(spark):
     assert_same_rows(kept, with_clashes(clean + sound))
 
 
+def test_each_verdict_names_the_estimate_that_gave_it(spark):
+    rows = [doc(n, prose(n, 40)) for n in range(35)]
+    rows += [doc(40, prose(40, 40), source="tiny"), doc(41, prose(41, 40), "rare"), doc(42, None)]
+    verdicts = quality.judge_quality(frame(spark, rows))
+    wanted = dict.fromkeys(range(35), "source") | {40: "language", 41: "corpus", 42: "base rules"}
+    assert dict(values(verdicts, "doc_id", "judged_by")) == wanted
+
+
 def test_a_corpus_too_small_to_estimate_from_meets_only_the_base_rules(spark):
     verdicts = quality.judge_quality(frame(spark, [doc(1, tabular(1)), doc(2, None)]))
     assert values(verdicts, "doc_id", "kept", "distance") == [(1, True, None), (2, False, None)]
