@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tankbook.operators import alerts, anomalies, catalogue, ledger, management, sales_reports
 from tankbook.period import Period
+from tankbook.plans.audit import audit_results
 from tankbook.schemas import PAIR
 from tankbook.sources.books import Books
 from tankbook.sources.warehouse import Warehouse
@@ -34,7 +35,7 @@ class Views:
         return ledger.traffic_lights(self._pairs().join(self._last_rows(), PAIR))
 
     def sales_today(self) -> DataFrame:
-        """The only view of the facts, since it counts invoices. It reads one day of them."""
+        """It counts invoices, and so reads one day of the facts."""
         books = self._warehouse.with_facts(self._books, Period(self._today, self._today))
         return sales_reports.one_day(books.sales, books.stations, books.products, self._today)
 
@@ -49,6 +50,10 @@ class Views:
         """The days that incremental runs will restate for each inactive pair when it returns."""
         return self._warehouse.pending_days.read().where("first_day IS NOT NULL").drop("basis")
 
+    def audit(self) -> DataFrame:
+        """Where the stored results differ from a rebuild. Unlike the others, it reads all facts."""
+        return audit_results(self._warehouse, self._books)
+
     def run_history(self) -> DataFrame:
         return self._warehouse.run_log.read().orderBy(F.desc("finished_at"))
 

@@ -1,7 +1,7 @@
-"""What the second of two nightly runs does to the stored tables, in plain SQL."""
+"""What a later run does to the stored tables, and what an audit finds before it, in plain SQL."""
 
 from tankbook.queries.defaults import PREVIOUS_NIGHT
-from tankbook.queries.inventory_sql import LEDGER, LEDGER_COLUMNS, ledger_as_of
+from tankbook.queries.inventory_sql import ALERTS, LEDGER, LEDGER_COLUMNS, ledger_as_of
 from tankbook.queries.rollups_sql import (
     DAILY_SALES,
     WEEKLY_PURCHASES,
@@ -50,3 +50,30 @@ SECOND_NIGHT = " UNION ALL ".join(
         ),
     ]
 )
+
+
+def _outdated(table: str, rows: str, day: str = "business_date") -> str:
+    keyed = f"SELECT station_id, product_id, {day} AS day, whole FROM ({rows}) whole"
+    loaded = f"WHERE loaded_at < TIMESTAMP '{PREVIOUS_NIGHT}'"
+    return f"""
+SELECT '{table}' AS table_name, station_id, product_id, min(day) AS first_day, max(day) AS last_day,
+       count(*) FILTER (kept.whole IS NULL) AS missing,
+       count(*) FILTER (kept.whole IS NOT NULL AND due.whole IS NOT NULL) AS stale,
+       count(*) FILTER (due.whole IS NULL) AS surplus
+FROM (WITH fuel_sales AS (FROM main.fuel_sales {loaded}),
+           fuel_purchases AS (FROM main.fuel_purchases {loaded})
+      {keyed}) kept
+FULL JOIN ({keyed}) due USING (station_id, product_id, day)
+WHERE kept.whole IS DISTINCT FROM due.whole
+GROUP BY station_id, product_id
+"""
+
+
+OUTDATED_RESULTS = "UNION ALL".join(
+    [
+        _outdated("daily_sales", DAILY_SALES),
+        _outdated("weekly_purchases", WEEKLY_PURCHASES, "week_start"),
+        _outdated("inventory", LEDGER),
+        _outdated("alerts", ALERTS),
+    ]
+)
