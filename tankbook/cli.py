@@ -247,6 +247,12 @@ def query(warehouse: Warehouse, books: Books, options: Options) -> None:
     _present(run(warehouse.spark, warehouse.with_loads(books)), options.output)
 
 
+@_command()
+def compact_index(warehouse: Warehouse, books: Books, options: Options) -> None:
+    """Merge the small files that loads leave in the invoice index."""
+    ingest.compact_index(warehouse)
+
+
 @_command()
 def superseded(warehouse: Warehouse, books: Books, options: Options) -> None:
     """List the folders that later writes have replaced, which may be expired."""

@@ -25,6 +25,53 @@ from tankbook.sources.warehouse import Warehouse
 _LOAD_PREFIX = "arrival-"
 
 
+class Watch:
+    """Repeated looks by the one process that loads an inbox.
+
+    From one idle look to the next it keeps ``handled_files`` open, so that it doesn't even list the
+    earlier loads.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        root: str,
+        files_per_load: int | None = None,
+        move: Move | None = move_to_archive,
+    ):
+        self._warehouse, self._root = warehouse, Folder(warehouse.spark, root).qualified()
+        self._files_per_load, self._move = files_per_load, move
+        self._handled: DataFrame | None = None
+
+    def look(self, books: Books) -> None:
+        """Load each file that wasn't handled under its path and modification time, then archive.
+
+        A backlog is cut into loads in order of time and path, so ``files_per_load`` never changes
+        which copy wins. A failed file stays, and is read again once it has changed. A file that
+        can't be read or moved is tried again the next time.
+        """
+        warehouse, root, move = self._warehouse, self._root, self._move
+        handled, self._handled = self._handled, None
+        if handled is None:
+            _recover(warehouse)
+            handled = warehouse.handled_files.read()
+        with short_lived_folder(warehouse.spark, "arrivals") as scratch:
+            listing = ingest.waiting_paths(root, books).withColumn("is_there", F.lit(True))
+            files = materialize(listing.join(handled, [*ARRIVAL_ORDER], "full"), "files", scratch)
+            stays = F.col("outcome").eqNullSafe(labels.FAILED) if move else F.isnotnull("outcome")
+            if files.where(F.isnull("is_there") | ~stays).isEmpty():
+                self._handled = handled
+                return
+
+            new = files.where("outcome IS NULL").select(*ARRIVAL_ORDER)
+            for batch in _in_arrival_order(new, self._files_per_load):
+                inbox = ingest.Inbox(read_files(root, batch), ARRIVAL_ORDER)
+                load_id = f"{_LOAD_PREFIX}{uuid.uuid4().hex}"
+                ingest.load_invoices(warehouse, books, inbox, load_id)
+                _note_handled(warehouse, load_id)
+            _clear(warehouse, root, move, scratch)
+
+
 def load_arrivals(
     warehouse: Warehouse,
     books: Books,
@@ -32,29 +79,8 @@ def load_arrivals(
     files_per_load: int | None = None,
     move: Move | None = move_to_archive,
 ) -> None:
-    """Load each file that wasn't handled under its path and modification time, then archive.
-
-    A backlog is cut into loads in order of time and path, so ``files_per_load`` never changes which
-    copy wins. A failed file stays, and is read again once it has changed. A file that can't be read
-    or moved is tried again the next time.
-    """
-    root = Folder(warehouse.spark, root).qualified()
-    _recover(warehouse)
-    with short_lived_folder(warehouse.spark, "arrivals") as scratch:
-        listing = ingest.waiting_paths(root, books).withColumn("is_there", F.lit(True))
-        files = listing.join(warehouse.handled_files.read(), [*ARRIVAL_ORDER], "full")
-        files = materialize(files, "files", scratch)
-        may_stay = F.col("outcome").eqNullSafe(labels.FAILED) if move else F.isnotnull("outcome")
-        if files.where(F.isnull("is_there") | ~may_stay).isEmpty():
-            return
-
-        new = files.where("outcome IS NULL").select(*ARRIVAL_ORDER)
-        for batch in _in_arrival_order(new, files_per_load):
-            inbox = ingest.Inbox(read_files(root, batch), ARRIVAL_ORDER)
-            load_id = f"{_LOAD_PREFIX}{uuid.uuid4().hex}"
-            ingest.load_invoices(warehouse, books, inbox, load_id)
-            _note_handled(warehouse, load_id)
-        _clear(warehouse, root, move, scratch)
+    """Take a single look."""
+    Watch(warehouse, root, files_per_load, move).look(books)
 
 
 def _recover(warehouse: Warehouse) -> None:

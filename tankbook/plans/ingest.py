@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankbook import labels
-from tankbook.frames import stack
+from tankbook.frames import no_rows, stack
 from tankbook.functions.fuels import FUEL_KEYWORDS, FuelKeywords
 from tankbook.operators import admission, facts, invoices
 from tankbook.operators.admission import FOLDER_ORDER, PLACES, sightings
-from tankbook.partitioning import use_all_cores
+from tankbook.partitioning import scan_filter, use_all_cores
 from tankbook.plans.runs import Run, logged_run, side_by_side
 from tankbook.sources.books import Books
 from tankbook.sources.folders import Folder
@@ -126,17 +126,31 @@ def begin_load(
 def finish_load(warehouse: Warehouse, load_id: str) -> Written:
     """Make whichever of a journalled load's writes are missing, and count the facts among them."""
     load = warehouse.load_journal.read_writes(load_id)
-    quarantine = warehouse.quarantine
     sales, purchases, _ = side_by_side(
         warehouse.spark,
         lambda: warehouse.sales.append(facts.sales_facts(load), load_id),
         lambda: warehouse.purchases.append(facts.purchase_facts(load), load_id),
-        lambda: quarantine.append(facts.quarantine_rows(load, quarantine.read()), load_id),
+        lambda: _set_aside(warehouse.quarantine, load, load_id),
     )
     warehouse.registry.append(facts.registry_rows(load), load_id)
     return Written(inserted=sales.rows + purchases.rows)
 
 
+def _set_aside(quarantine: AppendTable, load: DataFrame, load_id: str) -> Written:
+    """Quarantine a load's failed files. Only their paths are looked up among the earlier ones."""
+    paths = admission.with_outcome(load, labels.FAILED).select("file_path")
+    earlier = no_rows(load.sparkSession, quarantine.schema)
+    if not (quarantine.is_new() or paths.isEmpty()):
+        earlier = quarantine.read().where(scan_filter(paths))
+    return quarantine.append(facts.quarantine_rows(load, earlier), load_id)
+
+
+def compact_index(warehouse: Warehouse) -> None:
+    """Merge the small files that loads leave in the invoice index. No load may run meanwhile."""
+    with logged_run(warehouse, "index compaction") as run:
+        run.wrote(Written(inserted=warehouse.invoice_index.compact()))
+
+
 def unfinished_loads(warehouse: Warehouse) -> list[str]:
     """The latest load if it has no registry rows yet. Each earlier one was finished before it."""
     return [tag for tag in warehouse.load_journal.tags()[-1:] if not warehouse.registry.has(tag)]

@@ -7,6 +7,8 @@ appends once. Other programs may therefore write facts without telling anyone.
 Every entry is true by itself, and progress is noted only after the entries are stored. A job that
 stops halfway thus leaves at worst some repeats, which change no answer. Nothing is kept only here:
 if the folder is gone, the next load builds it again.
+
+Each load adds a file to the buckets that it touches. ``compact`` rewrites them as a new generation.
 """
 
 from collections.abc import Mapping
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tankbook import schemas
 from tankbook.frames import no_rows, stack
-from tankbook.partitioning import bucket_of, scan_filter
+from tankbook.partitioning import bucket_of, look_up, scan_filter
 from tankbook.sources.folders import Folder
 from tankbook.sources.input_files import InputFiles, with_file_id
 from tankbook.sources.tables import AppendTable
@@ -33,7 +35,7 @@ class InvoiceIndex:
 
     def __init__(self, folder: Folder, tables: list[AppendTable], buckets: int):
         self.spark, self.folder, self.files = folder.spark, folder, InputFiles(folder / "files")
-        self._tables, self._buckets, self._entries = tables, buckets, folder / "entries"
+        self._tables, self._buckets = tables, buckets
 
     def catch_up(self, paths: Mapping[str, str] | None = None) -> None:
         """Take in the new appends, and the new files of the input tables at ``paths``, by name.
@@ -50,7 +52,7 @@ class InvoiceIndex:
                 lines = stack(*[_named(self._lines(path), name) for name, path in paths.items()])
                 new.append(self.files.added_rows(lines, done, version))
         if new:
-            self._store(stack(*new))
+            self._store(stack(*new), self._entries())
             for source, number in reached.items():
                 (self.folder / f"taken/{source}/{number}").create()
 
@@ -61,16 +63,47 @@ class InvoiceIndex:
         """
         uuids = invoices.select("uuid").where("uuid IS NOT NULL")
         wanted = {f"bucket={row[0]}" for row in uuids.select(self._bucket()).distinct().collect()}
-        folders = [(self._entries / name).path for name in self._entries.names() if name in wanted]
+        home = self._entries()
+        folders = [(home / name).path for name in home.names() if name in wanted]
         entries = no_rows(self.spark, _ENTRIES)
         if folders:
             entries = self.spark.read.schema(_ENTRIES).parquet(*folders).where(scan_filter(uuids))
-        present = self.files.added(0, self.files.log.last_number())
-        return (
-            entries.join(present.withColumn("is_present", F.lit(True)), "file_id", "left")
-            .where("file_id IS NULL OR is_present")
-            .select(*_LINE.names, "seen_in", F.isnull("file_id").alias("in_warehouse"))
-        )
+        entries = self._still_true(entries, self.files.log.last_number())
+        return entries.select(*_LINE.names, "seen_in", F.isnull("file_id").alias("in_warehouse"))
+
+    def compact(self) -> int:
+        """Store the entries anew in few files, and return their number. No fact is read.
+
+        Repeats go, and so do the entries of input files that are gone. The new generation counts
+        only once it is whole, and the old one stays for the retention policy to expire.
+        """
+        if not any(name.startswith("bucket=") for name in self._entries().names()):
+            return 0
+        entries = self.spark.read.schema(_ENTRIES).parquet(self._entries().path)
+        entries = self._still_true(entries, self._taken("files")).select(*_ENTRIES.names)
+        generation = 1 + max(self._generations())
+        home = self._entries(generation)
+        self._store(entries.distinct(), home)
+        (self.folder / f"taken/generation/{generation}").create()
+        return self.spark.read.schema(_ENTRIES).parquet(home.path).count()
+
+    def superseded_folders(self) -> list[str]:
+        """The generations before the one that counts."""
+        current = self._taken("generation")
+        return [self._entries(number).path for number in self._generations() if number < current]
+
+    def _entries(self, generation: int | None = None) -> Folder:
+        generation = self._taken("generation") if generation is None else generation
+        return self.folder / (f"entries-{generation}" if generation else "entries")
+
+    def _generations(self) -> list[int]:
+        parts = (name.partition("-") for name in self.folder.names())
+        return sorted(int(number or 0) for kind, _, number in parts if kind == "entries")
+
+    def _still_true(self, entries: DataFrame, version: int) -> DataFrame:
+        """The entries of the warehouse's tables, and of the input files that a version has."""
+        present = self.files.added(0, version).withColumn("is_present", F.lit(True))
+        return look_up(entries, present, ["file_id"], "left").where("file_id IS NULL OR is_present")
 
     def _taken(self, source: str) -> int:
         return max(map(int, (self.folder / f"taken/{source}").names()), default=0)
@@ -81,10 +114,10 @@ class InvoiceIndex:
     def _bucket(self) -> Column:
         return bucket_of("uuid", self.folder.settle("buckets", self._buckets))
 
-    def _store(self, entries: DataFrame) -> None:
+    def _store(self, entries: DataFrame, home: Folder) -> None:
         placed = entries.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
         writer = placed.sortWithinPartitions("bucket", "uuid").write.partitionBy("bucket")
-        writer.mode("append").parquet(self._entries.path)
+        writer.mode("append").parquet(home.path)
 
 
 def _named(rows: DataFrame, table: str) -> DataFrame:

@@ -92,9 +92,9 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of all keyed tables that later writes have replaced."""
-        keyed = [table for table in vars(self).values() if isinstance(table, KeyedTable)]
-        return [path for table in keyed for path in table.superseded_folders()]
+        """The folders of the keyed tables and of the index that later writes have replaced."""
+        tables = [one for one in vars(self).values() if isinstance(one, KeyedTable | InvoiceIndex)]
+        return [path for table in tables for path in table.superseded_folders()]
 
     def with_facts(self, books: Books, period: Period = ALL_TIME) -> Books:
         """The books with this warehouse's copy of the facts: their rows plus those loaded here.

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tankbook import labels
 from tankbook.operators.admission import ARRIVAL_ORDER
 from tankbook.partitioning import use_all_cores
-from tankbook.plans.arrivals import load_arrivals
+from tankbook.plans.arrivals import Watch
 from tankbook.plans.ingest import Inbox, load_invoices, report_refused_folders
 from tankbook.plans.runs import logged_run
 from tankbook.sources.books import Books
@@ -46,8 +46,10 @@ def follow_folders(
     with logged_run(warehouse, "folder list", unless=labels.RUN_SUCCEEDED) as run:
         report_refused_folders(run, books)
 
+    watch = Watch(warehouse, root, files_per_batch, move)
+
     def on_tick(tick: DataFrame, tag: str) -> None:
-        load_arrivals(warehouse, books.reopened(), root, files_per_batch, move)
+        watch.look(books.reopened())
 
     clock = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start(warehouse, "invoice-folders", clock, on_tick, every)

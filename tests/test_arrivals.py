@@ -8,11 +8,12 @@ import pytest
 from pyspark import TaskContext
 
 from tankbook.plans import ingest
-from tankbook.plans.arrivals import load_arrivals
+from tankbook.plans.arrivals import Watch, load_arrivals
 from tankbook.sources import inbox
+from tankbook.sources.folders import Folder
 from tests.builders import contents, file, invoice, lay_out
 from tests.comparing import values
-from tests.faults import stopped_at, unreadable
+from tests.faults import failing, stopped_at, unreadable
 
 # The last file is deliberately corrupted for the tests.
 FILES = [
@@ -66,6 +67,25 @@ def test_an_idle_look_opens_no_earlier_load_and_writes_nothing(warehouse, books_
     assert set(home.rglob("*")) == everything
 
 
+def test_an_idle_watch_lists_no_table_and_a_sound_load_opens_no_quarantined_file(
+    warehouse, books_of, root
+):
+    books, watch = books_of(), Watch(warehouse, root)
+    for _ in range(2):
+        watch.look(books)
+    with failing(Folder, "names"):
+        watch.look(books)
+
+    lay_out(Path(root), [file("in/sales/c.xml", invoice("C"))])
+    with unreadable(*Path(warehouse.quarantine.folder.path).rglob("*.parquet")):
+        with stopped_at(warehouse.registry, "append"):
+            watch.look(books)
+        watch.look(books)
+    assert values(warehouse.registry.read(), "uuid") == ["A", "B", "C"]
+    assert len(outcomes(warehouse)) == len(FILES) + 1
+    assert waiting(root) == values(warehouse.quarantine.read(), "file_path")
+
+
 @pytest.mark.parametrize(
     ("table", "method"),
     [("registry", "append"), ("handled_files", "upsert"), ("handled_files", "replace")],

@@ -101,6 +101,32 @@ def test_an_index_that_has_expired_is_built_again(chain, warehouse):
     assert chain.offer("A", "B") == {"A": "sales", "B": "registry"}
 
 
+def test_compaction_keeps_every_answer_in_a_file_per_bucket(chain, warehouse):
+    index, twice = warehouse.invoice_index, [sale("2025-01-01", 1, uuid="A")] * 2
+    assert index.compact() == 0
+    kept = chain.store("sales", "kept", *twice)
+    cancelled = chain.store("sales", "cancelled", sale("2025-01-01", 1, uuid="C"))
+    chain.offer(*"NOPQRS")
+    cancelled.unlink()
+    chain.offer()
+
+    with stopped_after(index, "_store"):
+        ingest.compact_index(warehouse)
+    assert warehouse.superseded_folders() == []
+    with unreadable(kept):
+        ingest.compact_index(warehouse)
+    done = warehouse.run_log.read().where("process = 'index compaction' AND error_count = 0")
+    assert values(done, "row_count") == [1 + 2 * len("NOPQRS")]
+
+    home = Path(index.folder.path)
+    assert warehouse.superseded_folders() == [str(home / "entries"), str(home / "entries-1")]
+    buckets = [path.parent for path in home.glob("entries-2/*/*.parquet")]
+    assert len(buckets) == len(set(buckets))
+    with unreadable(kept, *index_files(warehouse), *home.glob("entries-1/*/*.parquet")):
+        assert chain.offer("A", "C", "N") == {"A": "sales", "C": None, "N": "registry"}
+        assert chain.offer("C") == {"C": "registry"}
+
+
 def test_a_small_load_reads_only_its_own_bucket(spark, chain, warehouse):
     chain.store("registry", "all", *[registered(f"invoice-{n}") for n in range(500)])
     chain.offer()
