@@ -17,9 +17,14 @@ from tankbook.sources.scratch import materialize
 # A character of Chinese or Japanese, which have no spaces, or a run of three or more letters.
 _TERM = r"[\u3040-\u9FFF]|\p{L}{3,}"
 _TERM_COUNT = 4096
-# The most topics, of all languages together, that are sent to every executor: 32 MB of weights.
+# The most topics, of all languages together, that are sent to every executor: 64 MB at most.
 _BROADCAST_TOPICS = 2048
 
+# The weights of three topics share one integer, so that one addition per term scores all three.
+# A topic's weights are scaled to sum to at most ``_TOP_SCORE``, so no text can overflow its bits.
+_SHIFTS = (0, 21, 42)
+_TOP_SCORE = (1 << 21) - 1
+
 
 def features_of() -> Column:
     """A document's ``lang`` with the distinct ``terms`` of its whole text. A null text has none.
@@ -67,8 +72,10 @@ class Topics:
 
     def _with_nearest(self, rows: DataFrame) -> DataFrame:
         """Add the ``number`` of the topic that each row's ``features`` are nearest to."""
-        score = "aggregate(features.terms, 0D, (sum, term) -> sum + coalesce(get(own, term), 0))"
-        best = f"array_min(transform(weights, (own, number) -> struct(-{score}, number AS number)))"
+        add = "aggregate(features.terms, 0L, (sum, term) -> sum + packed[term])"
+        parts = ", ".join(f"shiftright(sum, {shift}) & {_TOP_SCORE}" for shift in _SHIFTS)
+        scores = f"flatten(transform(transform(weights, packed -> {add}), sum -> array({parts})))"
+        best = f"array_min(transform({scores}, (score, at) -> struct(-score, at AS number)))"
         joined = rows.join(self.weights.hint(self._join), _language() == F.col("language"), "left")
         return joined.select(*rows.columns, F.expr(f"coalesce({best}.number, 0) AS number"))
 
@@ -95,6 +102,18 @@ def _weights(members: DataFrame, count: int) -> DataFrame:
     lengths = f"""transform(sequence(0, {count - 1}), topic ->
         sqrt(aggregate(terms, 0D, (total, one) -> total + pow(one.by[topic] * one.rarity, 2))))"""
     weights = f"""transform({lengths}, (length, topic) -> transform(terms, one ->
-        float(coalesce(try_divide(one.by[topic] * one.rarity * one.rarity, length), 0))))"""
+        coalesce(try_divide(one.by[topic] * one.rarity * one.rarity, length), 0)))"""
     languages = languages.selectExpr("language", f"{terms} AS terms")
-    return languages.selectExpr("language", f"{weights} AS weights")
+    return _packed(languages.selectExpr("language", f"{weights} AS weights"), count)
+
+
+def _packed(languages: DataFrame, count: int) -> DataFrame:
+    largest = "array_max(transform(weights, own -> aggregate(own, 0D, (sum, one) -> sum + one)))"
+    parts = " + ".join(
+        f"shiftleft(coalesce(floor(scale * get(get(weights, first + {at}), term)), 0), {shift})"
+        for at, shift in enumerate(_SHIFTS)
+    )
+    packed = f"""transform(sequence(0, {count - 1}, {len(_SHIFTS)}), first ->
+        transform(sequence(0, {_TERM_COUNT - 1}), term -> {parts}))"""
+    scaled = languages.withColumn("scale", _TOP_SCORE / F.expr(largest))
+    return scaled.selectExpr("language", f"{packed} AS weights")
