@@ -124,8 +124,10 @@ def test_the_query_keeps_good_documents_and_rejects_poor_ones(spark, sample_dir)
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
     verdicts = queries.quality_verdicts(spark, sample_dir)
-    assert_same_rows(verdicts.drop("kept", "distance"), [d | plain_counts(d["text"]) for d in docs])
+    counts = verdicts.drop("kept", "distance", "judged_by")
+    assert_same_rows(counts, [d | plain_counts(d["text"]) for d in docs])
 
+    assert verdicts.where("base_failed <> (judged_by = 'base rules')").isEmpty()
     assert verdicts.where("base_failed AND kept").isEmpty()
     kept = dict(values(verdicts.where("NOT base_failed"), "doc_id", "kept"))
     for label in (0, 1):
