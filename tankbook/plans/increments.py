@@ -59,6 +59,8 @@ def absorb_new_facts(warehouse: Warehouse, books: Books) -> None:
     built from all facts instead if it is new, if another job wrote it last, or if a file of facts
     was changed or removed. Facts that replace the books' files are taken to be the same as before.
     """
+    days, weeks = warehouse.daily_sales.pinned(), warehouse.weekly_purchases.pinned()
+    stock = warehouse.inventory.pinned()
     backlog = _Backlog(warehouse, books)
 
     def roll_up(table: KeyedTable, sums_of: Callable[[Books], DataFrame]) -> Written:
@@ -78,7 +80,6 @@ def absorb_new_facts(warehouse: Warehouse, books: Books) -> None:
                 return kept.rebuild(books, moved, backlog.tag)
             return kept.add(books, moved, history, backlog.tag)
 
-    days, weeks, stock = warehouse.daily_sales, warehouse.weekly_purchases, warehouse.inventory
     steps = {
         days.name: lambda: roll_up(days, lambda facts: rollups.daily_sales(facts.sales)),
         weeks.name: lambda: roll_up(weeks, lambda facts: rollups.weekly_purchases(facts.purchases)),

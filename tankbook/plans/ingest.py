@@ -34,7 +34,7 @@ from tankbook.sources.inbox import (
 )
 from tankbook.sources.invoice_index import InvoiceIndex
 from tankbook.sources.scratch import materialize, short_lived_folder
-from tankbook.sources.tables import AppendTable, Written
+from tankbook.sources.tables import AppendTable, OvertakenError, Written
 from tankbook.sources.warehouse import Warehouse
 
 
@@ -113,13 +113,16 @@ def begin_load(
     """Judge the waiting files against everything stored, journal the result and return its id.
 
     Earlier loads must be finished, or the invoices that they have yet to store would count as new.
+    For the same reason, nothing is journalled if another load is while this one judges.
     """
-    load_id = load_id or uuid.uuid4().hex
-    if not warehouse.load_journal.has(load_id):
+    load_id, journal = load_id or uuid.uuid4().hex, warehouse.load_journal.pinned()
+    if not journal.has(load_id):
+        if unfinished_loads(warehouse):
+            raise OvertakenError("Another load has yet to store its invoices.")
         inbox = inbox or Inbox.of(books)
         with short_lived_folder(warehouse.spark, "load") as scratch:
             load = inbox.screened(books, scratch, warehouse.invoice_index)
-            warehouse.load_journal.append(load.withColumn("loaded_at", F.localtimestamp()), load_id)
+            journal.append(load.withColumn("loaded_at", F.localtimestamp()), load_id)
     return load_id
 
 
@@ -197,7 +200,7 @@ def append_delivery(warehouse: Warehouse, table: AppendTable, delivery: DataFram
     ``table`` is the warehouse's sales or purchases. It isn't read: the index tells which of the
     delivered lines it holds, and a small delivery's keys filter the index as it is scanned.
     """
-    index = warehouse.invoice_index
+    index, table = warehouse.invoice_index, table.pinned()
     with short_lived_folder(warehouse.spark, "delivery") as scratch:
         keys, _ = side_by_side(
             warehouse.spark,

@@ -17,16 +17,17 @@ def queue_notices(warehouse: Warehouse, raised: DataFrame) -> Written:
     ``run_no`` numbers the runs, so a sender can resume by it.
     """
     with logged_run(warehouse, "notices") as run:
-        return run.wrote(_append_due(warehouse.outbox, raised))
+        return run.wrote(_append_due(warehouse.outbox.pinned(), raised))
 
 
 def queue_stored_alerts(warehouse: Warehouse, unlogged: str | None = None) -> Written:
     """The same for the alerts stored since the last time. Only their months are read."""
     with logged_run(warehouse, "notices", unless=unlogged) as run:
-        (done,), tag = progress_of(warehouse.outbox) or [0], through(warehouse.alerts.last_number())
+        outbox = warehouse.outbox.pinned()
+        (done,), tag = progress_of(outbox) or [0], through(warehouse.alerts.last_number())
         raised = warehouse.alerts.written_after(done)
         days = Period.spanning(raised) if done else ALL_TIME
-        return run.wrote(_append_due(warehouse.outbox, raised, days, tag))
+        return run.wrote(_append_due(outbox, raised, days, tag))
 
 
 def _append_due(

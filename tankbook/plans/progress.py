@@ -32,6 +32,7 @@ def follow(
 
     Only the rows written since the last time are derived again, so ``source`` must never lose one.
     """
+    target = target.pinned()
     (done,), latest = progress_of(target) or [0], source.last_number()
     if done == latest:
         return Written()

@@ -45,6 +45,11 @@ class Folder:
         if not filesystem.mkdirs(path):
             raise OSError(f"Could not create {self.path}")
 
+    def claim(self) -> bool:
+        """Create the folder, and tell whether this is the first claim to it."""
+        filesystem, path = (self / "_claimed").resolve()
+        return filesystem.createNewFile(path)
+
     def settle(self, setting: str, wanted: int) -> int:
         """The number first asked for under this name, which the folder keeps from then on."""
         noted = self / f"_{setting}"

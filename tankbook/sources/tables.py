@@ -12,6 +12,7 @@ restarts and replayed stream batches harmless. Spark discovers the partitions an
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -35,6 +36,10 @@ _PARTITION = schemas.columns(write=schemas.TEXT, month=schemas.DAY, bucket=schem
 Scope = Period | DataFrame
 
 
+class OvertakenError(RuntimeError):
+    """Another job is writing a table, or has since this one read it. The write doesn't count."""
+
+
 @dataclass(frozen=True)
 class Written:
     """How many rows a write inserted and updated."""
@@ -60,6 +65,7 @@ class _Write(NamedTuple):
 
 class _Table:
     _hidden = _PARTITION
+    _pin: int | None = None
 
     def __init__(self, folder: Folder, schema: StructType, date_column: str | None = None):
         self.spark, self.folder = folder.spark, folder
@@ -81,6 +87,15 @@ class _Table:
         """Whether a write with this tag has finished."""
         return tag is not None and tag in self.tags()
 
+    def pinned(self):
+        """The table for one write that rests on reading it, which fails if another comes first."""
+        table = copy.copy(self)
+        table._pin = self.last_number()
+        return table
+
+    def _basis(self) -> int:
+        return self.last_number() if self._pin is None else self._pin
+
     def _finished(self) -> list[_Write]:
         return _writes((self.folder / "_finished").names())
 
@@ -89,7 +104,10 @@ class _Table:
 
     def _next_write(self, tag: str | None) -> _Write:
         number = 1 + max((write.number for write in self._started()), default=0)
-        return _Write(number, tag or uuid.uuid4().hex)
+        write = _Write(number, tag or uuid.uuid4().hex)
+        if not self._home(write).claim():
+            raise OvertakenError(f"Another job has begun the same write to {self.name}.")
+        return write
 
     def _home(self, write: _Write | str) -> Folder:
         return self.folder / f"write={write}"
@@ -106,11 +124,16 @@ class _Table:
             return F.lit(True)
         return period.whole_months().contains("month") & period.contains(self.date_column)
 
-    def _write(self, rows: DataFrame, write: _Write, by: list[str], *counts: Column) -> Written:
+    def _write(
+        self, rows: DataFrame, write: _Write, basis: int | None, by: list[str], *counts: Column
+    ) -> Written:
         # Rebalancing gives a small partition one file, and splits a large one over many tasks.
         rows, observed = rows.hint("rebalance", *by) if by else rows, Observation()
         writer = rows.observe(observed, *counts).write.partitionBy(*by)
         writer.mode("append").parquet(self._home(write).path)
+        # The later of two overlapping writes wins, so a job that died leaves no lock to clear.
+        if basis is not None and (self._started()[-1] != write or self.last_number() != basis):
+            raise OvertakenError(f"Another job wrote to {self.name} meanwhile. Run this one again.")
         (self.folder / f"_finished/{write}").create()
         return Written(**observed.get)
 
@@ -137,11 +160,13 @@ class AppendTable(_Table):
         return self._scan(*homes).select(*self.schema.names)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Written:
+        """Without a tag or a pin, as for a log, any number of jobs may append at once."""
+        basis = self._basis() if tag else self._pin
         if self.has(tag):
             return Written()
         place = {"month": month_start(self.date_column)} if self.date_column else {}
-        rows = rows.to(self.schema).withColumns(place)
-        return self._write(rows, self._next_write(tag), [*place], F.count("*").alias("inserted"))
+        rows, write = rows.to(self.schema).withColumns(place), self._next_write(tag)
+        return self._write(rows, write, basis, [*place], F.count("*").alias("inserted"))
 
 
 class KeyedTable(_Table):
@@ -271,6 +296,7 @@ class KeyedTable(_Table):
     def _merge(
         self, rows: DataFrame, scope: Scope, tag: str | None, how: str, on_match: OnMatch | None
     ) -> Written:
+        basis = self._basis()
         if self.has(tag):
             return Written()
         write, touched, rows = self._next_write(tag), self._touched(scope), rows.to(self.schema)
@@ -295,6 +321,7 @@ class KeyedTable(_Table):
         return self._write(
             merged.withColumns(place).withColumn("revision", checked),
             write,
+            basis,
             [*place],
             F.count_if(is_own & (F.col("action") == labels.INSERTED)).alias("inserted"),
             F.count_if(is_own & (F.col("action") == labels.UPDATED)).alias("updated"),
