@@ -10,11 +10,11 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankbook.llm.components import connected_components
-from tankbook.llm.corpus import look_up_stored, row_key, text_or_empty, unused_name, without_keys
+from tankbook.llm.corpus import look_up_stored, row_key, text_or_empty, without_keys
 from tankbook.llm.pigeonring import close_pairs
 from tankbook.partitioning import look_up
 from tankbook.shipping import ship_with_tasks
@@ -87,11 +87,12 @@ def drop_near_duplicates(
 
 
 def _one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
-    same_key = Window.partitionBy(row_key(docs)).orderBy(F.struct(*others).cast("string"))
-    copy = unused_name(docs, "copy")
-    copies = docs.join(keys, row_key(docs) == keys["key"], "left_semi")
-    return copies.withColumn(copy, F.row_number().over(same_key)).where(f"{copy} = 1").drop(copy)
+    """Each task chooses among its own copies first, so a flood of them is never shuffled."""
+    others = F.struct(*[docs[f"`{name}`"] for name in docs.columns if name != "text"])
+    copies = docs.join(keys, row_key(docs) == keys["key"], "left_semi").select(
+        row_key(docs).alias("key"), F.struct("*").alias("row"), others.cast("string").alias("rank")
+    )
+    return copies.groupBy("key").agg(F.min_by("row", "rank").alias("row")).select("row.*")
 
 
 def _components(
