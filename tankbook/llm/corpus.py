@@ -29,6 +29,13 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def split_words(text: Column) -> Column:
+    """All matches of ``WORD``. Splitting at single spaces finds them without the regex engine."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def row_key(rows: DataFrame, id_column: str = "doc_id", *content: str) -> Column:
     """A row's id with a hash of its content, by default its text.
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tankbook.llm.corpus import WORD, broadcast_if_small, text_or_empty, uniform
+from tankbook.llm.corpus import broadcast_if_small, text_or_empty, uniform, split_words
 from tankbook.llm.topics import Topics, features_of
 from tankbook.partitioning import look_up
 from tankbook.sources.scratch import materialize
@@ -46,7 +46,7 @@ TARGETS = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.7
 
 def word_count() -> Column:
     """Words of ``text``, as a measure of tokens that needs no tokenizer."""
-    return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
+    return F.size(split_words(text_or_empty())).cast("long")
 
 
 def profile(docs: DataFrame, names: Collection[str] = TARGETS) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tankbook.llm.corpus import WORD, text_or_empty
+from tankbook.llm.corpus import WORD, text_or_empty, split_words
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
@@ -21,7 +21,7 @@ def measure(docs: DataFrame, **carried: Column) -> DataFrame:
     text, words, lines = text_or_empty(), F.col("words"), F.col("lines")
     parts = docs.select(
         *[value.alias(name) for name, value in carried.items()],
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        split_words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         F.regexp_count(text, F.lit(SYMBOLS)).alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
@@ -40,7 +40,7 @@ def measure(docs: DataFrame, **carried: Column) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Most texts repeat nothing, which a hash set shows. Only the others' windows are sorted."""
+    """Most texts repeat nothing, which hashes show. Only the others' windows are spelled out."""
     count = F.size(words) - (REPEAT_WINDOW - 1)
     windows = F.transform(
         F.sequence(F.lit(1), count),
@@ -50,10 +50,14 @@ def _repeated_words(words: Column) -> Column:
     def covered(windows: Column) -> Column:
         placed = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
         starts = _once(F.sort_array(placed), _starts_of_equal_neighbours)
-        repeats = F.size(F.array_distinct(windows)) < count
-        return F.when(repeats, _once(starts, _words_covered)).otherwise(0)
+        return _once(starts, _words_covered)
 
-    return F.when(count > 1, _once(windows, covered)).otherwise(0)
+    hashes = F.transform(
+        F.sequence(F.lit(0), count - 1),
+        lambda start: F.hash(*[words[start + offset] for offset in range(REPEAT_WINDOW)]),
+    )
+    may_repeat = F.when(count > 1, F.size(F.array_distinct(hashes)) < count)
+    return F.when(may_repeat, covered(windows)).otherwise(0)
 
 
 def _starts_of_equal_neighbours(ordered: Column) -> Column:

@@ -36,6 +36,14 @@ def tabular(seed):
     return prose(seed, 80).replace(" ", " | ")
 
 
+def test_windows_with_equal_hashes_but_other_words_are_no_repeat(spark):
+    windows = spark.range(400_000).selectExpr("id", "hash(string(id), 'b', 'c', 'd', 'e') AS hash")
+    alike = windows.groupBy("hash").agg(F.min("id").alias("one"), F.max("id").alias("other"))
+    pair = alike.where("one < other").first()
+    docs = frame(spark, [doc(1, f"{pair.one} b c d e {pair.other} b c d e")])
+    assert values(measure(docs), "n_words", "n_repeat_words") == [(10, 0)]
+
+
 def test_counts_equal_plain_counting(spark):
     chance = random.Random(3)
     parts = ["a ", "a ", "b ", "b\n", "\n", "\r\n", "🙂 ", "#<\t", " "]
