@@ -19,13 +19,13 @@ from tankbook.operators import (
     sketches,
     valuation,
 )
-from tankbook.plans.ingest import Inbox
+from tankbook.plans.ingest import Inbox, waiting_paths
 from tankbook.queries import inventory, reports
 from tankbook.queries import invoices as invoice_queries
 from tankbook.sources import inbox
 from tankbook.sources.books import Books
 from tankbook.sources.scratch import materialize
-from tests.builders import file, invoice
+from tests.builders import file, invoice, lay_out
 from tests.comparing import assert_same_rows, rows_of, values
 from tests.settings import NOTHING_IS_SMALL, configured
 
@@ -151,3 +151,20 @@ def test_no_xml_is_shuffled_on_its_way_to_the_parser(spark, sample_dir, executed
         plan = final_part(executed_plan(Inbox(books.files).decoded(books)))
     above, _, below = plan.partition("ArrowEvalPython")
     assert "SortMergeJoin" in above and "Exchange" not in below.partition("Scan parquet")[0]
+
+
+def test_one_python_worker_both_reads_and_parses_a_file(books_of, tmp_path, executed_plan):
+    books, root = books_of(), lay_out(tmp_path, [file("in/sales/a.xml", invoice("A"))])
+    files = inbox.read_files(root, materialize(waiting_paths(root, books), "paths"))
+    decoded = Inbox(files).decoded(books)
+    assert re.findall("MapInArrow|EvalPython", final_part(executed_plan(decoded))) == ["MapInArrow"]
+    assert values(decoded, "uuid") == ["A"]
+
+
+def test_large_files_are_read_whole_and_a_few_at_a_time(books_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(inbox, "_BYTES_PER_BATCH", 1)
+    uuids = {f"in/sales/{n:02}.xml": f"invoice-{n}" for n in range(40)}
+    root = lay_out(tmp_path, [file(path, invoice(uuid)) for path, uuid in uuids.items()])
+    assert len(list(inbox._read_some(inbox.open_root(root), list(uuids)))) == 1
+    files = inbox.read_files(root, materialize(waiting_paths(root, books_of()), "paths"))
+    assert dict(values(invoices.decode(files), "file_path", "uuid")) == uuids
