@@ -72,7 +72,10 @@ def follow_alerts(
 
     def catch_up() -> None:
         (done,), latest, now = progress_of(table) or [0], sums.last_number(), books.reopened()
-        kept.add(now, sums.read_between(done, latest), history, through(latest))
+        arrived = sums.read_between(done, latest)
+        if latest > done + 1:
+            arrived = rollups.add_up_days(arrived)
+        kept.add(now, arrived, history, through(latest))
         follow_ledger(warehouse.live_alerts, table, now.stations)
 
     def store(batch: DataFrame, tag: str) -> None:

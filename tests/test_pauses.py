@@ -1,6 +1,7 @@
 """Through any loads, pauses and returns, the active pairs' ledger equals a rebuild."""
 
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -9,10 +10,12 @@ import pytest
 
 from tankbook import schemas
 from tankbook.operators.catalogue import only_active
+from tankbook.operators.rollups import daily_movements
 from tankbook.plans.increments import absorb_new_facts
 from tankbook.plans.inventory import Stock
 from tankbook.plans.nightly import run_incremental, run_nightly
 from tankbook.plans.views import Views
+from tankbook.sources.tables import KeyedTable
 from tankbook.streaming.stock import follow_alerts
 from tests.builders import (
     Landing,
@@ -27,6 +30,7 @@ from tests.builders import (
 )
 from tests.comparing import assert_same_rows, rows_of, values
 from tests.faults import stopped_after, stopped_at, unreadable
+from tests.settings import NOTHING_IS_SMALL, configured
 
 READINGS = [snapshot("2024-12-31", 500, station_id=number) for number in (1, 2)]
 HISTORY = [sale("2025-01-01", 10, station_id=2), sale("2025-03-10", 1)]
@@ -130,6 +134,47 @@ def test_another_writers_files_are_added_and_its_corrections_rebuilt(spark, ware
     assert totals() == ([15], -15)
 
 
+def test_late_days_are_restated_and_stamped_without_a_join_by_day(
+    spark, warehouse, books_of, monkeypatch, capsys
+):
+    write = KeyedTable._write
+
+    def explain_and_write(table, rows, *arguments):
+        if table.name == "inventory":
+            rows.explain()
+        return write(table, rows, *arguments)
+
+    books = books_of(sales=[sale("2025-01-31", 1), sale("2025-02-02", 2)], stations=[station(1)])
+    absorb_new_facts(warehouse, books)
+    late = [sale("2025-02-01", 0), sale("2025-02-02", 4), sale("2025-02-04", 8)]
+    warehouse.sales.append(books_of(sales=late).sales)
+    monkeypatch.setattr(KeyedTable, "_write", explain_and_write)
+    with configured(spark, NOTHING_IS_SMALL):
+        absorb_new_facts(warehouse, books)
+
+    shuffles = re.findall(r"hashpartitioning\(.*", capsys.readouterr().out)
+    assert shuffles and not any("business_date" in keys for keys in shuffles)
+    stamps = ("business_date", "sold", "closing", "action", "changed")
+    assert [row[1:] for row in values(warehouse.inventory.read_audited(), *stamps)] == [
+        (1, -1, None, None),
+        (0, -1, "actualizado", False),
+        (6, -7, "actualizado", True),
+        (0, -7, "insertado", False),
+        (8, -15, "insertado", False),
+    ]
+
+
+def test_batches_that_the_live_ledger_meets_together_add_up(spark, warehouse, books_of, tmp_path):
+    sold = Landing(spark, tmp_path / "sales", schemas.SALES)
+    bought = Landing(spark, tmp_path / "purchases", schemas.PURCHASES)
+    for litres in (1, 2, 4):
+        facts = books_of(sales=[sale("2025-01-01", litres)])
+        warehouse.live_movements.append(daily_movements(facts.sales, facts.purchases))
+    follow_alerts(warehouse, books_of(), sold.stream, bought.stream).awaitTermination()
+    days = warehouse.live_inventory.read().where("station_id = 1 AND product_id = 1")
+    assert values(days, "sold", "closing") == [(7, -7)]
+
+
 class Story:
     """Random nights. Each brings facts, early or late, and may change any catalogue or reading."""
 
