@@ -19,6 +19,7 @@ from tankbook.sources.warehouse import Warehouse
 from tests.builders import day, dec, sale
 from tests.comparing import assert_same_rows, values
 from tests.faults import unreadable
+from tests.settings import NOTHING_IS_SMALL, configured
 
 FEBRUARY = Period(day("2025-02-01"), day("2025-02-28"))
 
@@ -158,6 +159,17 @@ def test_replace_can_empty_a_month_or_the_table(table):
     assert table.span() == NO_DAYS
 
 
+def test_replacing_some_keys_shuffles_them_by_month_and_keeps_all_other_days(table, capsys):
+    scope = materialize(balances(table, {"01-31": 0, "02-01": 0, "03-02": 0}), "scope")
+    watched = mock.patch.object(table, "_write", wraps=table._write)
+    with configured(table.spark, NOTHING_IS_SMALL), watched as write:
+        table.replace(balances(table, {}).limit(0), scope)
+        write.call_args.args[0].explain()
+    assert by_day(table.read()) == {"02-02": 3, "03-01": 4}
+    shuffles = re.findall(r"hashpartitioning\(.*", capsys.readouterr().out)
+    assert shuffles and not any("business_date" in keys for keys in shuffles)
+
+
 def test_readers_keep_the_rows_they_opened(table):
     opened = table.read(FEBRUARY)
     table.replace(balances(table, {"02-09": 9}), FEBRUARY)
