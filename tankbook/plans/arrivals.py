@@ -103,6 +103,7 @@ def _clear(warehouse: Warehouse, root: str, move: Move | None, scratch: Folder)
         handled = warehouse.handled_files.read()
         left = handled.join(with_times(root, handled.select("file_path")), [*ARRIVAL_ORDER])
         if move:
+            left = materialize(left, "left", scratch)
             moved = archive(root, left, F.col("outcome") != labels.FAILED, move)
             left = materialize(moved, "moved", scratch).where("final_path = file_path")
             run.met_problems(left, files_not_archived=ingest.with_path("move_error"))

@@ -3,6 +3,7 @@
 import os
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
@@ -146,3 +147,25 @@ def test_a_file_that_is_gone_before_its_time_is_fetched_is_left_out(spark, root)
     listed = spark.createDataFrame([("in/sales/a.xml",), ("in/sales/gone.xml",)], ["file_path"])
     ((path, time),) = values(inbox.with_times(root, listed), "file_path", "modified_at")
     assert (path, str(time)) == ("in/sales/a.xml", "2023-11-14 22:13:20.123456")
+
+
+def test_a_files_time_is_fetched_once_to_load_it_and_once_to_archive_it(
+    spark, warehouse, books_of, root, monkeypatch
+):
+    calls, changed_at = spark.sparkContext.accumulator(0), inbox._changed_at
+
+    def counted(filesystem, path):
+        calls.add(1)
+        return changed_at(filesystem, path)
+
+    monkeypatch.setattr(inbox, "_changed_at", counted)
+    load_arrivals(warehouse, books_of(), root)
+    assert calls.value == 2 * len(FILES)
+
+
+def test_the_archive_is_created_only_for_a_folders_first_file(root):
+    filesystem = mock.Mock(wraps=inbox.open_root(root))
+    for path in ("in/sales/a.xml", "in/sales/copy.xml"):
+        inbox.move_to_archive(filesystem, path)
+    assert filesystem.create_dir.call_count == 1
+    assert waiting(root) == ["in/purchases/b.xml", "in/sales/broken.xml"]
