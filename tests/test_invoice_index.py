@@ -158,6 +158,17 @@ def test_the_keys_of_a_small_delivery_reach_the_scan(spark, warehouse, books_of,
         assert ingest.append_delivery(warehouse, warehouse.sales, stored).rows == 0
 
 
+def test_a_large_delivery_meets_its_own_entries_and_few_others(warehouse, books_of):
+    lines = [sale("2025-01-01", 1, uuid=f"invoice-{n}") for n in range(6000)]
+    warehouse.sales.append(books_of(sales=lines).sales)
+    warehouse.invoice_index.catch_up()
+
+    delivery = books_of(sales=lines[:1500]).sales
+    met = values(warehouse.invoice_index.entries_near(delivery), "uuid")
+    assert set(met) >= set(values(delivery, "uuid"))
+    assert len(met) < 1510
+
+
 def test_a_delivery_is_only_compared_with_its_own_table(chain, warehouse, books_of):
     sold, bought = (fact("2025-01-01", 1, uuid="A") for fact in (sale, purchase))
     facts = books_of(sales=[sold], purchases=[bought])

@@ -19,13 +19,14 @@ from tankbook.operators import (
     sketches,
     valuation,
 )
+from tankbook.partitioning import likely_matches
 from tankbook.plans.ingest import Inbox, waiting_paths
 from tankbook.queries import inventory, reports
 from tankbook.queries import invoices as invoice_queries
 from tankbook.sources import inbox
 from tankbook.sources.books import Books
 from tankbook.sources.scratch import materialize
-from tests.builders import file, invoice, lay_out
+from tests.builders import file, invoice, lay_out, registered
 from tests.comparing import assert_same_rows, rows_of, values
 from tests.settings import NOTHING_IS_SMALL, configured
 
@@ -110,6 +111,31 @@ def test_the_copies_of_one_invoice_are_judged_in_many_tasks(spark, books_of):
     assert values(rows, "first_path") == [None] + ["in/sales/0000.xml"] * 1999
 
 
+@pytest.mark.parametrize("words, most_others", [(1_000_000, 1), (200, 400), (1, 19_000)])
+def test_likely_matches_lose_no_row_however_full_the_filter_is(spark, words, most_others):
+    rows = spark.range(20_000).selectExpr("string(id) AS uuid", "id")
+    keys = rows.where("id % 20 = 0").select("uuid")
+    passed = values(likely_matches(rows, keys.union(keys), words), "id")
+    assert sorted(n for n in passed if n % 20 == 0) == list(range(0, 20_000, 20))
+    assert len(passed) <= 1000 + most_others
+    assert likely_matches(rows, keys.limit(0), words).isEmpty()
+
+
+def test_a_load_without_an_index_leaves_unrelated_history_where_it_is(books_of, monkeypatch):
+    judge, met = admission.judge, []
+
+    def note_and_judge(parsed, stored, order):
+        met.extend(values(stored, "uuid"))
+        return judge(parsed, stored, order)
+
+    monkeypatch.setattr(admission, "judge", note_and_judge)
+    files = [file(f"in/sales/{uuid}.xml", invoice(uuid)) for uuid in ("invoice-7", "new")]
+    books = books_of(files=files, registry=[registered(f"invoice-{n}") for n in range(500)])
+    judged = Inbox(books.files).judged(books)
+    assert values(judged, "uuid", "seen_in") == [("invoice-7", "registry"), ("new", None)]
+    assert met == ["invoice-7"]
+
+
 def test_task_code_loads_where_the_package_isnt_installed(tmp_path):
     functions = [
         invoice_xml._read_batch,
